@@ -1,0 +1,15 @@
+"""Joins in which one key may hold a large part of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per ``key``.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from the
+    join's own shuffle. An aggregate would reuse its shuffle and so prevent that; the rebalance of this
+    smaller side makes it forget how it was divided.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)

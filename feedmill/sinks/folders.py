@@ -1,0 +1,75 @@
+"""Folders on whichever file system the cluster shares."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """Accept a schema as DDL text too."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(as_struct(schema))))).limit(0)
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path that is reached through the session's Hadoop configuration. It need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def create(self) -> Folder:
+        """Make the folder and its parents, if they are missing."""
+        self._file_system.mkdirs(self._location)
+        return self
+
+    def names(self, prefix: str = "") -> list[str]:
+        """What follows ``prefix`` in the names of the entries that start with it, sorted."""
+        if not self.exists():
+            return []
+        entries = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
+        return sorted(entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix))
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files and of bytes at or below the path."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder in one step; the target must not exist."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows in the folder; none if nothing has been written yet."""
+        if not self.exists():
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Delete the folder with its content. Callers use it only on folders they made in this run."""
+        self._file_system.delete(self._location, True)
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

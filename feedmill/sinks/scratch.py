@@ -1,0 +1,60 @@
+"""Working space that outlives any single executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from feedmill.session import runs_on_one_machine
+from feedmill.sinks.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Name a new folder below the shared one in ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine gets a temporary folder that lasts as long as the
+    process. A cluster session is refused, since its executors could not see such a folder.
+    """
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        shared = f"file:{Path(_process_folder().name).as_posix()}"
+    application = f"feedmill-{spark.sparkContext.applicationId}"
+    return Folder(spark, shared) / application / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def job_folders(spark: SparkSession) -> tuple[Folder, Folder]:
+    """A new output folder and checkpoint folder, for a streaming job whose results need not be kept."""
+    folder = scratch_folder(spark, "job")
+    return folder / "output", folder / "checkpoint"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="feedmill-", ignore_cleanup_errors=True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and return that table.
+
+    This cuts the lineage, survives the loss of executors, and gives later steps column pruning and
+    true sizes to plan joins with.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder.path)
+    return folder.read(rows.schema)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and also take one aggregate of the rows while they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, measure.alias("measure")))
+    return table, observation.get["measure"]
