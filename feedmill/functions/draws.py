@@ -1,8 +1,7 @@
 """Random draws that depend only on a key.
 
-``rand()`` gives other values when the input is divided differently or a lost task runs again. A
-draw from a hash of the row's key is the same on every attempt and on every branch of a job, and any
-SQL engine with ``md5`` can recompute it for an audit.
+``rand()`` gives other values when the input is divided differently or a lost task runs again. A draw
+from a hash of the row's key is the same on every attempt and on every branch of a job.
 """
 
 from __future__ import annotations
@@ -14,21 +13,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-# Sixty bits fit a positive bigint and leave no measurable bias below any 32-bit bound.
-_HEX_DIGITS = 15
 
-
-def draw(bound: Column | int, *key: Column | int | str) -> Column:
-    """A uniform bigint from 0 to ``bound - 1``. Strings in the key are labels, not column names."""
-    digest = F.md5(F.concat_ws(":", *(F.lit(part).cast("string") for part in key)))
-    return F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("bigint") % bound
+def draw(bound: Column | int, *key: Column | int) -> Column:
+    """A uniform bigint from 0 to ``bound - 1``. Different integer keys give independent draws."""
+    return F.shiftrightunsigned(F.xxhash64(*(F.lit(part).cast("bigint") for part in key)), 1) % bound
 
 
 def nth(values: Sequence[str], ordinal: Column) -> Column:
     """The value at a position counted from 0; null outside the list."""
     return F.get(F.lit(list(values)), ordinal.try_cast("int"))
-
-
-def draw_one_of(values: Sequence[str], *key: Column | int | str) -> Column:
-    """A uniform choice among ``values``."""
-    return nth(values, draw(len(values), *key))

@@ -1,61 +1,109 @@
-"""Finding the topics behind the trending words."""
+"""Finding the topics behind the trending words.
+
+Posts are too short for each to mix many topics, as plain latent Dirichlet allocation assumes. Here a post
+has one topic, and each of its words comes either from that topic or from a background of everyday words
+(after Zhao et al., ECIR 2011). The background keeps words that trend everywhere off the topics' lists.
+
+The model is fitted by expectation maximization. In each iteration, every task weighs its own posts against
+the broadcast model, and Spark sums the resulting counts by word.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.operators.ranking import BOARD_SIZE
-from feedmill.sinks.folders import no_rows
-from feedmill.sinks.scratch import materialize_measured
+from feedmill.sinks.folders import as_struct, no_rows
+from feedmill.sinks.scratch import materialize
 
-TOPICS = 20
-# Bounds the model, which is broadcast in every iteration.
+TOPICS = 25
+# With the number of topics, this bounds what is broadcast and collected in each iteration.
 VOCABULARY_SIZE = 20_000
 
 _MIN_POSTS_PER_WORD = 3
-_POSTS_PER_TASK = 2_000
-_SCHEMA = "topic int, rank int, word string, weight double"
+_BACKGROUND_SHARE = 0.7
+_SMOOTHING = 0.01
+# The words of a longer post are weighed down to this total, or one essay would claim a topic for itself.
+_FULL_WEIGHT_LENGTH = 30
+_SCHEMA = "topic int, topic_share double, rank int, word string, weight double"
 
 
 def learn_topics(
     posts: DataFrame,
     topics: int = TOPICS,
     k: int = BOARD_SIZE,
-    iterations: int = 20,
-    passes: float = 5.0,
+    iterations: int = 12,
     seed: int = DEFAULT_SEED,
     rule: WordRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """Each topic's ``k`` leading words with their ``weight`` in it, by online latent Dirichlet allocation.
+    """Each topic's ``k`` leading words with their probability (``weight``) in it.
 
-    The ``iterations`` draw mini-batches that add up to ``passes`` times the posts. Posts with the same
-    word counts are learned once, or every viral repost would become a topic of its own.
+    Topics are numbered from 1 by their falling share of the posts. Posts with the same word counts are
+    learned once, or every viral repost would become a topic.
     """
-    spark = posts.sparkSession
-    bags = posts.groupBy(F.sort_array(rule.words(F.col("text"))).alias("words")).count().select("words").dropna()
-    bags, size = materialize_measured(bags, F.count("*"))
+    bags = materialize(posts.select(F.sort_array(rule.words(F.col("text"))).alias("words")).distinct())
     spread = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = spread.filter(F.col("count") >= _MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
-    vocabulary = [row["word"] for row in common.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return no_rows(spark, _SCHEMA)
-
-    tasks = min(size // _POSTS_PER_TASK + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags.repartition(tasks))
-    # A short post is about few topics, and so few iterations must all count.
-    lda = LDA(k=topics, seed=seed, docConcentration=[1 / topics], learningOffset=1.0, learningDecay=0.51)
-    model = lda.setMaxIter(iterations).setSubsamplingRate(min(passes / iterations, 1.0)).fit(counts)
-
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = model.describeTopics(k).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-    return terms.select(
-        (F.col("topic") + 1).alias("topic"),
-        (F.col("pos") + 1).alias("rank"),
-        F.get(words, "col.termIndices").alias("word"),
-        F.col("col.termWeights").alias("weight"),
-    )
+    common = spread.filter(F.col("count") >= _MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    if not common:
+        return no_rows(posts.sparkSession, _SCHEMA)
+
+    vocabulary = [row["word"] for row in common]
+    background = _normalized(np.array([row["count"] for row in common], dtype=float))
+    word_weights = _normalized(background * np.random.default_rng(seed).gamma(2.0, size=(topics, len(vocabulary))))
+    shares = _normalized(np.ones(topics))
+    for _ in range(iterations):
+        topical = (1 - _BACKGROUND_SHARE) * word_weights
+        likelihoods = topical + _BACKGROUND_SHARE * background
+        post_counts, word_counts = _expected_counts(bags, vocabulary, shares, likelihoods)
+        shares = _normalized(post_counts + 1)
+        word_weights = _normalized(word_counts * topical / likelihoods + _SMOOTHING)
+
+    leading = [
+        (number, shares[topic], rank, vocabulary[word], word_weights[topic, word])
+        for number, topic in enumerate(np.argsort(-shares, kind="stable"), 1)
+        for rank, word in enumerate(np.argsort(-word_weights[topic], kind="stable")[:k], 1)
+    ]
+    return posts.sparkSession.createDataFrame(pa.table(list(zip(*leading)), as_struct(_SCHEMA).names), _SCHEMA)
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _expected_counts(
+    bags: DataFrame, vocabulary: list[str], shares: np.ndarray, likelihoods: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many posts, and how many occurrences of each word, fall to each topic under the given model."""
+    size = len(vocabulary)
+    columns = [f"topic_{topic}" for topic in range(len(shares))]
+    model = bags.sparkSession.sparkContext.broadcast((pa.array(vocabulary), np.log(shares), np.log(likelihoods)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, log_shares, log_likelihoods = model.value
+        # One entry per word, and a last one for the posts.
+        counts = np.zeros((len(columns), size + 1))
+        for batch in batches:
+            found = pc.index_in(pc.list_flatten(batch["words"]), known_words)
+            word = found.drop_null().to_numpy()
+            post = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
+            lengths = np.bincount(post)
+            damping = _FULL_WEIGHT_LENGTH / np.maximum(lengths, _FULL_WEIGHT_LENGTH)
+            scores = np.array([np.bincount(post, row[word]) for row in log_likelihoods]) * damping + log_shares[:, None]
+            membership = np.exp(scores - np.logaddexp.reduce(scores))
+            counts[:, :size] += [np.bincount(word, row[post], size) for row in membership * damping]
+            counts[:, size] += membership[:, lengths > 0].sum(axis=1)
+        yield pa.record_batch([np.arange(size + 1), *counts], ["entry", *columns])
+
+    per_task = bags.mapInArrow(count, ", ".join(["entry bigint", *(f"{name} double" for name in columns)]))
+    summed = per_task.groupBy("entry").sum(*columns).toArrow().sort_by("entry").drop_columns("entry")
+    model.destroy()
+    totals = np.array([column.to_numpy() for column in summed.columns])
+    return totals[:, size], totals[:, :size]

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros, micros_between
-from feedmill.operators.running import running_sum, with_running
+from feedmill.operators.running import running_count, running_max, running_sum, with_running
 from feedmill.operators.spans import as_spans, merge_spans
 
 # How long a feed may stay silent.
 IDLE_LIMIT = timedelta(seconds=90)
+# The reconnect policy: the first pause, the longest, and how much longer a pause may be at random.
+FIRST_PAUSE = timedelta(seconds=3)
+LONGEST_PAUSE = timedelta(seconds=30)
+PAUSE_JITTER = 0.2
 
 _HTTP_OK = 200
 
@@ -70,3 +74,39 @@ def outages(connections: DataFrame) -> DataFrame:
         "recovered_at",
         micros_between(F.col("first.requested_at"), F.col("recovered_at")).alias("outage_us"),
     )
+
+
+def reconnect_pauses(
+    connections: DataFrame,
+    first: timedelta = FIRST_PAUSE,
+    longest: timedelta = LONGEST_PAUSE,
+    jitter: float = PAUSE_JITTER,
+) -> DataFrame:
+    """Judge the pause before each reconnect against a policy of exponential back-off.
+
+    The pause that is due (``due_us``) is ``first`` after a success or a feed's first attempt, and doubles
+    with each further ``retry`` up to ``longest``. The ``verdict`` is ``early`` below that, which risks a
+    ban by the remote service, ``late`` beyond its jitter, which loses posts, and otherwise ``on_time``.
+    Attempts whose predecessor never closed are left out.
+    """
+    attempt, pause, due = F.col("attempt"), F.col("pause_us"), F.col("due_us")
+    history = with_running(
+        connections,
+        {
+            "attempt": running_count(),
+            "previous": running_max(F.struct("requested_at", "conn_id", "closed_at"), inclusive=False),
+        },
+        {"last_success": running_max(F.when(_succeeded(), attempt), inclusive=False)},
+        order=["requested_at", "conn_id"],
+        by=["feed_id"],
+    )
+    retry = attempt - F.coalesce("last_success", F.lit(1))
+    reconnects = history.filter(F.col("previous.closed_at").isNotNull()).select(
+        "feed_id",
+        "conn_id",
+        retry.alias("retry"),
+        micros_between(F.col("previous.closed_at"), F.col("requested_at")).alias("pause_us"),
+        F.least(in_micros(first) * F.pow(2, retry - 1), F.lit(in_micros(longest))).cast("bigint").alias("due_us"),
+    )
+    verdict = F.when(pause < due, "early").when(pause > due + due * jitter, "late").otherwise("on_time")
+    return reconnects.withColumn("verdict", verdict)

@@ -74,7 +74,7 @@ def split_into_fills(
     ``already_filled`` fills of an order are left out.
     """
     quantity, fill_no = F.col("quantity"), F.col("fill_no")
-    size = draw(F.floor(quantity / FILLS_PER_ORDER), seed, "fill", F.col("order_id"), fill_no)
+    size = draw(F.floor(quantity / FILLS_PER_ORDER), seed, F.col("order_id"), fill_no)
     return (
         orders.filter(is_fillable(quantity))
         .withColumn("fill_no", F.explode(F.lit(list(range(1, FILLS_PER_ORDER + 1)))))

@@ -20,15 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from feedmill.functions.evaluation import let
-
 ROWS_PER_BLOCK = 2_000_000
 # Bounds the sample, the list of cuts and the broadcast, whatever the size of the input.
 MAX_BLOCKS = 50_000
 
 _BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 20
-_BLOCK, _KEY_HASH = "_block", "_key_hash"
+_BLOCK, _KEY_HASH, _POSITION = "_block", "_key_hash", "_position"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -93,11 +91,8 @@ def _cut_into_blocks(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -
         return hashed.withColumn(_BLOCK, F.lit(0)), F.lit(False)
 
     cuts = [cut for cut in cuts if cut[_KEY_HASH] in large_keys]
-    cuts_type = ArrayType(hashed.select(_KEY_HASH, *order).schema)
-    sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), cuts_type, _EXACT_JSON)
     is_cut = F.expr(f"{_KEY_HASH} IN ({', '.join(map(str, sorted(large_keys)))})")
-    block = let(position, lambda value: _count_not_above(sorted_cuts, len(cuts), value))
-    return hashed.withColumn(_BLOCK, F.when(is_cut, block).otherwise(0)), is_cut
+    return _search_blocks(hashed.withColumn(_POSITION, position), cuts), is_cut
 
 
 def _sample_cuts(rows: DataFrame, position: Column) -> list[dict]:
@@ -113,14 +108,18 @@ def _sample_cuts(rows: DataFrame, position: Column) -> list[dict]:
     return json.loads(sample.agg(F.to_json(cuts, _EXACT_JSON)).first()[0])
 
 
-def _count_not_above(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are at most ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(sorted_values, count + stride) <= value, count + stride).otherwise(count)
+def _search_blocks(rows: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Set a row's block to the number of cuts at or before its position.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per bit of the result, which keeps it in generated code.
+    """
+    block, cuts_type = F.col(_BLOCK), ArrayType(rows.schema[_POSITION].dataType)
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type, _EXACT_JSON)
+        in_upper_half = F.get(midpoints, block) <= F.col(_POSITION)
+        rows = rows.withColumn(_BLOCK, block * 2 + F.when(in_upper_half, 1).otherwise(0))
+    return rows.drop(_POSITION)
 
 
 def _add_step(

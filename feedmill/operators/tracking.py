@@ -21,13 +21,20 @@ _PIECE = r"\w+|[^\w ]"
 
 def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
     """Whether a text mentions at least one of the keywords."""
-    return reduce(or_, (mentions(text, F.lit(keyword)) for keyword in keywords), F.lit(False))
+    return reduce(or_, (_mentions_keyword(text, keyword) for keyword in keywords), F.lit(False))
 
 
 def track(posts: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS) -> DataFrame:
     """The posts that mention a keyword, with the array of their ``keywords`` as given."""
-    hits = F.array(*(F.when(mentions(F.col("text"), F.lit(keyword)), keyword) for keyword in keywords))
-    return posts.withColumn("keywords", computed_once(F.array_compact(hits))).filter(F.size("keywords") > 0)
+    text = F.col("text")
+    hits = (F.when(_mentions_keyword(text, keyword), F.lit([keyword])).otherwise(F.array()) for keyword in keywords)
+    return posts.withColumn("keywords", computed_once(F.concat(*hits))).filter(F.size("keywords") > 0)
+
+
+def _mentions_keyword(text: Column, keyword: str) -> Column:
+    exactly = mentions(text, F.lit(keyword))
+    # A plain search rules out most texts several times faster than the pattern does.
+    return F.lower(text).contains(keyword.lower()) & exactly if keyword.isascii() else exactly
 
 
 def list_terms(track_terms: DataFrame) -> DataFrame:
@@ -40,18 +47,18 @@ def route(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
     """One row per list and matching post, with the number of the list's ``terms`` that the post mentions.
 
     Wherever a term matches, its longest piece is also a whole piece of the text. An equi-join on that
-    piece thus finds every candidate without trying each term on each post, and only terms of several
-    pieces need a second look. Spark broadcasts the terms while they are few, and shuffles otherwise.
+    piece thus finds every candidate without trying each term on each post, and only terms that are not
+    plain words need a second look. Spark broadcasts the terms while they are few, and shuffles otherwise.
     """
     term, text = F.col("term"), F.col("text")
     longest = F.array_max(F.transform(_pieces(term), lambda piece: F.struct(F.length(piece), piece.alias("piece"))))
-    terms = list_terms(track_terms).withColumn("piece", longest["piece"])
+    terms = list_terms(track_terms).withColumns({"piece": longest["piece"], "is_word": ~term.rlike(r"\W")})
     pieces = posts.select("arrival_no", "id", computed_once(ascii_lower(text)).alias("text")).withColumn(
         "piece", F.explode(F.array_distinct(_pieces(text)))
     )
     return (
         pieces.join(terms, "piece")
-        .filter((term == F.col("piece")) | (text.contains(term) & mentions(text, term)))
+        .filter(F.col("is_word") | (text.contains(term) & mentions(text, term)))
         .groupBy("list_id", "arrival_no", "id")
         .agg(F.count("*").alias("terms"))
     )

@@ -41,6 +41,16 @@ def process_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _process_stream(spark, data_dir).orders_with_fills().drop("arrival_no", "received_at")
 
 
+def process_gateway_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange from its raw inbox on: one job parses the messages, and a second processes what it writes."""
+    intake, processing = GatewayIntake(*job_folders(spark)), OrderProcessing(*job_folders(spark))
+    inbox = Replay.in_order(read_table(spark, data_dir, "gateway_messages"), F.col("arrival_no"))
+    for _ in landings(inbox):
+        intake.drain(inbox.stream())
+        processing.drain(intake.order_stream())
+    return processing.exchange.orders_with_fills().drop("arrival_no", "received_at")
+
+
 def process_orders_with_fill_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process orders and publish every fill to a second output; return the fills with their copies there."""
     feed = BatchLog(scratch_folder(spark, "fill-feed"), FILLS_SCHEMA)

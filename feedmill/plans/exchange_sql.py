@@ -3,24 +3,66 @@
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.plans.common_sql import TYPE_LIST, json_integer, json_object, json_string
 
+# The primes of the XXH64 hash function, and the seed that Spark starts it with.
+_P1, _P2, _P3, _P4, _P5 = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+_HASH_SEED = 42
 
-def _draw(bound: str, key: str) -> str:
-    return f"(('0x' || md5(concat_ws(':', {key}))[1:15])::BIGINT % ({bound}))"
 
+def _draw(bound: str, *key: str | int) -> str:
+    """:func:`feedmill.functions.draws.draw` for keys that are not negative, with XXH64 in 128-bit arithmetic."""
 
-_FILL_SIZE = _draw("quantity // 3", f"{DEFAULT_SEED}, 'fill', order_id, fill_no")
+    def wrapped(value: str) -> str:
+        return f"(({value}) % {2**64}::UHUGEINT)"
 
-_PROCESSED = f"""
+    def times(value: str | int, prime: int) -> str:
+        return wrapped(f"({value})::UHUGEINT * {prime}::UHUGEINT")
+
+    def mixed(value: str, formula: str) -> str:
+        return f"list_transform([{value}], lambda x: {formula})[1]"
+
+    def rotated(value: str, bits: int) -> str:
+        return wrapped(mixed(value, f"(x << {bits}) | (x >> {64 - bits})"))
+
+    state = f"{_HASH_SEED}::UHUGEINT"
+    for part in key:
+        state = f"xor({wrapped(f'{state} + {_P5 + 8}::UHUGEINT')}, {times(rotated(times(part, _P2), 31), _P1)})"
+        state = wrapped(f"{times(rotated(state, 27), _P1)} + {_P4}::UHUGEINT")
+        state = times(mixed(state, "xor(x, x >> 33)"), _P2)
+        state = times(mixed(state, "xor(x, x >> 29)"), _P3)
+        state = mixed(state, "xor(x, x >> 32)")
+    return f"(({state} >> 1)::BIGINT % ({bound}))"
+
+
+_FILL_SIZE = _draw("quantity // 3", DEFAULT_SEED, "order_id", "fill_no")
+
+
+def _processed(requests: str) -> str:
+    """Common table expressions with the orders that are ``logged`` and the fills that they are ``filled`` by."""
+    return f"""
     WITH logged AS (
         SELECT row_number() OVER (ORDER BY arrival_no) AS order_id, * EXCLUDE (order_id),
             CASE WHEN quantity >= 3 THEN 3 ELSE 0 END::BIGINT AS fills
-        FROM order_requests
+        FROM {requests}
         WHERE order_type IN ({TYPE_LIST}) AND coalesce(length(symbol) <= 10, true)
             AND coalesce(abs(round(execution_price, 2)) < 1000, true)),
     filled AS (
         SELECT order_id, fill_no, {_FILL_SIZE}::INT AS size, greatest(received_at, execution_date) AS filled_at
         FROM (SELECT *, unnest([1, 2, 3]) AS fill_no FROM logged WHERE quantity >= 3))"""
 
+
+_PROCESSED = _processed("order_requests")
+
+_ORDERS_WITH_FILLS = """
+    SELECT order_id, execution_date, order_type, quantity, round(execution_price, 2)::DECIMAL(5, 2) AS execution_price,
+        symbol, user_id, NULL::DATE AS complete_batch_date, fills, coalesce(sizes, 0)::BIGINT AS filled_quantity
+    FROM logged LEFT JOIN (SELECT order_id, sum(size) AS sizes FROM filled GROUP BY order_id) USING (order_id)"""
+
 GATEWAY_ORDERS = rf"""
     WITH typed AS (
         SELECT arrival_no, (-1)::BIGINT AS order_id,
@@ -39,10 +81,11 @@ GATEWAY_ORDERS = rf"""
             FROM gateway_messages WHERE kind = 'order'))
     SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL AND length(symbol) <= 10"""
 
-PROCESSED_ORDERS = f"""{_PROCESSED}
-    SELECT order_id, execution_date, order_type, quantity, round(execution_price, 2)::DECIMAL(5, 2) AS execution_price,
-        symbol, user_id, NULL::DATE AS complete_batch_date, fills, coalesce(sizes, 0)::BIGINT AS filled_quantity
-    FROM logged LEFT JOIN (SELECT order_id, sum(size) AS sizes FROM filled GROUP BY order_id) USING (order_id)"""
+PROCESSED_ORDERS = _PROCESSED + _ORDERS_WITH_FILLS
+
+PROCESSED_GATEWAY_ORDERS = (
+    _processed(f"({GATEWAY_ORDERS}) JOIN gateway_messages USING (arrival_no)") + _ORDERS_WITH_FILLS
+)
 
 PUBLISHED_FILLS = f"""{_PROCESSED}
     SELECT order_id, fill_no, (order_id - 1) * 3 + fill_no AS execution_id, size AS quantity,
@@ -62,7 +105,7 @@ TRADED_QUANTITY = f"""{_PROCESSED}
 FIRST_HUNDRED_ORDERS = f"{_PROCESSED} SELECT order_id, arrival_no, symbol, quantity, fills FROM logged WHERE order_id <= 100"
 
 POOLED_ORDERS = f"""{_PROCESSED}
-    SELECT order_id, arrival_no, fills, CASE WHEN fills > 0 THEN {_draw("5", "'writer', order_id")}::INT END AS writer
+    SELECT order_id, arrival_no, fills, CASE WHEN fills > 0 THEN {_draw("5", "order_id")}::INT END AS writer
     FROM logged"""
 
 RECOVERED_ORDERS = f"{_PROCESSED} SELECT order_id, arrival_no, quantity, fills FROM logged"

@@ -83,5 +83,10 @@ def feed_connection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.outages(read_table(spark, data_dir, "feed_connections"))
 
 
+def reconnect_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each reconnect kept to the back-off policy of 3 to 30 seconds with 20% jitter."""
+    return feed_health.reconnect_pauses(read_table(spark, data_dir, "feed_connections"))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "feed_records")

@@ -74,3 +74,16 @@ CONNECTION_OUTAGES = """
         arg_max_null(status, place) AS last_status, arg_max_null(next_at, place) AS recovered_at,
         epoch_us(recovered_at) - epoch_us(started_at) AS outage_us
     FROM failures GROUP BY feed_id, island"""
+
+RECONNECT_PAUSES = """
+    WITH attempts AS (
+        SELECT *, row_number() OVER in_order AS place,
+            epoch_us(requested_at) - epoch_us(lag(closed_at) OVER in_order) AS pause_us
+        FROM feed_connections WINDOW in_order AS (PARTITION BY feed_id ORDER BY requested_at, conn_id))
+    SELECT own.feed_id, own.conn_id, own.place - coalesce(success.place, 1) AS retry, own.pause_us,
+        [3, 6, 12, 24, 30][least(retry, 5)] * 1000000::BIGINT AS due_us,
+        CASE WHEN own.pause_us < due_us THEN 'early' WHEN own.pause_us > due_us * 1.2 THEN 'late' ELSE 'on_time' END
+            AS verdict
+    FROM attempts own ASOF LEFT JOIN (SELECT * FROM attempts WHERE status = 200) success
+        ON own.feed_id = success.feed_id AND own.place > success.place
+    WHERE own.pause_us IS NOT NULL"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import epoch_micros, in_micros
 from feedmill.operators.feed_health import IDLE_LIMIT
+from feedmill.operators.tracking import TRACKED_KEYWORDS
 from feedmill.sinks.scratch import job_folders
 from feedmill.sources.generated import stepping_clock
 from feedmill.sources.replay import LOADS, FeedFileReplay, Replay
@@ -36,6 +37,13 @@ def trending_words_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.board()
 
 
+def trending_tracked_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live board of words over only those landed posts that mention a tracked keyword."""
+    job = TrendingWords(*job_folders(spark), keywords=TRACKED_KEYWORDS)
+    job.backfill(_landed_records(spark, data_dir))
+    return job.board()
+
+
 def trending_hashtags_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the 15 most used hashtags over landed files of records."""
     job = TrendingHashtags(*job_folders(spark))

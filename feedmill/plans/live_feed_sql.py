@@ -1,9 +1,21 @@
 """The final results of :mod:`feedmill.plans.live_feed`, stated in DuckDB SQL."""
 
-from feedmill.plans.common_sql import CREATION_TIME, GOOD_CHUNKS, RAW_POSTS, counts_of, json_string, ranked
+from feedmill.plans.common_sql import (
+    CREATION_TIME,
+    GOOD_CHUNKS,
+    MENTIONED_KEYWORDS,
+    RAW_POSTS,
+    counts_of,
+    json_string,
+    ranked,
+)
 
 TRENDING_WORDS = f"SELECT rank, word, cnt FROM {ranked(counts_of(RAW_POSTS))}"
 
+TRENDING_TRACKED_WORDS = f"""
+    WITH tracked AS (SELECT text FROM {RAW_POSTS} WHERE len({MENTIONED_KEYWORDS}) > 0)
+    SELECT rank, word, cnt FROM {ranked(counts_of("tracked"))}"""
+
 TRENDING_HASHTAGS = f"""
     WITH tags AS (
         SELECT {json_string("tag", "text")} AS text

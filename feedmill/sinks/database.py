@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from feedmill.operators.orders import MAX_SYMBOL_LENGTH, MAX_TYPE_LENGTH
 from feedmill.sinks.branches import Sink
 from feedmill.sinks.folders import Folder, as_struct, no_rows
-from feedmill.sinks.scratch import materialize_measured
+from feedmill.sinks.scratch import materialize_measured, scratch_scope
 from feedmill.sinks.tables import Batch, BatchLog
 from feedmill.sources.schemas import TABLES
 
@@ -124,6 +124,7 @@ class Database:
         bounds = self._reader().option("query", f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}")
         return self._read_range(table, *bounds.load().first())
 
+    @scratch_scope()
     def _insert_missing(self, table: SqlTable, rows: DataFrame) -> None:
         stored = self._read_range(table, *rows.agg(F.min(table.key[0]), F.max(table.key[0])).first())
         missing, count = materialize_measured(rows.join(stored, list(table.key), "left_anti"), F.count("*"))

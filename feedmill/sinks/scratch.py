@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -15,6 +18,8 @@ from feedmill.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Name a new folder below the shared one in ``spark.checkpoint.dir``.
@@ -27,8 +32,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = f"file:{Path(_process_folder().name).as_posix()}"
-    application = f"feedmill-{spark.sparkContext.applicationId}"
-    return Folder(spark, shared) / application / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, shared) / f"feedmill-{spark.sparkContext.applicationId}" / f"{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made inside it.
+
+    DataFrames are lazy and may still point at scratch tables, so consume them before the block ends.
+    Scratch folders made outside any such block are left in place.
+    """
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def job_folders(spark: SparkSession) -> tuple[Folder, Folder]:
@@ -37,11 +61,6 @@ def job_folders(spark: SparkSession) -> tuple[Folder, Folder]:
     return folder / "output", folder / "checkpoint"
 
 
-@cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="feedmill-", ignore_cleanup_errors=True)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table.
 
@@ -58,3 +77,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     table = materialize(rows.observe(observation, measure.alias("measure")))
     return table, observation.get["measure"]
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="feedmill-", ignore_cleanup_errors=True)

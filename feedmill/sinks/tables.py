@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -59,12 +60,6 @@ class BatchLog:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*(self._batch_folder(batch).path for batch in batches)).select(*self.schema.names)
 
-    def stream(self) -> DataFrame:
-        """The batches as they are stored, without the columns that only divide them into folders."""
-        stored = StructType([field for field in self.schema if field.name not in self._partition_by])
-        reader = self.folder.spark.readStream.schema(stored).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.create().path)
-
     def discard(self, batches: Iterable[Batch]) -> None:
         """Free the space of superseded batches. Those of earlier runs are left to the table's owner."""
         for batch in self._written_here.intersection(map(str, batches)):
@@ -108,52 +103,75 @@ class Snapshots:
         return self._log.read_batches(*numbers[-1:])
 
 
+class _Part(NamedTuple):
+    """The combined changes of the batches ``first`` to ``last``, which have been folded ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}-{self.level}"
+
+
 class KeyedTable:
-    """A table of current rows per key, changed by batches with rising numbers.
+    """A table of current rows per key, changed by batches with rising numbers from 0 up.
 
     ``combine`` reduces any mix of stored rows and changes to current rows, and must not depend on how
-    they were grouped before. A batch costs only its own size: its changes are stored beside the table
-    and combined on reading, until ``compact_every`` of them have piled up and are folded in.
+    they were grouped before. A batch stores only its own changes, which are combined on reading. Every
+    ``fold_every`` parts of like age are folded into one, so the parts to read and the times that a row is
+    rewritten both grow only with the logarithm of the number of batches.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
+        self, folder: Folder, schema: StructType | str, combine: Callable[[DataFrame], DataFrame], fold_every: int = 8
     ):
-        self._compacted = Snapshots(folder / "compacted", schema)
-        self._changes = BatchLog(folder / "changes", schema)
+        self._log = BatchLog(folder, schema)
         self._combine = combine
-        self._compact_every = compact_every
+        self._fold_every = fold_every
 
     def merge(self, changes: DataFrame, batch: int) -> None:
-        """Apply a batch of changes, unless it has been applied already."""
-        if batch <= self._compacted_through():
+        """Apply a batch of changes with at most one current version per key, unless it has been applied."""
+        parts = self._parts()
+        if any(part.first <= batch <= part.last for part in parts):
             return
-        self._changes.append(changes, batch)
-        if len(self._pending()) >= self._compact_every:
-            self.compact()
+        if batch < (parts[-1].last if parts else 0):
+            raise ValueError(f"batch {batch} comes too late for {self._log.folder.path}")
+        parts.append(_Part(batch, batch, 0))
+        self._log.append(changes, str(parts[-1]))
+        while len(parts) >= self._fold_every and parts[-self._fold_every].level == parts[-1].level:
+            parts[-self._fold_every :] = [self._fold(parts[-self._fold_every :])]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        compacted, pending = self._compacted.latest(), self._pending()
-        return self._combine(compacted.unionByName(self._changes.read_batches(*pending))) if pending else compacted
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those are shuffled and returned that match one in its columns."""
+        return self._combined(self._parts(), keys)
 
     def compact(self) -> None:
-        """Rewrite the table with all changes folded in, so that reading it needs no shuffle."""
-        if pending := self._pending():
-            folded_earlier = [batch for batch in self._changes.batches() if int(batch) < pending[0]]
-            self._compacted.save(self.read(), pending[-1])
-            self._changes.discard(folded_earlier)
-
-    def _compacted_through(self) -> int:
-        return max(self._compacted.numbers(), default=-1)
-
-    def _pending(self) -> list[int]:
-        through = self._compacted_through()
-        return sorted(number for number in map(int, self._changes.batches()) if number > through)
+        """Rewrite the table as one part, so that reading it needs no shuffle."""
+        if len(parts := self._parts()) > 1:
+            self._fold(parts)
+
+    def _parts(self) -> list[_Part]:
+        """The stored parts that have not been folded into another, oldest first."""
+        stored = (_Part(*map(int, name.split("-"))) for name in self._log.batches())
+        current: list[_Part] = []
+        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
+        return current
+
+    def _combined(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._log.read_batches(*map(str, parts))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return self._combine(rows) if len(parts) > 1 else rows
+
+    def _fold(self, parts: list[_Part]) -> _Part:
+        # What this fold supersedes stays until the next one, for readers that are under way.
+        self._log.discard(set(self._log.batches()) - set(map(str, self._parts())))
+        folded = _Part(parts[0].first, parts[-1].last, parts[0].level + 1)
+        self._log.append(self._combined(parts), str(folded))
+        return folded
 
 
 class PartitionedTable:

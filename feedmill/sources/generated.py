@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.draws import DEFAULT_SEED, draw, draw_one_of
+from feedmill.functions.draws import DEFAULT_SEED, draw, nth
 from feedmill.functions.times import from_epoch_micros, utc_now
 from feedmill.operators.orders import ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
 
 # The values of generated orders; each range leaves out its upper end.
 TEST_SYMBOLS = ("APPL", "GOOG", "IBM", "YAH")
-TEST_PRICES = range(0, 100)
+TEST_PRICE_LIMIT = 100
 TEST_USERS = range(0, 2**31 - 1)
 TEST_QUANTITIES = range(100, 600)
 
-_PRICE_STEPS_PER_UNIT = 1_000_000
-
 
 def generate_orders(
     spark: SparkSession, size: int, seed: int = DEFAULT_SEED, made_at: datetime | None = None
@@ -28,21 +28,22 @@ def generate_orders(
     The draws depend only on the seed and ``seq``. The orders are dated ``made_at`` (UTC), by default
     the time at which the plan runs.
     """
-    seq = F.col("id")
+    seq, fields = F.col("id"), count()
 
-    def uniform(values: range, label: str, steps: int = 1) -> Column:
-        return draw(len(values) * steps, seed, label, seq) + values.start * steps
+    def below(bound: int) -> Column:
+        return draw(bound, seed, next(fields), seq)
 
-    price = uniform(TEST_PRICES, "price", _PRICE_STEPS_PER_UNIT).cast("decimal(18,0)") / _PRICE_STEPS_PER_UNIT
+    # A price is drawn to the half cent, so that rounding reaches both ends of the range at half the rate.
+    cents = F.floor((below(TEST_PRICE_LIMIT * 200) + 1) / 2)
     return spark.range(1, size + 1).select(
         seq.alias("seq"),
         F.lit(UNASSIGNED_ID).cast("bigint").alias("order_id"),
         (F.lit(made_at.isoformat()).cast("timestamp_ntz") if made_at else utc_now()).alias("execution_date"),
-        draw_one_of(ORDER_TYPES, seed, "type", seq).alias("order_type"),
-        price.cast(PRICE_TYPE).alias("execution_price"),
-        draw_one_of(TEST_SYMBOLS, seed, "symbol", seq).alias("symbol"),
-        uniform(TEST_USERS, "user").alias("user_id"),
-        uniform(TEST_QUANTITIES, "quantity").cast("int").alias("quantity"),
+        nth(ORDER_TYPES, below(len(ORDER_TYPES))).alias("order_type"),
+        (cents.cast("decimal(5,0)") * Decimal("0.01")).cast(PRICE_TYPE).alias("execution_price"),
+        nth(TEST_SYMBOLS, below(len(TEST_SYMBOLS))).alias("symbol"),
+        (TEST_USERS.start + below(len(TEST_USERS))).alias("user_id"),
+        (TEST_QUANTITIES.start + below(len(TEST_QUANTITIES))).cast("int").alias("quantity"),
     )
 
 

@@ -50,12 +50,13 @@ class GroupBoards:
 
     def update(self, changed: DataFrame, batch: int) -> None:
         """Replace the boards of the groups in which a batch changed running counts, and no others."""
-        standing = self.read().join(changed.select(*self._by).distinct(), self._by, "left_semi")
+        standing = self.read(changed.select(*self._by).distinct())
         boards = next_board(standing, changed, self._k, self._by)
         self._table.merge(boards.withColumn("version", F.lit(batch)), batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("version")
+    def read(self, groups: DataFrame | None = None) -> DataFrame:
+        """The boards of the given groups, by default of all."""
+        return self._table.read(groups).drop("version")
 
     def _newest(self, boards: DataFrame) -> DataFrame:
         newest = F.col("version") == F.max("version").over(Window.partitionBy(*self._by))

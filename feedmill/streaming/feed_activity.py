@@ -124,8 +124,8 @@ class IdleAlarm(StreamJob):
                 self._alarms.append(alarms, batch)
                 if self._notify:
                     self._notify(self._alarms.read_batches(batch), batch)
-            latest = silences.filter(F.col("next_first").isNull())
-            self._last_heard.save(latest.select("feed_id", last.alias("heard"), F.expr("overdue OR reported AS alarmed")), batch)
+            state = {"heard": last, "alarmed": F.col("overdue") | F.col("reported")}
+            self._last_heard.save(silences.filter(F.col("next_first").isNull()).withColumns(state), batch)
 
     def _silences(self, events: DataFrame, now: int, last_heard: DataFrame) -> DataFrame:
         """The silence after each stretch of activity: whether it is ``overdue``, and was ``reported`` before."""

@@ -1,7 +1,8 @@
 """The trending job: from a raw feed to a live board of its most frequent words or hashtags.
 
-It runs as two queries. The first parses every record once and stores the little that the board needs,
-beside the records it had to set aside. The second keeps exact running counts of what the first stored.
+Each batch parses its records once, and stores the little that the board needs beside the records that it
+sets aside. The words are then added to a stored table of exact counts, and the board follows from the
+counts that changed.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from feedmill.operators.joins import look_up
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
 from feedmill.operators.records import is_post, judge_records, raw_hashtags
 from feedmill.operators.tracking import mentions_any
-from feedmill.operators.words import count_words
+from feedmill.operators.words import add_counts, count_words
 from feedmill.sinks.branches import cached
 from feedmill.sinks.folders import Folder
+from feedmill.sinks.scratch import scratch_scope
 from feedmill.sinks.tables import BatchLog, KeyedTable
 from feedmill.streaming.boards import Board
-from feedmill.streaming.job import StreamJob, for_each_update
+from feedmill.streaming.job import StreamJob
 
 
 class TrendingWords(StreamJob):
@@ -51,6 +53,7 @@ class TrendingWords(StreamJob):
         self._rule = rule
         self._announce = announce
         self._board = Board(output / "board", k)
+        self._counts = KeyedTable(output / "counts", "word string, cnt bigint", add_counts)
         self._records = BatchLog(
             output / "records", "text string, origin string, reason string, payload string, outcome string", ["outcome"]
         )
@@ -64,10 +67,15 @@ class TrendingWords(StreamJob):
         return self._records.read().filter(F.col("outcome") == "rejected").select("origin", "reason", "payload")
 
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "parse": feed.writeStream.foreachBatch(self._take_in),
-            "count": for_each_update(count_words(self._records.stream(), rule=self._rule), self._publish),
-        }
+        return {"trend": feed.writeStream.foreachBatch(self._step)}
+
+    def _step(self, feed: DataFrame, batch: int) -> None:
+        self._take_in(feed, batch)
+        with cached(count_words(self._records.read_batches(batch), rule=self._rule)) as added:
+            self._counts.merge(added, batch)
+            self._board.update(self._counts.read(added.select("word")), batch)
+        if self._announce:
+            self._announce(board_lines(self._board.read()).first()["line"])
 
     def _counted_text(self) -> Column:
         """The text of a judged post whose words go on the board."""
@@ -84,11 +92,6 @@ class TrendingWords(StreamJob):
         }
         self._records.append(judged.withColumns(columns), batch)
 
-    def _publish(self, changed: DataFrame, batch: int) -> None:
-        self._board.update(changed, batch)
-        if self._announce:
-            self._announce(board_lines(self._board.read()).first()["line"])
-
 
 class TrendingHashtags(TrendingWords):
     """The same board for each post's own hashtags, which must pass the word rule too."""
@@ -115,6 +118,7 @@ class TrendingFromWire(TrendingWords):
         self._connections = connections
         self._tails = KeyedTable(output / "unfinished", "conn_id bigint, last_seq bigint, bytes binary", _latest_tails)
 
+    @scratch_scope()
     def _take_in(self, chunks: DataFrame, batch: int) -> None:
         good = of_good_connections(chunks, self._connections()).select("conn_id", "seq", "chunk")
         with cached(self._after_tails(good)) as continued, cached(split_at_delimiters(continued)) as pieces:
@@ -128,7 +132,7 @@ class TrendingFromWire(TrendingWords):
 
     def _after_tails(self, chunks: DataFrame) -> DataFrame:
         """The chunks not seen in earlier batches, preceded by their connections' unfinished records."""
-        tails = self._tails.read().join(chunks.select("conn_id").distinct(), "conn_id", "left_semi")
+        tails = self._tails.read(chunks.select("conn_id").distinct())
         last_seq = F.col("last_seq")
         unseen = look_up(chunks, tails.drop("bytes"), "conn_id", "left").filter(
             last_seq.isNull() | (F.col("seq") > last_seq)

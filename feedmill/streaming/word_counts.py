@@ -64,7 +64,8 @@ class FeedLeaderboards(StreamJob):
         is_total = F.col("word").isNull()
         self._boards.update(changed.filter(~is_total), batch)
         totals = changed.filter(is_total).select("feed_id", F.col("cnt").alias("words"))
-        self._lines.merge(board_lines(self._boards.read().join(totals, "feed_id"), ["feed_id", "words"]), batch)
+        lines = board_lines(self._boards.read(totals.select("feed_id")), ["feed_id"])
+        self._lines.merge(lines.join(totals, "feed_id"), batch)
 
     @staticmethod
     def _latest_lines(lines: DataFrame) -> DataFrame:

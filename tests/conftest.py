@@ -7,12 +7,15 @@ import pytest
 
 from feedmill.session import build_session
 from feedmill.sinks.folders import Folder
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="data set below TEST_DATA_DIR, or a path, for the plans")
+    parser.addoption(
+        "--tables",
+        default="awkward",
+        help="what the plans are run on: 'awkward', 'empty', or a data set below TEST_DATA_DIR such as 'sf0.01'",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -38,8 +41,10 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root, pytestconfig):
-    return str(data_root / pytestconfig.getoption("--tables"))
+def data_dir(spark, data_root, pytestconfig, tmp_path_factory):
+    name = pytestconfig.getoption("--tables")
+    write = {"awkward": write_awkward_tables, "empty": write_empty_tables}.get(name)
+    return write(tmp_path_factory.mktemp(name)) if write else str(data_root / name)
 
 
 @pytest.fixture

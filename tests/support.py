@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 import re
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.functions.text import STOP_WORDS
+from feedmill.session import default_settings
 from feedmill.sources.schemas import TABLES
 from feedmill.sources.tables import stream_inbox
 
@@ -63,7 +66,9 @@ class Inbox:
         self.path = self._folder.path
 
     def land(self, rows):
-        pq.write_table(arrow_table(self._table, rows), f"{self.path}/{next(self._numbers)}.parquet")
+        hidden = Path(self.path, "_landing")
+        pq.write_table(arrow_table(self._table, rows), hidden)
+        hidden.rename(hidden.with_name(f"{next(self._numbers)}.parquet"))
         return self.stream()
 
     def stream(self):
@@ -90,6 +95,27 @@ def plain_board(texts, k=15):
     return [(rank, *entry) for rank, entry in enumerate(leading, 1)]
 
 
+def stored_rows(data_dir, table):
+    """The rows of a stored table as dicts."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+@contextmanager
+def settings(spark, **values):
+    """Override settings below ``spark.sql`` for a block; underscores in the names stand for dots."""
+    keys = {f"spark.sql.{name.replace('_', '.')}": str(value) for name, value in values.items()}
+    with default_settings(spark, keys):
+        yield
+
+
+def final_plan(result):
+    """The physical plan of a DataFrame after adaptive execution has run it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -40,6 +40,7 @@ STATED = [
     (feed.upsert_post_store, feed_sql.CURRENT_POSTS),
     (feed.feed_idle_gaps, feed_sql.IDLE_GAPS),
     (feed.feed_connection_outages, feed_sql.CONNECTION_OUTAGES),
+    (feed.reconnect_backoff_audit, feed_sql.RECONNECT_PAUSES),
     (posts.post_previews, posts_sql.POST_PREVIEWS),
     (posts.post_entities, posts_sql.POST_ENTITIES),
     (posts.tracked_posts, posts_sql.TRACKED_POSTS),
@@ -51,6 +52,7 @@ STATED = [
     (posts.repost_influence, posts_sql.REPOST_INFLUENCE),
     (posts.hashtag_clusters, posts_sql.HASHTAG_CLUSTERS),
     (live_feed.trending_words_from_files, live_feed_sql.TRENDING_WORDS),
+    (live_feed.trending_tracked_words, live_feed_sql.TRENDING_TRACKED_WORDS),
     (live_feed.trending_hashtags_from_files, live_feed_sql.TRENDING_HASHTAGS),
     (live_feed.word_counts_after_restart, live_feed_sql.WORD_COUNTS),
     (live_feed.stream_feed_leaderboards, live_feed_sql.FEED_LEADERBOARDS),
@@ -62,6 +64,7 @@ STATED = [
     (live_feed.live_idle_alarm, live_feed_sql.IDLE_ALARMS),
     (exchange.parse_gateway_orders, exchange_sql.GATEWAY_ORDERS),
     (exchange.process_orders, exchange_sql.PROCESSED_ORDERS),
+    (exchange.process_gateway_orders, exchange_sql.PROCESSED_GATEWAY_ORDERS),
     (exchange.process_orders_with_fill_feed, exchange_sql.PUBLISHED_FILLS),
     (exchange.process_orders_fill_count, exchange_sql.FILL_COUNT),
     (exchange.process_orders_traded_quantity, exchange_sql.TRADED_QUANTITY),
