@@ -8,17 +8,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.folders import Folder
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.functions.times import utc_now
 from feedmill.operators.ranking import BOARD_SIZE
 from feedmill.plans.catalog import all_plans
+from feedmill.schemas import TABLES
+from feedmill.scratch import scratch_scope
 from feedmill.session import build_session
 from feedmill.sinks.branches import console
 from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, URL_SETTING, Database
-from feedmill.sinks.folders import Folder
-from feedmill.sinks.scratch import scratch_scope
 from feedmill.sources.generated import generate_orders, wall_clock
-from feedmill.sources.schemas import TABLES
 from feedmill.sources.tables import stream_feed_files, stream_inbox
 from feedmill.stores.exchange import Exchange, ExchangeSettings
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,11 +57,15 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The Parquet rows in the folder; none if nothing has been written yet."""
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def read(self, schema: StructType | str, parts: Iterable[Folder] | None = None) -> DataFrame:
+        """The Parquet rows in the folder, or in some of its partition folders; none if there are no files yet."""
+        schema = as_struct(schema)
+        reader = self.spark.read.schema(schema)
+        if parts is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            reader, paths = reader.option("basePath", self.path), [part.path for part in parts]
+        return reader.parquet(*paths).select(*schema.names) if paths else no_rows(self.spark, schema)
 
     def remove(self) -> None:
         """Delete the folder with its content. Callers use it only on folders they made in this run."""

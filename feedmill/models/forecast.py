@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.sinks.scratch import materialize_measured
+from feedmill.scratch import materialize_measured
 
 HOURS_PER_DAY = 24
 # A symbol's own rhythm weighs as much as the market's once it has this many orders.

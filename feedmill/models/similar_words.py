@@ -15,7 +15,7 @@ from feedmill.operators.ranking import BOARD_SIZE, board, top_k
 from feedmill.operators.tracking import list_terms
 from feedmill.operators.trends import count_together
 from feedmill.operators.words import explode_words, word_usage
-from feedmill.sinks.scratch import materialize, materialize_measured
+from feedmill.scratch import materialize, materialize_measured
 
 # Subscribers also track hashtags and words in other scripts.
 TERM_RULE = WordRule(pattern=r"#?[\p{L}\p{N}_]+")

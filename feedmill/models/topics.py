@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.folders import as_struct, no_rows
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.functions.text import DEFAULT_RULE, WordRule
-from feedmill.operators.ranking import BOARD_SIZE
-from feedmill.sinks.folders import as_struct, no_rows
-from feedmill.sinks.scratch import materialize
+from feedmill.operators.ranking import BOARD_SIZE, board
+from feedmill.scratch import materialize
 
 TOPICS = 25
 # With the number of topics, this bounds what is broadcast and collected in each iteration.
@@ -50,13 +50,14 @@ def learn_topics(
     learned once, or every viral repost would become a topic.
     """
     bags = materialize(posts.select(F.sort_array(rule.words(F.col("text"))).alias("words")).distinct())
-    spread = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = spread.filter(F.col("count") >= _MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    held = bags.select(F.explode(F.array_distinct("words")).alias("word"))
+    spread = held.groupBy("word").agg(F.count("*").alias("cnt")).filter(F.col("cnt") >= _MIN_POSTS_PER_WORD)
+    common = sorted(board(spread, VOCABULARY_SIZE).collect())
     if not common:
         return no_rows(posts.sparkSession, _SCHEMA)
 
     vocabulary = [row["word"] for row in common]
-    background = _normalized(np.array([row["count"] for row in common], dtype=float))
+    background = _normalized(np.array([row["cnt"] for row in common], dtype=float))
     word_weights = _normalized(background * np.random.default_rng(seed).gamma(2.0, size=(topics, len(vocabulary))))
     shares = _normalized(np.ones(topics))
     for _ in range(iterations):

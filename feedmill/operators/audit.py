@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.aggregates import total
 from feedmill.operators.orders import FILLS_PER_ORDER, is_fillable
 from feedmill.operators.running import running_max, with_running
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 
 def reconcile(orders: DataFrame, fills: DataFrame) -> DataFrame:

@@ -1,8 +1,20 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Putting several tables together."""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def merge_tagged(**inputs: DataFrame) -> DataFrame:
+    """All rows of several tables or streams, with the argument's name as ``kind``.
+
+    Columns that an input lacks are null in its rows.
+    """
+    tagged = (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in inputs.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.evaluation import computed_once, let
 from feedmill.functions.text import is_blank
 from feedmill.operators.running import running_max, running_sum, with_running
-from feedmill.sinks.scratch import materialize
-from feedmill.sources.tables import RECORD_DELIMITER
+from feedmill.schemas import RECORD_DELIMITER
+from feedmill.scratch import materialize
 
 _CR, _LF = RECORD_DELIMITER
 # Maps each byte to one character and back, so string functions work on incomplete UTF-8.
@@ -28,9 +28,8 @@ def frame_records(chunks: DataFrame) -> DataFrame:
     the bytes after its last delimiter.
     """
     record = computed_once(decode_record(F.col("bytes"))).alias("record")
-    return split_at_delimiters(chunks).select("conn_id", "record_no", record, "terminated").filter(
-        ~is_blank(F.col("record"))
-    )
+    decoded = split_at_delimiters(chunks).select("conn_id", "record_no", record, "terminated")
+    return decoded.filter(~is_blank(F.col("record")))
 
 
 def decode_record(data: Column) -> Column:

@@ -9,7 +9,7 @@ from feedmill.functions import json_values as J
 from feedmill.functions.draws import nth
 from feedmill.functions.evaluation import computed_once
 from feedmill.functions.times import iso_time
-from feedmill.operators.orders import MAX_SYMBOL_LENGTH, ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
+from feedmill.schemas import MAX_SYMBOL_LENGTH, ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
 
 _KEYS = ("orderType", "executionPrice", "symbol", "userId", "quantity", "executionDate")
 

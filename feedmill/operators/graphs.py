@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import look_up
-from feedmill.sinks.folders import no_rows
-from feedmill.sinks.scratch import materialize, materialize_measured
+from feedmill.folders import no_rows
+from feedmill.operators.combining import look_up
+from feedmill.scratch import materialize, materialize_measured
 
 # Jumps against the same table share its shuffle, and together multiply a pointer's reach by four.
 _JUMPS_PER_PASS = 3

@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from feedmill.functions.draws import DEFAULT_SEED, draw
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros, micros_between
 from feedmill.operators.running import number_rows, running_count, running_max, running_min, with_running
+from feedmill.schemas import MAX_SYMBOL_LENGTH, ORDER_TYPES, PRICE_TYPE
 
-# The rules of the exchange: order types by ordinal, column limits and the number of partial fills.
-ORDER_TYPES = ("MARKET", "LIMIT", "STOP", "STOP_LIMIT", "WITH_OR_WITHOUT")
-UNASSIGNED_ID = -1
-PRICE_TYPE = "decimal(5,2)"
-MAX_TYPE_LENGTH = 30
-MAX_SYMBOL_LENGTH = 10
 FILLS_PER_ORDER = 3
 
+# Requests that agree in these columns are the same order.
 ORDER_CONTENT = ("execution_date", "order_type", "execution_price", "symbol", "user_id", "quantity")
 
 

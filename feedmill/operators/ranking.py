@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 BOARD_SIZE = 15
 LEADING_WORDS = 500
 
+# Beyond this k, the best rows of every task would together be too many for the task that ranks them.
+_LARGE_K = 1_000
+_TASKS_FOR_LARGE_K = 32
+
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with ``rank`` from 1 placed after the group columns.
@@ -19,6 +23,8 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[s
     never gathered in one place. With groups, Spark does so for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
+    if k > _LARGE_K and not by:
+        rows = rows.repartition(_TASKS_FOR_LARGE_K)
     contenders = rows if by else rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).alias("rank")
     others = [column for column in rows.columns if column not in by]

@@ -17,9 +17,9 @@ from feedmill.functions import json_values as J
 from feedmill.functions.aggregates import total
 from feedmill.functions.evaluation import computed_once, let
 from feedmill.functions.text import DEFAULT_RULE, WordRule, is_blank
+from feedmill.schemas import post_schema
+from feedmill.scratch import materialize_measured
 from feedmill.sinks.branches import discard
-from feedmill.sinks.scratch import materialize_measured
-from feedmill.sources.schemas import post_schema
 
 # Where one post can hold another.
 EMBEDDING_PATHS = ("retweeted_status", "quoted_status", "user.status")
@@ -57,18 +57,20 @@ def is_post() -> Column:
     return F.col("reason").isNull()
 
 
-def bind_posts(records: DataFrame, depth: int = 1) -> DataFrame:
-    """Add ``reason`` and one typed column for every declared field of a post.
+def bind_posts(records: DataFrame, fields: Sequence[str] | None = None, depth: int = 1) -> DataFrame:
+    """Judge records, and add a typed column for each of the post schema's ``fields``, by default for all.
 
     Undeclared keys are ignored, and a value that does not fit its type becomes null without harming its
     neighbours. Nested posts are typed ``depth`` levels deep.
     """
     schema = StructType.fromDDL(post_schema(depth))
-    typed = {field.name: J.bind(F.col(f"json.{field.name}"), field.dataType.simpleString()) for field in schema}
-    typed.update({name: F.coalesce(typed[name], F.lit("")) for name in _EMPTY_BY_DEFAULT})
-    return judge_records(records, schema.names).select(
-        *records.columns, "reason", *(value.alias(name) for name, value in typed.items())
-    )
+    fields = fields or schema.names
+
+    def typed(name: str) -> Column:
+        value = J.bind(F.col("json")[name], schema[name].dataType.simpleString())
+        return F.coalesce(value, F.lit("")) if name in _EMPTY_BY_DEFAULT else value
+
+    return judge_records(records, fields).withColumns({name: typed(name) for name in fields})
 
 
 def raw_hashtags(entities: Column) -> Column:

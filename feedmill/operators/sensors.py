@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.combining import merge_tagged
 from feedmill.operators.running import running_max, with_running
 from feedmill.operators.spans import as_spans, merge_spans
 
@@ -14,18 +15,6 @@ PAUSE_MS = 90_000
 _BEATS_PER_PIECE = 1_000
 
 
-def merge_tagged(**inputs: DataFrame) -> DataFrame:
-    """All rows of several tables or streams, with the argument's name as ``kind``.
-
-    Columns that an input lacks are null in its rows.
-    """
-    tagged = [rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in inputs.items()]
-    merged = tagged[0]
-    for rows in tagged[1:]:
-        merged = merged.unionByName(rows, allowMissingColumns=True)
-    return merged
-
-
 def heartbeats(samples: DataFrame, period_ms: int = HEARTBEAT_MS, pause_ms: int = PAUSE_MS) -> DataFrame:
     """One row per period from the start to the end of every stretch in which a sensor sent samples.
 
@@ -33,11 +22,12 @@ def heartbeats(samples: DataFrame, period_ms: int = HEARTBEAT_MS, pause_ms: int
     before they are expanded, so a sensor that never pauses is not left to one task.
     """
     piece_ms = period_ms * _BEATS_PER_PIECE
-    stretches = merge_spans(as_spans(samples, F.col("time_ms")), "sensor_id", pause_ms)
-    pieces = stretches.select("sensor_id", "last", F.explode(F.sequence("first", "last", F.lit(piece_ms))).alias("start"))
-    end = F.least("last", F.col("start") + (piece_ms - 1))
-    return pieces.repartition(samples.sparkSession.sparkContext.defaultParallelism, "sensor_id", "start").select(
-        "sensor_id", F.explode(F.sequence("start", end, F.lit(period_ms))).alias("time_ms")
+    piece_end = F.least("last", F.col("start") + (piece_ms - 1))
+    return (
+        merge_spans(as_spans(samples, F.col("time_ms")), "sensor_id", pause_ms)
+        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(piece_ms))))
+        .repartition(samples.sparkSession.sparkContext.defaultParallelism, "sensor_id", "start")
+        .select("sensor_id", F.explode(F.sequence("start", piece_end, F.lit(period_ms))).alias("time_ms"))
     )
 
 

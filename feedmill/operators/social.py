@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
+from feedmill.operators.combining import look_up
 from feedmill.operators.graphs import connected_components, forest_roots, pagerank
-from feedmill.operators.joins import look_up
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 
 def threads(posts: DataFrame) -> DataFrame:

@@ -9,14 +9,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.aggregates import total
 from feedmill.functions.evaluation import computed_once
 from feedmill.functions.text import ascii_lower, mentions
+from feedmill.scratch import materialize, materialize_measured
 
 # The keywords that are tracked unless others are given.
 TRACKED_KEYWORDS = ("Germany", "Spain", "USA", "Ukraine")
 
 # A whole run of word characters, or any other single character but a space.
 _PIECE = r"\w+|[^\w ]"
+_BYTES_PER_BROADCAST_ROW = 64
 
 
 def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
@@ -43,25 +46,32 @@ def list_terms(track_terms: DataFrame) -> DataFrame:
     return terms.filter(F.col("term") != "").distinct()
 
 
-def route(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
+def route(posts: DataFrame, track_terms: DataFrame, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """One row per list and matching post, with the number of the list's ``terms`` that the post mentions.
 
     Wherever a term matches, its longest piece is also a whole piece of the text. An equi-join on that
     piece thus finds every candidate without trying each term on each post, and only terms that are not
-    plain words need a second look. Spark broadcasts the terms while they are few, and shuffles otherwise.
+    plain words need a second look at the text.
+
+    Terms of up to ``broadcast_bytes`` are broadcast, and the texts stay where they are. Beyond that the
+    pieces are shuffled, and only the candidates fetch their text.
     """
-    term, text = F.col("term"), F.col("text")
+    term, text, is_word = F.col("term"), F.col("text"), F.col("is_word")
     longest = F.array_max(F.transform(_pieces(term), lambda piece: F.struct(F.length(piece), piece.alias("piece"))))
-    terms = list_terms(track_terms).withColumns({"piece": longest["piece"], "is_word": ~term.rlike(r"\W")})
-    pieces = posts.select("arrival_no", "id", computed_once(ascii_lower(text)).alias("text")).withColumn(
-        "piece", F.explode(F.array_distinct(_pieces(text)))
-    )
-    return (
-        pieces.join(terms, "piece")
-        .filter(F.col("is_word") | (text.contains(term) & mentions(text, term)))
-        .groupBy("list_id", "arrival_no", "id")
-        .agg(F.count("*").alias("terms"))
+    terms, size = materialize_measured(
+        list_terms(track_terms).withColumns({"piece": longest["piece"], "is_word": ~term.rlike(r"\W")}),
+        total(2 * F.octet_length(term) + _BYTES_PER_BROADCAST_ROW),
     )
+    texts = posts.select("arrival_no", "id", computed_once(ascii_lower(text)).alias("text"))
+    pieces = texts.withColumn("piece", F.explode(F.array_distinct(_pieces(text))))
+    confirmed = text.contains(term) & mentions(text, term)
+    if size <= broadcast_bytes:
+        matches = pieces.join(F.broadcast(terms), "piece").filter(is_word | confirmed)
+    else:
+        candidates = materialize(pieces.drop("text").join(terms, "piece"))
+        checked = candidates.filter(~is_word).join(texts, ["arrival_no", "id"]).filter(confirmed)
+        matches = candidates.filter(is_word).unionByName(checked.drop("text"))
+    return matches.groupBy("list_id", "arrival_no", "id").agg(F.count("*").alias("terms"))
 
 
 def _pieces(text: Column) -> Column:

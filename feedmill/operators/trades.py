@@ -13,7 +13,7 @@ from feedmill.functions.aggregates import total
 from feedmill.functions.times import hour_start, micros_between
 from feedmill.operators.ranking import BOARD_SIZE, top_k, with_share
 from feedmill.operators.running import running_count, running_sum, with_running
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 DELAY_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 

@@ -9,7 +9,7 @@ from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.functions.times import hour_start
 from feedmill.operators.ranking import BOARD_SIZE, LEADING_WORDS, board, top_k
 from feedmill.operators.words import count_words, explode_words, word_usage
-from feedmill.sinks.scratch import materialize, materialize_measured
+from feedmill.scratch import materialize, materialize_measured
 
 
 def leading_vocabulary(posts: DataFrame, size: int = LEADING_WORDS, rule: WordRule = DEFAULT_RULE) -> DataFrame:
@@ -33,7 +33,8 @@ def board_history(posts: DataFrame, k: int = BOARD_SIZE, rule: WordRule = DEFAUL
 
     of_word = Window.partitionBy("word").orderBy("hour_no")
     changes = (
-        count_words(timed.join(hours, "hour_start"), ["hour_no"], rule)
+        count_words(timed, ["hour_start"], rule)
+        .join(hours, "hour_start")
         .withColumn("holds_until", F.lead("hour_no", 1, last_hour + 1).over(of_word) - 1)
         .withColumn("cnt", F.sum("cnt").over(of_word))
     )

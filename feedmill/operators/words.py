@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.evaluation import let
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.operators.running import running_sum, with_running
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 
 def explode_words(rows: DataFrame, keep: Sequence[str] = (), rule: WordRule = DEFAULT_RULE) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from feedmill.functions.text import STOP_WORDS
-from feedmill.operators.orders import ORDER_TYPES
 from feedmill.operators.tracking import TRACKED_KEYWORDS
+from feedmill.schemas import ORDER_TYPES
 
 
 def quoted(values: Iterable[str]) -> str:
@@ -45,7 +45,8 @@ def counts_of(rows: str, by: str = "") -> str:
 def ranked(rows: str, by: str = "", k: int = 15, order: str = "cnt DESC, word") -> str:
     """A subquery with the first ``k`` rows per group, and their ``rank``."""
     partition = f"PARTITION BY {by}" if by else ""
-    return f"(SELECT (row_number() OVER ({partition} ORDER BY {order}))::INT AS rank, * FROM {rows} QUALIFY rank <= {k})"
+    return f"""(
+        SELECT (row_number() OVER ({partition} ORDER BY {order}))::INT AS rank, * FROM {rows} QUALIFY rank <= {k})"""
 
 
 def json_integer(document: str, path: str) -> str:
@@ -56,7 +57,8 @@ def json_integer(document: str, path: str) -> str:
 
 def json_string(document: str, path: str) -> str:
     """The string at a path, or null."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    return f"""CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR'
+        THEN json_extract_string({document}, '$.{path}') END"""
 
 
 def json_object(text: str) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import highest_id, total
 from feedmill.functions.times import epoch_micros, utc_now
+from feedmill.operators.combining import merge_tagged
+from feedmill.scratch import job_folders, materialize, scratch_folder
 from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, configured_database
-from feedmill.sinks.scratch import job_folders, materialize, scratch_folder
 from feedmill.sinks.tables import Batch, BatchLog
 from feedmill.sources.generated import generate_orders
 from feedmill.sources.replay import Replay, landings, load_number
@@ -155,16 +156,21 @@ def load_logs_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     with configured_database(spark) as database:
         for _ in range(2):
             database.load_logs(orders, fills, set_aside, "backfill")
-        stored = (
-            database.read(ORDER_TABLE)
-            .withColumns({"log": F.lit("order"), "row_id": F.col("order_id")})
-            .unionByName(
-                database.read(EXECUTION_TABLE).withColumns({"log": F.lit("execution"), "row_id": F.col("execution_id")}),
-                allowMissingColumns=True,
+        stored = merge_tagged(order=database.read(ORDER_TABLE), execution=database.read(EXECUTION_TABLE))
+        return materialize(
+            stored.select(
+                F.col("kind").alias("log"),
+                F.coalesce("execution_id", "order_id").alias("row_id"),
+                "order_id",
+                "execution_date",
+                "quantity",
+                "order_type",
+                "execution_price",
+                "symbol",
+                "user_id",
+                "complete_batch_date",
             )
         )
-        shared = ["log", "row_id", "order_id", "execution_date", "quantity"]
-        return materialize(stored.select(*shared, *(name for name in orders.columns if name not in shared)))
 
 
 def stream_symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +182,9 @@ def stream_symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_fills_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated fill, paired with its order if the two were logged within an hour of each other."""
-    fills, orders = (
-        read_table(spark, data_dir, name).dropna(subset=["execution_date"]) for name in ("order_executions", "order_log")
-    )
+    is_dated = F.col("execution_date").isNotNull()
+    fills = read_table(spark, data_dir, "order_executions").filter(is_dated)
+    orders = read_table(spark, data_dir, "order_log").filter(is_dated)
     load = load_number(fills, epoch_micros(F.col("execution_date")))
     job = FillMatching(*job_folders(spark))
     job.backfill(Replay(fills, load), Replay(orders, load))

@@ -102,7 +102,8 @@ TRADED_QUANTITY = f"""{_PROCESSED}
         coalesce(sum(size), 0)::BIGINT AS traded_quantity, traded_quantity AS logged_quantity
     FROM filled"""
 
-FIRST_HUNDRED_ORDERS = f"{_PROCESSED} SELECT order_id, arrival_no, symbol, quantity, fills FROM logged WHERE order_id <= 100"
+FIRST_HUNDRED_ORDERS = f"""{_PROCESSED}
+    SELECT order_id, arrival_no, symbol, quantity, fills FROM logged WHERE order_id <= 100"""
 
 POOLED_ORDERS = f"""{_PROCESSED}
     SELECT order_id, arrival_no, fills, CASE WHEN fills > 0 THEN {_draw("5", "order_id")}::INT END AS writer

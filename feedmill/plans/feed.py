@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import feed_health, records
 from feedmill.operators.framing import frame_records
-from feedmill.sinks.scratch import scratch_folder
+from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
 from feedmill.sources.replay import split_into_loads
 from feedmill.sources.tables import read_table, read_text_table

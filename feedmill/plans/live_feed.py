@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.times import epoch_micros, in_micros
 from feedmill.operators.feed_health import IDLE_LIMIT
 from feedmill.operators.tracking import TRACKED_KEYWORDS
-from feedmill.sinks.scratch import job_folders
+from feedmill.scratch import job_folders
 from feedmill.sources.generated import stepping_clock
-from feedmill.sources.replay import LOADS, FeedFileReplay, Replay
+from feedmill.sources.replay import LOADS, FeedFileReplay, Replay, landings
 from feedmill.sources.tables import read_table, read_text_table, stream_table
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries
@@ -124,8 +124,7 @@ def live_idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     if start is not None:
         step = max((end - start) // LOADS, in_micros(IDLE_LIMIT) // _MICROS_PER_MILLI) + 1
         replay = Replay(chunks, F.floor((millis - start) / step))
-        for load in range(LOADS + 1):
-            replay.land(load)
+        for _ in landings(replay, loads=range(LOADS + 1)):
             job.drain(replay.stream(), stepping_clock(spark, start + step, step))
     return job.alarms().drop("raised_at")
 

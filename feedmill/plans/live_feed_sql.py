@@ -31,7 +31,8 @@ FEED_LEADERBOARDS = f"""
     FROM {ranked("counts", "feed_id")} GROUP BY feed_id, words"""
 
 HOURLY_TOP_WORDS = f"""
-    WITH timed AS (SELECT date_trunc('hour', {CREATION_TIME}) AS hour_start, text FROM posts WHERE hour_start IS NOT NULL)
+    WITH timed AS (
+        SELECT date_trunc('hour', {CREATION_TIME}) AS hour_start, text FROM posts WHERE hour_start IS NOT NULL)
     SELECT hour_start, rank, word, cnt FROM {ranked(counts_of("timed", "hour_start"), "hour_start")}"""
 
 FIRST_DELIVERIES = """
@@ -56,7 +57,9 @@ CAPPED_WORD_COUNTS = f"""
 SLIDING_HASHTAG_COUNTS = """
     SELECT time_bucket(INTERVAL 15 MINUTE, received_at) - to_minutes(back) AS window_start, lower(tag.text) AS hashtag,
         count(*) AS cnt
-    FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM (SELECT received_at, unnest(entities.hashtags) AS tag FROM posts))
+    FROM (
+        SELECT *, unnest([0, 15, 30, 45]) AS back
+        FROM (SELECT received_at, unnest(entities.hashtags) AS tag FROM posts))
     WHERE tag.text IS NOT NULL GROUP BY ALL"""
 
 FEED_SESSIONS = f"""

@@ -3,7 +3,8 @@
 from feedmill.plans.common_sql import TYPE_LIST, ranked
 
 NUMBERED_ORDERS = """
-    SELECT arrival_no, row_number() OVER (ORDER BY arrival_no) AS order_id, symbol, user_id, quantity FROM order_requests"""
+    SELECT arrival_no, row_number() OVER (ORDER BY arrival_no) AS order_id, symbol, user_id, quantity
+    FROM order_requests"""
 
 REJECTED_ORDERS = f"""
     SELECT arrival_no,

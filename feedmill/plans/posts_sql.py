@@ -6,12 +6,15 @@ from feedmill.plans.common_sql import CREATION_TIME, MENTIONED_KEYWORDS, counts_
 
 _ASCII_CASES = f"'{ascii_uppercase}', '{ascii_lowercase}'"
 
-POST_PREVIEWS = f"SELECT arrival_no, id, {CREATION_TIME} AS created_ts, substring(text, 1, 20) || '...' AS preview FROM posts"
+POST_PREVIEWS = f"""
+    SELECT arrival_no, id, {CREATION_TIME} AS created_ts, substring(text, 1, 20) || '...' AS preview FROM posts"""
 
 POST_ENTITIES = " UNION ALL ".join(
     f"""SELECT arrival_no, '{kind}' AS kind, place::INT AS entity_no, entity.{field} AS value,
         entity.indices[1] AS span_start, entity.indices[2] AS span_end
-    FROM (SELECT arrival_no, unnest(entities.{name}) AS entity, generate_subscripts(entities.{name}, 1) AS place FROM posts)"""
+    FROM (
+        SELECT arrival_no, unnest(entities.{name}) AS entity, generate_subscripts(entities.{name}, 1) AS place
+        FROM posts)"""
     for kind, name, field in [
         ("hashtag", "hashtags", "text"),
         ("mention", "user_mentions", "screen_name"),
@@ -26,8 +29,10 @@ TRACKED_POSTS = f"""
 ROUTED_POSTS = rf"""
     SELECT list_id, arrival_no, id, count(*) AS terms
     FROM (SELECT arrival_no, id, translate(text, {_ASCII_CASES}) AS folded FROM posts)
-    JOIN (SELECT DISTINCT list_id, translate(trim(keyword, ' '), {_ASCII_CASES}) AS term FROM track_terms WHERE term <> '')
-        ON CASE WHEN contains(folded, term) THEN regexp_matches(folded, '(^|\W)' || regexp_escape(term) || '($|\W)') END
+    JOIN (
+        SELECT DISTINCT list_id, translate(trim(keyword, ' '), {_ASCII_CASES}) AS term
+        FROM track_terms WHERE term <> ''
+    ) ON CASE WHEN contains(folded, term) THEN regexp_matches(folded, '(^|\W)' || regexp_escape(term) || '($|\W)') END
     GROUP BY ALL"""
 
 LATE_POSTS = f"""
@@ -46,7 +51,8 @@ DAILY_WORD_COUNTS = f"""
     SELECT day, word, cnt FROM {counts_of("dated", "day")}"""
 
 REPLY_THREADS = """
-    WITH RECURSIVE firsts AS (SELECT id, arg_min_null(in_reply_to_status_id, arrival_no) AS answers FROM posts GROUP BY id),
+    WITH RECURSIVE firsts AS (
+        SELECT id, arg_min_null(in_reply_to_status_id, arrival_no) AS answers FROM posts GROUP BY id),
     nodes AS (
         SELECT child.*, parent.id AS parent_id
         FROM firsts child LEFT JOIN firsts parent ON parent.id = child.answers AND parent.id < child.id),
@@ -63,7 +69,8 @@ _SCORE_STEPS = ",".join(
                 SELECT coalesce(sum(score), 0) FROM scores_{step} WHERE user_id NOT IN (SELECT source FROM links)
             )) / (SELECT count(*) FROM users) + 0.85 * coalesce(inflow, 0) AS score
         FROM users LEFT JOIN (
-            SELECT target, sum(score * share) AS inflow FROM links JOIN scores_{step} ON source = user_id GROUP BY target
+            SELECT target, sum(score * share) AS inflow
+            FROM links JOIN scores_{step} ON source = user_id GROUP BY target
         ) ON target = user_id)"""
     for step in range(20)
 )

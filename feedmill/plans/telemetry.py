@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.sensors import heartbeats, merge_tagged, with_latest_status
-from feedmill.sinks.scratch import job_folders
+from feedmill.operators.combining import merge_tagged
+from feedmill.operators.sensors import heartbeats, with_latest_status
+from feedmill.scratch import job_folders
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.telemetry import EvenSum, MergedTelemetry, SensorMinutes, sum_even
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.operators import sketches, trends, words
 from feedmill.operators.ranking import board, with_share
 from feedmill.operators.tracking import track
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 from feedmill.sources.tables import read_text_table
 
 UNKNOWN_LANGUAGE = "und"

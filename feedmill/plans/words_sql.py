@@ -40,7 +40,8 @@ TOP_WORDS_BY_AUTHORS = f"""
     WITH own AS (
         SELECT id, posts.user.id AS author, text FROM posts WHERE retweeted_status IS NULL AND author IS NOT NULL),
     reach AS (
-        SELECT word, count(DISTINCT author) AS authors, count(DISTINCT id) AS posts FROM {words_of("own")} GROUP BY word)
+        SELECT word, count(DISTINCT author) AS authors, count(DISTINCT id) AS posts
+        FROM {words_of("own")} GROUP BY word)
     SELECT rank, word, authors, posts FROM {ranked("reach", order="authors DESC, word")}"""
 
 RISING_WORDS = f"""

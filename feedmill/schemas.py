@@ -2,6 +2,16 @@
 
 from __future__ import annotations
 
+# What ends a record in a feed.
+RECORD_DELIMITER = "\r\n"
+
+# The values of an order: its types by ordinal, its id before it is logged, and the limits of its columns.
+ORDER_TYPES = ("MARKET", "LIMIT", "STOP", "STOP_LIMIT", "WITH_OR_WITHOUT")
+UNASSIGNED_ID = -1
+PRICE_TYPE = "decimal(5,2)"
+MAX_TYPE_LENGTH = 30
+MAX_SYMBOL_LENGTH = 10
+
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "posts": """

@@ -13,8 +13,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedmill.folders import Folder
 from feedmill.session import runs_on_one_machine
-from feedmill.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from feedmill.operators.orders import MAX_SYMBOL_LENGTH, MAX_TYPE_LENGTH
+from feedmill.folders import Folder, as_struct, no_rows
+from feedmill.schemas import MAX_SYMBOL_LENGTH, MAX_TYPE_LENGTH, TABLES
+from feedmill.scratch import materialize_measured, scratch_scope
 from feedmill.sinks.branches import Sink
-from feedmill.sinks.folders import Folder, as_struct, no_rows
-from feedmill.sinks.scratch import materialize_measured, scratch_scope
 from feedmill.sinks.tables import Batch, BatchLog
-from feedmill.sources.schemas import TABLES
 
 URL_SETTING = "spark.feedmill.jdbc.url"
 
@@ -81,9 +80,7 @@ class Database:
         with self._connect() as connection:
             catalog = connection.getMetaData()
             stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)) as found:
-                exists = found.next()
-            if not exists:
+            if not catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next():
                 with closing(connection.createStatement()) as statement:
                     statement.execute(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({', '.join(table.key)}))")
 
@@ -132,7 +129,8 @@ class Database:
             for part in self._insertable_parts(table, missing):
                 # Each connection gets its own range of keys, in order, so they do not contend for index pages.
                 ranges = part.repartitionByRange(self._connections, *table.key).sortWithinPartitions(*table.key)
-                ranges.write.option("batchsize", _ROWS_PER_CALL).jdbc(self._url, table.name, "append", self._properties)
+                writer = ranges.write.option("batchsize", _ROWS_PER_CALL)
+                writer.jdbc(self._url, table.name, "append", self._properties)
 
     def _insertable_parts(self, table: SqlTable, rows: DataFrame) -> list[DataFrame]:
         """Spark binds a null text as a CLOB, which Derby refuses; such rows go in without that column."""
@@ -147,8 +145,8 @@ class Database:
         if lowest is None:
             return no_rows(self._spark, table.schema)
         key = table.key[0]
-        split = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self._connections}
-        rows = self._reader().options(dbtable=table.name, **split).load()
+        split = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest}
+        rows = self._reader().options(dbtable=table.name, numPartitions=self._connections, **split).load()
         return rows.filter(F.col(key).between(lowest, highest)).to(as_struct(table.schema))
 
     def _reader(self) -> DataFrameReader:

@@ -2,7 +2,7 @@
 
 Structured Streaming repeats the last micro-batch after a failure, and operators repeat loads. A batch
 is therefore written to a hidden folder and then renamed to ``batch=<name>``: it is either visible as
-a whole or not at all, also to a plain ``spark.read.parquet``. Like streaming checkpoints, this needs a
+a whole or not at all, and no stored file is ever overwritten. Like streaming checkpoints, this needs a
 file system with atomic renames, and one writing job per table.
 """
 
@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.sinks.folders import Folder, as_struct, no_rows
+from feedmill.folders import Folder, as_struct
 
 BATCH_COLUMN = "batch"
 
@@ -23,7 +24,10 @@ Batch = int | str
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, optionally divided further by ``partition_by``."""
+    """An append-only table with one folder per batch, optionally divided further by ``partition_by``.
+
+    Any Parquet reader that understands partition folders can read it.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.folder = folder
@@ -32,7 +36,7 @@ class BatchLog:
         self._written_here: set[str] = set()
 
     def has(self, batch: Batch) -> bool:
-        return self._batch_folder(batch).exists()
+        return self.batch_folder(batch).exists()
 
     def batches(self) -> list[str]:
         """The names of the stored batches."""
@@ -44,29 +48,24 @@ class BatchLog:
             return
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
         rows.to(self.schema).write.partitionBy(*self._partition_by).parquet(attempt.path)
-        attempt.move_to(self._batch_folder(batch))
+        attempt.move_to(self.batch_folder(batch))
         self._written_here.add(str(batch))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.folder.read(self.schema).select(*self.schema.names)
+        return self.folder.read(self.schema)
 
     def read_batches(self, *batches: Batch) -> DataFrame:
-        """The rows of the given batches, without listing the others."""
-        if not batches:
-            return no_rows(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema)
-        if self._partition_by:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(self._batch_folder(batch).path for batch in batches)).select(*self.schema.names)
+        """The rows that were appended under the given names, without listing the other batches."""
+        return self.folder.read(self.schema, map(self.batch_folder, batches))
 
     def discard(self, batches: Iterable[Batch]) -> None:
         """Free the space of superseded batches. Those of earlier runs are left to the table's owner."""
         for batch in self._written_here.intersection(map(str, batches)):
-            self._batch_folder(batch).remove()
+            self.batch_folder(batch).remove()
             self._written_here.remove(batch)
 
-    def _batch_folder(self, batch: Batch) -> Folder:
+    def batch_folder(self, batch: Batch) -> Folder:
         return self.folder / f"{BATCH_COLUMN}={checked_name(batch)}"
 
 
@@ -175,36 +174,54 @@ class KeyedTable:
 
 
 class PartitionedTable:
-    """A plain partitioned Parquet table in which a batch replaces whole partitions.
+    """A table in which a batch replaces whole partitions, all in one step.
 
-    The new partitions are staged before any old one is touched. They may thus be computed from the
-    table itself, and a replacement that was interrupted is completed when the table is next read.
+    A batch writes new copies of its partitions, and readers take the newest copy of each. The new rows
+    may thus be computed from the table itself, and other partitions are not touched.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, partition: str):
-        self.folder = folder
+        self._log = BatchLog(folder, schema, [partition])
         self._partition = partition
-        self._staged = BatchLog(folder / "_staged", schema)
-        self._applied = folder / "_applied"
 
     def has(self, batch: Batch) -> bool:
-        return (self._applied / checked_name(batch)).exists()
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        self._publish_staged()
-        return self.folder.read(self._staged.schema).select(*self._staged.schema.names)
+        return any(version.partition("-")[2] == str(batch) for version in self._log.batches())
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Replace the partitions that occur in ``rows``, unless this batch has been applied already."""
         if not self.has(batch):
-            self._staged.append(rows, batch)
-            self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        for batch in self._staged.batches():
-            if not self.has(batch):
-                writer = self._staged.read_batches(batch).write.option("partitionOverwriteMode", "dynamic")
-                writer.partitionBy(self._partition).mode("overwrite").parquet(self.folder.path)
-                (self._applied / batch).create()
-                self._staged.discard([batch])
+            newest = max((int(version.partition("-")[0]) for version in self._log.batches()), default=0)
+            self._log.append(rows, f"{newest + 1:09}-{batch}")
+
+    def partitions(self) -> dict[str, Folder]:
+        """The folder with the newest copy of each partition. The table's owner may delete the other copies."""
+        prefix = f"{self._partition}="
+        versions = map(self._log.batch_folder, self._log.batches())
+        return {value: version / f"{prefix}{value}" for version in versions for value in version.names(prefix)}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._log.folder.read(self._log.schema, self.partitions().values())
+
+
+class RevisableLog(BatchLog):
+    """A log whose batches can later be superseded by corrected copies."""
+
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema)
+        self._labelled_schema = f"{schema}, {BATCH_COLUMN} string"
+        self._revised = PartitionedTable(folder / "_revised", f"{schema}, logged_in string", "logged_in")
+
+    def read(self) -> DataFrame:
+        """All rows, with their corrections."""
+        return self.read_labelled().drop("logged_in")
+
+    def read_labelled(self) -> DataFrame:
+        """Like :meth:`read`, with the name of each row's batch in ``logged_in``."""
+        originals = self.folder.read(self._labelled_schema).withColumnRenamed(BATCH_COLUMN, "logged_in")
+        superseded = F.col("logged_in").isin(list(self._revised.partitions()))
+        return originals.filter(~superseded).unionByName(self._revised.read())
+
+    def revise(self, labelled_rows: DataFrame, revision: Batch) -> None:
+        """Replace every batch that occurs in the rows, unless this revision has been applied already."""
+        self._revised.replace(labelled_rows, revision)

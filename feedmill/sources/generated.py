@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.draws import DEFAULT_SEED, draw, nth
 from feedmill.functions.times import from_epoch_micros, utc_now
-from feedmill.operators.orders import ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
+from feedmill.schemas import ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
 
 # The values of generated orders; each range leaves out its upper end.
 TEST_SYMBOLS = ("APPL", "GOOG", "IBM", "YAH")

@@ -7,13 +7,14 @@ load has as many files as the table has splits, so it is read in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.sinks.scratch import scratch_folder
-from feedmill.sources.tables import RECORD_DELIMITER, stream_feed_files
+from feedmill.schemas import RECORD_DELIMITER
+from feedmill.scratch import scratch_folder
+from feedmill.sources.tables import stream_feed_files
 
 LOADS = 3
 
@@ -40,10 +41,10 @@ class Replay:
     """Rows that wait to land as Parquet files, in the order of the integer expression ``load``."""
 
     def __init__(self, rows: DataFrame, load: Column):
-        folder = scratch_folder(rows.sparkSession, "replay")
         self._schema = rows.schema
-        self._waiting = folder / "waiting"
-        self._inbox = (folder / "inbox").create()
+        self._folder = scratch_folder(rows.sparkSession, "replay")
+        self._waiting = self._folder / "waiting"
+        self._inbox = (self._folder / "inbox").create()
         self._write(rows.withColumn(_LOAD, load))
         self.loads = sorted(map(int, self._waiting.names(f"{_LOAD}=")))
 
@@ -62,6 +63,10 @@ class Replay:
         if load in self.loads:
             (self._waiting / f"{_LOAD}={load}").move_to(self._inbox / str(load))
 
+    def close(self) -> None:
+        """Free the scratch space that this replay took for its copy of the rows."""
+        self._folder.remove()
+
     def _write(self, rows: DataFrame) -> None:
         rows.write.partitionBy(_LOAD).parquet(self._waiting.path)
 
@@ -77,9 +82,14 @@ class FeedFileReplay(Replay):
         rows.select("payload", _LOAD).write.partitionBy(_LOAD).text(self._waiting.path, lineSep=RECORD_DELIMITER)
 
 
-def landings(*replays: Replay) -> Iterator[int]:
-    """Land the loads of several replays in step, pausing after each load number."""
-    for load in sorted({load for replay in replays for load in replay.loads}):
+def landings(*replays: Replay, loads: Iterable[int] | None = None) -> Iterator[int]:
+    """Land the loads of several replays in step, pausing after each load number, and close the replays.
+
+    By default, only the numbers that have rows get a pause.
+    """
+    for load in loads or sorted({load for replay in replays for load in replay.loads}):
         for replay in replays:
             replay.land(load)
         yield load
+    for replay in replays:
+        replay.close()

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from feedmill.sinks.folders import Folder
-from feedmill.sources.schemas import TABLES
-
-RECORD_DELIMITER = "\r\n"
+from feedmill.folders import Folder
+from feedmill.schemas import RECORD_DELIMITER, TABLES
 
 # One full input split for each core.
 _BYTES_PER_CORE = 128 << 20

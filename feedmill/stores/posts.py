@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmill.folders import Folder
 from feedmill.functions import json_values as J
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.functions.times import creation_time
 from feedmill.operators.records import bind_posts, is_post, judge_records
 from feedmill.operators.words import add_counts, count_words
-from feedmill.sinks.folders import Folder
-from feedmill.sinks.scratch import materialize_measured
-from feedmill.sinks.tables import Batch, KeyedTable, PartitionedTable, checked_name
-from feedmill.sources.schemas import post_schema
+from feedmill.schemas import post_schema
+from feedmill.scratch import materialize_measured
+from feedmill.sinks.tables import BATCH_COLUMN, Batch, BatchLog, KeyedTable, PartitionedTable, checked_name
 
 
 class PostArchive:
@@ -28,13 +28,14 @@ class PostArchive:
         self._depth = depth
 
     def ingest(self, records: DataFrame, load: Batch) -> None:
-        """Store a load of records. Running a load again replaces its rows."""
+        """Store a load of records. Running a load again stores a new version, which replaces the old for readers."""
         columns = {
             "payload": F.when(~is_post(), F.col("payload")),
             "outcome": F.when(is_post(), "post").otherwise("rejected"),
         }
-        writer = bind_posts(records, self._depth).withColumns(columns).write.partitionBy("outcome")
-        writer.mode("overwrite").parquet((self._folder / f"load={checked_name(load)}").path)
+        rows = bind_posts(records, depth=self._depth).drop("json").withColumns(columns)
+        versions = BatchLog(self._load_folder(load), rows.schema, ["outcome"])
+        versions.append(rows, self._newest_version(load) + 1)
 
     def posts(self) -> DataFrame:
         """One row per delivered post: its arrival and all declared fields."""
@@ -44,10 +45,18 @@ class PostArchive:
         """The other records: their arrival, the ``reason`` and the raw ``payload``."""
         return self._read("rejected", "reason string, payload string")
 
+    def _load_folder(self, load: Batch) -> Folder:
+        return self._folder / f"load={checked_name(load)}"
+
+    def _newest_version(self, load: Batch) -> int:
+        return max(map(int, self._load_folder(load).names(f"{BATCH_COLUMN}=")), default=0)
+
     def _read(self, outcome: str, columns: str) -> DataFrame:
+        newest = {load: self._newest_version(load) for load in self._folder.names("load=")}
+        parts = [self._load_folder(load) / f"{BATCH_COLUMN}={version}" for load, version in newest.items() if version]
         common = StructType.fromDDL("arrival_no bigint, feed_id bigint, received_at timestamp_ntz, outcome string")
-        rows = self._folder.read(StructType([*common, *StructType.fromDDL(columns)]))
-        return rows.filter(F.col("outcome") == outcome).drop("load", "outcome")
+        rows = self._folder.read(StructType([*common, *StructType.fromDDL(columns)]), parts)
+        return rows.filter(F.col("outcome") == outcome).drop("outcome")
 
 
 class PostStore:

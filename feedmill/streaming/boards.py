@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.folders import Folder
 from feedmill.operators.ranking import BOARD_SIZE, board
-from feedmill.sinks.folders import Folder
 from feedmill.sinks.tables import KeyedTable, Snapshots
 
 BOARD_SCHEMA = "rank int, word string, cnt bigint"

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.operators.ranking import BOARD_SIZE, LEADING_WORDS, board
 from feedmill.operators.sketches import shrink_counts
 from feedmill.operators.words import add_counts, count_words, explode_words
 from feedmill.sinks.branches import cached
-from feedmill.sinks.folders import Folder
 from feedmill.sinks.tables import BatchLog, Snapshots
 from feedmill.streaming.boards import BOARD_SCHEMA
 from feedmill.streaming.job import StreamJob
@@ -61,7 +61,9 @@ class FrequentWords(StreamJob):
     Every word that makes up more than that share of the ``total`` occurrences is therefore listed.
     """
 
-    def __init__(self, output: Folder, checkpoint: Folder, capacity: int = LEADING_WORDS, rule: WordRule = DEFAULT_RULE):
+    def __init__(
+        self, output: Folder, checkpoint: Folder, capacity: int = LEADING_WORDS, rule: WordRule = DEFAULT_RULE
+    ):
         super().__init__(output, checkpoint)
         self._capacity, self._rule = capacity, rule
         # The row with a null word holds the total.

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.operators.ranking import top_k
-from feedmill.sinks.folders import Folder
 from feedmill.sinks.tables import BatchLog
 from feedmill.streaming.job import StreamJob
 
 
 class FirstSightings:
-    """A log of the first row of every key.
+    """A log of the first row of every key. Within a batch, the row that is first in ``order`` wins.
 
     Keys that must be remembered for good would make a state store as large as the data, so the log
-    itself is the memory. The first of ``keys`` must be a never-null integer that tends to rise, such as
-    a time or an id: a batch then reads only the row groups that overlap its own range of it. Within a
-    batch, the row that is first in ``order`` wins.
+    itself is the memory. The first of ``keys`` must be a never-null integer that tends to rise, such as a
+    time or an id. Each batch is stored under its range of that integer, and a new batch reads only the
+    key columns of those whose range meets its own.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
@@ -30,18 +30,26 @@ class FirstSightings:
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Log the rows with new keys and return them. A repeated batch returns the same rows again."""
-        if not self._log.has(batch):
-            leading = F.col(self._keys[0])
-            lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
-            seen = self.read().filter(leading.between(F.lit(lowest), F.lit(highest)))
-            firsts = top_k(rows, 1, self._order, self._keys) if self._order else rows.dropDuplicates(self._keys)
-            same_key = [firsts[key].eqNullSafe(seen[key]) for key in self._keys]
-            self._log.append(firsts.join(seen, same_key, "left_anti"), batch)
-        return self._log.read_batches(batch)
+        leading = F.col(self._keys[0])
+        lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
+        if lowest is None:
+            return self._log.read_batches()
+        seen = self._log.read_batches(*self._overlapping(lowest, highest)).filter(leading.between(lowest, highest))
+        firsts = top_k(rows, 1, self._order, self._keys) if self._order else rows.dropDuplicates(self._keys)
+        same_key = [firsts[key].eqNullSafe(seen[key]) for key in self._keys]
+        name = f"{batch}_{lowest}_{highest}"
+        self._log.append(firsts.join(seen, same_key, "left_anti"), name)
+        return self._log.read_batches(name)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
+    def _overlapping(self, lowest: int, highest: int) -> Iterator[str]:
+        for name in self._log.batches():
+            _, start, end = map(int, name.split("_"))
+            if start <= highest and end >= lowest:
+                yield name
+
 
 class FirstDeliveries(StreamJob):
     """Appends each post to a table once, from its earliest delivery. Posts must come in arrival order."""

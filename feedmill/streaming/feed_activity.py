@@ -1,7 +1,7 @@
 """Watching when feeds are active and when they fall silent.
 
 Both jobs read a stream of chunks in the order of ``received_at``. ``connections`` returns the current
-table of connection attempts, and is called for every batch.
+table of connection attempts, and is called for every batch; it may leave out attempts that closed long ago.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros
 from feedmill.operators.feed_health import IDLE_LIMIT, of_good_connections
 from feedmill.operators.spans import as_spans, merge_spans
 from feedmill.sinks.branches import Sink, cached
-from feedmill.sinks.folders import Folder
 from feedmill.sinks.tables import BatchLog, Snapshots
 from feedmill.streaming.deliveries import FirstSightings
 from feedmill.streaming.job import StreamJob

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmill.folders import Folder
 from feedmill.session import default_settings, runs_on_one_machine
 from feedmill.sinks.branches import cached, discard
-from feedmill.sinks.folders import Folder
 from feedmill.sources.replay import Replay, landings
 
 # Running counts outgrow the heap, so they live in RocksDB, which then uploads only each batch's changes.
@@ -21,7 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a local disk, the default manager starts several processes for every file that it renames.
-_LOCAL_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 0.2
 
 
@@ -41,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name. One that reads another's output comes after it."""
+        """The job's queries by name."""
 
     def is_finished(self) -> bool:
         """Whether the job wants no further input."""
@@ -109,5 +109,5 @@ def _settings(spark: SparkSession) -> dict[str, str]:
     return {
         **_STATE_SETTINGS,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_MANAGER,
+        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_FILE_MANAGER,
     }

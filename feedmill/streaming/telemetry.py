@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.functions.aggregates import total
 from feedmill.functions.times import floor_to
-from feedmill.operators.sensors import merge_tagged
-from feedmill.sinks.folders import Folder
+from feedmill.operators.combining import merge_tagged
 from feedmill.sinks.tables import KeyedTable, Snapshots
 from feedmill.streaming.deliveries import FirstSightings
 from feedmill.streaming.job import StreamJob

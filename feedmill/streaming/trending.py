@@ -13,18 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.functions.evaluation import computed_once
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.operators.feed_health import of_good_connections
 from feedmill.operators.framing import decode_record, split_at_delimiters
-from feedmill.operators.joins import look_up
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
-from feedmill.operators.records import is_post, judge_records, raw_hashtags
+from feedmill.operators.records import bind_posts, is_post, raw_hashtags
 from feedmill.operators.tracking import mentions_any
 from feedmill.operators.words import add_counts, count_words
+from feedmill.scratch import materialize, scratch_scope
 from feedmill.sinks.branches import cached
-from feedmill.sinks.folders import Folder
-from feedmill.sinks.scratch import scratch_scope
 from feedmill.sinks.tables import BatchLog, KeyedTable
 from feedmill.streaming.boards import Board
 from feedmill.streaming.job import StreamJob
@@ -37,7 +36,8 @@ class TrendingWords(StreamJob):
     of text after every batch.
     """
 
-    _json_fields: Sequence[str] = ()
+    # The fields of the post schema that the board needs.
+    _fields: Sequence[str] = ("text",)
 
     def __init__(
         self,
@@ -82,7 +82,7 @@ class TrendingWords(StreamJob):
         return F.col("text")
 
     def _take_in(self, records: DataFrame, batch: int) -> None:
-        judged = judge_records(records, self._json_fields)
+        judged = bind_posts(records, self._fields)
         if self._keywords:
             judged = judged.filter(~is_post() | mentions_any(F.col("text"), self._keywords))
         columns = {
@@ -96,7 +96,7 @@ class TrendingWords(StreamJob):
 class TrendingHashtags(TrendingWords):
     """The same board for each post's own hashtags, which must pass the word rule too."""
 
-    _json_fields = ("entities",)
+    _fields = ("text", "entities")
 
     def board(self) -> DataFrame:
         """The latest board: ``rank``, ``hashtag`` and ``cnt``."""
@@ -120,8 +120,7 @@ class TrendingFromWire(TrendingWords):
 
     @scratch_scope()
     def _take_in(self, chunks: DataFrame, batch: int) -> None:
-        good = of_good_connections(chunks, self._connections()).select("conn_id", "seq", "chunk")
-        with cached(self._after_tails(good)) as continued, cached(split_at_delimiters(continued)) as pieces:
+        with cached(split_at_delimiters(self._after_tails(chunks))) as pieces:
             records = pieces.filter("terminated").select(
                 F.format_string("connection %d, chunk %d", "conn_id", "last_seq").alias("origin"),
                 computed_once(decode_record(F.col("bytes"))).alias("payload"),
@@ -131,14 +130,16 @@ class TrendingFromWire(TrendingWords):
             self._tails.merge(pieces.filter(~F.col("terminated")), batch)
 
     def _after_tails(self, chunks: DataFrame) -> DataFrame:
-        """The chunks not seen in earlier batches, preceded by their connections' unfinished records."""
-        tails = self._tails.read(chunks.select("conn_id").distinct())
-        last_seq = F.col("last_seq")
-        unseen = look_up(chunks, tails.drop("bytes"), "conn_id", "left").filter(
-            last_seq.isNull() | (F.col("seq") > last_seq)
+        """The new chunks of successful connections, preceded by those connections' unfinished records."""
+        active = chunks.select("conn_id").distinct()
+        tails = materialize(
+            of_good_connections(active, self._connections()).join(self._tails.read(active), "conn_id", "left")
         )
-        return unseen.drop("last_seq").unionByName(tails.withColumnsRenamed({"last_seq": "seq", "bytes": "chunk"}))
+        last_seq = F.col("last_seq")
+        unseen = chunks.join(tails, "conn_id").filter(last_seq.isNull() | (F.col("seq") > last_seq))
+        return unseen.select("conn_id", "seq", "chunk").union(tails.select("conn_id", last_seq, "bytes").dropna())
 
 
 def _latest_tails(tails: DataFrame) -> DataFrame:
-    return tails.groupBy("conn_id").agg(F.max("last_seq").alias("last_seq"), F.max_by("bytes", "last_seq").alias("bytes"))
+    latest = F.max("last_seq").alias("last_seq"), F.max_by("bytes", "last_seq").alias("bytes")
+    return tails.groupBy("conn_id").agg(*latest)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.folders import Folder
 from feedmill.functions.evaluation import computed_once
 from feedmill.functions.text import DEFAULT_RULE, WordRule, hashtags
 from feedmill.functions.times import creation_time, epoch_micros, from_epoch_micros, hour_start
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
 from feedmill.operators.words import count_words, explode_words
-from feedmill.sinks.folders import Folder
 from feedmill.sinks.tables import KeyedTable
 from feedmill.streaming.boards import GroupBoards
 from feedmill.streaming.job import StreamJob, for_each_update
@@ -57,8 +57,8 @@ class FeedLeaderboards(StreamJob):
     def _writers(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
         words = explode_words(posts, ["feed_id"], self._rule)
         # The second grouping set keeps each feed's total, under a null word.
-        counts = words.groupingSets([["feed_id", "word"], ["feed_id"]], "feed_id", "word").agg(F.count("*").alias("cnt"))
-        return {"count": for_each_update(counts, self._publish)}
+        groups = words.groupingSets([["feed_id", "word"], ["feed_id"]], "feed_id", "word")
+        return {"count": for_each_update(groups.agg(F.count("*").alias("cnt")), self._publish)}
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
         is_total = F.col("word").isNull()

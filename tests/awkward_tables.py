@@ -12,7 +12,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from feedmill.operators.orders import ORDER_TYPES
-from feedmill.sources.schemas import TABLES
+from feedmill.schemas import TABLES
 from tests.support import arrow_table
 
 # The night in which North American clocks skip from 02:00 to 03:00.
@@ -21,7 +21,8 @@ START = datetime(2024, 3, 10, 1, 59)
 TOKENS = [
     *(f"w{number}" for number in range(12)),
     *("Spark", "SPARK", "the", "RT", "_", "007", "wins,", "#Spain", "Spain's", "usa_2", "usage", "USA", "germany"),
-    *("\N{KELVIN SIGN}usa", "\N{KELVIN SIGN}", "İ", "éukraine", "Ukraine", "tab\tbed", "line\n", "no\N{NO-BREAK SPACE}break", "😀", ""),
+    *("\N{KELVIN SIGN}usa", "\N{KELVIN SIGN}", "İ", "éukraine", "Ukraine"),
+    *("tab\tbed", "line\n", "no\N{NO-BREAK SPACE}break", "😀", ""),
     *("c++", "C++x", "v2.0", "v2x0", "Правда", "правда", "(.*", "new", "york", "a\\Eb", "50%"),
 ]
 TAGS = [*(f"t{number}" for number in range(40)), "T1", "Ärger", "ärger", "two words", "", "the", "😀", "￮", None]
@@ -32,7 +33,8 @@ CREATED = [
     *("Sun Mar 10 25:00:00 +0000 2024", "Sun Mar 10 10:00:00 +0000 2024\n", "2024-03-10T10:00:00Z", "", None),
 ]
 BROKEN_RECORDS = [
-    *(None, "", " \t", "\n", "\N{NO-BREAK SPACE}", "null", "17", '"ping"', "[]", '[{"id":1,"text":"listed"}]', "{}", "<html>"),
+    *(None, "", " \t", "\n", "\N{NO-BREAK SPACE}", "null", "17", '"ping"'),
+    *("[]", '[{"id":1,"text":"listed"}]', "{}", "<html>"),
     *('{"id":1,"text":"cut', '{"id":1,"text":"twice"}{"id":2,"text":"twice"}', '{"id":1,"text":"tail"} x'),
     *('{"id":1,"text":"a"},{"id":2,"text":"b"}', "{'id':1,'text':'quotes'}", '{"id":01,"text":"zero"}'),
     *('{"id":"1","text":"quoted"}', '{"id":1.0,"text":"fraction"}', '{"id":1e3,"text":"exponent"}', '{"id":1}'),
@@ -100,7 +102,8 @@ class _Maker(random.Random):
         rows = []
         for place, (arrival_no, received_at) in enumerate(self.arrivals(400)):
             post_id = 2**60 + (place if self.random() < 0.8 else self.key(400))
-            user = {"id": self.maybe(self.key(25)), "screen_name": self.pick("abc"), "followers_count": self.maybe(place)}
+            author = self.maybe(self.key(25))
+            user = {"id": author, "screen_name": self.pick("abc"), "followers_count": self.maybe(place)}
             entities = {
                 "hashtags": self.entity_list("text", TAGS, 4),
                 "urls": self.entity_list("url", ["http://a.example", None], 2),
@@ -141,7 +144,8 @@ class _Maker(random.Random):
     def payload(self):
         if self.random() < 0.05:
             return json.dumps({"delete": {"status": {"id": self.randint(0, 35)}}, "text": self.pick([7, "note"])})
-        return self.choice(["", " ", "\n"]) + json.dumps(self.raw_post(), ensure_ascii=self.random() < 0.5) + self.choice(["", "\r"])
+        padding = self.choice(["", " ", "\n"])
+        return padding + json.dumps(self.raw_post(), ensure_ascii=self.random() < 0.5) + self.choice(["", "\r"])
 
     def feed_records(self):
         payloads = [*BROKEN_RECORDS, *(self.payload() for _ in range(120))]
@@ -176,7 +180,10 @@ class _Maker(random.Random):
 
     def gateway_messages(self):
         written = {
-            "orderType": (['"MARKET"', '"WITH_OR_WITHOUT"', "0", "4"], ['"limit"', "5", "-1", '"1"', "1.0", "4294967296"]),
+            "orderType": (
+                ['"MARKET"', '"WITH_OR_WITHOUT"', "0", "4"],
+                ['"limit"', "5", "-1", '"1"', "1.0", "4294967296"],
+            ),
             "executionPrice": (PRICES[:5], [*PRICES[5:], '"1.5"', "1e2", "1e30", "true"]),
             "symbol": ([json.dumps(symbol) for symbol in SYMBOLS], ["7"]),
             "userId": (["7", "-2147483648"], ["2147483648", '"7"', "7.0"]),
@@ -198,7 +205,8 @@ class _Maker(random.Random):
         def content():
             kind = self.pick([*ORDER_TYPES * 3, "limit", " STOP"])
             price = self.maybe(Decimal(self.choice(PRICES + PRICES[:4] * 3)))
-            return self.maybe(self.time()), kind, price, self.pick(SYMBOLS), self.pick([1, 2**40]), self.pick(QUANTITIES)
+            made_at = self.maybe(self.time())
+            return made_at, kind, price, self.pick(SYMBOLS), self.pick([1, 2**40]), self.pick(QUANTITIES)
 
         repeated = [(None, "LIMIT", None, None, None, 100), (START, "STOP", Decimal(1), "IBM", 1, None)]
         return [
@@ -225,7 +233,10 @@ class _Maker(random.Random):
     def order_executions(self):
         sizes = [-7, 0, 1, 32, 33, 2**31 - 1]
         order_ids = [-3, -1, 2**39, 2**40 + 5, *(self.key(125) + self.choice([0, 4]) for _ in range(450))]
-        return [(2 * no - 9, order_id, self.maybe(self.time()), self.pick(sizes)) for no, order_id in enumerate(order_ids)]
+        return [
+            (2 * number - 9, order_id, self.maybe(self.time()), self.pick(sizes))
+            for number, order_id in enumerate(order_ids)
+        ]
 
     def sensor_time(self):
         return self.choice([1000, 30_000, 90_000]) * self.randint(-20, 40) + self.choice([0, 0, 0, 1])
@@ -238,4 +249,5 @@ class _Maker(random.Random):
 
     def status_messages(self):
         texts = ["ok", "", "Zebra", "￮", "😀"]
-        return [(self.key(8), self.sensor_time(), self.pick(texts)) for _ in range(150)] + [(1, 0, text) for text in texts]
+        varied = [(self.key(8), self.sensor_time(), self.pick(texts)) for _ in range(150)]
+        return varied + [(1, 0, text) for text in texts]

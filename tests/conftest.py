@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from feedmill.folders import Folder
 from feedmill.session import build_session
-from feedmill.sinks.folders import Folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 

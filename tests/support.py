@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.functions.text import STOP_WORDS
+from feedmill.schemas import TABLES
 from feedmill.session import default_settings
-from feedmill.sources.schemas import TABLES
 from feedmill.sources.tables import stream_inbox
 
 MONDAY = datetime(2024, 3, 4)

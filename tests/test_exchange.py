@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from feedmill.folders import no_rows
 from feedmill.functions.times import utc_now
 from feedmill.operators.audit import reconcile
 from feedmill.operators.gateway import parse_orders
 from feedmill.operators.orders import split_into_fills, throttle
 from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, configured_database
-from feedmill.sinks.folders import no_rows
 from feedmill.sources.generated import generate_orders
 from feedmill.stores.exchange import Exchange, ExchangeSettings
 from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, SymbolTotals
@@ -85,9 +85,8 @@ def test_import_repair_processing_and_closing_work_on_the_same_logs(spark, folde
     old_fills = frame(spark, "order_executions", [(50, 1, MONDAY, 5), (51, 9, MONDAY, 5)])
     exchange.import_logs(frame(spark, "order_log", [logged(1)]), old_fills)
     exchange.process(frame(spark, "order_requests", [request(1)]), "monday")
-    imported_files = exchange.orders.read_batches("import").inputFiles()
     assert rows_of(exchange.close_completed("first")) == [(10,)]
-    assert exchange.orders.read_batches("import").inputFiles() == imported_files
+    assert not any("logged_in=import" in path for path in exchange.orders.read().inputFiles())
 
     for load in ("repair", "repair-again"):
         exchange.repair_fills(load, F.lit("2024-03-06").cast("timestamp_ntz"))
@@ -199,8 +198,8 @@ def test_a_database_load_sets_long_values_aside_and_outlasts_a_key_clash(spark,
     with configured_database(spark) as database:
         database.sink(ORDER_TABLE)(orders.filter("order_id = 1"), 0)
         # The first look at the stored keys misses that row, as after a task that committed and was lost.
-        read_range, blind_looks = database._read_range, [no_rows(spark, ORDER_TABLE.schema)]
-        monkeypatch.setattr(database, "_read_range", lambda *args: blind_looks.pop() if blind_looks else read_range(*args))
+        read_range, stale = database._read_range, [no_rows(spark, ORDER_TABLE.schema)]
+        monkeypatch.setattr(database, "_read_range", lambda *args: stale.pop() if stale else read_range(*args))
         database.load_logs(orders, frame(spark, "order_executions", []), folder, "monday")
         assert rows_of(database.read(ORDER_TABLE)) == [logged(1), precise]
     assert rows_of(spark.read.parquet((folder / "order_log").path), "order_id", "reason") == [(3, "symbol_too_long")]

@@ -50,7 +50,8 @@ def test_known_leaders_of_the_smallest_documents(spark, data_root):
 
 
 def test_mentions_need_word_boundaries(spark):
-    expected = {"#usa": True, "USA's": True, "éusa": True, "usage usa": True, "usage": False, "usa_2": False, None: None}
+    expected = {"#usa": True, "USA's": True, "éusa": True, "usage usa": True}
+    expected |= {"usage": False, "usa_2": False, None: None}
     assert evaluate(spark, lambda value: text.mentions(value, F.lit("USA")), expected) == expected
 
 
@@ -77,7 +78,9 @@ def test_creation_time(spark):
 
 def test_microseconds_convert_both_ways_across_the_calendar(spark):
     moments = [datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30, 0, 1)]
-    converted = evaluate(
-        spark, lambda value: times.from_epoch_micros(times.epoch_micros(value)), [*moments, datetime.max], "timestamp_ntz"
-    )
+
+    def there_and_back(value):
+        return times.from_epoch_micros(times.epoch_micros(value))
+
+    converted = evaluate(spark, there_and_back, [*moments, datetime.max], "timestamp_ntz")
     assert all(before == after for before, after in converted.items())

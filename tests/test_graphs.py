@@ -47,7 +47,8 @@ def test_stories_equal_those_from_all_pairs(spark):
     rng = random.Random(5)
     names = [f"t{number}" for number in range(900)]
     popularity = [1 / (place + 10) for place in range(900)]
-    tag_lists = [(rng.randint(0, 90), rng.choices(names, popularity, k=rng.choice([1, 2, 3, 3, 14]))) for _ in range(150)]
+    widths = [1, 2, 3, 3, 14]
+    tag_lists = [(rng.randint(0, 90), rng.choices(names, popularity, k=rng.choice(widths))) for _ in range(150)]
     tag_lists += [(500, ["same", "post"]), (500, ["same", "post", "edited"]), (501, ["x", "y"]), (502, ["y", "x"])]
 
     ids = defaultdict(set)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.operators import audit, trades
+from feedmill.operators.combining import look_up
 from feedmill.operators.feed_health import idle_gaps
-from feedmill.operators.joins import look_up
 from feedmill.operators.ranking import board
 from feedmill.operators.records import is_post, judge_records
 from feedmill.operators.words import count_words
@@ -51,7 +51,9 @@ def test_word_counts_read_one_column_and_shuffle_once(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("plan", [words.post_word_counts, posts.post_entities, posts.tracked_posts, posts.post_previews])
+@pytest.mark.parametrize(
+    "plan", [words.post_word_counts, posts.post_entities, posts.tracked_posts, posts.post_previews]
+)
 def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, plan):
     assert not re.search("Exchange|Python", final_plan(plan(spark, small_dir)))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedmill.operators.tracking import route
 from feedmill.plans import (
     exchange,
     exchange_sql,
@@ -18,6 +19,7 @@ from feedmill.plans import (
     words,
     words_sql,
 )
+from feedmill.sources.tables import read_table
 from tests.support import assert_same_result, run_sql
 
 STATED = [
@@ -99,3 +101,8 @@ STATED = [
 @pytest.mark.parametrize(("plan", "sql"), STATED, ids=[plan.__name__ for plan, _ in STATED])
 def test_plan_matches_its_sql(spark, data_dir, plan, sql):
     assert_same_result(plan(spark, data_dir).toArrow(), run_sql(data_dir, sql))
+
+
+def test_routing_gives_the_same_when_the_terms_are_too_many_to_broadcast(spark, data_dir):
+    routed = route(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "track_terms"), broadcast_bytes=0)
+    assert_same_result(routed.toArrow(), run_sql(data_dir, posts_sql.ROUTED_POSTS))

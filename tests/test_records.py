@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedmill.operators.framing import frame_records
 from feedmill.operators.records import field_census, judge_records, unnest_posts
-from feedmill.sources.schemas import post_schema
+from feedmill.schemas import post_schema
 from feedmill.sources.tables import read_feed_files
 from feedmill.stores.posts import PostArchive
 from tests.support import MONDAY, frame, rows_of

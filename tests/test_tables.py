@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.sinks import scratch
+from feedmill import scratch
 from feedmill.sinks.branches import fan_out
 from feedmill.sinks.tables import BatchLog, KeyedTable, PartitionedTable, Snapshots
 from feedmill.stores.posts import AuthorProfiles, DailyWordCounts, PostStore
@@ -15,10 +15,6 @@ from tests.support import MONDAY, at, frame, rows_of
 COUNTS = "word string, cnt bigint"
 
 
-def files_below(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
-
-
 def test_a_log_ignores_a_repeated_batch(spark, folder):
     log = BatchLog(folder / "log", COUNTS)
     assert rows_of(log.read()) == []
@@ -69,16 +65,14 @@ def test_a_keyed_table_folds_its_parts_and_ignores_repeats(spark, folder):
     assert rows_of(table().read()) == expected
 
 
-def test_an_interrupted_replacement_is_completed_on_reading(spark, folder, monkeypatch):
+def test_partitions_can_be_replaced_from_their_own_rows_but_only_once(spark, folder):
     table = PartitionedTable(folder, COUNTS, "word")
-    table.replace(frame(spark, COUNTS, [("a", 1), ("b", 1)]), 0)
-    doubled = table.read().filter("word = 'a'").withColumn("cnt", F.col("cnt") * 2)
-    monkeypatch.setattr(table, "_publish_staged", lambda: None)
-    table.replace(doubled, 1)
-
-    reopened = PartitionedTable(folder, COUNTS, "word")
-    reopened.replace(reopened.read().withColumn("cnt", F.col("cnt") * 2), 1)
-    assert rows_of(reopened.read()) == [("a", 2), ("b", 1)]
+    table.replace(frame(spark, COUNTS, [("a", 1), ("b", 1)]), "start")
+    earlier_reader = table.read()
+    for _ in range(2):
+        table.replace(table.read().filter("word = 'a'").withColumn("cnt", F.col("cnt") * 2), "doubling")
+    assert rows_of(PartitionedTable(folder, COUNTS, "word").read()) == [("a", 2), ("b", 1)]
+    assert rows_of(earlier_reader) == [("a", 1), ("b", 1)]
 
 
 def test_a_late_post_rewrites_only_its_own_day(spark, folder):
@@ -87,12 +81,12 @@ def test_a_late_post_rewrites_only_its_own_day(spark, folder):
 
     table = DailyWordCounts(folder)
     table.apply(frame(spark, "posts", [post(4, "old old"), post(5, "next")]), "first")
-    untouched = files_below(folder / "day=2024-03-05")
+    untouched = {path for path in table.read().inputFiles() if "day=2024-03-05" in path}
     for _ in range(2):
         table.apply(frame(spark, "posts", [post(4, "old late")]), "second")
     expected = [(date(2024, 3, 4), "late", 1), (date(2024, 3, 4), "old", 3), (date(2024, 3, 5), "next", 1)]
     assert rows_of(table.read()) == expected
-    assert files_below(folder / "day=2024-03-05") == untouched != {}
+    assert untouched and untouched <= set(table.read().inputFiles())
 
 
 def test_a_delete_holds_across_loads(spark, folder):
@@ -102,7 +96,10 @@ def test_a_delete_holds_across_loads(spark, folder):
     def delete(arrival_no, post_id):
         return arrival_no, 1, at(arrival_no), f'{{"delete":{{"status":{{"id":{post_id}}}}}}}'
 
-    loads = [[post(9, 1, "newer"), post(2, 2, "doomed"), delete(3, 3)], [post(4, 1, "older"), delete(5, 2), post(6, 3, "x")]]
+    loads = [
+        [post(9, 1, "newer"), post(2, 2, "doomed"), delete(3, 3)],
+        [post(4, 1, "older"), delete(5, 2), post(6, 3, "deleted in advance")],
+    ]
     for number in (0, 1, 1):
         PostStore(folder).apply(frame(spark, "feed_records", loads[number]), number)
         PostStore(folder).compact()
