@@ -65,13 +65,17 @@ def suggest_terms(
 
     ``similar_to`` names that word. A list none of whose words has a vector gets no suggestions.
     """
-    tracked = explode_words(list_terms(track_terms).withColumnRenamed("term", "text"), ["list_id"], rule).distinct()
+    terms = list_terms(track_terms).withColumnRenamed("term", "text")
+    tracked = materialize(explode_words(terms, ["list_id"], rule).distinct())
     seeds = vectors.join(tracked, "word", "left_semi").select(
         F.col("word").alias("similar_to"), "context", F.col("weight").alias("seed_weight")
     )
     # Rounded, so that the order of summation cannot change ranks.
     cosine = F.round(F.sum(F.col("seed_weight") * F.col("weight")), 6)
-    neighbours = seeds.join(vectors, "context").groupBy("similar_to", "word").agg(cosine.alias("similarity"))
+    similarities = seeds.join(vectors, "context").groupBy("similar_to", "word").agg(cosine.alias("similarity"))
+    # A list can rule out no more neighbours than it has words, so the ones further down can never be suggested.
+    longest_list = tracked.groupBy("list_id").count().agg(F.max("count")).first()[0] or 0
+    neighbours = top_k(similarities, k + longest_list, [F.desc("similarity"), "word"], ["similar_to"])
     candidates = (
         tracked.withColumnRenamed("word", "similar_to")
         .join(neighbours, "similar_to")

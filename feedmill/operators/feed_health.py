@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros, micros_between
 from feedmill.operators.running import running_count, running_max, running_sum, with_running
-from feedmill.operators.spans import as_spans, merge_spans
+from feedmill.operators.spans import gather_moments, merge_spans
 
 # How long a feed may stay silent.
 IDLE_LIMIT = timedelta(seconds=90)
@@ -30,12 +31,22 @@ def of_good_connections(chunks: DataFrame, connections: DataFrame) -> DataFrame:
     return chunks.join(connections.filter(_succeeded()).select("conn_id", "feed_id"), "conn_id")
 
 
+def activity_spans(chunks: DataFrame, connections: DataFrame, gap: int, sums: Sequence[str] = ()) -> DataFrame:
+    """The spans in which each ``feed_id`` got data, from chunks with a ``time`` in microseconds.
+
+    The chunks are gathered before they meet their connection, so a busy one cannot skew the join.
+    """
+    spans = gather_moments(chunks, "conn_id", F.col("time"), gap, sums)
+    return of_good_connections(spans, connections).drop("conn_id")
+
+
 def idle_gaps(chunks: DataFrame, connections: DataFrame, limit: timedelta = IDLE_LIMIT) -> DataFrame:
     """Every pause between two chunks of a feed that is strictly longer than ``limit``."""
-    moments = as_spans(of_good_connections(chunks, connections), epoch_micros(F.col("received_at")))
+    gap = in_micros(limit)
+    spans = activity_spans(chunks.withColumn("time", epoch_micros(F.col("received_at"))), connections, gap)
     start, end = F.col("last"), F.col("next_first")
     return (
-        merge_spans(moments, "feed_id", in_micros(limit))
+        merge_spans(spans, "feed_id", gap)
         .filter(end.isNotNull())
         .select(
             "feed_id",

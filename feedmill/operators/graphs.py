@@ -2,7 +2,7 @@
 
 Every pass ends in a scratch table, so plans stay short and a lost executor costs at most part of one
 pass. Neighbours are only ever reduced by sums and minimums, never gathered into lists, and the joins
-are such that adaptive execution can split a hub over many tasks.
+are either salted or such that adaptive execution can split a hub over many tasks.
 """
 
 from __future__ import annotations
@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.folders import no_rows
+from feedmill.functions.aggregates import total
 from feedmill.operators.combining import look_up
 from feedmill.scratch import materialize, materialize_measured
+from feedmill.session import shuffle_tasks
+from feedmill.sinks.branches import cached
 
 # Jumps against the same table share its shuffle, and together multiply a pointer's reach by four.
 _JUMPS_PER_PASS = 3
+# A hub's outgoing links are salted into slices of about this size, and its score is sent to each slice.
+LINKS_PER_SLICE = 1_000
+_MIN_LINKS_PER_TASK = 20_000
 
 
 def forest_roots(nodes: DataFrame) -> DataFrame:
@@ -81,28 +87,45 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Scores start equal and add up to 1. Nodes without outgoing links pass their score to all nodes.
 
     A score is a part common to all nodes plus what the node ``received`` along links. Whatever was not
-    passed along links makes up the common part, so an iteration is one join and one aggregate.
+    passed along links makes up the common part, so an iteration is one join and one aggregate. The links
+    are divided among the executors once and stay there; only the scores move.
     """
-    links = materialize(links)
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    degrees = ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"), F.count_if(F.col("weight").isNull()).alias("in_degree")
-    )
-    nodes, size = materialize_measured(degrees, F.greatest(F.count("*"), F.lit(1)))
-    shares = materialize(
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select("node", "target", (F.col("weight") / F.col("out_weight")).alias("share"))
-    )
+    links, link_count = materialize_measured(links, F.count("*"))
+    nodes, size = materialize_measured(_degrees(links), F.greatest(F.count("*"), F.lit(1)))
+    tasks = min(link_count // _MIN_LINKS_PER_TASK + 1, shuffle_tasks(links.sparkSession))
+    placed = materialize(_sliced_shares(links, nodes)).repartition(tasks, "node", "slice")
 
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    received = no_rows(links.sparkSession, nodes.select("node", "slices", F.lit(0.0).alias("received")).schema)
     score = F.lit(1 / size)
-    for _ in range(iterations):
-        flow = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        received, passed = materialize_measured(
-            flow.agg(F.sum(score * F.col("share")).alias("received")), F.coalesce(F.sum("received"), F.lit(0.0))
-        )
-        score = (1 - damping * passed) / size + damping * F.coalesce("received", F.lit(0.0))
+    with cached(placed.sortWithinPartitions("node", "slice")) as shares:
+        for _ in range(iterations):
+            per_slice = received.withColumn("slice", F.explode(F.sequence(F.lit(1), "slices")))
+            flow = (
+                shares.join(per_slice, ["node", "slice"], "left")
+                .groupBy(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
+                .agg(F.sum(score * F.col("share")).alias("received"))
+            )
+            received, passed = materialize_measured(flow, total("received"))
+            score = (1 - damping * passed) / size + damping * F.coalesce("received", F.lit(0.0))
     return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_degree")
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    """Each node's outgoing weight, its incoming links, and into how many ``slices`` its outgoing links are cut."""
+    ends = links.select(F.col("source").alias("node"), "weight").union(links.select("target", F.lit(None)))
+    return ends.groupBy("node").agg(
+        F.sum("weight").alias("out_weight"),
+        F.count_if(F.col("weight").isNull()).alias("in_degree"),
+        (F.floor(F.count("weight") / LINKS_PER_SLICE) + 1).cast("int").alias("slices"),
+    )
+
+
+def _sliced_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link's ``share`` of its source ``node``, and the ``slice`` of that node's links which it falls into."""
+    shares = links.withColumnRenamed("source", "node").join(nodes, "node").select(
+        "node",
+        (F.pmod(F.hash("target"), "slices") + 1).alias("slice"),
+        "target",
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    return shares.join(nodes.select(F.col("node").alias("target"), F.col("slices").alias("target_slices")), "target")

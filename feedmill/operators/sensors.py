@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.combining import merge_tagged
 from feedmill.operators.running import running_max, with_running
-from feedmill.operators.spans import as_spans, merge_spans
+from feedmill.operators.spans import merge_spans
 
 HEARTBEAT_MS = 5_000
 PAUSE_MS = 90_000
@@ -24,7 +24,7 @@ def heartbeats(samples: DataFrame, period_ms: int = HEARTBEAT_MS, pause_ms: int
     piece_ms = period_ms * _BEATS_PER_PIECE
     piece_end = F.least("last", F.col("start") + (piece_ms - 1))
     return (
-        merge_spans(as_spans(samples, F.col("time_ms")), "sensor_id", pause_ms)
+        merge_spans(samples.withColumns({"first": F.col("time_ms"), "last": F.col("time_ms")}), "sensor_id", pause_ms)
         .withColumn("start", F.explode(F.sequence("first", "last", F.lit(piece_ms))))
         .repartition(samples.sparkSession.sparkContext.defaultParallelism, "sensor_id", "start")
         .select("sensor_id", F.explode(F.sequence("start", piece_end, F.lit(period_ms))).alias("time_ms"))

@@ -1,4 +1,7 @@
-"""Joining moments and spans of activity into sessions."""
+"""Joining moments and spans of activity into sessions.
+
+A span has the integer times ``first`` and ``last``, in the same unit as the ``gap`` that separates sessions.
+"""
 
 from __future__ import annotations
 
@@ -10,31 +13,35 @@ from pyspark.sql import functions as F
 from feedmill.functions.times import floor_to
 
 
-def as_spans(rows: DataFrame, time: Column) -> DataFrame:
-    """Treat each row as a span whose ``first`` and ``last`` are the same integer time."""
-    return rows.withColumns({"first": time, "last": time})
+def gather_moments(rows: DataFrame, key: str, time: Column, gap: int, sums: Sequence[str] = ()) -> DataFrame:
+    """One span for each key and gap-wide cell of the clock that has rows, adding up the columns ``sums``.
+
+    Moments in one cell always share a session, and are combined within each task. What is left of a key
+    is bounded by the calendar, however busy the key is: at 90 seconds, 960 spans a day.
+    """
+    cells = rows.groupBy(key, floor_to(time, gap).alias("cell"))
+    return cells.agg(*_extent(time, time, sums)).drop("cell")
 
 
 def merge_spans(spans: DataFrame, key: str, gap: int, sums: Sequence[str] = ()) -> DataFrame:
     """Merge each key's spans that are at most ``gap`` apart, adding up the columns ``sums``.
 
-    ``first`` and ``last`` are integer times in the unit of ``gap``. Each session also gets ``next_first``,
-    the start of the key's next session, which is null for its latest.
-
-    Spans that start in the same gap-wide cell of the clock always belong together, so they are combined
-    within each task first. What is then sorted for a key is bounded by the calendar, however busy the
-    key is: at 90 seconds, 960 rows a day.
+    Each session also gets ``next_first``, the start of the key's next session, which is null for its
+    latest. Spans that start in the same cell are combined before a key's spans are sorted.
     """
-    first = F.col("first")
-    merged = [F.min("first").alias("first"), F.max("last").alias("last"), *(F.sum(name).alias(name) for name in sums)]
+    first, extent = F.col("first"), _extent(F.col("first"), F.col("last"), sums)
     in_order = Window.partitionBy(key).orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.groupBy(key, floor_to(first, gap).alias("cell"))
-        .agg(*merged)
+        .agg(*extent)
         .withColumn("after_pause", first - reached > gap)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(key, "session")
-        .agg(*merged)
+        .agg(*extent)
         .select(key, "first", "last", *sums, F.lead("first").over(in_order).alias("next_first"))
     )
+
+
+def _extent(first: Column, last: Column, sums: Sequence[str]) -> list[Column]:
+    return [F.min(first).alias("first"), F.max(last).alias("last"), *(F.sum(name).alias(name) for name in sums)]

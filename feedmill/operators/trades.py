@@ -1,7 +1,8 @@
 """Trading reports over the order log and the execution log.
 
-Both logs grow with the business, so neither is hinted for broadcast. They meet in a join of two plain
-scans, in which adaptive execution can split an order with very many fills over several tasks.
+Both logs grow with the business, so neither is hinted for broadcast. Fills are summed per order
+before the join wherever a report allows it. The other reports join two plain scans, in which adaptive
+execution splits an order with very many fills over several tasks.
 """
 
 from __future__ import annotations
@@ -41,10 +42,13 @@ def fill_status(orders: DataFrame, fills: DataFrame) -> DataFrame:
 
 def daily_totals(orders: DataFrame, fills: DataFrame) -> DataFrame:
     """Fills, quantity and exact turnover at three values of ``level``: ``symbol`` and day, ``day``, and ``all``."""
-    priced = fills.join(orders.select("order_id", "symbol", "execution_price"), "order_id", "left")
+    per_order = fills.groupBy("order_id", F.col("execution_date").cast("date").alias("day")).agg(
+        F.count("*").alias("fills"), F.sum("quantity").alias("quantity")
+    )
+    priced = per_order.join(orders.select("order_id", "symbol", "execution_price"), "order_id", "left")
     finest = materialize(
-        priced.groupBy(F.col("execution_date").cast("date").alias("day"), "symbol").agg(
-            F.count("*").alias("fills"),
+        priced.groupBy("day", "symbol").agg(
+            F.sum("fills").alias("fills"),
             total("quantity").alias("traded_quantity"),
             total(F.col("quantity") * F.col("execution_price")).alias("turnover"),
         )
@@ -67,17 +71,23 @@ def hourly_bars(orders: DataFrame, fills: DataFrame) -> DataFrame:
     price, sequence = F.col("execution_price"), F.struct("execution_date", "execution_id")
     trades = fills.filter((F.col("quantity") > 0) & F.col("execution_date").isNotNull())
     quotes = orders.filter(F.col("symbol").isNotNull() & price.isNotNull()).select("order_id", "symbol", price)
+    per_order = trades.groupBy("order_id", hour_start(F.col("execution_date")).alias("hour_start")).agg(
+        F.min(sequence).alias("first"),
+        F.max(sequence).alias("last"),
+        F.count("*").alias("trades"),
+        F.sum("quantity").alias("volume"),
+    )
     return (
-        trades.join(quotes, "order_id")
-        .groupBy("symbol", hour_start(F.col("execution_date")).alias("hour_start"))
+        per_order.join(quotes, "order_id")
+        .groupBy("symbol", "hour_start")
         .agg(
-            F.min_by(price, sequence).alias("open_price"),
+            F.min_by(price, "first").alias("open_price"),
             F.max(price).alias("high_price"),
             F.min(price).alias("low_price"),
-            F.max_by(price, sequence).alias("close_price"),
-            F.count("*").alias("trades"),
-            F.sum("quantity").alias("volume"),
-            (F.sum(price * F.col("quantity")).cast("double") / F.sum("quantity")).alias("mean_price"),
+            F.max_by(price, "last").alias("close_price"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").alias("volume"),
+            (F.sum(price * F.col("volume")).cast("double") / F.sum("volume")).alias("mean_price"),
         )
     )
 

@@ -10,6 +10,7 @@ from feedmill.functions.times import hour_start
 from feedmill.operators.ranking import BOARD_SIZE, LEADING_WORDS, board, top_k
 from feedmill.operators.words import count_words, explode_words, word_usage
 from feedmill.scratch import materialize, materialize_measured
+from feedmill.session import shuffle_tasks
 
 
 def leading_vocabulary(posts: DataFrame, size: int = LEADING_WORDS, rule: WordRule = DEFAULT_RULE) -> DataFrame:
@@ -106,9 +107,8 @@ def count_together(
     distinct_words = F.sort_array(F.array_distinct(rule.words(F.col("text"))))
     word_sets = posts.groupBy(distinct_words.alias("words")).agg(F.count("*").alias("copies"))
     # A fixed number of tasks, since adaptive execution would size them by the rows before the expansion.
-    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        word_sets.repartition(tasks)
+        word_sets.repartition(shuffle_tasks(posts.sparkSession))
         .withColumn("word", F.explode_outer("words"))
         .join(F.broadcast(leaders), "word")
         .withColumn("companion", F.explode_outer("words"))

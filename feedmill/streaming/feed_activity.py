@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.folders import Folder
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros
-from feedmill.operators.feed_health import IDLE_LIMIT, of_good_connections
-from feedmill.operators.spans import as_spans, merge_spans
+from feedmill.operators.feed_health import IDLE_LIMIT, activity_spans
+from feedmill.operators.spans import merge_spans
 from feedmill.sinks.branches import Sink, cached
 from feedmill.sinks.tables import BatchLog, Snapshots
 from feedmill.streaming.deliveries import FirstSightings
@@ -62,9 +62,10 @@ class FeedSessions(StreamJob):
         return {"sessions": _outlines(chunks).writeStream.foreachBatch(self._extend)}
 
     def _extend(self, chunks: DataFrame, batch: int) -> None:
-        new = of_good_connections(self._chunks.admit(chunks, batch), self._connections())
-        spans = as_spans(new.withColumn("chunks", F.lit(1)), F.col("time")).select(*self._ended.schema.names)
-        merged = merge_spans(spans.union(self._open.latest(before=batch)), "feed_id", self._gap, ["chunks", "bytes"])
+        sums = ["chunks", "bytes"]
+        new = self._chunks.admit(chunks, batch).withColumn("chunks", F.lit(1))
+        spans = activity_spans(new, self._connections(), self._gap, sums)
+        merged = merge_spans(spans.unionByName(self._open.latest(before=batch)), "feed_id", self._gap, sums)
         with cached(merged) as sessions:
             self._ended.append(sessions.filter(F.col("next_first").isNotNull()), batch)
             self._open.save(sessions.filter(F.col("next_first").isNull()), batch)
@@ -136,15 +137,13 @@ class IdleAlarm(StreamJob):
         )
         watched = feeds.join(last_heard, "feed_id", "full")
         since = F.coalesce("heard", F.when(F.col("started") <= now, F.col("started")))
-        signs_of_life = (
-            of_good_connections(events, connections)
-            .select("feed_id", "time")
-            .union(watched.select("feed_id", since).dropna())
+        signs_of_life = activity_spans(events, connections, self._gap).unionByName(
+            watched.select("feed_id", since.alias("first"), since.alias("last")).dropna()
         )
         overdue = F.col("next_first").isNotNull() | (F.col("runs_until") - F.col("last") > self._gap)
-        reported = F.col("alarmed") & (F.col("last") == F.col("heard"))
+        reported = (F.col("last") < F.col("heard")) | (F.col("alarmed") & (F.col("last") == F.col("heard")))
         return (
-            merge_spans(as_spans(signs_of_life, F.col("time")), "feed_id", self._gap)
+            merge_spans(signs_of_life, "feed_id", self._gap)
             .join(watched, "feed_id")
             .withColumns({"overdue": overdue.eqNullSafe(True), "reported": reported.eqNullSafe(True)})
         )

@@ -21,7 +21,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for tasks that fail.
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

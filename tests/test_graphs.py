@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from feedmill.operators import graphs
 from feedmill.operators.graphs import connected_components, forest_roots, pagerank
 from feedmill.operators.social import stories
 from tests.support import frame, rows_of
@@ -25,7 +26,9 @@ def test_components_of_chains_in_any_order(spark):
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))) == expected
 
 
-def test_pagerank_spreads_the_score_of_dead_ends(spark):
+@pytest.mark.parametrize("links_per_slice", [graphs.LINKS_PER_SLICE, 1])
+def test_pagerank_spreads_the_score_of_dead_ends(spark, links_per_slice, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_SLICE", links_per_slice)
     links = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 3), (1, 3, 1), (2, 3, 5)])
     scores = [1 / 3] * 3
     for _ in range(3):

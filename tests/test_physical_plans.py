@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import audit, trades
 from feedmill.operators.combining import look_up
-from feedmill.operators.feed_health import idle_gaps
+from feedmill.operators.feed_health import activity_spans
 from feedmill.operators.ranking import board
 from feedmill.operators.records import is_post, judge_records
 from feedmill.operators.words import count_words
 from feedmill.plans import posts, words
 from feedmill.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -72,11 +72,13 @@ def test_a_look_up_splits_its_hot_key(scaled_down, skewed_fills):
     assert "skew=true" in final_plan(look_up(skewed_fills, skewed_fills.groupBy("order_id").count(), "order_id"))
 
 
-@pytest.mark.parametrize("report", [audit.reconcile, trades.hourly_bars, trades.delay_quantiles])
+@pytest.mark.parametrize("report", [audit.reconcile, trades.delay_quantiles])
 def test_reports_split_an_order_with_a_third_of_the_fills(spark, small_dir, scaled_down, skewed_fills, report):
     assert "skew=true" in final_plan(report(read_table(spark, small_dir, "order_log"), skewed_fills))
 
 
-def test_idle_gaps_split_a_connection_with_a_third_of_the_chunks(spark, small_dir, scaled_down, skewed_fills):
-    chunks = skewed_fills.select(F.col("order_id").alias("conn_id"), F.col("execution_date").alias("received_at"))
-    assert "skew=true" in final_plan(idle_gaps(chunks, read_table(spark, small_dir, "feed_connections")))
+def test_a_busy_connection_shrinks_to_one_span_per_cell_before_its_join(spark):
+    chunks = spark.range(90_000).select(F.lit(1).alias("conn_id"), F.col("id").alias("time"))
+    connections = spark.range(1, 2).selectExpr("id AS conn_id", "7 AS feed_id", "200 AS status")
+    spans = activity_spans(chunks, connections, gap=30_000)
+    assert rows_of(spans) == [(start, start + 29_999, 7) for start in (0, 30_000, 60_000)]
