@@ -21,6 +21,7 @@ from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, URL_SETTING, D
 from feedmill.sources.generated import generate_orders, wall_clock
 from feedmill.sources.tables import stream_feed_files, stream_inbox
 from feedmill.stores.exchange import Exchange, ExchangeSettings
+from feedmill.stores.posts import AuthorProfiles, DailyWordCounts, PostArchive, PostStore
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries
 from feedmill.streaming.feed_activity import FeedSessions, IdleAlarm
@@ -45,6 +46,14 @@ _PLAIN_JOBS: dict[str, tuple[type[StreamJob], dict[str, str]]] = {
     "sensor-minutes": (SensorMinutes, {"samples": "sensor_samples", "statuses": "status_messages"}),
 }
 
+# The stored tables that take loads: command, store, and the table whose rows a load holds.
+_STORES = {
+    "ingest-posts": (PostArchive, "feed_records"),
+    "upsert-posts": (PostStore, "feed_records"),
+    "upsert-authors": (AuthorProfiles, "posts"),
+    "merge-daily-counts": (DailyWordCounts, "posts"),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
@@ -59,11 +68,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run_plan(spark: SparkSession, options: Namespace) -> None:
     """Run a plan over a data folder, and show or store its result."""
-    result = all_plans()[options.plan](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_plans()[options.plan](spark, options.data), options.output)
 
 
 def _trending(spark: SparkSession, options: Namespace) -> None:
@@ -75,7 +80,7 @@ def _trending(spark: SparkSession, options: Namespace) -> None:
 
 def _trending_wire(spark: SparkSession, options: Namespace) -> None:
     """Keep a live board of words over landing network chunks."""
-    connections = _current(spark, options.connections, "feed_connections")
+    connections = _connections(spark, options)
     job = TrendingFromWire(
         *_folders(spark, options), connections, k=options.top, keywords=options.track, announce=print
     )
@@ -84,13 +89,13 @@ def _trending_wire(spark: SparkSession, options: Namespace) -> None:
 
 def _feed_sessions(spark: SparkSession, options: Namespace) -> None:
     """Track each feed's stretches of activity over landing network chunks."""
-    job = FeedSessions(*_folders(spark, options), _current(spark, options.connections, "feed_connections"))
+    job = FeedSessions(*_folders(spark, options), _connections(spark, options))
     _run_job(job, options, _inbox(spark, options, "feed_chunks"))
 
 
 def _idle_alarm(spark: SparkSession, options: Namespace) -> None:
     """Print and store an alarm whenever a running feed has been silent for 90 seconds by the wall clock."""
-    connections = _current(spark, options.connections, "feed_connections")
+    connections = _connections(spark, options)
     job = IdleAlarm(*_folders(spark, options), connections, notify=console)
     _run_job(job, options, _inbox(spark, options, "feed_chunks"), wall_clock(spark))
 
@@ -107,12 +112,11 @@ def _orders(spark: SparkSession, options: Namespace) -> None:
     )
     job = OrderProcessing(*_folders(spark, options), settings, options.name)
     _run_job(job, options, _inbox(spark, options, "order_requests"))
-    job.exchange.totals().show()
 
 
 def _symbol_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep totals per symbol over landing fills."""
-    job = SymbolTotals(*_folders(spark, options), _current(spark, options.orders, "order_log"))
+    job = SymbolTotals(*_folders(spark, options), lambda: _read(spark, options.orders, "order_log"))
     _run_job(job, options, _inbox(spark, options, "order_executions"))
 
 
@@ -122,6 +126,11 @@ def _plain_job(spark: SparkSession, options: Namespace) -> None:
     _run_job(kind(*_folders(spark, options)), options, *streams)
 
 
+def _apply_load(spark: SparkSession, options: Namespace) -> None:
+    kind, table = _STORES[options.command]
+    kind(Folder(spark, options.output)).apply(_read(spark, options.input, table), options.load)
+
+
 def _generate_orders(spark: SparkSession, options: Namespace) -> None:
     """Write a repeatable table of random orders."""
     generate_orders(spark, options.size, options.seed).write.parquet(options.output)
@@ -150,6 +159,14 @@ def _run_job(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
         job.wait(job.start(*streams, every=options.every))
     else:
         job.drain(*streams)
+    _deliver(job.result(), options.export)
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=False)
 
 
 def _folders(spark: SparkSession, options: Namespace) -> tuple[Folder, Folder]:
@@ -160,8 +177,12 @@ def _inbox(spark: SparkSession, options: Namespace, table: str, option: str = "i
     return stream_inbox(spark, getattr(options, option), table, options.format, options.batch_bytes)
 
 
-def _current(spark: SparkSession, path: str, table: str) -> Callable[[], DataFrame]:
-    return lambda: spark.read.schema(TABLES[table]).parquet(path)
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).option("recursiveFileLookup", "true").parquet(path)
+
+
+def _connections(spark: SparkSession, options: Namespace) -> Callable[[], DataFrame]:
+    return lambda: _read(spark, options.connections, "feed_connections")
 
 
 def _summary(documented: object) -> str:
@@ -203,6 +224,12 @@ def _parser() -> ArgumentParser:
     orders.add_argument("--print-fills", action="store_true", help="also print the head of each batch of fills")
     orders.add_argument("--to-database", action="store_true", help=f"also insert both logs at {URL_SETTING}")
 
+    for name, (kind, table) in _STORES.items():
+        store = command(name, _apply_load, kind.apply)
+        store.add_argument("--input", required=True, help=f"Parquet file or folder with one load of {table}")
+        store.add_argument("--output", required=True, help="folder of the stored table")
+        store.add_argument("--load", type=int, required=True, help="rising number of the load, such as 20240304")
+
     generate = command("generate-orders", _generate_orders)
     generate.add_argument("--size", type=int, required=True)
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
@@ -222,6 +249,7 @@ def _with_stream(parser: ArgumentParser, **inputs: str) -> ArgumentParser:
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--checkpoint", required=True, help="folder from which the job restarts")
     parser.add_argument("--every", help="keep running, such as every '10 seconds'; by default stop when caught up")
+    parser.add_argument("--export", help="new folder for a plain Parquet copy of the result when the run ends")
     parser.add_argument("--batch-bytes", type=int, help="most input that one batch takes")
     if TABLES.keys() & inputs.values():
         parser.add_argument("--format", default="parquet", choices=["parquet", "json"], help="of the landing files")

@@ -1,8 +1,7 @@
 """Learning which words are used alike, to widen the subscribers' keyword lists.
 
-Words are alike if they keep the same company. Each word is described by the frequent words that it
-shares more posts with than chance would give, and two words are compared by the cosine of those
-descriptions.
+Words are alike if they keep the same company. Each word is described by the words that stand near it more
+often than chance would give, and two words are compared by the cosine of those descriptions.
 """
 
 from __future__ import annotations
@@ -13,35 +12,28 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import WordRule
 from feedmill.operators.ranking import BOARD_SIZE, board, top_k
 from feedmill.operators.tracking import list_terms
-from feedmill.operators.trends import count_together
-from feedmill.operators.words import explode_words, word_usage
+from feedmill.operators.words import explode_words
 from feedmill.scratch import materialize, materialize_measured
 
 # Subscribers also track hashtags and words in other scripts.
 TERM_RULE = WordRule(pattern=r"#?[\p{L}\p{N}_]+")
 
-# These three bound the model whatever the number of posts.
+# These two bound the model whatever the number of posts.
 VOCABULARY_SIZE = 20_000
-CONTEXT_WORDS = 2_000
 CONTEXTS_PER_WORD = 30
 
-_MIN_POSTS_PER_WORD = 5
+# How many words to either side of a word are its company.
+_REACH = 5
+_MIN_OCCURRENCES = 5
 
 
 def learn_word_vectors(posts: DataFrame, rule: WordRule = TERM_RULE) -> DataFrame:
     """Sparse vectors of length 1, as rows ``(word, context, weight)``.
 
-    A weight measures, in standard deviations, how much more often than by chance the two words meet. A
-    post counts in inverse proportion to its length, since a long one brings unrelated words together.
+    A weight measures, in standard deviations, how much more often than by chance the two words stand near
+    each other. Posts with the same words, such as reposts, are learned once.
     """
-    usage = word_usage(posts, rule).filter(F.col("posts") >= _MIN_POSTS_PER_WORD)
-    vocabulary = materialize(board(usage, VOCABULARY_SIZE))
-    contexts = vocabulary.filter(F.col("rank") <= CONTEXT_WORDS).select("word")
-    known = F.broadcast(vocabulary.select(F.col("word").alias("companion")))
-    meetings = count_together(posts, contexts, rule, weight=1 / F.size("words")).join(known, "companion", "left_semi")
-    meetings, mass = materialize_measured(
-        meetings.select(F.col("companion").alias("word"), F.col("word").alias("context"), "together"), F.sum("together")
-    )
+    meetings, mass = materialize_measured(_count_meetings(posts, rule), F.sum("together"))
 
     def margin(column: str) -> DataFrame:
         return F.broadcast(meetings.groupBy(column).agg(F.sum("together").alias(f"{column}_mass")))
@@ -54,10 +46,28 @@ def learn_word_vectors(posts: DataFrame, rule: WordRule = TERM_RULE) -> DataFram
         .filter(weight > 0)
     )
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("word")))
-    strongest = top_k(surprises, CONTEXTS_PER_WORD, [weight.desc(), "context"], ["word"])
+    strongest = top_k(surprises, CONTEXTS_PER_WORD, [-weight, "context"], ["word"])
     return materialize(strongest.select("word", "context", (weight / length).alias("weight")))
 
 
+def _count_meetings(posts: DataFrame, rule: WordRule) -> DataFrame:
+    """How often (``together``) each two words of the vocabulary are within reach, in both directions."""
+    word, context = F.col("word"), F.col("context")
+    texts = materialize(posts.select(rule.words(F.col("text")).alias("words")).distinct())
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+    known = F.broadcast(board(counts.filter(F.col("cnt") >= _MIN_OCCURRENCES), VOCABULARY_SIZE).select("word"))
+    pairs = (
+        texts.select("words", F.posexplode("words").alias("index", "word"))
+        .join(known, "word", "left_semi")
+        .select("word", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("context"))
+        .join(known.toDF("context"), "context", "left_semi")
+        .filter(word != context)
+        .groupBy(F.least(word, context).alias("word"), F.greatest(word, context).alias("context"))
+        .agg(F.count("*").cast("double").alias("together"))
+    )
+    return pairs.union(pairs.select("context", "word", "together"))
+
+
 def suggest_terms(
     vectors: DataFrame, track_terms: DataFrame, k: int = BOARD_SIZE, rule: WordRule = TERM_RULE
 ) -> DataFrame:
@@ -75,7 +85,7 @@ def suggest_terms(
     similarities = seeds.join(vectors, "context").groupBy("similar_to", "word").agg(cosine.alias("similarity"))
     # A list can rule out no more neighbours than it has words, so the ones further down can never be suggested.
     longest_list = tracked.groupBy("list_id").count().agg(F.max("count")).first()[0] or 0
-    neighbours = top_k(similarities, k + longest_list, [F.desc("similarity"), "word"], ["similar_to"])
+    neighbours = top_k(similarities, k + longest_list, [-F.col("similarity"), "word"], ["similar_to"])
     candidates = (
         tracked.withColumnRenamed("word", "similar_to")
         .join(neighbours, "similar_to")
@@ -84,4 +94,4 @@ def suggest_terms(
         .agg(F.max(F.struct("similarity", "similar_to")).alias("closest"))
         .select("list_id", "keyword", "closest.*")
     )
-    return top_k(candidates, k, [F.desc("similarity"), "keyword"], ["list_id"])
+    return top_k(candidates, k, [-F.col("similarity"), "keyword"], ["list_id"])

@@ -17,24 +17,27 @@ _TASKS_FOR_LARGE_K = 32
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, with ``rank`` from 1 placed after the group columns.
+    """The first ``k`` rows of each group, with ``rank`` from 1 placed after the group columns.
+
+    The rows are ordered by the ascending values of ``order``; negate a number to put its highest first.
 
     Every task drops all but its own best ``k`` rows per group before the shuffle, so a large group is
     never gathered in one place. With groups, Spark does so for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
-    if k > _LARGE_K and not by:
-        rows = rows.repartition(_TASKS_FOR_LARGE_K)
-    contenders = rows if by else rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).alias("rank")
-    others = [column for column in rows.columns if column not in by]
-    ranked = contenders.select(*by, rank, *others)
-    return ranked.filter(F.col("rank") <= k) if by else ranked
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).alias("rank")
+        return rows.select(*by, rank, *(name for name in rows.columns if name not in by)).filter(F.col("rank") <= k)
+
+    best = (rows.repartition(_TASKS_FOR_LARGE_K) if k > _LARGE_K else rows).orderBy(*order).limit(k)
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    places = best.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(F.posexplode("entries"))
+    return places.select((F.col("pos") + 1).alias("rank"), "col.row.*")
 
 
 def board(counts: DataFrame, k: int = BOARD_SIZE, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the highest ``cnt``, ties by ``word`` ascending."""
-    return top_k(counts, k, [F.desc("cnt"), "word"], by)
+    return top_k(counts, k, [-F.col("cnt"), "word"], by)
 
 
 def board_lines(boards: DataFrame, by: Sequence[str] = ()) -> DataFrame:

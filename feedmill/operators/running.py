@@ -126,11 +126,13 @@ def _add_step(
     blocked: DataFrame, step: Mapping[str, Running], order: Sequence[str], by: Sequence[str], is_cut: Column
 ) -> DataFrame:
     group = [*by, _BLOCK]
-    earlier_blocks = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # Without a key, the hash is constant. It then only spares the log Spark's warning about this small window.
+    earlier_blocks = Window.partitionBy(_KEY_HASH, *by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    block_totals = (total.aggregate(total.value).alias(name) for name, total in step.items())
     carried = (
         blocked.filter(is_cut)
         .groupBy(*group)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in step.items()))
+        .agg(F.max(_KEY_HASH).alias(_KEY_HASH), *block_totals)
         .select(
             F.struct(*group).alias("_group"),
             *(total.aggregate(F.col(name)).over(earlier_blocks).alias(f"_{name}") for name, total in step.items()),

@@ -47,6 +47,9 @@ def shrink_counts(counts: DataFrame, capacity: int = LEADING_WORDS) -> DataFrame
     to new counts and shrunk again, a word is undercounted by at most ``N / (capacity + 1)`` for ``N``
     occurrences in all (Agarwal et al., "Mergeable Summaries", 2012).
     """
-    first_dropped = F.max(F.when(F.col("rank") > capacity, F.col("cnt")).otherwise(0)).over(Window.partitionBy())
-    reduced = board(counts, capacity + 1).select("word", (F.col("cnt") - first_dropped).alias("cnt"))
-    return reduced.filter(F.col("cnt") > 0)
+    leaders = board(counts, capacity + 1).agg(
+        F.collect_list(F.struct("word", "cnt")).alias("entries"),
+        F.max(F.when(F.col("rank") > capacity, F.col("cnt")).otherwise(0)).alias("first_dropped"),
+    )
+    reduced = F.col("cnt") - F.col("first_dropped")
+    return leaders.select(F.inline("entries"), "first_dropped").filter(reduced > 0).select("word", reduced.alias("cnt"))

@@ -101,7 +101,7 @@ def top_traders(orders: DataFrame, fills: DataFrame, k: int = BOARD_SIZE) -> Dat
         .groupBy("symbol", "user_id")
         .agg(F.sum("traded").alias("traded_quantity"), F.count("*").alias("orders"))
     )
-    leaders = top_k(traders, k, [F.desc("traded_quantity"), "user_id"], ["symbol"])
+    leaders = top_k(traders, k, [-F.col("traded_quantity"), "user_id"], ["symbol"])
     return with_share(leaders, traders, "traded_quantity", ["symbol"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import DEFAULT_RULE, WordRule
@@ -54,7 +54,7 @@ def words_by_authors(posts: DataFrame, k: int = BOARD_SIZE, rule: WordRule = DEF
     own = posts.filter(F.col("retweeted_status").isNull() & F.col("user.id").isNotNull())
     uses = explode_words(own.select("id", F.col("user.id").alias("author"), "text"), ["id", "author"], rule)
     reach = uses.groupBy("word").agg(F.count_distinct("author").alias("authors"))
-    winners = top_k(reach, k, [F.desc("authors"), "word"])
+    winners = top_k(reach, k, [-F.col("authors"), "word"])
     return (
         uses.join(F.broadcast(winners), "word")
         .groupBy("rank", "word", "authors")
@@ -76,7 +76,7 @@ def daily_risers(posts: DataFrame, k: int = BOARD_SIZE, rule: WordRule = DEFAULT
         .withColumn("previous_cnt", previous)
         .withColumn("growth", (F.col("cnt") + 1) / (F.col("previous_cnt") + 1))
     )
-    risers = top_k(growing, k, [F.desc("growth"), F.desc("cnt"), "word"], ["day"])
+    risers = top_k(growing, k, [-F.col("growth"), -F.col("cnt"), "word"], ["day"])
     return risers.filter(day > dated.agg(F.min("day")).scalar())
 
 
@@ -86,7 +86,7 @@ def companions(
     """For each leading word, the ``k`` words that share most posts with it (``together``), and their ``lift``."""
     usage = materialize(word_usage(posts, rule))
     leaders = board(usage, leading).select("word", F.col("posts").alias("word_posts"))
-    closest = top_k(count_together(posts, leaders, rule), k, [F.desc("together"), "companion"], ["word"])
+    closest = top_k(_count_together(posts, leaders, rule), k, [-F.col("together"), "companion"], ["word"])
     lift = F.col("together").cast("double") * posts.count() / (F.col("word_posts").cast("double") * F.col("posts"))
     return (
         usage.select(F.col("word").alias("companion"), "posts")
@@ -95,14 +95,12 @@ def companions(
     )
 
 
-def count_together(
-    posts: DataFrame, leaders: DataFrame, rule: WordRule = DEFAULT_RULE, weight: Column | str = "copies"
-) -> DataFrame:
+def _count_together(posts: DataFrame, leaders: DataFrame, rule: WordRule) -> DataFrame:
     """For each row of ``leaders`` and any other word (``companion``), the posts that hold both (``together``).
 
     ``leaders`` must be a top-k list with a ``word`` column; it is broadcast. A post's words are paired
-    with its leaders only, so the work is linear in the text. Posts with the same distinct ``words``, such
-    as a viral repost, are expanded once and count as ``weight``, by default the number of their ``copies``.
+    with its leaders only, so the work is linear in the text. Posts with the same words, such as the
+    copies of a viral repost, are expanded once.
     """
     distinct_words = F.sort_array(F.array_distinct(rule.words(F.col("text"))))
     word_sets = posts.groupBy(distinct_words.alias("words")).agg(F.count("*").alias("copies"))
@@ -114,5 +112,5 @@ def count_together(
         .withColumn("companion", F.explode_outer("words"))
         .filter(F.col("word") != F.col("companion"))
         .groupBy(*leaders.columns, "companion")
-        .agg(F.sum(weight).alias("together"))
+        .agg(F.sum("copies").alias("together"))
     )

@@ -26,7 +26,7 @@ def parse_gateway_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orders in a gateway's raw inbox; invalid order messages are set aside."""
     job = GatewayIntake(*job_folders(spark))
     job.drain(stream_table(spark, data_dir, "gateway_messages"))
-    return job.orders().drop("received_at")
+    return job.result().drop("received_at")
 
 
 def generate_test_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def stream_symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of fills and traded quantity per symbol."""
     job = SymbolTotals(*job_folders(spark), lambda: read_table(spark, data_dir, "order_log"))
     job.backfill(Replay.in_order(read_table(spark, data_dir, "order_executions"), F.col("execution_id")))
-    return job.totals()
+    return job.result()
 
 
 def stream_match_fills_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def stream_match_fills_to_orders(spark: SparkSession, data_dir: str) -> DataFram
     job = FillMatching(*job_folders(spark))
     job.backfill(Replay(fills, load), Replay(orders, load))
     job.close()
-    return job.fills()
+    return job.result()
 
 
 class _Outage:

@@ -22,7 +22,7 @@ def frame_feed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw records as a typed, nested table of posts, and read a digest of it back."""
     archive = PostArchive(scratch_folder(spark, "archive"))
-    archive.ingest(_records(spark, data_dir), "backfill")
+    archive.apply(_records(spark, data_dir), "backfill")
     return archive.posts().select(
         "arrival_no",
         "id",

@@ -26,72 +26,72 @@ _MICROS_PER_MILLI = 1_000
 def trending_words_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the 15 most frequent words, from the feeds' raw response bytes."""
     job = TrendingFromWire(*job_folders(spark), partial(read_table, spark, data_dir, "feed_connections"))
-    job.backfill(Replay.in_order(read_text_table(spark, data_dir, "feed_chunks").drop("received_at"), F.col("seq")))
-    return job.board()
+    job.backfill(Replay.in_order(read_table(spark, data_dir, "feed_chunks").drop("received_at"), F.col("seq")))
+    return job.result()
 
 
 def trending_words_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the 15 most frequent words over landed files of records, printed after each batch."""
     job = TrendingWords(*job_folders(spark), announce=print)
     job.backfill(_landed_records(spark, data_dir))
-    return job.board()
+    return job.result()
 
 
 def trending_tracked_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of words over only those landed posts that mention a tracked keyword."""
     job = TrendingWords(*job_folders(spark), keywords=TRACKED_KEYWORDS)
     job.backfill(_landed_records(spark, data_dir))
-    return job.board()
+    return job.result()
 
 
 def trending_hashtags_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the 15 most used hashtags over landed files of records."""
     job = TrendingHashtags(*job_folders(spark))
     job.backfill(_landed_records(spark, data_dir))
-    return job.board()
+    return job.result()
 
 
 def word_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact running count of every word, kept by a job that is stopped and restarted between loads."""
     job = WordCounts(*job_folders(spark))
     job.backfill(_arriving_posts(spark, data_dir, "text"))
-    return job.counts()
+    return job.result()
 
 
 def stream_feed_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard line of every feed."""
     job = FeedLeaderboards(*job_folders(spark))
     job.backfill(_arriving_posts(spark, data_dir, "feed_id", "text"))
-    return job.lines()
+    return job.result()
 
 
 def stream_hourly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 words of each hour of creation, corrected as late posts arrive."""
     job = HourlyTopWords(*job_folders(spark))
     job.backfill(_arriving_posts(spark, data_dir, "id", "created_at", "text"))
-    return job.boards()
+    return job.result()
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, although reconnects and overlapping feeds deliver it again."""
     job = FirstDeliveries(*job_folders(spark))
     job.backfill(_arriving_posts(spark, data_dir, "id", "feed_id", "received_at", "text"))
-    return job.posts()
+    return job.result()
 
 
 def stream_capped_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts that survive when all but the top 500 are forgotten after each day."""
-    posts = read_table(spark, data_dir, "posts").select("received_at", "text")
+    posts = read_text_table(spark, data_dir, "posts").select("received_at", "text")
     job = CappedWordCounts(*job_folders(spark))
     job.backfill(Replay(posts, F.unix_date(F.col("received_at").cast("date"))))
-    return job.counts()
+    return job.result()
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent words of the stream of posts, kept in 500 counters with a guaranteed error."""
     job = FrequentWords(*job_folders(spark))
     job.drain(stream_table(spark, data_dir, "posts"))
-    return job.counts()
+    return job.result()
 
 
 def stream_sliding_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,14 @@ def stream_sliding_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFra
     posts = read_table(spark, data_dir, "posts").select("received_at", F.struct("entities.hashtags").alias("entities"))
     job = SlidingHashtagCounts(*job_folders(spark))
     job.backfill(Replay.in_order(posts, epoch_micros(F.col("received_at"))))
-    return job.counts()
+    return job.result()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's stretches of activity, ended by more than 90 seconds without data."""
     job = FeedSessions(*job_folders(spark), partial(read_table, spark, data_dir, "feed_connections"))
     job.backfill(Replay.in_order(read_table(spark, data_dir, "feed_chunks"), epoch_micros(F.col("received_at"))))
-    return job.sessions()
+    return job.result()
 
 
 def live_idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +126,13 @@ def live_idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
         replay = Replay(chunks, F.floor((millis - start) / step))
         for _ in landings(replay, loads=range(LOADS + 1)):
             job.drain(replay.stream(), stepping_clock(spark, start + step, step))
-    return job.alarms().drop("raised_at")
+    return job.result().drop("raised_at")
 
 
 def _landed_records(spark: SparkSession, data_dir: str) -> Replay:
-    return FeedFileReplay.in_order(read_table(spark, data_dir, "feed_records"), F.col("arrival_no"))
+    return FeedFileReplay.in_order(read_text_table(spark, data_dir, "feed_records"), F.col("arrival_no"))
 
 
 def _arriving_posts(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay.in_order(read_table(spark, data_dir, "posts").select("arrival_no", *columns), F.col("arrival_no"))
+    posts = read_text_table(spark, data_dir, "posts")
+    return Replay.in_order(posts.select("arrival_no", *columns), F.col("arrival_no"))

@@ -35,7 +35,7 @@ def post_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that mention any of the tracked keywords, and which."""
-    tracked = tracking.track(read_table(spark, data_dir, "posts"))
+    tracked = tracking.track(read_text_table(spark, data_dir, "posts"))
     return tracked.select("arrival_no", "id", "text", F.array_join("keywords", ",").alias("keywords"))
 
 

@@ -24,14 +24,14 @@ def merge_samples_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streams of samples and of status messages, merged into one tagged table."""
     job = MergedTelemetry(*job_folders(spark))
     job.drain(*_streams(spark, data_dir))
-    return job.merged()
+    return job.result()
 
 
 def stream_sensor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of both streams per sensor and minute."""
     job = SensorMinutes(*job_folders(spark))
     job.drain(*_streams(spark, data_dir))
-    return job.minutes()
+    return job.result()
 
 
 def samples_with_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:

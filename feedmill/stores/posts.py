@@ -27,8 +27,8 @@ class PostArchive:
         self._folder = folder
         self._depth = depth
 
-    def ingest(self, records: DataFrame, load: Batch) -> None:
-        """Store a load of records. Running a load again stores a new version, which replaces the old for readers."""
+    def apply(self, records: DataFrame, load: Batch) -> None:
+        """Store a load of raw records as typed posts. Running a load again replaces its rows by a new version."""
         columns = {
             "payload": F.when(~is_post(), F.col("payload")),
             "outcome": F.when(is_post(), "post").otherwise("rejected"),
@@ -152,7 +152,7 @@ class DailyWordCounts:
         self._rule = rule
 
     def apply(self, posts: DataFrame, load: Batch) -> None:
-        """Add a load's counts. Only the days that it has words for are read and rewritten."""
+        """Add a load's word counts. Only the days that it has words for are read and rewritten."""
         if self._table.has(load):
             return
         day = F.coalesce(creation_time(F.col("created_at")), "received_at").cast("date")

@@ -37,7 +37,7 @@ class CappedWordCounts(StreamJob):
         self._kept = Snapshots(output / "kept", BOARD_SCHEMA)
         self._boards = BatchLog(output / "boards", f"step bigint, {BOARD_SCHEMA}")
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The ranked counts that are kept now."""
         return self._kept.latest()
 
@@ -52,7 +52,7 @@ class CappedWordCounts(StreamJob):
         occurrences = explode_words(posts, rule=self._rule).withColumn("cnt", F.lit(1))
         counts = add_counts(occurrences.unionByName(self._kept.latest(before=batch).drop("rank")))
         self._kept.save(board(counts, self._capacity), batch)
-        self._boards.append(self.counts().filter(F.col("rank") <= self._k).withColumn("step", F.lit(batch)), batch)
+        self._boards.append(self.result().filter(F.col("rank") <= self._k).withColumn("step", F.lit(batch)), batch)
 
 
 class FrequentWords(StreamJob):
@@ -69,7 +69,7 @@ class FrequentWords(StreamJob):
         # The row with a null word holds the total.
         self._summary = Snapshots(output / "summary", "word string, cnt bigint")
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The listed words with their ``cnt``, and the exact ``total``."""
         words, total = self._split(self._summary.latest())
         return words.withColumn("total", total.agg(F.sum("cnt")).scalar())

@@ -54,15 +54,14 @@ class FirstSightings:
 class FirstDeliveries(StreamJob):
     """Appends each post to a table once, from its earliest delivery. Posts must come in arrival order."""
 
-    COLUMNS = ("id", "arrival_no", "feed_id", "received_at", "text")
-
     def __init__(self, output: Folder, checkpoint: Folder):
         super().__init__(output, checkpoint)
         schema = "id bigint, arrival_no bigint, feed_id bigint, received_at timestamp_ntz, text string"
         self._posts = FirstSightings(output / "posts", schema, keys=["id"], order=["arrival_no"])
 
-    def posts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._posts.read()
 
     def _writers(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"admit": posts.select(*self.COLUMNS).writeStream.foreachBatch(self._posts.admit)}
+        deliveries = posts.select("id", "arrival_no", "feed_id", "received_at", "text")
+        return {"admit": deliveries.writeStream.foreachBatch(self._posts.admit)}

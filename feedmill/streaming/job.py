@@ -39,6 +39,10 @@ class StreamJob(ABC):
         self.output = output
         self.checkpoint = checkpoint
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it is stored now. Reading it does not need the job to run."""
+
     @abstractmethod
     def _writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name."""

@@ -58,7 +58,7 @@ class TrendingWords(StreamJob):
             output / "records", "text string, origin string, reason string, payload string, outcome string", ["outcome"]
         )
 
-    def board(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The latest board: ``rank``, ``word`` and ``cnt``."""
         return self._board.read()
 
@@ -82,6 +82,10 @@ class TrendingWords(StreamJob):
         return F.col("text")
 
     def _take_in(self, records: DataFrame, batch: int) -> None:
+        self._records.append(self._sift(records), batch)
+
+    def _sift(self, records: DataFrame) -> DataFrame:
+        """Reduce each post to the text that counts, and each other record to its payload and its reason."""
         judged = bind_posts(records, self._fields)
         if self._keywords:
             judged = judged.filter(~is_post() | mentions_any(F.col("text"), self._keywords))
@@ -90,7 +94,7 @@ class TrendingWords(StreamJob):
             "payload": F.when(~is_post(), F.col("payload")),
             "outcome": F.when(is_post(), "counted").otherwise("rejected"),
         }
-        self._records.append(judged.withColumns(columns), batch)
+        return judged.withColumns(columns).select(*records.columns, "text", "reason", "outcome")
 
 
 class TrendingHashtags(TrendingWords):
@@ -98,9 +102,9 @@ class TrendingHashtags(TrendingWords):
 
     _fields = ("text", "entities")
 
-    def board(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The latest board: ``rank``, ``hashtag`` and ``cnt``."""
-        return super().board().withColumnRenamed("word", "hashtag")
+        return super().result().withColumnRenamed("word", "hashtag")
 
     def _counted_text(self) -> Column:
         return F.array_join(F.filter(raw_hashtags(F.col("json.entities")), self._rule.fits), " ")
@@ -109,8 +113,9 @@ class TrendingHashtags(TrendingWords):
 class TrendingFromWire(TrendingWords):
     """The board of words over a stream of network chunks, in which each connection comes in ``seq`` order.
 
-    ``connections`` returns the current table of connection attempts, and is called for every batch. The
-    bytes after a connection's last delimiter wait in a stored table until a later batch completes them.
+    ``connections`` returns the current table of connection attempts, and is called for every batch; an
+    attempt must be in it before its bytes land. The bytes after a connection's last delimiter wait in a
+    stored table until a later batch completes them.
     """
 
     def __init__(self, output: Folder, checkpoint: Folder, connections: Callable[[], DataFrame], **options):
@@ -120,14 +125,19 @@ class TrendingFromWire(TrendingWords):
 
     @scratch_scope()
     def _take_in(self, chunks: DataFrame, batch: int) -> None:
-        with cached(split_at_delimiters(self._after_tails(chunks))) as pieces:
-            records = pieces.filter("terminated").select(
-                F.format_string("connection %d, chunk %d", "conn_id", "last_seq").alias("origin"),
-                computed_once(decode_record(F.col("bytes"))).alias("payload"),
-            )
-            # The tails move on last: until the records are stored, a repeated batch must find the old ones.
-            super()._take_in(records, batch)
-            self._tails.merge(pieces.filter(~F.col("terminated")), batch)
+        terminated, data = F.col("terminated"), F.col("bytes")
+        pieces = split_at_delimiters(self._after_tails(chunks)).select(
+            "conn_id",
+            "last_seq",
+            terminated,
+            F.when(~terminated, data).alias("bytes"),
+            F.format_string("connection %d, chunk %d", "conn_id", "last_seq").alias("origin"),
+            computed_once(F.when(terminated, decode_record(data))).alias("payload"),
+        )
+        sifted = materialize(self._sift(pieces))
+        # The tails move on last: until the records are stored, a repeated batch must find the old ones.
+        self._records.append(sifted.filter(terminated), batch)
+        self._tails.merge(sifted.filter(~terminated), batch)
 
     def _after_tails(self, chunks: DataFrame) -> DataFrame:
         """The new chunks of successful connections, preceded by those connections' unfinished records."""

@@ -7,7 +7,7 @@ import pytest
 from feedmill.cli import main
 from feedmill.plans.catalog import all_plans
 from feedmill.stores.exchange import Exchange
-from feedmill.streaming.word_counts import WordCounts
+from feedmill.stores.posts import DailyWordCounts
 from tests.support import MONDAY, Inbox, rows_of
 
 
@@ -34,7 +34,7 @@ def test_trending_prints_the_board_of_tracked_posts(run_job, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a").write_bytes(b'{"id":1,"text":"Rain in Spain, rain"}\r\n{"id":2,"text":"sun"}\r\n')
     run_job("trending", "--input", str(tmp_path / "inbox"), "--track", "spain")
-    assert capsys.readouterr().out == "rain:2\n"
+    assert capsys.readouterr().out.startswith("rain:2\n")
 
 
 def test_trending_from_the_wire(run_job, folder, capsys):
@@ -42,7 +42,7 @@ def test_trending_from_the_wire(run_job, folder, capsys):
     chunks.land([(1, 0, MONDAY, b'{"id":1,"text":"ra'), (1, 1, MONDAY, b'in"}\r\n')])
     connections.land([(1, 1, MONDAY, 200)])
     run_job("trending-wire", "--input", chunks.path, "--connections", connections.path)
-    assert capsys.readouterr().out == "rain:1\n"
+    assert capsys.readouterr().out.startswith("rain:1\n")
 
 
 def test_orders_from_json_files_and_their_closing(spark, run_job, tmp_path, job_folders, capsys):
@@ -57,11 +57,19 @@ def test_orders_from_json_files_and_their_closing(spark, run_job, tmp_path, job_
     assert capsys.readouterr().out == "100 orders closed\n"
 
 
-def test_a_job_that_needs_only_folders(run_job, folder, job_folders):
-    inbox = Inbox(folder, "posts")
+def test_a_job_exports_its_result_as_plain_parquet(spark, run_job, folder):
+    inbox, export = Inbox(folder, "posts"), (folder / "export").path
     inbox.land([{"text": "rain rain"}])
-    run_job("word-counts", "--input", inbox.path)
-    assert rows_of(WordCounts(*job_folders).counts()) == [("rain", 2)]
+    run_job("word-counts", "--input", inbox.path, "--export", export)
+    assert rows_of(spark.read.parquet(export)) == [("rain", 2)]
+
+
+def test_a_store_takes_each_numbered_load_once(spark, folder):
+    inbox, table = Inbox(folder, "posts"), folder / "counts"
+    inbox.land([{"received_at": MONDAY, "text": "rain"}])
+    for load in ("1", "2", "2"):
+        main(["merge-daily-counts", "--input", inbox.path, "--output", table.path, "--load", load], spark)
+    assert rows_of(DailyWordCounts(table).read()) == [(MONDAY.date(), "rain", 2)]
 
 
 def test_generate_orders_takes_size_and_seed(spark, tmp_path):

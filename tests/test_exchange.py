@@ -108,6 +108,15 @@ def test_fill_sizes_are_uniform_and_independent(spark):
     assert all(abs(seen - 200) < 4 * math.sqrt(200) for seen in triples.values())
 
 
+def test_five_writers_share_the_fills_evenly_and_the_total_is_as_expected(spark, folder):
+    exchange = Exchange(folder, ExchangeSettings(writers=5))
+    exchange.process(frame(spark, "order_requests", [request(number) for number in range(1_000)]), "backlog")
+    shares = Counter(writer for _, writer in set(rows_of(exchange.executions.read(), "order_id", "writer")))
+    assert shares.total() == 1_000 and all(150 <= shares[writer] <= 250 for writer in range(5))
+    deviation = math.sqrt(3_000 * (100**2 - 1) / 12)
+    assert exchange.totals().first().traded_quantity == pytest.approx(3_000 * 49.5, abs=4 * deviation)
+
+
 def test_generated_orders_are_repeatable_and_evenly_spread(spark):
     size = 20_000
     orders = generate_orders(spark, size, seed=1, made_at=MONDAY).collect()
@@ -154,7 +163,7 @@ def test_the_gateway_sets_invalid_orders_aside_and_ignores_other_messages(folder
     messages = [order_message(1, 2), order_message(2, 1000), (3, MONDAY, "order", None), (4, MONDAY, "ping", "{")]
     job = GatewayIntake(*job_folders)
     job.drain(Inbox(folder, "gateway_messages").land(messages))
-    assert rows_of(job.orders()) == [(1, MONDAY, -1, MONDAY, "STOP_LIMIT", Decimal(2), "IBM", 7, 300)]
+    assert rows_of(job.result()) == [(1, MONDAY, -1, MONDAY, "STOP_LIMIT", Decimal(2), "IBM", 7, 300)]
     assert rows_of(job.rejects(), "reason", "body") == [("bad_price", messages[1][3]), ("malformed", None)]
 
 
@@ -164,20 +173,20 @@ def test_symbol_totals_count_a_repeated_batch_once(spark, folder, job_folders):
         job = SymbolTotals(*job_folders, lambda: frame(spark, "order_log", [logged(1)]))
         job.drain(inbox.land(fills))
         forget_last_commit(job.checkpoint)
-    assert rows_of(job.totals()) == [(None, 1, 0, None), ("IBM", 2, 7, at(5))]
+    assert rows_of(job.result()) == [(None, 1, 0, None), ("IBM", 2, 7, at(5))]
 
 
 def test_fills_wait_for_their_orders_and_old_orders_are_forgotten(folder, job_folders):
     fills, orders, job = Inbox(folder, "order_executions"), Inbox(folder, "order_log"), FillMatching(*job_folders)
     job.drain(fills.land([(1, 2, at(0), 5), (2, 99, at(0), 5)]), orders.land([logged(1, 0)]))
-    assert rows_of(job.fills()) == []
+    assert rows_of(job.result()) == []
     forget_last_commit(job.checkpoint)
     job.drain(fills.land([(3, 1, at(3600), 5), (4, 98, at(7000), 5)]), orders.land([logged(2, 3600), logged(3, 3601)]))
     assert rows_of(job.waiting(), "kind", "order_id") == [("fill", 98), ("order", 2), ("order", 3)]
 
     job.close()
     expected = [(1, True, -3_600_000_000), (2, False, None), (3, True, 3_600_000_000), (4, False, None)]
-    assert rows_of(job.fills(), "execution_id", "matched", "delay_us") == expected
+    assert rows_of(job.result(), "execution_id", "matched", "delay_us") == expected
     with pytest.raises(RuntimeError, match="closed"):
         job.drain(fills.stream(), orders.stream())
 

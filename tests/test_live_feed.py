@@ -7,11 +7,13 @@ import json
 import random
 import time
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
+from feedmill.operators.combining import merge_tagged
 from feedmill.sources.generated import wall_clock
 from feedmill.sources.tables import stream_feed_files
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
@@ -41,6 +43,20 @@ def connections(spark):
     return lambda: frame(spark, "feed_connections", [(1, 1, MONDAY, 200), (2, 1, MONDAY, 200), (3, 1, MONDAY, 503)])
 
 
+@contextmanager
+def stopping(query):
+    try:
+        yield
+    finally:
+        query.stop()
+
+
+def wait_until(query, condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
 def texts(*batches):
     return [[{"text": text}] for text in batches]
 
@@ -66,7 +82,7 @@ def test_unfinished_records_survive_batches_and_crashes(with_crashes, connection
         [second, (1, 6, MONDAY, b'\n{"id":4,"text":"unterminated"}'), (2, 1, MONDAY, b'"text":"two"}\r\n<p>\r\n')],
     ]
     job = with_crashes(TrendingFromWire, "feed_chunks", batches, connections)
-    assert rows_of(job.board()) == [(1, "two", 2), (2, "one", 1)]
+    assert rows_of(job.result()) == [(1, "two", 2), (2, "one", 1)]
     assert rows_of(job.rejects()) == [("connection 2, chunk 1", "malformed", "<p>")]
 
 
@@ -75,7 +91,7 @@ def test_word_counts_do_not_read_old_input_again(folder, job_folders):
     WordCounts(*job_folders).drain(inbox.land([{"text": "aa bb"}, {"text": None}]))
     Path(inbox.path, "0.parquet").write_bytes(b"no longer readable")
     WordCounts(*job_folders).drain(inbox.land([{"text": "AA"}]))
-    assert rows_of(WordCounts(*job_folders).counts()) == [("aa", 2), ("bb", 1)]
+    assert rows_of(WordCounts(*job_folders).result()) == [("aa", 2), ("bb", 1)]
 
 
 def test_a_word_climbs_onto_its_feeds_board_with_its_full_count(with_crashes):
@@ -84,7 +100,7 @@ def test_a_word_climbs_onto_its_feeds_board_with_its_full_count(with_crashes):
         [{"feed_id": 1, "text": "cc cc"}],
     ]
     job = with_crashes(FeedLeaderboards, "posts", batches, k=2)
-    assert rows_of(job.lines()) == [(1, "aa:3  cc:3", 8), (2, "zz:1", 1)]
+    assert rows_of(job.result()) == [(1, "aa:3  cc:3", 8), (2, "zz:1", 1)]
 
 
 def test_a_late_post_corrects_its_hour(with_crashes):
@@ -93,26 +109,24 @@ def test_a_late_post_corrects_its_hour(with_crashes):
 
     batches = [[post("00", "aa aa bb"), post("09", "cc")], [post("00", "bb bb"), post("99", "lost")]]
     job = with_crashes(HourlyTopWords, "posts", batches, k=1)
-    assert rows_of(job.boards()) == [(at(0), 1, "bb", 3), (at(9 * 3600), 1, "cc", 1)]
+    assert rows_of(job.result()) == [(at(0), 1, "bb", 3), (at(9 * 3600), 1, "cc", 1)]
     assert rows_of(job.unreadable(), "text") == [("lost",)]
 
 
 def test_finished_windows_leave_the_state(folder, job_folders):
     inbox, job = Inbox(folder, "posts"), SlidingHashtagCounts(*job_folders)
     (query,) = job.start(inbox.stream(), every="0 seconds")
-    try:
+    with stopping(query):
         for hours in (1, 5):
             inbox.land([{"received_at": at(hours * 3600), "entities": {"hashtags": [{"text": "Tag"}] * 2}}])
             query.processAllAvailable()
         assert query.lastProgress.stateOperators[0].numRowsTotal == 4
-    finally:
-        query.stop()
-    assert rows_of(job.counts()) == [(at(quarter * 900), "tag", 2) for quarter in (1, 2, 3, 4, 17, 18, 19, 20)]
+    assert rows_of(job.result()) == [(at(quarter * 900), "tag", 2) for quarter in (1, 2, 3, 4, 17, 18, 19, 20)]
 
 
 def test_a_forgotten_word_starts_again(with_crashes):
     job = with_crashes(CappedWordCounts, "posts", texts("aa aa bb bb", "cc", "cc", "cc"), capacity=2, k=1)
-    assert rows_of(job.counts()) == [(1, "aa", 2), (2, "bb", 2)]
+    assert rows_of(job.result()) == [(1, "aa", 2), (2, "bb", 2)]
     assert rows_of(job.boards()) == [(step, 1, "aa", 2) for step in range(4)]
 
 
@@ -121,7 +135,7 @@ def test_the_summary_keeps_its_bounds_even_after_it_was_emptied(with_crashes):
     all_tied = " ".join(f"w{number}" for number in range(40))
     batches = [all_tied, *(" ".join(f"w{int(rng.paretovariate(0.9))}" for _ in range(200)) for _ in range(2))]
     exact = Counter(" ".join(batches).split())
-    result = rows_of(with_crashes(FrequentWords, "posts", texts(*batches), capacity=8).counts())
+    result = rows_of(with_crashes(FrequentWords, "posts", texts(*batches), capacity=8).result())
     listed = Counter({word: cnt for word, cnt, _ in result})
     assert 0 < len(result) <= 8 and {total for _, _, total in result} == {440}
     assert all(0 <= cnt - listed[word] <= 440 / 8 for word, cnt in exact.items())
@@ -133,14 +147,14 @@ def test_seen_ids_are_remembered(with_crashes):
 
     batches = [[delivery(2, 5, "again"), delivery(1, 5, None)], [delivery(3, 5, "edited"), delivery(4, 6, "new")]]
     job = with_crashes(FirstDeliveries, "posts", batches)
-    assert rows_of(job.posts(), "id", "arrival_no", "text") == [(5, 1, None), (6, 4, "new")]
+    assert rows_of(job.result(), "id", "arrival_no", "text") == [(5, 1, None), (6, 4, "new")]
 
 
 def test_a_session_spans_batches_and_connections(with_crashes, connections):
     first = (1, 0, at(0), b"abc")
     batches = [[first], [first, (2, 0, at(90), b""), (3, 0, at(130), b"error")], [(2, 1, at(181), b"z")]]
     job = with_crashes(FeedSessions, "feed_chunks", batches, connections)
-    assert rows_of(job.sessions()) == [(1, at(0), at(90), 2, 3), (1, at(181), at(181), 1, 1)]
+    assert rows_of(job.result()) == [(1, at(0), at(90), 2, 3), (1, at(181), at(181), 1, 1)]
 
 
 def test_the_alarm_sounds_once_although_nothing_arrives(spark, folder, job_folders):
@@ -151,15 +165,10 @@ def test_the_alarm_sounds_once_although_nothing_arrives(spark, folder, job_folde
     job = IdleAlarm(*job_folders, lambda: attempts, timedelta(seconds=4), lambda rows, _: alarms.extend(rows.collect()))
 
     (query,) = job.start(Inbox(folder, "feed_chunks").land([(1, 0, heard, b"x")]), wall_clock(spark), every="1 second")
-    try:
-        deadline = time.monotonic() + 120
-        while len(alarms) < 2 and time.monotonic() < deadline:
-            query.awaitTermination(0.2)
-        further_batches = len(query.recentProgress) + 2
-        while len(query.recentProgress) < further_batches and time.monotonic() < deadline:
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
+    with stopping(query):
+        wait_until(query, lambda: len(alarms) >= 2)
+        batches_so_far = len(query.recentProgress)
+        wait_until(query, lambda: len(query.recentProgress) >= batches_so_far + 2)
     assert sorted((alarm.feed_id, alarm.silent_since) for alarm in alarms) == [(1, heard), (2, now)]
     assert all(alarm.raised_at > alarm.due_at == alarm.silent_since + timedelta(seconds=4) for alarm in alarms)
 
@@ -172,10 +181,22 @@ def test_telemetry_flows_while_one_input_is_silent(folder):
     for job in (merging, summarizing):
         job.drain(samples.stream(), statuses.stream())
         forget_last_commit(job.checkpoint)
-    assert rows_of(merging.merged(), "kind") == [("sample",)] * 2
+    assert rows_of(merging.result(), "kind") == [("sample",)] * 2
 
     streams = samples.land([(1, 0, None), (1, 60_000, 0.75)]), statuses.land([(1, 59_999, "ok")])
     for job in (merging, summarizing):
         job.drain(*streams)
-    assert merging.merged().count() == 5
-    assert rows_of(summarizing.minutes()) == [(1, 0, 1, 1, None, None, None), (1, 60_000, 2, 0, 0.25, 0.75, 0.5)]
+    assert merging.result().count() == 5
+    assert rows_of(summarizing.result()) == [(1, 0, 1, 1, None, None, None), (1, 60_000, 2, 0, 0.25, 0.75, 0.5)]
+
+
+def test_a_live_stream_can_be_merged_with_heartbeats(spark, folder):
+    samples, seen = Inbox(folder, "sensor_samples").land([(1, 0, 0.5)]), []
+    merged = merge_tagged(sample=samples, heartbeat=wall_clock(spark, every_seconds=2))
+    writer = merged.writeStream.option("checkpointLocation", (folder / "progress").path)
+    query = writer.foreachBatch(lambda rows, _: seen.extend(rows.collect())).start()
+    with stopping(query):
+        wait_until(query, lambda: len(seen) >= 3)
+    ticks = sorted(row.tick for row in seen if row.kind == "heartbeat")
+    assert [row.reading for row in seen if row.kind == "sample"] == [0.5]
+    assert ticks[1] - ticks[0] == timedelta(seconds=2)

@@ -95,7 +95,7 @@ def test_a_mistyped_value_spoils_only_itself(spark, folder):
         "text": "é\n😀",
     }
     archive = PostArchive(folder)
-    archive.ingest(records(spark, json.dumps(post)), "first")
+    archive.apply(records(spark, json.dumps(post)), "first")
     row = archive.posts().first()
     assert (row.id, row.text, row.created_at, row.geo) == (2**63 - 1, "é\n😀", "", '{"free":["form"]}')
     assert (row.user.id, row.user.followers_count, row.entities.hashtags[1].text) == (2**53 + 1, None, "kept")
@@ -104,9 +104,9 @@ def test_a_mistyped_value_spoils_only_itself(spark, folder):
 
 def test_ingesting_a_load_again_replaces_only_its_rows(spark, folder):
     archive = PostArchive(folder, depth=0)
-    archive.ingest(records(spark, '{"id":1,"text":"a"}', "cut {"), "monday")
-    archive.ingest(records(spark, '{"id":2,"text":"b"}', ""), "tuesday")
-    archive.ingest(records(spark, '{"id":1,"text":"a"}', '{"id":3,"text":"mended"}'), "monday")
+    archive.apply(records(spark, '{"id":1,"text":"a"}', "cut {"), "monday")
+    archive.apply(records(spark, '{"id":2,"text":"b"}', ""), "tuesday")
+    archive.apply(records(spark, '{"id":1,"text":"a"}', '{"id":3,"text":"mended"}'), "monday")
     assert rows_of(archive.posts(), "id") == [(1,), (2,), (3,)]
     assert rows_of(archive.rejects(), "reason", "payload") == [("blank", "")]
 
