@@ -93,7 +93,7 @@ def reconnect_pauses(
     longest: timedelta = LONGEST_PAUSE,
     jitter: float = PAUSE_JITTER,
 ) -> DataFrame:
-    """Judge the pause before each reconnect against a policy of exponential back-off.
+    """Check the pause before each reconnect against a policy of exponential back-off.
 
     The pause that is due (``due_us``) is ``first`` after a success or a feed's first attempt, and doubles
     with each further ``retry`` up to ``longest``. The ``verdict`` is ``early`` below that, which risks a

@@ -1,12 +1,14 @@
-"""Rebuilding CRLF-delimited records from network chunks that are cut anywhere.
+"""Rebuilding CRLF-delimited records from network chunks ``(conn_id, seq, chunk)`` that are cut anywhere.
 
-A few numbers per chunk are enough to tell which record each of its pieces belongs to. Only those
-numbers go through running totals; the bytes are then grouped by record. No task holds more than one
-record of a connection at a time, however long the connection lasted.
+:func:`cut_at_delimiters` is the cheap way, for jobs that need only the records. :func:`frame_records` also
+numbers them, at the price of a second shuffle. Neither ever gathers a whole connection in one task, and in
+both a repeated chunk counts once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,37 +18,61 @@ from feedmill.operators.running import running_max, running_sum, with_running
 from feedmill.schemas import RECORD_DELIMITER
 from feedmill.scratch import materialize
 
+# A block joins at most 2^11 chunks, or what is left of as many smaller blocks.
+BLOCK_BITS = 11
+
 _CR, _LF = RECORD_DELIMITER
 # Maps each byte to one character and back, so string functions work on incomplete UTF-8.
 _BYTEWISE = "ISO-8859-1"
 
 
-def frame_records(chunks: DataFrame) -> DataFrame:
-    """The non-blank records of ``(conn_id, seq, chunk)`` rows, decoded after they are joined.
+def decode_record(data: Column) -> Column:
+    """Read bytes as UTF-8, with U+FFFD for each invalid sequence."""
+    return F.make_valid_utf8(data.cast("string"))
+
+
+def cut_at_delimiters(chunks: DataFrame) -> DataFrame:
+    """Every piece between delimiters: ``conn_id``, ``bytes``, ``terminated`` and ``last_seq``.
+
+    Each connection with any bytes ends in exactly one unterminated piece, which may be empty. Its
+    ``last_seq`` is that of the connection's last bytes; any other piece ends at or before its own.
 
-    ``record_no`` counts a connection's pieces from 1, blank ones included. ``terminated`` is false for
-    the bytes after its last delimiter.
+    Neighbouring chunks are joined in blocks. The pieces inside a block are complete, and only its two ragged
+    ends move on into a larger block. Unless ``seq`` is very sparse, most bytes are thus shuffled once.
     """
-    record = computed_once(decode_record(F.col("bytes"))).alias("record")
-    decoded = split_at_delimiters(chunks).select("conn_id", "record_no", record, "terminated")
-    return decoded.filter(~is_blank(F.col("record")))
+    lowest, highest = chunks.agg(F.min("seq"), F.max("seq")).first()
+    seq_bits = 0 if lowest is None else (highest - lowest).bit_length()
+    pieces, last = F.col("pieces"), F.size("pieces") - 1
+    parts, finished = _as_text(chunks), []
+    for bits in range(BLOCK_BITS, seq_bits, BLOCK_BITS):
+        blocks = _join_and_split(parts, F.shiftright("seq", bits))
+        inner = F.slice(pieces, 2, F.greatest(last - 1, F.lit(0)))
+        finished.append(blocks.select("conn_id", "seq", F.explode(inner), F.lit(True)))
+        ends = F.concat_ws(RECORD_DELIMITER, pieces[0], F.when(last > 0, pieces[last]))
+        parts = blocks.select("conn_id", "seq", ends.alias("data"))
 
+    rest = _join_and_split(parts).select("conn_id", "seq", last.alias("last"), F.posexplode(pieces))
+    finished.append(rest.select("conn_id", "seq", "col", F.col("pos") < F.col("last")))
+    every_piece = reduce(DataFrame.union, finished).toDF("conn_id", "last_seq", "piece", "terminated")
+    return every_piece.select("conn_id", F.encode("piece", _BYTEWISE).alias("bytes"), "terminated", "last_seq")
 
-def decode_record(data: Column) -> Column:
-    """Read bytes as UTF-8, with U+FFFD for each invalid sequence."""
-    return F.make_valid_utf8(data.cast("string"))
 
+def _join_and_split(parts: DataFrame, *block: Column) -> DataFrame:
+    """For each block of a connection, its last ``seq`` and the ``pieces`` of its joined parts."""
+    in_order = F.sort_array(F.collect_set(F.struct("seq", "data")))["data"]
+    pieces = F.split(F.array_join(in_order, ""), RECORD_DELIMITER)
+    return parts.groupBy("conn_id", *block).agg(F.max("seq").alias("seq"), pieces.alias("pieces"))
 
-def split_at_delimiters(chunks: DataFrame) -> DataFrame:
-    """Every piece between delimiters: ``conn_id``, ``record_no``, ``bytes``, ``terminated`` and ``last_seq``.
 
-    A repeated chunk counts once. Each connection with any bytes ends in exactly one unterminated
-    piece, which may be empty.
+def frame_records(chunks: DataFrame) -> DataFrame:
+    """The non-blank records, decoded: ``conn_id``, ``record_no``, ``record`` and ``terminated``.
+
+    ``record_no`` counts a connection's pieces from 1, blank ones included. Running totals over a few
+    numbers per chunk tell which record each fragment belongs to, and the bytes are then grouped by record.
     """
-    filled = chunks.filter(F.length("chunk") > 0).select("conn_id", "seq", F.decode("chunk", _BYTEWISE).alias("data"))
+    filled, place = _as_text(chunks), F.col("place")
     # A delimiter that straddles two chunks is completed in the second; its CR is dropped from the record below.
     data = F.when(F.col("completes"), F.concat(F.lit(_CR), "data")).otherwise(F.col("data"))
-    place = F.col("place")
     fragments = filled.join(_locate(filled), ["conn_id", "seq"]).select(
         "*", F.posexplode(F.split(data, RECORD_DELIMITER)).alias("place", "fragment")
     )
@@ -54,11 +80,11 @@ def split_at_delimiters(chunks: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("seq", "fragment"))).alias("fragments"),
         F.bool_or(F.col("completes") & (place == 0)).cast("int").alias("surplus"),
         F.bool_or(place < F.col("delimiters")).alias("terminated"),
-        F.max("seq").alias("last_seq"),
     )
     joined = F.encode(F.array_join(F.col("fragments.fragment"), ""), _BYTEWISE)
-    trimmed = let(joined, lambda whole: F.substring(whole, 1, F.length(whole) - F.col("surplus")))
-    return pieces.select("conn_id", "record_no", trimmed.alias("bytes"), "terminated", "last_seq")
+    record = decode_record(let(joined, lambda whole: F.substring(whole, 1, F.length(whole) - F.col("surplus"))))
+    decoded = pieces.select("conn_id", "record_no", computed_once(record).alias("record"), "terminated")
+    return decoded.filter(~is_blank(F.col("record")))
 
 
 def _locate(chunks: DataFrame) -> DataFrame:
@@ -83,3 +109,8 @@ def _locate(chunks: DataFrame) -> DataFrame:
     return located.select(
         "conn_id", "seq", completes.alias("completes"), delimiters.alias("delimiters"), "delimiters_before"
     )
+
+
+def _as_text(chunks: DataFrame) -> DataFrame:
+    """The chunks that are not empty, with one character of ``data`` for each byte."""
+    return chunks.filter(F.length("chunk") > 0).select("conn_id", "seq", F.decode("chunk", _BYTEWISE).alias("data"))

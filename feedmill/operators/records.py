@@ -27,7 +27,7 @@ EMBEDDING_PATHS = ("retweeted_status", "quoted_status", "user.status")
 _EMPTY_BY_DEFAULT = ("created_at", "filter_level")
 
 
-def judge_records(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def classify_records(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``id``, ``text``, ``json`` (a struct of the top-level ``fields`` as variants) and ``reason``.
 
     ``reason`` is null for a post. Otherwise it is ``blank`` for a keep-alive, ``malformed`` for broken
@@ -53,12 +53,12 @@ def judge_records(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 
 def is_post() -> Column:
-    """Whether a judged record is a post."""
+    """Whether a classified record is a post."""
     return F.col("reason").isNull()
 
 
 def bind_posts(records: DataFrame, fields: Sequence[str] | None = None, depth: int = 1) -> DataFrame:
-    """Judge records, and add a typed column for each of the post schema's ``fields``, by default for all.
+    """Classify records, and add a typed column for each of the post schema's ``fields``, by default for all.
 
     Undeclared keys are ignored, and a value that does not fit its type becomes null without harming its
     neighbours. Nested posts are typed ``depth`` levels deep.
@@ -70,7 +70,7 @@ def bind_posts(records: DataFrame, fields: Sequence[str] | None = None, depth: i
         value = J.bind(F.col("json")[name], schema[name].dataType.simpleString())
         return F.coalesce(value, F.lit("")) if name in _EMPTY_BY_DEFAULT else value
 
-    return judge_records(records, fields).withColumns({name: typed(name) for name in fields})
+    return classify_records(records, fields).withColumns({name: typed(name) for name in fields})
 
 
 def raw_hashtags(entities: Column) -> Column:
@@ -90,7 +90,7 @@ def unnest_posts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
         return J.member(F.col("json")[field], rest) if rest else F.col("json")[field]
 
     post = F.col("post")
-    outer = judge_records(records, [path.partition(".")[0] for path in EMBEDDING_PATHS]).filter(is_post())
+    outer = classify_records(records, [path.partition(".")[0] for path in EMBEDDING_PATHS]).filter(is_post())
     level = outer.select(*keep, _embedded(from_root, F.lit(None)).alias("below"))
     levels, goes_deeper = [], True
     while goes_deeper:
@@ -153,7 +153,7 @@ def stage_counts(records: DataFrame, rule: WordRule = DEFAULT_RULE) -> DataFrame
         "posts_with_words": F.count_if(words > 0),
         "words": total(words),
     }
-    tokenized = judge_records(records).select("reason", F.when(is_post(), rule.words(F.col("text"))).alias("words"))
+    tokenized = classify_records(records).select("reason", F.when(is_post(), rule.words(F.col("text"))).alias("words"))
     observation = Observation()
     discard(tokenized.observe(observation, *(items.alias(stage) for stage, items in stages.items())))
     report = (

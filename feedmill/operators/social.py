@@ -12,7 +12,7 @@ from feedmill.scratch import materialize
 
 
 def threads(posts: DataFrame) -> DataFrame:
-    """Each distinct post's ``root_id``, ``depth`` and ``thread_size``, judged by its first delivery.
+    """Each distinct post's ``root_id``, ``depth`` and ``thread_size``, going by its first delivery.
 
     A reply counts only if its parent is present and has a lower id, which rules out cycles. A thread is
     ``partial`` if its root is itself a reply.

@@ -66,7 +66,7 @@ def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
 
 
-def judged(records: str) -> str:
+def classified(records: str) -> str:
     """A subquery that adds ``doc``, ``id``, ``text`` and ``is_post`` to rows with a ``payload``."""
     return f"""(
         SELECT *, {json_integer("doc", "id")} AS id, {json_string("doc", "text")} AS text,
@@ -74,7 +74,7 @@ def judged(records: str) -> str:
         FROM (SELECT *, {json_object("payload")} AS doc FROM {records}))"""
 
 
-RAW_POSTS = f"(SELECT * FROM {judged('feed_records')} WHERE is_post)"
+RAW_POSTS = f"(SELECT * FROM {classified('feed_records')} WHERE is_post)"
 
 GOOD_CHUNKS = """(
     SELECT DISTINCT feed_id, conn_id, seq, received_at, chunk

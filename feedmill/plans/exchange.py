@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from feedmill.functions.aggregates import highest_id, total
 from feedmill.functions.times import epoch_micros, utc_now
 from feedmill.operators.combining import merge_tagged
+from feedmill.operators.loads import load_number
 from feedmill.scratch import job_folders, materialize, scratch_folder
 from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, configured_database
 from feedmill.sinks.tables import Batch, BatchLog
 from feedmill.sources.generated import generate_orders
-from feedmill.sources.replay import Replay, landings, load_number
+from feedmill.sources.replay import Replay, landings
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.stores.exchange import FILLS_SCHEMA, POOL_SIZE, Exchange, ExchangeSettings
 from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, SymbolTotals

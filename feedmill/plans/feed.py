@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import feed_health, records
 from feedmill.operators.framing import frame_records
+from feedmill.operators.loads import split_into_loads
 from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
-from feedmill.sources.replay import split_into_loads
 from feedmill.sources.tables import read_table, read_text_table
 from feedmill.stores.posts import PostArchive, PostStore
 
@@ -44,7 +44,7 @@ def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = BatchLog(
         scratch_folder(spark, "quarantine"), "arrival_no bigint, feed_id bigint, reason string, payload string"
     )
-    quarantine.append(records.judge_records(_records(spark, data_dir)).filter(~records.is_post()), "backfill")
+    quarantine.append(records.classify_records(_records(spark, data_dir)).filter(~records.is_post()), "backfill")
     return quarantine.read()
 
 

@@ -1,8 +1,8 @@
 """The results of :mod:`feedmill.plans.feed`, stated in DuckDB SQL."""
 
-from feedmill.plans.common_sql import GOOD_CHUNKS, RAW_POSTS, json_integer, json_string, judged, words_of
+from feedmill.plans.common_sql import GOOD_CHUNKS, RAW_POSTS, classified, json_integer, json_string, words_of
 
-_RECORDS = judged("feed_records")
+_RECORDS = classified("feed_records")
 _IS_BLANK = r"regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*')"
 
 INGESTED_POSTS = f"""

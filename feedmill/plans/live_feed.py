@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import epoch_micros, in_micros
 from feedmill.operators.feed_health import IDLE_LIMIT
+from feedmill.operators.loads import LOADS
 from feedmill.operators.tracking import TRACKED_KEYWORDS
 from feedmill.scratch import job_folders
 from feedmill.sources.generated import stepping_clock
-from feedmill.sources.replay import LOADS, FeedFileReplay, Replay, landings
+from feedmill.sources.replay import FeedFileReplay, Replay, landings
 from feedmill.sources.tables import read_table, read_text_table, stream_table
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries

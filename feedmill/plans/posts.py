@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from feedmill.functions.text import preview
 from feedmill.functions.times import creation_time
 from feedmill.operators import sketches, social, tracking
+from feedmill.operators.loads import split_into_loads
 from feedmill.operators.posts import flatten_entities, out_of_order
 from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
-from feedmill.sources.replay import split_into_loads
 from feedmill.sources.tables import read_table, read_text_table
 from feedmill.stores.posts import AuthorProfiles, DailyWordCounts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from feedmill.folders import Folder, as_struct, no_rows
+from feedmill.operators.loads import split_into_loads
 from feedmill.schemas import MAX_SYMBOL_LENGTH, MAX_TYPE_LENGTH, TABLES
 from feedmill.scratch import materialize_measured, scratch_scope
 from feedmill.sinks.branches import Sink
 from feedmill.sinks.tables import Batch, BatchLog
 
 URL_SETTING = "spark.feedmill.jdbc.url"
+# Each writing task is one transaction, so large inserts go in waves.
+ROWS_PER_TRANSACTION = 500_000
 
 _log = logging.getLogger(__name__)
 _ATTEMPTS = 3
@@ -77,7 +81,7 @@ class Database:
     def create(self, table: SqlTable) -> None:
         """Create a table with its types and primary key, unless it exists."""
         columns = ", ".join(self._definition(table, column) for column in as_struct(table.schema))
-        with self._connect() as connection:
+        with closing(_open_connection(self._spark, self._url, self._properties)) as connection:
             catalog = connection.getMetaData()
             stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
             if not catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next():
@@ -91,9 +95,9 @@ class Database:
         """
         for table, rows in ((ORDER_TABLE, orders), (EXECUTION_TABLE, fills)):
             self.create(table)
-            judged, fits = rows.withColumn("reason", table.violation()), F.col("reason").isNull()
-            BatchLog(set_aside / table.name, judged.schema).append(judged.filter(~fits), load)
-            self.insert(table, judged.filter(fits))
+            classified, fits = rows.withColumn("reason", table.violation()), F.col("reason").isNull()
+            BatchLog(set_aside / table.name, classified.schema).append(classified.filter(~fits), load)
+            self.insert(table, classified.filter(fits))
 
     def sink(self, table: SqlTable) -> Sink:
         """Create a table if need be, and return an output that inserts each batch into it."""
@@ -101,7 +105,7 @@ class Database:
         return lambda rows, _: self.insert(table, rows)
 
     def insert(self, table: SqlTable, rows: DataFrame) -> None:
-        """Insert, by column name, the rows whose keys are not stored yet.
+        """Insert, by column name, the rows whose keys are not stored yet. Stored rows are not updated.
 
         A task that is lost just after its commit would run again and hit the primary key. The insert
         then starts over from what is still missing.
@@ -125,8 +129,11 @@ class Database:
     def _insert_missing(self, table: SqlTable, rows: DataFrame) -> None:
         stored = self._read_range(table, *rows.agg(F.min(table.key[0]), F.max(table.key[0])).first())
         missing, count = materialize_measured(rows.join(stored, list(table.key), "left_anti"), F.count("*"))
-        if count:
-            for part in self._insertable_parts(table, missing):
+        if not count:
+            return
+        waves = math.ceil(count / (self._connections * ROWS_PER_TRANSACTION))
+        for wave in split_into_loads(missing, table.key[0], waves):
+            for part in self._insertable_parts(table, wave):
                 # Each connection gets its own range of keys, in order, so they do not contend for index pages.
                 ranges = part.repartitionByRange(self._connections, *table.key).sortWithinPartitions(*table.key)
                 writer = ranges.write.option("batchsize", _ROWS_PER_CALL)
@@ -163,9 +170,6 @@ class Database:
             sql_type = column.dataType.simpleString().upper()
         return f"{column.name} {sql_type}{' NOT NULL' if column.name in (*table.key, *table.required) else ''}"
 
-    def _connect(self) -> closing:
-        return closing(_open_connection(self._spark, self._url, self._properties))
-
 
 def _open_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     java_properties = spark._jvm.java.util.Properties()

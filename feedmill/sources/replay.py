@@ -12,31 +12,14 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.loads import LOADS, load_number
 from feedmill.schemas import RECORD_DELIMITER
 from feedmill.scratch import scratch_folder
 from feedmill.sources.tables import stream_feed_files
 
-LOADS = 3
-
 _LOAD = "load"
 
 
-def load_number(rows: DataFrame, position: Column, loads: int = LOADS) -> Column:
-    """An expression that numbers about equally large loads from 0, rising with a numeric ``position``.
-
-    Rows with equal positions share a load.
-    """
-    shares = [load / loads for load in range(1, loads)]
-    bounds = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    return sum(((position > bound).cast("int") for bound in bounds or ()), F.lit(0))
-
-
-def split_into_loads(rows: DataFrame, position: str, loads: int = LOADS) -> list[DataFrame]:
-    """Consecutive ranges of a never-null numeric column that together hold every row."""
-    number = load_number(rows, F.col(position), loads)
-    return [rows.filter(number == load) for load in range(loads)]
-
-
 class Replay:
     """Rows that wait to land as Parquet files, in the order of the integer expression ``load``."""
 

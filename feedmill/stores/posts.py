@@ -10,7 +10,7 @@ from feedmill.folders import Folder
 from feedmill.functions import json_values as J
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.functions.times import creation_time
-from feedmill.operators.records import bind_posts, is_post, judge_records
+from feedmill.operators.records import bind_posts, classify_records, is_post
 from feedmill.operators.words import add_counts, count_words
 from feedmill.schemas import post_schema
 from feedmill.scratch import materialize_measured
@@ -73,7 +73,7 @@ class PostStore:
     def apply(self, records: DataFrame, load: int) -> None:
         """Apply the posts and delete notices of a load. Loads are numbered in rising order."""
         deleted_id = J.as_integer(J.member(F.col("json.delete"), "status.id"))
-        changes = judge_records(records, ["delete"]).select(
+        changes = classify_records(records, ["delete"]).select(
             F.when(is_post(), F.col("id")).otherwise(deleted_id).alias("id"),
             "arrival_no",
             "text",

@@ -17,7 +17,7 @@ from feedmill.folders import Folder
 from feedmill.functions.evaluation import computed_once
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.operators.feed_health import of_good_connections
-from feedmill.operators.framing import decode_record, split_at_delimiters
+from feedmill.operators.framing import cut_at_delimiters, decode_record
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
 from feedmill.operators.records import bind_posts, is_post, raw_hashtags
 from feedmill.operators.tracking import mentions_any
@@ -78,7 +78,7 @@ class TrendingWords(StreamJob):
             self._announce(board_lines(self._board.read()).first()["line"])
 
     def _counted_text(self) -> Column:
-        """The text of a judged post whose words go on the board."""
+        """The text of a classified post whose words go on the board."""
         return F.col("text")
 
     def _take_in(self, records: DataFrame, batch: int) -> None:
@@ -86,15 +86,15 @@ class TrendingWords(StreamJob):
 
     def _sift(self, records: DataFrame) -> DataFrame:
         """Reduce each post to the text that counts, and each other record to its payload and its reason."""
-        judged = bind_posts(records, self._fields)
+        classified = bind_posts(records, self._fields)
         if self._keywords:
-            judged = judged.filter(~is_post() | mentions_any(F.col("text"), self._keywords))
+            classified = classified.filter(~is_post() | mentions_any(F.col("text"), self._keywords))
         columns = {
             "text": F.when(is_post(), self._counted_text()),
             "payload": F.when(~is_post(), F.col("payload")),
             "outcome": F.when(is_post(), "counted").otherwise("rejected"),
         }
-        return judged.withColumns(columns).select(*records.columns, "text", "reason", "outcome")
+        return classified.withColumns(columns).select(*records.columns, "text", "reason", "outcome")
 
 
 class TrendingHashtags(TrendingWords):
@@ -126,12 +126,12 @@ class TrendingFromWire(TrendingWords):
     @scratch_scope()
     def _take_in(self, chunks: DataFrame, batch: int) -> None:
         terminated, data = F.col("terminated"), F.col("bytes")
-        pieces = split_at_delimiters(self._after_tails(chunks)).select(
+        pieces = cut_at_delimiters(self._after_tails(chunks)).select(
             "conn_id",
             "last_seq",
             terminated,
             F.when(~terminated, data).alias("bytes"),
-            F.format_string("connection %d, chunk %d", "conn_id", "last_seq").alias("origin"),
+            F.format_string("connection %d, up to chunk %d", "conn_id", "last_seq").alias("origin"),
             computed_once(F.when(terminated, decode_record(data))).alias("payload"),
         )
         sifted = materialize(self._sift(pieces))

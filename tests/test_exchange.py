@@ -191,7 +191,8 @@ def test_fills_wait_for_their_orders_and_old_orders_are_forgotten(folder, job_fo
         job.drain(fills.stream(), orders.stream())
 
 
-def test_the_exchange_can_also_log_to_a_database(spark, folder):
+def test_the_exchange_can_also_log_to_a_database_in_small_transactions(spark, folder, monkeypatch):
+    monkeypatch.setattr("feedmill.sinks.database.ROWS_PER_TRANSACTION", 1)
     with configured_database(spark) as database:
         sinks = ExchangeSettings(order_sinks=[database.sink(ORDER_TABLE)], fill_sinks=[database.sink(EXECUTION_TABLE)])
         exchange = Exchange(folder, sinks)

@@ -83,7 +83,7 @@ def test_unfinished_records_survive_batches_and_crashes(with_crashes, connection
     ]
     job = with_crashes(TrendingFromWire, "feed_chunks", batches, connections)
     assert rows_of(job.result()) == [(1, "two", 2), (2, "one", 1)]
-    assert rows_of(job.rejects()) == [("connection 2, chunk 1", "malformed", "<p>")]
+    assert rows_of(job.rejects()) == [("connection 2, up to chunk 1", "malformed", "<p>")]
 
 
 def test_word_counts_do_not_read_old_input_again(folder, job_folders):

@@ -1,5 +1,6 @@
 """The models recover planted structure, and beat the obvious guess on a day that they have not seen."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -9,38 +10,80 @@ import pytest
 from feedmill.models.similar_words import learn_word_vectors, suggest_terms
 from feedmill.models.topics import learn_topics
 from feedmill.plans.learning import forecast_order_volume, suggest_hashtags
-from tests.support import arrow_table, at, frame, rows_of, stored_rows
+from tests.support import arrow_table, at, frame, plain_words, rows_of, stored_rows
 
 THEMES = ("sea", "sky", "town")
 
 
+def themed_text(rng, theme):
+    """A made-up post that mixes words of one theme with filler."""
+    return " ".join(f"{stem}{rng.randint(0, 11)}" for stem in [theme] * 4 + ["filler"] * 6)
+
+
 @pytest.fixture(scope="module")
-def themed_posts(spark):
-    """Made-up posts that each mix words of one theme with filler, beside one post that went viral."""
+def themed_texts():
+    """Posts on each theme, one post that went viral, and some without words."""
     rng = random.Random(4)
+    return [themed_text(rng, theme) for theme in THEMES * 300] + ["sea1 sky1 town1"] * 500 + [None, "", "the"]
+
+
+@pytest.fixture(scope="module")
+def themed_posts(spark, themed_texts):
+    return frame(spark, "text string", [(text,) for text in themed_texts])
 
-    def text(theme):
-        return " ".join(f"{stem}{rng.randint(0, 11)}" for stem in [theme] * 4 + ["filler"] * 6)
 
-    texts = [text(theme) for theme in THEMES * 300] + ["sea1 sky1 town1"] * 500 + [None, ""]
-    return frame(spark, "text string", [(text,) for text in texts])
+@pytest.fixture(scope="module")
+def suggestions(spark, themed_posts):
+    terms = frame(spark, "track_terms", [(1, " SEA3 "), (2, "sky4 sky5"), (3, "unheard"), (4, None)])
+    return rows_of(suggest_terms(learn_word_vectors(themed_posts), terms, k=8))
 
 
 def stem(word):
     return word.rstrip("0123456789")
 
 
-def test_topics_are_the_planted_themes(themed_posts):
-    stems = defaultdict(set)
-    for topic, word in rows_of(learn_topics(themed_posts, topics=3, k=10), "topic", "word"):
-        stems[topic].add(stem(word))
-    assert sorted(map(sorted, stems.values())) == [[theme] for theme in THEMES]
+def test_topics_are_the_planted_themes_and_sort_unseen_posts(themed_posts):
+    topics = defaultdict(Counter)
+    for topic, word, weight in rows_of(learn_topics(themed_posts, topics=3, k=12), "topic", "word", "weight"):
+        topics[topic][word] = weight
+    assert sorted(sorted({*map(stem, weights)}) for weights in topics.values()) == [[theme] for theme in THEMES]
 
+    rng = random.Random(99)
+    for theme in THEMES * 20:
+        unseen = themed_text(rng, theme).split()
+        likeliest = max(topics.values(), key=lambda weights: sum(weights[word] for word in unseen))
+        assert stem(min(likeliest)) == theme
 
-def test_suggestions_come_from_a_lists_own_theme(spark, themed_posts):
-    terms = frame(spark, "track_terms", [(1, " SEA3 "), (2, "sky4 sky5"), (3, "unheard"), (4, None)])
-    suggested = rows_of(suggest_terms(learn_word_vectors(themed_posts), terms, k=8), "list_id", "keyword")
-    assert Counter((list_id, stem(word)) for list_id, word in suggested) == {(1, "sea"): 8, (2, "sky"): 8}
+
+def test_suggestions_come_from_a_lists_own_theme(suggestions):
+    assert Counter((row[0], stem(row[2])) for row in suggestions) == {(1, "sea"): 8, (2, "sky"): 8}
+
+
+def plain_vectors(texts):
+    company = defaultdict(Counter)
+    for words in {tuple(plain_words(text)) for text in texts}:
+        for place, word in enumerate(words):
+            company[word].update(other for other in words[max(place - 5, 0) : place + 6] if other != word)
+    mass, vectors = sum(met.total() for met in company.values()), {}
+    for word, met in company.items():
+        chance = {other: met.total() * company[other].total() / mass for other in met}
+        surprise = +Counter({other: (met[other] - chance[other]) / math.sqrt(chance[other] + 1) for other in met})
+        strongest = dict(surprise.most_common(30))
+        vectors[word] = {other: weight / math.hypot(*strongest.values()) for other, weight in strongest.items()}
+    return vectors
+
+
+def test_suggestions_equal_those_from_comparing_every_two_words(suggestions, themed_texts):
+    vectors, expected = plain_vectors(themed_texts), []
+
+    def cosine(one, other):
+        return sum(weight * vectors[other].get(context, 0) for context, weight in vectors[one].items())
+
+    for list_id, tracked in {1: {"sea3"}, 2: {"sky4", "sky5"}}.items():
+        closest = {word: max((cosine(word, seed), seed) for seed in tracked) for word in vectors.keys() - tracked}
+        for rank, word in enumerate(sorted(closest, key=closest.get, reverse=True)[:8], 1):
+            expected.append((list_id, rank, word, pytest.approx(closest[word][0], abs=1e-6), closest[word][1]))
+    assert suggestions == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -9,7 +9,7 @@ from feedmill.operators import audit, trades
 from feedmill.operators.combining import look_up
 from feedmill.operators.feed_health import activity_spans
 from feedmill.operators.ranking import board
-from feedmill.operators.records import is_post, judge_records
+from feedmill.operators.records import classify_records, is_post
 from feedmill.operators.words import count_words
 from feedmill.plans import posts, words
 from feedmill.sources.tables import read_table
@@ -59,8 +59,8 @@ def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, pla
 
 
 def test_a_record_is_parsed_once(spark, small_dir):
-    judged = judge_records(read_table(spark, small_dir, "feed_records"))
-    assert final_plan(judged.filter(is_post()).select("id", "text")).count("from_json") == 1
+    classified = classify_records(read_table(spark, small_dir, "feed_records"))
+    assert final_plan(classified.filter(is_post()).select("id", "text")).count("from_json") == 1
 
 
 def test_group_boards_are_cut_before_the_shuffle(spark, small_dir):

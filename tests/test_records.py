@@ -2,13 +2,15 @@
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
+from feedmill.operators import framing
 from feedmill.operators.framing import frame_records
-from feedmill.operators.records import field_census, judge_records, unnest_posts
+from feedmill.operators.records import classify_records, field_census, unnest_posts
 from feedmill.schemas import post_schema
 from feedmill.sources.tables import read_feed_files
 from feedmill.stores.posts import PostArchive
@@ -39,30 +41,50 @@ def test_framing_one_long_connection_of_single_bytes(spark):
     assert rows_of(framed) == [(1, number, str(number), True) for number in range(1, 1001)]
 
 
+@pytest.mark.parametrize(("block_bits", "stride"), [(framing.BLOCK_BITS, 1), (framing.BLOCK_BITS, 2**55), (2, 1)])
+def test_cutting_in_blocks_equals_splitting_the_joined_bytes(spark, block_bits, stride, monkeypatch):
+    monkeypatch.setattr(framing, "BLOCK_BITS", block_bits)
+    rng, chunks, expected = random.Random(8), [], []
+    for conn_id in range(60):
+        parts = [bytes(rng.choices(b"\r\r\n\nx\xc3", k=rng.choice([0, 1, 1, 2, 9]))) for _ in range(conn_id)]
+        chunks += [(conn_id, (place - 20) * stride, MONDAY, part) for place, part in enumerate(parts)]
+        *complete, tail = b"".join(parts).split(b"\r\n")
+        expected += [(conn_id, piece, True) for piece in complete] + [(conn_id, tail, False)] * any(parts)
+    pieces = framing.cut_at_delimiters(frame(spark, "feed_chunks", chunks + chunks[::4]))
+    assert rows_of(pieces, "conn_id", "bytes", "terminated") == sorted(expected)
+
+
 def test_feed_files_are_cut_only_at_the_delimiter(spark, tmp_path):
     Path(tmp_path, "capture").write_bytes(b"one\ntwo\r\r\n\r\nbad\xff\r\n")
     payloads = rows_of(read_feed_files(spark, str(tmp_path)), "payload")
     assert payloads == [("",), ("bad\N{REPLACEMENT CHARACTER}",), ("one\ntwo\r",)]
 
 
-def plain_reason(payload):
+def strict_object(payload):
     def refuse(constant):
         raise ValueError(constant)
 
+    try:
+        record = json.loads(payload or "", parse_constant=refuse)
+    except ValueError:
+        return None
+    return record if isinstance(record, dict) else None
+
+
+def plain_reason(payload):
     if not (payload or "").strip(" \t\r\n"):
         return "blank"
-    try:
-        record = json.loads(payload, parse_constant=refuse)
-        post_id, text = record.get("id"), record.get("text")
-    except (ValueError, AttributeError):
+    if (record := strict_object(payload)) is None:
         return "malformed"
+    post_id, text = record.get("id"), record.get("text")
     id_fits = post_id is None or (type(post_id) is int and -(2**63) <= post_id < 2**63)
     if not id_fits or not isinstance(text, str | None):
         return "malformed"
     return "missing_field" if post_id is None or text is None else None
 
 
-def test_judging_agrees_with_a_strict_parser_on_damaged_records(spark):
+@pytest.fixture(scope="module")
+def damaged_payloads():
     whole = r'{"a":[1,{"id":2,"text":"b"}],"id":-10,"u":{"k":null,"k":1.5e3},"text":"x\n\"y\"","z":[true]}'
     splinters = [*'{}[],:"\\\' \t\n\f\0-+.0e/', "", "null", "NaN", "Infinity", '"id":7,', "/**/", "]}", '{"id":1}']
     rng, payloads = random.Random(3), [None, whole, "\N{ZERO WIDTH NO-BREAK SPACE}" + whole]
@@ -73,8 +95,23 @@ def test_judging_agrees_with_a_strict_parser_on_damaged_records(spark):
             place = rng.randint(0, len(damaged))
             damaged = damaged[:place] + rng.choice(splinters) + damaged[place + rng.randint(0, 3) :]
         payloads.append(damaged)
-    judged = judge_records(records(spark, *payloads)).select("payload", "reason").collect()
-    assert [row for row in judged if row.reason != plain_reason(row.payload)] == []
+    return payloads
+
+
+def test_classifying_agrees_with_a_strict_parser(spark, damaged_payloads):
+    classified = classify_records(records(spark, *damaged_payloads)).select("payload", "reason").collect()
+    assert [row for row in classified if row.reason != plain_reason(row.payload)] == []
+
+
+def test_the_census_agrees_with_a_strict_parser(spark, damaged_payloads):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    expected = Counter(
+        (key, names.get(type(value), "number"))
+        for payload in damaged_payloads
+        for key, value in (strict_object(payload) or {}).items()
+    )
+    census = rows_of(field_census(records(spark, *damaged_payloads)), "field", "json_type", "records")
+    assert census == sorted((*entry, count) for entry, count in expected.items())
 
 
 def test_post_schema_declares_every_field_at_every_depth():
