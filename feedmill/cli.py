@@ -228,7 +228,7 @@ def _parser() -> ArgumentParser:
         store = command(name, _apply_load, kind.apply)
         store.add_argument("--input", required=True, help=f"Parquet file or folder with one load of {table}")
         store.add_argument("--output", required=True, help="folder of the stored table")
-        store.add_argument("--load", type=int, required=True, help="rising number of the load, such as 20240304")
+        store.add_argument("--load", required=True, help="name of the load, such as 2024-03-04")
 
     generate = command("generate-orders", _generate_orders)
     generate.add_argument("--size", type=int, required=True)

@@ -1,6 +1,6 @@
 """Parquet tables that take their rows in named batches, and ignore a batch that comes again.
 
-Structured Streaming repeats the last micro-batch after a failure, and operators repeat loads. A batch
+Structured Streaming repeats the last micro-batch after a failure, and people repeat loads. A batch
 is therefore written to a hidden folder and then renamed to ``batch=<name>``: it is either visible as
 a whole or not at all, and no stored file is ever overwritten. Like streaming checkpoints, this needs a
 file system with atomic renames, and one writing job per table.
@@ -43,7 +43,7 @@ class BatchLog:
         return self.folder.names(f"{BATCH_COLUMN}=")
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Store the table's columns of ``rows``, unless this batch is stored already."""
+        """Store the table's columns of ``rows``, null where it lacks one, unless this batch is stored already."""
         if self.has(batch):
             return
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
@@ -103,21 +103,28 @@ class Snapshots:
 
 
 class _Part(NamedTuple):
-    """The combined changes of the batches ``first`` to ``last``, which have been folded ``level`` times."""
+    """The combined changes of the ``first`` to the ``last`` batch applied, which have been folded ``level`` times."""
 
     first: int
     last: int
     level: int
+    # Only a part that has not been folded yet knows the name of its batch.
+    batch: str = ""
+
+    @classmethod
+    def parse(cls, name: str) -> _Part:
+        *numbers, batch = name.split("-", 3)
+        return cls(*map(int, numbers), batch)
 
     def __str__(self) -> str:
-        return f"{self.first}-{self.last}-{self.level}"
+        return "-".join(map(str, self))
 
 
 class KeyedTable:
-    """A table of current rows per key, changed by batches with rising numbers from 0 up.
+    """A table of current rows per key, changed by batches in any order.
 
-    ``combine`` reduces any mix of stored rows and changes to current rows, and must not depend on how
-    they were grouped before. A batch stores only its own changes, which are combined on reading. Every
+    ``combine`` reduces any mix of stored rows and changes to current rows, and must not depend on their
+    order or grouping. A batch stores only its own changes, which are combined on reading. Every
     ``fold_every`` parts of like age are folded into one, so the parts to read and the times that a row is
     rewritten both grow only with the logarithm of the number of batches.
     """
@@ -126,17 +133,17 @@ class KeyedTable:
         self, folder: Folder, schema: StructType | str, combine: Callable[[DataFrame], DataFrame], fold_every: int = 8
     ):
         self._log = BatchLog(folder, schema)
+        self._folded_batches = folder / "_folded"
         self._combine = combine
         self._fold_every = fold_every
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Apply a batch of changes with at most one current version per key, unless it has been applied."""
-        parts = self._parts()
-        if any(part.first <= batch <= part.last for part in parts):
+    def merge(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of changes that are already combined among themselves, unless it has been applied."""
+        name, parts = checked_name(batch), self._parts()
+        if any(part.batch == name for part in parts) or (self._folded_batches / name).exists():
             return
-        if batch < (parts[-1].last if parts else 0):
-            raise ValueError(f"batch {batch} comes too late for {self._log.folder.path}")
-        parts.append(_Part(batch, batch, 0))
+        number = parts[-1].last + 1 if parts else 1
+        parts.append(_Part(number, number, 0, name))
         self._log.append(changes, str(parts[-1]))
         while len(parts) >= self._fold_every and parts[-self._fold_every].level == parts[-1].level:
             parts[-self._fold_every :] = [self._fold(parts[-self._fold_every :])]
@@ -152,9 +159,8 @@ class KeyedTable:
 
     def _parts(self) -> list[_Part]:
         """The stored parts that have not been folded into another, oldest first."""
-        stored = (_Part(*map(int, name.split("-"))) for name in self._log.batches())
         current: list[_Part] = []
-        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+        for part in sorted(map(_Part.parse, self._log.batches()), key=lambda part: (part.first, -part.last)):
             if not current or part.first > current[-1].last:
                 current.append(part)
         return current
@@ -168,6 +174,9 @@ class KeyedTable:
     def _fold(self, parts: list[_Part]) -> _Part:
         # What this fold supersedes stays until the next one, for readers that are under way.
         self._log.discard(set(self._log.batches()) - set(map(str, self._parts())))
+        for part in parts:
+            if part.batch:
+                (self._folded_batches / part.batch).create()
         folded = _Part(parts[0].first, parts[-1].last, parts[0].level + 1)
         self._log.append(self._combined(parts), str(folded))
         return folded

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from feedmill.operators.loads import LOADS, load_number
 from feedmill.schemas import RECORD_DELIMITER
@@ -70,9 +69,11 @@ def landings(*replays: Replay, loads: Iterable[int] | None = None) -> Iterator[i
 
     By default, only the numbers that have rows get a pause.
     """
-    for load in loads or sorted({load for replay in replays for load in replay.loads}):
+    try:
+        for load in loads or sorted({load for replay in replays for load in replay.loads}):
+            for replay in replays:
+                replay.land(load)
+            yield load
+    finally:
         for replay in replays:
-            replay.land(load)
-        yield load
-    for replay in replays:
-        replay.close()
+            replay.close()

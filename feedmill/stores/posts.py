@@ -70,8 +70,8 @@ class PostStore:
             deleted boolean"""
         self._table = KeyedTable(folder, schema, self._combine)
 
-    def apply(self, records: DataFrame, load: int) -> None:
-        """Apply the posts and delete notices of a load. Loads are numbered in rising order."""
+    def apply(self, records: DataFrame, load: Batch) -> None:
+        """Apply the posts and delete notices of a load."""
         deleted_id = J.as_integer(J.member(F.col("json.delete"), "status.id"))
         changes = classify_records(records, ["delete"]).select(
             F.when(is_post(), F.col("id")).otherwise(deleted_id).alias("id"),
@@ -113,8 +113,8 @@ class AuthorProfiles:
             last_post_id bigint, arrival_no bigint, deliveries bigint"""
         self._table = KeyedTable(folder, schema, self._combine)
 
-    def apply(self, posts: DataFrame, load: int) -> None:
-        """Apply the profiles embedded in a load of posts. Loads are numbered in rising order."""
+    def apply(self, posts: DataFrame, load: Batch) -> None:
+        """Apply the profiles embedded in a load of posts."""
         sightings = posts.filter(F.col("user.id").isNotNull()).select(
             F.col("user.id").alias("user_id"),
             *(f"user.{name}" for name in self._PROFILE),

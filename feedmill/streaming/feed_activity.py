@@ -110,7 +110,9 @@ class IdleAlarm(StreamJob):
         return {"alarms": events.select("time", "conn_id").writeStream.foreachBatch(self._check)}
 
     def _check(self, events: DataFrame, batch: int) -> None:
-        now = events.agg(F.max("time")).first()[0]
+        # Only ticks move the clock ahead, or one chunk dated in the future would alarm every feed.
+        latest_tick = F.max(F.when(F.col("conn_id").isNull(), F.col("time")))
+        now = events.agg(F.coalesce(latest_tick, F.min("time"))).first()[0]
         if now is None:
             return
         last = F.col("last")
@@ -133,6 +135,7 @@ class IdleAlarm(StreamJob):
         connections = self._connections()
         feeds = connections.groupBy("feed_id").agg(
             F.min(epoch_micros(F.col("requested_at"))).alias("started"),
+            # "least" skips nulls, so an attempt that is still open runs until now.
             F.max(F.least(epoch_micros(F.col("closed_at")), F.lit(now))).alias("runs_until"),
         )
         watched = feeds.join(last_heard, "feed_id", "full")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -80,16 +81,21 @@ class StreamJob(ABC):
                 break
 
     def _prepared(self, streams: tuple[DataFrame, ...]) -> list[DataStreamWriter]:
-        claim = self.output / "_written_by" / self.name
-        if claim.exists() and not self.checkpoint.names():
+        self._pair_folders()
+        writers = self._writers(*streams).items()
+        return [writer.option("checkpointLocation", (self.checkpoint / query).path) for query, writer in writers]
+
+    def _pair_folders(self) -> None:
+        """Mark the output with the checkpoint's id, and refuse an output that bears another."""
+        own, marked = self.checkpoint / "_id", self.output / "_written_by" / self.name
+        (checkpoint_id,) = own.names() or [uuid.uuid4().hex]
+        if marked.names() not in ([], [checkpoint_id]):
             raise ValueError(
                 f"{self.output.path} was written under another checkpoint than {self.checkpoint.path}; "
                 "new batches would be mistaken for stored ones"
             )
-        writers = self._writers(*streams)
-        folders = {query: (self.checkpoint / query).create() for query in writers}
-        claim.create()
-        return [writer.option("checkpointLocation", folders[query].path) for query, writer in writers.items()]
+        for folder in (own, marked):
+            (folder / checkpoint_id).create()
 
 
 def for_each_update(aggregate: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -64,7 +64,7 @@ def test_a_job_exports_its_result_as_plain_parquet(spark, run_job, folder):
     assert rows_of(spark.read.parquet(export)) == [("rain", 2)]
 
 
-def test_a_store_takes_each_numbered_load_once(spark, folder):
+def test_a_store_takes_each_named_load_once(spark, folder):
     inbox, table = Inbox(folder, "posts"), folder / "counts"
     inbox.land([{"received_at": MONDAY, "text": "rain"}])
     for load in ("1", "2", "2"):

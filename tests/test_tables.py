@@ -49,18 +49,16 @@ def test_snapshots_free_only_what_this_run_wrote(spark, folder):
     assert (rows_of(snapshots.latest()), rows_of(snapshots.latest(before=11))) == ([(11,)], [(10,)])
 
 
-def test_a_keyed_table_folds_its_parts_and_ignores_repeats(spark, folder):
+def test_a_keyed_table_folds_its_parts_ignores_repeats_and_takes_late_batches(spark, folder):
     def table():
         return KeyedTable(folder, COUNTS, lambda rows: rows.groupBy("word").agg(F.sum("cnt").alias("cnt")), 2)
 
     counts = table()
-    for batch in (0, 1, 1, 2, 3, 0, 6):
+    for batch in (0, 1, 1, 6, 3, 0, 2):
         counts.merge(frame(spark, COUNTS, [("all", 1), (f"w{batch % 2}", 10)]), batch)
     expected = [("all", 5), ("w0", 30), ("w1", 20)]
     assert rows_of(table().read()) == expected
     assert len({Path(path).parent for path in table().read().inputFiles()}) == 2
-    with pytest.raises(ValueError, match="too late"):
-        counts.merge(frame(spark, COUNTS, []), 5)
     counts.compact()
     assert rows_of(table().read()) == expected
 
