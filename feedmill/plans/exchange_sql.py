@@ -15,7 +15,7 @@ _HASH_SEED = 42
 
 
 def _draw(bound: str, *key: str | int) -> str:
-    """:func:`feedmill.functions.draws.draw` for keys that are not negative, with XXH64 in 128-bit arithmetic."""
+    """:func:`feedmill.functions.draws.draw`, with XXH64 in 128-bit arithmetic."""
 
     def wrapped(value: str) -> str:
         return f"(({value}) % {2**64}::UHUGEINT)"
@@ -31,7 +31,8 @@ def _draw(bound: str, *key: str | int) -> str:
 
     state = f"{_HASH_SEED}::UHUGEINT"
     for part in key:
-        state = f"xor({wrapped(f'{state} + {_P5 + 8}::UHUGEINT')}, {times(rotated(times(part, _P2), 31), _P1)})"
+        unsigned = f"({part} + {2**64}::HUGEINT) % {2**64}::HUGEINT"
+        state = f"xor({wrapped(f'{state} + {_P5 + 8}::UHUGEINT')}, {times(rotated(times(unsigned, _P2), 31), _P1)})"
         state = wrapped(f"{times(rotated(state, 27), _P1)} + {_P4}::UHUGEINT")
         state = times(mixed(state, "xor(x, x >> 33)"), _P2)
         state = times(mixed(state, "xor(x, x >> 29)"), _P3)

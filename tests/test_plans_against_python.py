@@ -152,6 +152,6 @@ def test_topics_list_words_of_the_posts(spark, data_dir):
 def test_suggested_terms_are_new_to_their_lists(spark, data_dir):
     tracked = {(row["list_id"], (row["keyword"] or "").strip().lower()) for row in stored_rows(data_dir, "track_terms")}
     suggested = rows_of(learning.suggest_track_terms(spark, data_dir), "list_id", "keyword")
-    assert bool(suggested) == bool(tracked)
+    assert bool(suggested) == any(keyword for _, keyword in tracked)
     assert len(set(suggested) - tracked) == len(suggested)
     assert max(Counter(list_id for list_id, _ in suggested).values(), default=0) <= 15

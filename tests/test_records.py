@@ -162,3 +162,11 @@ def test_embedded_posts_have_no_depth_limit(spark, depth):
     found = unnest_posts(records(spark, json.dumps(post)), [])
     expected = [(".".join(["user.status"] * level), level, level, 100 + level, "t") for level in range(1, depth + 1)]
     assert rows_of(found) == expected
+
+
+def test_deeply_embedded_values_keep_their_json_type(spark):
+    def quoting(post_id):
+        return json.dumps({"id": 1, "text": "t", "quoted_status": {"quoted_status": {"id": post_id, "text": post_id}}})
+
+    found = unnest_posts(records(spark, *map(quoting, [7, 7.0, "7"])), ["arrival_no"]).filter("depth = 2")
+    assert rows_of(found, "arrival_no", "id", "text") == [(0, 7, None), (1, None, None), (2, None, "7")]
