@@ -102,7 +102,7 @@ def stored_rows(data_dir, table):
 
 @contextmanager
 def settings(spark, **values):
-    """Override settings below ``spark.sql`` for a block; underscores in the names stand for dots."""
+    """Replace defaults below ``spark.sql`` for a block; underscores in the names stand for dots."""
     keys = {f"spark.sql.{name.replace('_', '.')}": str(value) for name, value in values.items()}
     with default_settings(spark, keys):
         yield
