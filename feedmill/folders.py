@@ -47,10 +47,9 @@ class Folder:
         entries = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
         return sorted(entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix))
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes at or below the path."""
-        summary = self._file_system.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The number of bytes at or below the path."""
+        return self._file_system.getContentSummary(self._location).getLength()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step; the target must not exist."""

@@ -10,7 +10,7 @@ from feedmill.operators.framing import frame_records
 from feedmill.operators.loads import split_into_loads
 from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
-from feedmill.sources.tables import read_table, read_text_table
+from feedmill.sources.tables import read_table
 from feedmill.stores.posts import PostArchive, PostStore
 
 
@@ -89,4 +89,4 @@ def reconnect_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "feed_records")
+    return read_table(spark, data_dir, "feed_records")

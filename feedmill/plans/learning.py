@@ -10,7 +10,7 @@ from feedmill.models.forecast import hourly_forecast
 from feedmill.models.hashtags import HashtagSuggester, first_hashtag
 from feedmill.models.similar_words import learn_word_vectors, suggest_terms
 from feedmill.models.topics import learn_topics
-from feedmill.sources.tables import read_table, read_text_table
+from feedmill.sources.tables import read_table
 
 
 def suggest_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def forecast_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the posts, each with its 15 leading words."""
-    return learn_topics(read_text_table(spark, data_dir, "posts"))
+    return learn_topics(read_table(spark, data_dir, "posts"))
 
 
 def suggest_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 15 further keywords for each subscriber's list: words that are used like those it tracks."""
-    vectors = learn_word_vectors(read_text_table(spark, data_dir, "posts"))
+    vectors = learn_word_vectors(read_table(spark, data_dir, "posts"))
     return suggest_terms(vectors, read_table(spark, data_dir, "track_terms"))
 
 

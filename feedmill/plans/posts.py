@@ -14,7 +14,7 @@ from feedmill.operators.loads import split_into_loads
 from feedmill.operators.posts import flatten_entities, out_of_order
 from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
-from feedmill.sources.tables import read_table, read_text_table
+from feedmill.sources.tables import read_table
 from feedmill.stores.posts import AuthorProfiles, DailyWordCounts
 
 
@@ -35,13 +35,13 @@ def post_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that mention any of the tracked keywords, and which."""
-    tracked = tracking.track(read_text_table(spark, data_dir, "posts"))
+    tracked = tracking.track(read_table(spark, data_dir, "posts"))
     return tracked.select("arrival_no", "id", "text", F.array_join("keywords", ",").alias("keywords"))
 
 
 def route_posts_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each post to the folder of every subscriber's keyword list that it matches."""
-    routed = tracking.route(read_text_table(spark, data_dir, "posts"), read_table(spark, data_dir, "track_terms"))
+    routed = tracking.route(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "track_terms"))
     deliveries = BatchLog(
         scratch_folder(spark, "lists"), "list_id bigint, arrival_no bigint, id bigint, terms bigint", ["list_id"]
     )

@@ -9,14 +9,14 @@ from feedmill.operators import sketches, trends, words
 from feedmill.operators.ranking import board, with_share
 from feedmill.operators.tracking import track
 from feedmill.scratch import materialize
-from feedmill.sources.tables import read_text_table
+from feedmill.sources.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most frequent words of the documents."""
-    return board(words.count_words(read_text_table(spark, data_dir, "documents")))
+    return board(words.count_words(read_table(spark, data_dir, "documents")))
 
 
 def post_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, data_dir, "posts")
+    return read_table(spark, data_dir, "posts")
 
 
 def _posts_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,22 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.folders import Folder
 from feedmill.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A table is broadcast only if it keeps within both of these.
+MAX_BROADCAST_ENTRIES = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -69,7 +76,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder.path)
-    return folder.read(rows.schema)
+    table = folder.read(rows.schema)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -79,6 +88,25 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return table, observation.get["measure"]
 
 
+def broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:
+    """Mark a materialized table of so many entries for broadcast if it is small. A larger one is joined by shuffle."""
+    small = entries <= MAX_BROADCAST_ENTRIES and _table_folders[table].size() <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if small else table
+
+
+def lookup_table(rows: DataFrame, entries_per_row: Column | int = 1) -> DataFrame:
+    """Materialize the narrow side of a join, so that the wide side need not be shuffled if this one proves small."""
+    table, entries = materialize_measured(rows, F.sum(F.lit(entries_per_row)))
+    return broadcast_if_small(table, entries or 0)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned and nothing reads any more. Other DataFrames are ignored."""
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            folder.remove()
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="feedmill-", ignore_cleanup_errors=True)

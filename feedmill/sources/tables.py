@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from feedmill.folders import Folder
 from feedmill.schemas import RECORD_DELIMITER, TABLES
 
 # One full input split for each core.
 _BYTES_PER_CORE = 128 << 20
-# Below this size, one task is done sooner than a shuffle.
-_TINY_TABLE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,20 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for work that costs far more per row than reading it.
-
-    A table of a few smallish files would keep most cores idle, so it is dealt out to all of them.
-    Larger tables split well by themselves and are not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = (Folder(spark, data_dir) / f"{name}.parquet").usage()
-    if files < cores and _TINY_TABLE_BYTES < size < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table's own files as a stream, in no particular order and without copying them."""
     # The braces make the path a pattern, which the file source accepts for a file as well as a folder.
