@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -16,10 +17,13 @@ _LEAST_SCALE = 0.1
 # The chance with which the bound on the class prior may fail.
 _PRIOR_RISK = 0.1
 
+# From margins to their losses under the label 0, and the slopes of those.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Each feature has one slope above the positives' mean and another below it. ``prior`` is the share of positives."""
+    """Each feature has one slope above the positives' mean and one below. ``prior`` is the share of positives."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -34,7 +38,7 @@ def fit_positive_unlabelled(points: np.ndarray, positives: np.ndarray, unlabelle
     """Minimise the non-negative risk of Kiryo et al. (2017), given how many examples lie at each point.
 
     With the class prior ``p``, the risk is ``p R+(positives) + max(0, R-(unlabelled) - p R-(positives))``, where ``R+``
-    and ``R-`` are the mean logistic losses for the labels 1 and 0. The second term is an unbiased estimate of the loss
+    and ``R-`` are the mean losses for the labels 1 and 0. The second term is an unbiased estimate of the loss
     on negatives, which only overfitting can push below zero. Without any positives, every probability is one half.
     """
     dimensions = points.shape[1]
@@ -48,16 +52,27 @@ def fit_positive_unlabelled(points: np.ndarray, positives: np.ndarray, unlabelle
     def telling_apart(margins: np.ndarray) -> np.ndarray:
         return unlabelled_share * _sigmoid(margins) - positive_share * _sigmoid(-margins)
 
-    prior = _class_prior(design @ _descend(design, telling_apart), positives, unlabelled)
+    weights = np.zeros(design.shape[1])
+    prior = _class_prior(design @ _descend(design, telling_apart, weights), positives, unlabelled)
     negative_share = unlabelled_share - prior * positive_share
 
-    def non_negative_risk(margins: np.ndarray) -> np.ndarray:
-        slopes = -prior * positive_share * _sigmoid(-margins)
-        if negative_share @ np.logaddexp(0, margins) > 0:
-            slopes += negative_share * _sigmoid(margins)
-        return slopes
+    def non_negative_risk(loss: Loss, margins: np.ndarray) -> np.ndarray:
+        (as_negative, rising), (_, falling) = loss(margins), loss(-margins)
+        return negative_share * rising * (negative_share @ as_negative > 0) - prior * positive_share * falling
+
+    # The bounded sigmoid loss resists chance in small samples, but is flat far out. The logistic one leads the way.
+    for loss in (_logistic_loss, _sigmoid_loss):
+        weights = _descend(design, partial(non_negative_risk, loss), weights)
+    return LogisticModel(centre, scale, weights, prior)
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), _sigmoid(margins)
+
 
-    return LogisticModel(centre, scale, _descend(design, non_negative_risk), prior)
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    losses = _sigmoid(margins)
+    return losses, losses * (1 - losses)
 
 
 def _class_prior(scores: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -73,9 +88,9 @@ def _class_prior(scores: np.ndarray, positives: np.ndarray, unlabelled: np.ndarr
     return min(float(top_unlabelled[best] / top_positive[best]), 1.0)
 
 
-def _descend(design: np.ndarray, slopes_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _descend(design: np.ndarray, slopes_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
     """Adam with a falling rate. ``slopes_at`` gives the derivative of the risk by each point's margin."""
-    weights, momentum, energy = np.zeros((3, design.shape[1]))
+    weights, (momentum, energy) = start.copy(), np.zeros((2, len(start)))
     for step in range(1, _STEPS + 1):
         gradient = slopes_at(design @ weights) @ design
         gradient[1:] += _WEIGHT_DECAY * weights[1:]

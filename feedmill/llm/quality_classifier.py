@@ -19,7 +19,7 @@ from feedmill.llm.columns import text_of
 from feedmill.llm.pu_learning import LogisticModel, fit_positive_unlabelled
 from feedmill.llm.tasks import map_values
 
-# Each lies from 0 to 1. All but the length are square roots of shares.
+# Each lies from 0 to 1. The shares of characters are small, so their square roots are taken.
 FEATURES = ("capitals", "digits", "spaces", "punctuation", "symbols", "repeated_pairs", "repeated_lines", "length")
 GRID_LEVELS = 6
 MIN_SCORE = 0.3
@@ -57,7 +57,7 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame) -> LogisticModel:
 
 
 def quality_score(text: Column | str, model: LogisticModel) -> Column:
-    """The probability that a text is good, from the whole text and nothing else. Null scores as the empty text."""
+    """From 0 to 1, how likely a text is good, by the whole text and nothing else. Null scores as the empty text."""
     describe = _TextFeatures()
     return map_values(text_of(text), lambda value: float(model.probability(describe(value))), "double")
 
@@ -76,12 +76,12 @@ class _TextFeatures:
         pairs = max(len(words) - 1, 0)
         repeated_pairs = (pairs - len(set(zip(words, words[1:])))) / (pairs + 1)
         repeated_lines = (len(lines) - len(set(lines))) / (len(lines) + 1)
-        shares = [*(characters / (len(text) + _SMOOTHING_CHARS)), repeated_pairs, repeated_lines]
-        return np.append(np.sqrt(shares), math.tanh(math.log1p(len(words)) / 10))
+        length = math.tanh(math.log1p(len(words)) / 10)
+        return np.append(np.sqrt(characters / (len(text) + _SMOOTHING_CHARS)), [repeated_pairs, repeated_lines, length])
 
     @cached_property
     def _classes(self) -> np.ndarray:
-        """The class of each code point in the first three planes. The last is a symbol, and stands for all later ones."""
+        """The class of each code point in the first three planes. The last, a symbol, stands for all later ones."""
         return np.fromiter(map(_character_class, map(chr, range(0x30000))), np.uint8)
 
 
