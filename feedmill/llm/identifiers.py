@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import find_all, let
+from feedmill.functions.evaluation import let
+from feedmill.llm.columns import find_all
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 

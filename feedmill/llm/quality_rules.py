@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import WORD, let, text_of
+from feedmill.functions.evaluation import let
+from feedmill.llm.columns import WORD, text_of
 from feedmill.llm.robust_covariance import chi_square_quantile, with_robust_distance
 from feedmill.scratch import materialize
 
@@ -46,7 +47,7 @@ class QualityRules:
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row its ``doc_id``, the :data:`STATISTICS` of its ``text``, and ``base_failed``, ``kept`` and ``distance``.
+    """For each row ``doc_id``, the :data:`STATISTICS` of its ``text``, ``base_failed``, ``kept`` and ``distance``.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words within
     runs of three that occur more than once. ``base_failed`` marks the documents that break a fixed rule; they have no

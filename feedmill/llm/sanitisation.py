@@ -19,8 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import accumulate, excerpt, find_all, let, paged, private_name, text_of
+from feedmill.functions.evaluation import let
+from feedmill.llm.columns import accumulate, excerpt, find_all, paged, private_name, text_of
 from feedmill.llm.identifiers import DIRECT_IDENTIFIERS, TERM_CHARACTER, Detector
+from feedmill.operators.combining import look_up
 from feedmill.scratch import lookup_table, materialize
 
 REVEALING_TERM = "term"
@@ -28,19 +30,22 @@ REMOVED = "[REMOVED]"
 
 _TERM = f"{TERM_CHARACTER}++"
 _MAX_STEM_CHARS = 3
+# Spark searches a map entry by entry, so the replacements for a text are spread over this many maps.
+_SHELVES = 256
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """What is protected, and how much of it a term may give away.
 
-    A term within ``context_chars`` of a mention co-occurs with it. It counts as revealing only after that happened in
-    ``min_contexts`` differently worded places, so that neither chance nor copies of one passage condemn a word.
+    A term within ``context_chars`` of a mention co-occurs with it. By default once is enough, which catches a rare
+    name beside its only address and costs some harmless rare words too. A higher ``min_contexts`` asks for that many
+    differently worded texts, so that neither chance nor copies of one passage condemn a word.
     """
 
     detectors: Sequence[Detector] = DIRECT_IDENTIFIERS
-    max_disclosure: float = 0.8
-    min_contexts: int = 3
+    max_disclosure: float = 0.9
+    min_contexts: int = 1
     context_chars: int = 60
 
 
@@ -59,10 +64,11 @@ def sanitise(
     neighbours = materialize(_neighbours(docs, policy))
     revealing = _disclosures(docs, neighbours, policy).filter(F.col("disclosure") > policy.max_disclosure)
     key, terms = private_name("text_key"), private_name("terms")
-    replacements = _replacements(neighbours, lookup_table(revealing.select("entity", "term"))).toDF(key, terms)
+    replacements = _replacements(neighbours, lookup_table(revealing.select("entity", "term")))
+    replacements = lookup_table(replacements, F.col("entries")).drop("entries").toDF(key, terms)
 
     text = text_of("text")
-    marked = docs.join(lookup_table(replacements, F.size(terms)), F.xxhash64(text) == F.col(key), "left")
+    marked = docs.join(replacements, F.xxhash64(text) == F.col(key), "left")
     marked = marked.withColumn(spans, _spans(text, F.col(terms), policy.detectors)).drop(key, terms)
     rewritten = F.when(F.size(spans) > 0, _rewrite(text, F.col(spans))).otherwise(F.col("text"))
     return marked.withColumn(sanitised, rewritten)
@@ -78,6 +84,10 @@ def _generalised(term: Column) -> Column:
     return F.concat(F.substr(term, F.lit(1), kept), F.lit("*"))
 
 
+def _shelf(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_SHELVES))
+
+
 def _terms_and_generalisations(text: Column) -> Column:
     terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
     return let(terms, lambda found: F.concat(found, F.array_distinct(F.transform(found, _generalised))))
@@ -143,14 +153,15 @@ def _disclosures(docs: DataFrame, neighbours: DataFrame, policy: DisclosurePolic
     mutual_information = information + F.log(F.col("together") / F.col("term_docs"))
     return (
         pairs.filter(~is_entity)
-        .join(term_docs, F.xxhash64("term") == F.col("term_key"))
+        .withColumn("term_key", F.xxhash64("term"))
+        .transform(look_up, term_docs, "term_key")
         .join(entity_docs, "entity")
         .select("entity", "term", "contexts", F.try_divide(mutual_information, information).alias("disclosure"))
     )
 
 
 def _replacements(neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each text, a map from the terms that reveal one of its entities to what replaces them."""
+    """For each text, by shelf, what replaces the terms that reveal one of its entities, and how many those are."""
     mentioned = neighbours.filter(F.col("term").isNull()).select("text_key", "entity")
     # A generalisation ends in a star, and is grouped with the terms that it stands for.
     is_general = F.col("term").endswith("*")
@@ -162,7 +173,12 @@ def _replacements(neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
     )
     replacement = F.when(F.col("reveals"), REMOVED).otherwise(F.col("general")).alias("replacement")
     entries = families.select("text_key", F.explode("terms").alias("term"), replacement)
-    return entries.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))))
+    shelves = entries.groupBy("text_key", _shelf(F.col("term")).alias("shelf")).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"),
+        F.count("*").alias("entries"),
+    )
+    by_shelf = F.map_from_entries(F.collect_list(F.struct("shelf", "terms"))).alias("shelves")
+    return shelves.groupBy("text_key").agg(by_shelf, F.sum("entries").alias("entries"))
 
 
 def _spans(text: Column, replacements: Column, detectors: Sequence[Detector]) -> Column:
@@ -179,12 +195,24 @@ def _spans(text: Column, replacements: Column, detectors: Sequence[Detector]) ->
         )
 
     def replacement_of(term: Column) -> Column:
-        return F.try_element_at(replacements, F.lower(term))
+        return let(F.lower(term), lambda plain: F.try_element_at(F.try_element_at(replacements, _shelf(plain)), plain))
 
     terms = F.when(replacements.isNotNull(), find_all(text, _TERM, lambda term: replacement_of(term).isNotNull()))
     spans = [as_spans(detector.find(text), rank, detector.kind) for rank, detector in enumerate(detectors)]
     spans.append(as_spans(terms, len(detectors), REVEALING_TERM, replacement_of))
-    return F.transform(F.sort_array(_joined(spans)), lambda span: span.dropFields("rank"))
+    ordered = let(F.sort_array(_joined(spans)), _without_covered_terms)
+    return F.transform(ordered, lambda span: span.dropFields("rank"))
+
+
+def _furthest_ends(spans: Column) -> Column:
+    return accumulate(F.transform(spans, lambda span: span["end"]), F.greatest)
+
+
+def _without_covered_terms(spans: Column) -> Column:
+    def stands_out(covered: Column, span: Column, index: Column) -> Column:
+        return (span["kind"] != REVEALING_TERM) | (span["end"] > F.coalesce(F.get(covered, index - 1), F.lit(0)))
+
+    return let(_furthest_ends(spans), lambda covered: F.filter(spans, lambda span, i: stands_out(covered, span, i)))
 
 
 def _rewrite(text: Column, spans: Column) -> Column:
@@ -195,5 +223,4 @@ def _rewrite(text: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, piece), ""), F.substr(text, F.array_max(covered) + 1))
 
-    furthest_ends = accumulate(F.transform(spans, lambda span: span["end"]), F.greatest)
-    return let(paged(text), lambda pages: let(furthest_ends, lambda covered: assemble(pages, covered)))
+    return let(paged(text), lambda pages: let(_furthest_ends(spans), lambda covered: assemble(pages, covered)))

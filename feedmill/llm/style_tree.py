@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
-from feedmill.llm.columns import let, private_name, text_of
+from feedmill.functions.evaluation import let
+from feedmill.llm.columns import private_name, text_of
 from feedmill.llm.page_outline import Outline
 from feedmill.llm.tasks import map_values
 from feedmill.llm.urls import url_host
@@ -60,7 +61,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``host`` with its ``parent``, ``pages``, ``presentation``, ``content`` and ``importance``."""
+    """Each ``host`` and ``node`` with ``parent``, ``pages``, ``presentation``, ``content`` and ``importance``."""
     return _merge(_distinct_pages(pages)).drop("prose")
 
 
