@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -14,7 +15,8 @@ _BOXES = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header main menu nav ol section "
     "table td ul".split()
 )
-_LINES = frozenset("blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINES = _HEADINGS.union("blockquote br caption dd dt figcaption hr legend li p pre summary th tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset(("html", "head", "body"))
 _NOT_TEXT = frozenset("audio button canvas label object select svg template video".split())
@@ -26,11 +28,18 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar".split()
+    "consent contentinfo cookie cookies copyright cta footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar".split()
+)
+# These mark furniture only outside an article, which can have a header or a discussion of its own.
+_OUTER_FURNITURE_WORDS = frozenset(
+    "alert announcement aside disclaimer discussion feedback foot head header legal login rail responses side "
+    "trending".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Boxes that are part of the running text where they stand among paragraphs.
+_INSETS = frozenset("dl figure ol table td ul".split())
 
 # How much a box counts for when its page has marked other boxes as the article.
 OUTSIDE_ARTICLE = 0.2
@@ -56,35 +65,54 @@ class Box:
 
     node: int
     tag: str = ""
+    name: str = ""
     parent: Box | None = None
     depth: int = 0
-    in_article: bool = False
+    # The nearest ``article`` or ``main`` element that it is or lies in.
+    landmark: str = ""
     is_furniture: bool = False
     has_title: bool = False
     # The tags of its children, which are its presentation style, and how many of each are boxes without a name.
     style: list[str] = field(default_factory=list)
     nameless: dict[str, int] = field(default_factory=dict)
+    linked_chars: int = 0
     # Characters outside links and furniture, in it and in the boxes within it.
     prose: int = 0
     # How much the markup speaks for its being part of the article, from 0 to 1.
     prior: float = 1.0
 
+    def text_owner(self) -> Box:
+        """The box of the paragraphs among which this is a plain list or table, or else this box."""
+        box = self
+        while box.tag in _INSETS and not (box.name or box.is_furniture) and box.prose >= box.linked_chars:
+            box = box.parent
+            if "p" in box.style and "p" not in self.style:
+                return box
+        return self
+
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
     box: Box
     text: str
     linked_chars: int
 
 
+class _OpenElement(NamedTuple):
+    tag: str
+    box: Box
+    # The tag of the nearest element, itself included, that is not inline.
+    block_tag: str
+    unseen: bool
+
+
 class Outline:
     """The ``boxes`` of a page, parents first, and its ``blocks`` of text in page order. Any text can be read."""
 
     def __init__(self, host: str, page: str) -> None:
         self.boxes = [Box(_node_id(0, host))]
         self.blocks: list[Block] = []
-        # For each open element: its tag, its box, the nearest tag around it that is not inline, and if it is unseen.
-        self._open = [("", self.boxes[0], "", False)]
+        self._open = [_OpenElement("", self.boxes[0], "", False)]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[str] = []
         self._linked_chars = 0
@@ -100,10 +128,13 @@ class Outline:
                 self._start(tag.lower(), attributes)
         self._add_text(page[position:])
         self._end_block()
+        owners = {box: box.text_owner() for box in self.boxes}
+        for block in self.blocks:
+            block.box = owners[block.box]
         self._set_priors()
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self._open[-1][3]:
+        if raw and not self._open[-1].unseen:
             self._runs.append(html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw)
             self._linked_chars += len(self._runs[-1].strip()) if self._open_tags["a"] else 0
 
@@ -112,23 +143,25 @@ class Outline:
             if text := " ".join("".join(self._runs).split()):
                 # A heading often links to its own article, which does not make it a menu.
                 linked_chars = 0 if self._open_tags["h1"] else min(self._linked_chars, len(text))
-                self.blocks.append(Block(self._open[-1][1], text, linked_chars))
-                self._open[-1][1].prose += len(text) - linked_chars
+                box = self._open[-1].box
+                self.blocks.append(Block(box, text, linked_chars))
+                box.prose += len(text) - linked_chars
+                box.linked_chars += linked_chars
             self._runs, self._linked_chars = [], 0
 
     def _start(self, tag: str, source: str) -> None:
         is_inline = tag not in _BOXES and tag not in _LINES
         if not is_inline:
             self._end_block()
-            while tag in _ENDED_BY.get(self._open[-1][2], ()):
-                self._close(self._open[-1][2])
+            while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
+                self._close(self._open[-1].block_tag)
         if tag in _VOID or tag in _FRAME or (tag in _NOT_TEXT and source.endswith("/")):
             return
         _, box, block_tag, unseen = self._open[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)} if source else {}
         if not is_inline:
             box, block_tag = self._box_for(box, tag, attributes), tag
-        self._open.append((tag, box, block_tag, unseen or tag in _NOT_TEXT or _is_hidden(attributes)))
+        self._open.append(_OpenElement(tag, box, block_tag, unseen or tag in _NOT_TEXT or _is_hidden(attributes)))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -143,32 +176,36 @@ class Outline:
     def _box_for(self, parent: Box, tag: str, attributes: dict[str, str]) -> Box:
         """A new box, or the parent where the element is only part of its running text."""
         parent.style.append(tag)
-        names = [attributes[name] for name in ("id", "class", "role") if name in attributes]
+        # The id of a heading repeats its text, and says nothing about its role.
+        keys = ("class", "role") if tag in _HEADINGS else ("id", "class", "role")
+        names = [attributes[key] for key in keys if key in attributes]
         words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-        is_header = (tag == "header" or "header" in words) and not (parent.in_article or words & _ARTICLE_WORDS)
-        is_furniture = is_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        divides = tag in _BOXES and (words or tag == "article" or not parent.in_article) and parent.depth < _MAX_DEPTH
-        if not (is_furniture or divides):
+        is_outer = not (parent.landmark or words & _ARTICLE_WORDS) and {tag, *words} & _OUTER_FURNITURE_WORDS
+        is_furniture = bool(is_outer or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS)
+        divides = tag in _BOXES and (words or tag == "article" or parent.landmark != "article")
+        if not is_furniture and (not divides or parent.depth >= _MAX_DEPTH):
             return parent
 
         # Numbers and further classes vary from page to page. Boxes without a name are told apart by their place.
-        label = " ".join(_NAME_WORD.findall(" ".join(name.strip().partition(" ")[0] for name in names)))
-        if not label:
-            label = parent.nameless[tag] = parent.nameless.get(tag, 0) + 1
+        name = " ".join(_NAME_WORD.findall(" ".join(name.strip().partition(" ")[0] for name in names)))
+        if not name:
+            parent.nameless[tag] = parent.nameless.get(tag, 0) + 1
+        node = _node_id(parent.node, f"{tag} {name or parent.nameless[tag]} {is_furniture}")
         kind = "main" if attributes.get("role") == "main" else tag
-        in_article = parent.in_article or kind in ("article", "main")
-        node = _node_id(parent.node, f"{tag} {label} {is_furniture}")
-        self.boxes.append(Box(node, kind, parent, parent.depth + 1, in_article, is_furniture))
+        landmark = kind if kind in ("article", "main") else parent.landmark
+        self.boxes.append(Box(node, kind, name, parent, parent.depth + 1, landmark, is_furniture))
         return self.boxes[-1]
 
     def _set_priors(self) -> None:
         root, all_prose = self.boxes[0], sum(box.prose for box in self.boxes)
+        alike = Counter(map(_likeness, self.boxes))
         for box in reversed(self.boxes):
             box.has_title |= "h1" in box.style or box.tag == "main"
             # A wrapper around the title and much of the text is no furniture, whatever it is called.
             box.is_furniture &= not (box.has_title and box.tag != "header" and 3 * box.prose > all_prose)
             if box.parent and not box.is_furniture:
-                box.parent.prose += box.prose
+                # A row of like boxes, as of teasers or comments, weighs no more than two of them.
+                box.parent.prose += box.prose * 2 // max(alike[_likeness(box)], 2)
                 box.parent.has_title |= box.has_title
         for box in self.boxes[1:]:
             box.is_furniture |= box.parent.is_furniture
@@ -179,16 +216,19 @@ class Outline:
             box.prior = 0.0 if box.is_furniture else 1.0 if box in article else inherited
 
 
+def _likeness(box: Box) -> tuple:
+    return box.parent, box.tag, box.name, *box.style
+
+
 def _article_boxes(boxes: list[Box]) -> set[Box]:
-    """The elements marked as the article if they hold a fair share of the prose, else the box around title and text."""
-    root = boxes[0]
-    for tag in ("article", "main"):
-        marked = [box for box in boxes if box.tag == tag]
-        if titled := {box for box in marked if box.has_title}:
-            return titled
-        if marked and 4 * sum(box.prose for box in marked) >= root.prose:
-            return set(marked)
-    return {next((box for box in reversed(boxes) if box.has_title and 2 * box.prose > root.prose), root)}
+    """The elements marked as the article, or else the smallest box around the title and most of the main text."""
+    marked = [box for box in boxes if box.tag == "article"]
+    if titled := {box for box in marked if box.has_title}:
+        return titled
+    main = next((box for box in boxes if box.tag == "main"), boxes[0])
+    if marked and 4 * sum(box.prose for box in marked) >= main.prose:
+        return {*marked, *(box for box in boxes if box.landmark and "h1" in box.style)}
+    return {next((box for box in reversed(boxes) if box.has_title and 2 * box.prose > main.prose), main)}
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
