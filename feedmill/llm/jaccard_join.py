@@ -61,10 +61,10 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[D
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The row with the smallest id of each component, and the rows without an id, with all their columns."""
-    docs = _one_row_per_id(docs)
+    distinct = _one_row_per_id(docs)
     with default_settings(docs.sparkSession, _DROP_SHUFFLE_FILES):
-        later = _groups(docs, width, percent).filter(F.col("doc_id") != F.col("component_id"))
-        return docs.join(lookup_table(later.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
+        later = _groups(distinct, width, percent).filter(F.col("doc_id") != F.col("component_id"))
+        return distinct.join(lookup_table(later.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def _index(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, _Shard
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     summaries = docs.select("doc_id", set_summary(F.col("text"), width).alias("set"))
     summaries = materialize(summaries.select("doc_id", "set.*"))
-    classes = summaries.filter("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    classes = summaries.filter("size > 0").groupBy("digest")
+    classes = classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = summaries.join(lookup_table(classes.filter("n > 1")), "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("representative_id")
     )
@@ -159,7 +160,8 @@ class _Shards:
     def visits_of(self, postings: DataFrame, allowed: Column | bool = True) -> DataFrame:
         """The distinct ``(doc_id, shard)`` to which the postings lead, beyond their own shards."""
         elsewhere = (F.col("own_shard") != F.col("shard")) & allowed
-        return postings.join(self._spots, "token").filter(elsewhere & _within_reach()).select("doc_id", "shard").distinct()
+        leads = postings.join(self._spots, "token").filter(elsewhere & _within_reach())
+        return leads.select("doc_id", "shard").distinct()
 
     def search(
         self,
