@@ -58,8 +58,8 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Set the column ``name`` to the items ``(item_id, text)`` that occur in each row's ``text``, in order of id.
 
-    A match has the ``item_id``, the least edit ``distance``, the number of ``item_words``, and as ``end_word`` the number
-    of the document's words up to the end of the first closest occurrence.
+    A match has the ``item_id``, the least edit ``distance``, the number of ``item_words``, and as ``end_word`` the
+    number of the document's words up to the end of the first closest occurrence.
 
     Null texts, and items or documents without words, match nothing. Repeated items count once, while items that share
     only their id or only their text are matched each by itself. Every row of ``docs`` is kept with its other columns,

@@ -2,7 +2,7 @@
 
 Each source is a queue of its shuffled documents, repeated as often as its target asks. An entry's virtual finish time
 is the source's cumulative size at its end, divided by the source's share of the targets. Sorting all entries by that
-time interleaves the sources so that every stretch of the mix has the target proportions, and the mix ends at the budget.
+time interleaves the sources so that every stretch of the mix has the target proportions. It ends at the budget.
 
 Both running totals are taken in ranges of bounded size, so a dominant source is spread over many tasks.
 """
@@ -51,7 +51,7 @@ class Mix:
     _schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and the size ``taken``."""
+        """For each row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``."""
         copies = self._schedule.groupBy("key").agg(F.count("*").alias("copies"))
         sources = self.sources.withColumnRenamed("source", "name")
         used = self._sizes.join(copies, "key", "left").join(sources, F.col("source").eqNullSafe(F.col("name")))
@@ -121,8 +121,9 @@ def _schedule(loads: DataFrame, sources: DataFrame, budget: float, seed: int) ->
     queued = queued.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
 
     # A document is queued in each epoch in which it starts before its source's target.
-    epochs = F.ceil((target - (F.col("end") - load)) / source_size)
-    entries = queued.filter(F.col("end") - load < target).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+    start = F.col("end") - load
+    epochs = F.ceil((target - start) / source_size)
+    entries = queued.filter(start < target).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
     finish = (F.col("epoch") * source_size + F.col("end")) / (target / budget)
     entries = materialize(entries.select("key", "epoch", "load", "draw", finish.alias("finish")))
 

@@ -159,7 +159,8 @@ def _gather(bucket: pa.Table, sizes: pa.Table, percent: int) -> pa.Table:
     offsets = np.append(0, np.cumsum(shared[enough]))
     homes = np.minimum.reduceat(tokens & ((1 << _HASH_BITS) - 1), offsets[:-1])
     kept = sizes.select(["doc_id", "size"]).filter(pa.array(enough, pa.bool_()))
-    return kept.append_column("home", pa.array(homes)).append_column("tokens", pa.ListArray.from_arrays(offsets, tokens))
+    token_lists = pa.ListArray.from_arrays(offsets, tokens)
+    return kept.append_column("home", pa.array(homes)).append_column("tokens", token_lists)
 
 
 def _next_prime(least: int) -> int:

@@ -76,7 +76,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     def falls_here(value: Column) -> Column:
         return (is_shortest | (value >= length)) & F.coalesce(value < F.col("next_length"), F.lit(True))
 
-    found = histogram.withColumn("context_limit", F.explode(F.filter(F.lit(list(limits)).cast("array<long>"), falls_here)))
+    asked = F.lit(list(limits)).cast("array<long>")
+    found = histogram.withColumn("context_limit", F.explode(F.filter(asked, falls_here)))
     cuts_all = limit < length
     kept = F.when(cuts_all, limit * F.col("total_docs")).otherwise(_tokens_within(limit))
     cut_docs = F.when(cuts_all, F.col("total_docs")).otherwise(F.col("longer_docs"))

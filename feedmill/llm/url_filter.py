@@ -17,6 +17,8 @@ ALLOW, BLOCK = "allow", "block"
 # Bounds the automaton, which is broadcast. Longer lists of plain hosts are a job for a join.
 MAX_PATTERN_CHARS = 2_000_000
 
+_JUDGEMENT = ("rule", "decided_by", "verdict")
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -101,7 +103,7 @@ def judge_urls(
     judgement = private_name("judgement")
     located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     judged = located.withColumn(judgement, judge(F.concat("host", "path"), text_of("url")))
-    fields = {name: F.col(judgement)[name] for name in ("rule", "decided_by", "verdict")}
+    fields = {name: F.col(judgement)[name] for name in _JUDGEMENT}
     return judged.withColumns(fields).drop(judgement)
 
 
@@ -117,5 +119,5 @@ class _CompiledRules:
         as_written = self.site_rules.first_matches(sites)
         deciding, undecided = as_written.copy(), np.flatnonzero(as_written < 0)
         deciding[undecided] = self.all_rules.first_matches([canonical_url(urls[row]) for row in undecided])
-        fields = {"rule": self.names[as_written], "decided_by": self.names[deciding], "verdict": self.verdicts[deciding]}
-        return pa.StructArray.from_arrays([pa.array(values, pa.string()) for values in fields.values()], list(fields))
+        fields = self.names[as_written], self.names[deciding], self.verdicts[deciding]
+        return pa.StructArray.from_arrays([pa.array(values, pa.string()) for values in fields], _JUDGEMENT)
