@@ -10,6 +10,8 @@ empty table gives an empty mix.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from feedmill.llm.plans import SOURCE_WEIGHTS
 from feedmill.llm.quality_classifier import drop_low_quality
 from feedmill.llm.sanitisation import sanitise
 from feedmill.llm.tables import read_corpus_table, trusted_documents
-from feedmill.scratch import materialize, release
+from feedmill.scratch import materialize, release, scratch_scope
+from feedmill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn the documents of a data folder into a training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds each table as <name>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.data).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
