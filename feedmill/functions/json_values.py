@@ -7,14 +7,17 @@ JSON type and never mismatches, and the text is parsed inside an envelope that e
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.evaluation import let
+from feedmill.session import REPEATED_KEYS_SETTING
 
-_END = "__end__"
+# The keys of the envelope. A text that knew them could close or reopen it, so each process draws its own.
+_ITEMS, _END = (f"{name}_{secrets.token_hex(16)}" for name in ("items", "end"))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,9 +28,11 @@ _STRICT = {
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key win in nested objects, instead of refusing the record.
 
-    Spark reads this setting when a plan runs, so it has to stay set on the session.
+    Sessions from ``build_session`` do so already, and a choice by the session's owner is respected. Spark reads
+    the setting when a plan runs, so on other sessions it has to stay set.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(REPEATED_KEYS_SETTING, "true")
 
 
 def object_fields(text: Column, names: Iterable[str]) -> Column:
@@ -42,11 +47,11 @@ def object_entries(text: Column) -> Column:
 
 
 def _single_object(text: Column, object_type: str) -> Column:
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(envelope, f"items array<{object_type}>, corrupt string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_ITEMS} array<{object_type}>, corrupt string", _STRICT)
 
     def unwrap(result: Column) -> Column:
-        items = result["items"]
+        items = result[_ITEMS]
         whole = result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         return F.when(whole, F.get(items, 0))
 

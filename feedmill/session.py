@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -12,6 +12,7 @@ from feedmill.operators import framing
 from feedmill.operators.framing import frame_records
 from feedmill.operators.records import classify_records, field_census, unnest_posts
 from feedmill.schemas import post_schema
+from feedmill.session import REPEATED_KEYS_SETTING
 from feedmill.sources.tables import read_feed_files
 from feedmill.stores.posts import PostArchive
 from tests.support import MONDAY, frame, rows_of
@@ -89,6 +90,8 @@ def damaged_payloads():
     splinters = [*'{}[],:"\\\' \t\n\f\0-+.0e/', "", "null", "NaN", "Infinity", '"id":7,', "/**/", "]}", '{"id":1}']
     rng, payloads = random.Random(3), [None, whole, "\N{ZERO WIDTH NO-BREAK SPACE}" + whole]
     payloads += [whole[start:end] for start in range(len(whole)) for end in range(start, len(whole) + 1)]
+    closings = [',{"__end__":true}]} garbage', ',{"end":true}]}', '],"items":[{"id":2,"text":"b"}', ',{}],"x":[0', "]}"]
+    payloads += [start + closing for start in (whole, '{"delete":{"status":{"id":1}}}') for closing in closings]
     for _ in range(8_000):
         damaged = whole
         for _ in range(rng.randint(1, 2)):
@@ -114,6 +117,13 @@ def test_the_census_agrees_with_a_strict_parser(spark, damaged_payloads):
     assert census == sorted((*entry, count) for entry, count in expected.items())
 
 
+def test_parsing_respects_the_sessions_choice_on_repeated_keys(spark):
+    strict = spark.newSession()
+    strict.conf.set(REPEATED_KEYS_SETTING, "false")
+    classify_records(records(strict, "{}"))
+    assert strict.conf.get(REPEATED_KEYS_SETTING) == "false"
+
+
 def test_post_schema_declares_every_field_at_every_depth():
     post = StructType.fromDDL(post_schema(depth=1))
     nested = post["retweeted_status"].dataType
