@@ -1,71 +1,66 @@
 """Learning which words are used alike, to widen the subscribers' keyword lists.
 
-Words are alike if they keep the same company. Each word is described by the words that stand near it more
-often than chance would give, and two words are compared by the cosine of those descriptions.
+Words are alike if they keep the same company. Each word is described by all the words that stand near it more
+often than chance would give. A sparse random projection folds that description into a vector of fixed width,
+which keeps cosines nearly as they are. The tracked words are then held against all vectors, tile by tile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import WordRule
-from feedmill.operators.ranking import BOARD_SIZE, board, top_k
+from feedmill.operators.combining import look_up, merge_tagged
+from feedmill.operators.ranking import BOARD_SIZE, top_k
 from feedmill.operators.tracking import list_terms
-from feedmill.operators.words import explode_words
-from feedmill.scratch import materialize, materialize_measured
+from feedmill.operators.words import explode_words, weighted_texts
+from feedmill.scratch import materialize, materialize_measured, release
 
 # Subscribers also track hashtags and words in other scripts.
 TERM_RULE = WordRule(pattern=r"#?[\p{L}\p{N}_]+")
 
-# These two bound the model whatever the number of posts.
-VOCABULARY_SIZE = 20_000
-CONTEXTS_PER_WORD = 30
+VECTOR_WIDTH = 1024
+# A task compares about this many words with this many tracked ones at a time.
+WORDS_PER_TILE, SEEDS_PER_TILE = 5_000, 2_000
 
 # How many words to either side of a word are its company.
 _REACH = 5
-_MIN_OCCURRENCES = 5
+# How many places of a vector each context adds to.
+_PLACES_PER_CONTEXT = 4
 
 
 def learn_word_vectors(posts: DataFrame, rule: WordRule = TERM_RULE) -> DataFrame:
-    """Sparse vectors of length 1, as rows ``(word, context, weight)``.
+    """A ``vector`` for every ``word`` that has company, as the ``(place, value)`` of its occupied places.
 
-    A weight measures, in standard deviations, how much more often than by chance the two words stand near
-    each other. Posts with the same words, such as reposts, are learned once.
+    A context weighs as many standard deviations as the two words meet more often than by chance. A text counts
+    more with each copy, such as a repost, but less than in proportion.
     """
-    meetings, mass = materialize_measured(_count_meetings(posts, rule), F.sum("together"))
+    pairs = materialize(_count_meetings(posts, rule))
+    margins = _both_ways(pairs, "together").groupBy("word").agg(F.sum("together").alias("mass"))
+    margins, mass = materialize_measured(margins, F.sum("mass"))
 
-    def margin(column: str) -> DataFrame:
-        return F.broadcast(meetings.groupBy(column).agg(F.sum("together").alias(f"{column}_mass")))
-
-    expected, weight = F.col("word_mass") * F.col("context_mass") / F.lit(mass), F.col("weight")
+    expected = F.col("mass") * F.col("context_mass") / F.lit(mass)
     surprises = (
-        meetings.join(margin("word"), "word")
-        .join(margin("context"), "context")
-        .select("word", "context", ((F.col("together") - expected) / F.sqrt(expected + 1)).alias("weight"))
-        .filter(weight > 0)
+        pairs.join(margins, "word")
+        .join(margins.toDF("context", "context_mass"), "context")
+        .withColumn("weight", (F.col("together") - expected) / F.sqrt(expected + 1))
+        .filter("weight > 0")
     )
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("word")))
-    strongest = top_k(surprises, CONTEXTS_PER_WORD, [-weight, "context"], ["word"])
-    return materialize(strongest.select("word", "context", (weight / length).alias("weight")))
-
-
-def _count_meetings(posts: DataFrame, rule: WordRule) -> DataFrame:
-    """How often (``together``) each two words of the vocabulary are within reach, in both directions."""
-    word, context = F.col("word"), F.col("context")
-    texts = materialize(posts.select(rule.words(F.col("text")).alias("words")).distinct())
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
-    known = F.broadcast(board(counts.filter(F.col("cnt") >= _MIN_OCCURRENCES), VOCABULARY_SIZE).select("word"))
-    pairs = (
-        texts.select("words", F.posexplode("words").alias("index", "word"))
-        .join(known, "word", "left_semi")
-        .select("word", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("context"))
-        .join(known.toDF("context"), "context", "left_semi")
-        .filter(word != context)
-        .groupBy(F.least(word, context).alias("word"), F.greatest(word, context).alias("context"))
-        .agg(F.count("*").cast("double").alias("together"))
+    draws = F.array(*(F.xxhash64("context", F.lit(turn)) for turn in range(_PLACES_PER_CONTEXT)))
+    vectors = materialize(
+        _both_ways(surprises, "weight")
+        .withColumn("draw", F.explode(draws))
+        .groupBy("word", F.pmod("draw", F.lit(VECTOR_WIDTH)).cast("short").alias("place"))
+        .agg(F.sum(F.signum("draw") * F.col("weight")).cast("float").alias("value"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("place", "value")).alias("vector"))
     )
-    return pairs.union(pairs.select("context", "word", "together"))
+    release(pairs, margins)
+    return vectors
 
 
 def suggest_terms(
@@ -73,25 +68,67 @@ def suggest_terms(
 ) -> DataFrame:
     """For each list, the ``k`` new words (``keyword``) with the highest ``similarity`` to one that it tracks.
 
-    ``similar_to`` names that word. A list none of whose words has a vector gets no suggestions.
+    ``similar_to`` names that word. A list gets no suggestions only if no post has one of its words beside another.
     """
     terms = list_terms(track_terms).withColumnRenamed("term", "text")
     tracked = materialize(explode_words(terms, ["list_id"], rule).distinct())
-    seeds = vectors.join(tracked, "word", "left_semi").select(
-        F.col("word").alias("similar_to"), "context", F.col("weight").alias("seed_weight")
-    )
-    # Rounded, so that the order of summation cannot change ranks.
-    cosine = F.round(F.sum(F.col("seed_weight") * F.col("weight")), 6)
-    similarities = seeds.join(vectors, "context").groupBy("similar_to", "word").agg(cosine.alias("similarity"))
-    # A list can rule out no more neighbours than it has words, so the ones further down can never be suggested.
-    longest_list = tracked.groupBy("list_id").count().agg(F.max("count")).first()[0] or 0
-    neighbours = top_k(similarities, k + longest_list, [-F.col("similarity"), "word"], ["similar_to"])
+    # A list can rule out no more neighbours than it has words.
+    wanted = tracked.groupBy("list_id").agg((F.count("*") + k).alias("wanted"))
     candidates = (
-        tracked.withColumnRenamed("word", "similar_to")
-        .join(neighbours, "similar_to")
-        .join(tracked, ["list_id", "word"], "left_anti")
-        .groupBy("list_id", F.col("word").alias("keyword"))
+        _nearest_in_tiles(materialize(look_up(tracked, wanted, "list_id").join(vectors, "word")), vectors)
+        .join(tracked.toDF("list_id", "keyword"), ["list_id", "keyword"], "left_anti")
+        .groupBy("list_id", "keyword")
         .agg(F.max(F.struct("similarity", "similar_to")).alias("closest"))
         .select("list_id", "keyword", "closest.*")
     )
     return top_k(candidates, k, [-F.col("similarity"), "keyword"], ["list_id"])
+
+
+def _count_meetings(posts: DataFrame, rule: WordRule) -> DataFrame:
+    """How often (``together``) each two different words are within reach, with the lesser as ``word``."""
+    word, context = F.col("word"), F.col("context")
+    texts = weighted_texts(posts, rule).select("weight", F.split("text", " ").alias("words"))
+    return (
+        texts.select("weight", "words", F.posexplode("words").alias("index", "word"))
+        .select("weight", "word", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("context"))
+        .filter(word != context)
+        .groupBy(F.least(word, context).alias("word"), F.greatest(word, context).alias("context"))
+        .agg(F.sum("weight").alias("together"))
+    )
+
+
+def _both_ways(pairs: DataFrame, value: str) -> DataFrame:
+    mirrored = F.struct(F.col("context").alias("word"), F.col("word").alias("context"))
+    return pairs.select(F.inline(F.array(F.struct("word", "context"), mirrored)), value)
+
+
+def _nearest_in_tiles(seeds: DataFrame, vectors: DataFrame) -> DataFrame:
+    """From each tile, the ``wanted`` number of words that are nearest to each list."""
+
+    def unit_vectors(rows: pa.Table) -> np.ndarray:
+        entries = rows["vector"].combine_chunks()
+        places, values = (field.to_numpy() for field in entries.flatten().flatten())
+        dense = np.zeros((len(rows), VECTOR_WIDTH))
+        dense[pc.list_parent_indices(entries).to_numpy(), places] = values
+        return dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
+
+    def search(tile):
+        asking, words = (tile.filter(pc.field("kind") == kind).sort_by("word") for kind in ("seed", "word"))
+        # Rounded, so that the order of summation cannot change ranks.
+        cosines = np.round(unit_vectors(asking) @ unit_vectors(words).T, 6)
+        list_ids, names, found = asking["list_id"].to_numpy(), words["word"].to_pylist(), []
+        for list_id in np.unique(list_ids):
+            own = np.flatnonzero(list_ids == list_id)[::-1]
+            closest, best = own[cosines[own].argmax(axis=0)], cosines[own].max(axis=0)
+            for column in np.argsort(-best, kind="stable")[: asking["wanted"][own[0]].as_py()]:
+                found.append((list_id, names[column], best[column], asking["word"][closest[column]].as_py()))
+        fields = {"list_id": pa.int64(), "keyword": pa.string(), "similarity": pa.float64(), "similar_to": pa.string()}
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(*rows.drop("vector").columns), F.lit(blocks[own])))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+    blocks = {"row": seeds.count() // SEEDS_PER_TILE + 1, "column": vectors.count() // WORDS_PER_TILE + 1}
+    tiles = merge_tagged(seed=tiled(seeds, "row", "column"), word=tiled(vectors, "column", "row")).groupBy(*blocks)
+    return tiles.applyInArrow(search, "list_id bigint, keyword string, similarity double, similar_to string")

@@ -4,36 +4,27 @@ Posts are too short for each to mix many topics, as plain latent Dirichlet alloc
 has one topic, and each of its words comes either from that topic or from a background of everyday words
 (after Zhao et al., ECIR 2011). The background keeps words that trend everywhere off the topics' lists.
 
-The model is fitted by expectation maximization. In each iteration, every task weighs its own posts against
-the broadcast model, and Spark sums the resulting counts by word.
+The model is a table with a row for every word and a column for every topic. Both steps of expectation
+maximization are a join and an aggregate, and only the topics' totals leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.folders import as_struct, no_rows
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.functions.text import DEFAULT_RULE, WordRule
-from feedmill.operators.ranking import BOARD_SIZE, board
-from feedmill.scratch import materialize
+from feedmill.operators.ranking import BOARD_SIZE, top_k
+from feedmill.operators.words import count_words_per_row, weighted_texts
+from feedmill.scratch import materialize, materialize_measured, release
 
 TOPICS = 25
-# With the number of topics, this bounds what is broadcast and collected in each iteration.
-VOCABULARY_SIZE = 20_000
 
-_MIN_POSTS_PER_WORD = 3
 _BACKGROUND_SHARE = 0.7
 _SMOOTHING = 0.01
-# The words of a longer post are weighed down to this total, or one essay would claim a topic for itself.
-_FULL_WEIGHT_LENGTH = 30
-_SCHEMA = "topic int, topic_share double, rank int, word string, weight double"
+# Every post holds this empty word once, so its row of the model counts the posts of each topic.
+_WHOLE_POST = "word = ''"
 
 
 def learn_topics(
@@ -46,65 +37,85 @@ def learn_topics(
 ) -> DataFrame:
     """Each topic's ``k`` leading words with their probability (``weight``) in it.
 
-    Topics are numbered from 1 by their falling share of the posts. Posts with the same word counts are
-    learned once, or every viral repost would become a topic.
+    Topics are numbered from 1 by their falling share of the posts. Every word of every post takes part. A text
+    weighs more with each copy, but less than in proportion, or every viral repost would become a topic.
     """
-    bags = materialize(posts.select(F.sort_array(rule.words(F.col("text"))).alias("words")).distinct())
-    held = bags.select(F.explode(F.array_distinct("words")).alias("word"))
-    spread = held.groupBy("word").agg(F.count("*").alias("cnt")).filter(F.col("cnt") >= _MIN_POSTS_PER_WORD)
-    common = sorted(board(spread, VOCABULARY_SIZE).collect())
-    if not common:
-        return no_rows(posts.sparkSession, _SCHEMA)
-
-    vocabulary = [row["word"] for row in common]
-    background = _normalized(np.array([row["cnt"] for row in common], dtype=float))
-    word_weights = _normalized(background * np.random.default_rng(seed).gamma(2.0, size=(topics, len(vocabulary))))
-    shares = _normalized(np.ones(topics))
+    texts = materialize(weighted_texts(posts, rule).withColumn("post", F.xxhash64("text")))
+    counts = count_words_per_row(texts, ["post", "weight"], rule)
+    tokens = materialize(counts.unionByName(texts.selectExpr("post", "weight", "'' AS word", "1L AS cnt")))
+    release(texts)
+
+    model = _Model(_random_start(tokens, topics, seed), topics)
     for _ in range(iterations):
-        topical = (1 - _BACKGROUND_SHARE) * word_weights
-        likelihoods = topical + _BACKGROUND_SHARE * background
-        post_counts, word_counts = _expected_counts(bags, vocabulary, shares, likelihoods)
-        shares = _normalized(post_counts + 1)
-        word_weights = _normalized(word_counts * topical / likelihoods + _SMOOTHING)
-
-    leading = [
-        (number, shares[topic], rank, vocabulary[word], word_weights[topic, word])
-        for number, topic in enumerate(np.argsort(-shares, kind="stable"), 1)
-        for rank, word in enumerate(np.argsort(-word_weights[topic], kind="stable")[:k], 1)
-    ]
-    return posts.sparkSession.createDataFrame(pa.table(list(zip(*leading)), as_struct(_SCHEMA).names), _SCHEMA)
-
-
-def _normalized(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=-1, keepdims=True)
-
-
-def _expected_counts(
-    bags: DataFrame, vocabulary: list[str], shares: np.ndarray, likelihoods: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """How many posts, and how many occurrences of each word, fall to each topic under the given model."""
-    size = len(vocabulary)
-    columns = [f"topic_{topic}" for topic in range(len(shares))]
-    model = bags.sparkSession.sparkContext.broadcast((pa.array(vocabulary), np.log(shares), np.log(likelihoods)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, log_shares, log_likelihoods = model.value
-        # One entry per word, and a last one for the posts.
-        counts = np.zeros((len(columns), size + 1))
-        for batch in batches:
-            found = pc.index_in(pc.list_flatten(batch["words"]), known_words)
-            word = found.drop_null().to_numpy()
-            post = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
-            lengths = np.bincount(post)
-            damping = _FULL_WEIGHT_LENGTH / np.maximum(lengths, _FULL_WEIGHT_LENGTH)
-            scores = np.array([np.bincount(post, row[word]) for row in log_likelihoods]) * damping + log_shares[:, None]
-            membership = np.exp(scores - np.logaddexp.reduce(scores))
-            counts[:, :size] += [np.bincount(word, row[post], size) for row in membership * damping]
-            counts[:, size] += membership[:, lengths > 0].sum(axis=1)
-        yield pa.record_batch([np.arange(size + 1), *counts], ["entry", *columns])
-
-    per_task = bags.mapInArrow(count, ", ".join(["entry bigint", *(f"{name} double" for name in columns)]))
-    summed = per_task.groupBy("entry").sum(*columns).toArrow().sort_by("entry").drop_columns("entry")
-    model.destroy()
-    totals = np.array([column.to_numpy() for column in summed.columns])
-    return totals[:, size], totals[:, :size]
+        previous, model = model, _Model(model.improved(tokens), topics)
+        release(previous.counts)
+    release(tokens)
+    return model.leading_words(k)
+
+
+def _random_start(tokens: DataFrame, topics: int, seed: int) -> DataFrame:
+    def uniform(topic: int, turn: int) -> str:
+        return f"(pmod(xxhash64({seed}, {topic}, {turn}, word), 1000000) + 1) / 1e6"
+
+    words = tokens.groupBy("word").agg(F.expr("sum(weight * cnt) AS uses"), F.count("*").alias("texts"))
+    noise = (f"if({_WHOLE_POST}, 2, -ln({uniform(t, 0)}) - ln({uniform(t, 1)}))" for t in range(topics))
+    return words.selectExpr("*", *(f"uses * {factor} / {2 * topics} AS n{t}" for t, factor in enumerate(noise)))
+
+
+class _Model:
+    """For each ``word``: its weighted ``uses``, the ``texts`` that hold it, and the uses ``n<t>`` due to topic t."""
+
+    def __init__(self, counts: DataFrame, topics: int):
+        self._topics = range(topics)
+        totals = F.struct(
+            F.expr(f"sum(if({_WHOLE_POST}, 0, uses))"),
+            F.array(*(F.expr(f"sum(if({_WHOLE_POST}, 0, n{t} + {_SMOOTHING}))") for t in self._topics)),
+            F.array(*(F.expr(f"sum(if({_WHOLE_POST}, n{t} + 1, 0))") for t in self._topics)),
+        )
+        self.counts, (uses, topic_uses, topic_posts) = materialize_measured(counts, totals)
+        self._topic_posts = [posts or 1.0 for posts in topic_posts]
+        self._background = f"{_BACKGROUND_SHARE}D * uses / {uses or 1.0}D"
+        self._in_topic = [f"(n{t} + {_SMOOTHING}D) / {total or 1.0}D" for t, total in enumerate(topic_uses)]
+
+    def improved(self, tokens: DataFrame) -> DataFrame:
+        """Weigh each post's topics under this model, and count the words of each topic anew."""
+        topical = [f"{1 - _BACKGROUND_SHARE}D * {share}" for share in self._in_topic]
+        # A word's counts come partly from the very post that is judged, and wholly so if no other text holds it.
+        trust = "(texts - 1) / (texts + 1)"
+        evidence = self.counts.selectExpr(
+            "word",
+            *(
+                f"if({_WHOLE_POST}, ln(n{t} + 1), {trust} * ln({topical[t]} + {self._background})) AS e{t}"
+                for t in self._topics
+            ),
+        )
+        memberships = (
+            tokens.join(evidence, "word")
+            .groupBy("post")
+            .agg(*(F.expr(f"sum(cnt * e{t}) AS e{t}") for t in self._topics))
+            .selectExpr("*", f"array_max(array({', '.join(f'e{t}' for t in self._topics)})) AS best")
+            .selectExpr("post", *(f"exp(e{t} - best) AS odds{t}" for t in self._topics))
+            .selectExpr("*", f"{' + '.join(f'odds{t}' for t in self._topics)} AS all_odds")
+        )
+        expected = (
+            tokens.join(memberships, "post")
+            .groupBy("word")
+            .agg(*(F.expr(f"sum(weight * cnt * odds{t} / all_odds) AS m{t}") for t in self._topics))
+        )
+        explained = (f"if({_WHOLE_POST}, 1, {part} / ({part} + {self._background}))" for part in topical)
+        return expected.join(self.counts, "word").selectExpr(
+            "word", "uses", "texts", *(f"m{t} * {share} AS n{t}" for t, share in enumerate(explained))
+        )
+
+    def leading_words(self, k: int) -> DataFrame:
+        entries = (
+            F.struct(
+                F.lit(number).alias("topic"),
+                F.lit(self._topic_posts[t] / sum(self._topic_posts)).alias("topic_share"),
+                "word",
+                F.expr(self._in_topic[t]).alias("weight"),
+            )
+            for number, t in enumerate(sorted(self._topics, key=lambda t: -self._topic_posts[t]), 1)
+        )
+        weights = self.counts.filter(f"NOT {_WHOLE_POST}").select(F.inline(F.array(*entries)))
+        return top_k(weights, k, [-F.col("weight"), "word"], ["topic", "topic_share"])

@@ -52,6 +52,12 @@ def _run_lengths(words: Column) -> Column:
     return let(F.filter(ends, lambda index: index.isNotNull()), runs)
 
 
+def weighted_texts(rows: DataFrame, rule: WordRule = DEFAULT_RULE) -> DataFrame:
+    """Each distinct sequence of words as a ``text``, with a ``weight`` of 1 plus the logarithm of its copies."""
+    texts = rows.groupBy(F.array_join(rule.words(F.col("text")), " ").alias("text"))
+    return texts.agg((1 + F.log(F.count("*"))).alias("weight")).filter(F.col("text") != "")
+
+
 def word_usage(rows: DataFrame, rule: WordRule = DEFAULT_RULE) -> DataFrame:
     """For each word, its occurrences (``cnt``) and the number of rows that hold it (``posts``)."""
     per_row = count_words_per_row(rows, rule=rule)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,9 +34,22 @@ def themed_posts(spark, themed_texts):
 
 
 @pytest.fixture(scope="module")
-def suggestions(spark, themed_posts):
+def learned(themed_posts):
+    return learn_word_vectors(themed_posts)
+
+
+@pytest.fixture(scope="module")
+def vectors(learned):
+    return {word: dict(vector) for word, vector in learned.collect()}
+
+
+@pytest.fixture(scope="module")
+def suggestions(spark, learned):
     terms = frame(spark, "track_terms", [(1, " SEA3 "), (2, "sky4 sky5"), (3, "unheard"), (4, None)])
-    return rows_of(suggest_terms(learn_word_vectors(themed_posts), terms, k=8))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("feedmill.models.similar_words.WORDS_PER_TILE", 20)
+        patch.setattr("feedmill.models.similar_words.SEEDS_PER_TILE", 2)
+        return rows_of(suggest_terms(learned, terms, k=8))
 
 
 def stem(word):
@@ -61,23 +75,35 @@ def test_suggestions_come_from_a_lists_own_theme(suggestions):
 
 def plain_vectors(texts):
     company = defaultdict(Counter)
-    for words in {tuple(plain_words(text)) for text in texts}:
+    for words, copies in Counter(tuple(plain_words(text)) for text in texts).items():
         for place, word in enumerate(words):
-            company[word].update(other for other in words[max(place - 5, 0) : place + 6] if other != word)
+            for other in words[max(place - 5, 0) : place + 6]:
+                company[word][other] += (1 + math.log(copies)) * (other != word)
     mass, vectors = sum(met.total() for met in company.values()), {}
     for word, met in company.items():
         chance = {other: met.total() * company[other].total() / mass for other in met}
-        surprise = +Counter({other: (met[other] - chance[other]) / math.sqrt(chance[other] + 1) for other in met})
-        strongest = dict(surprise.most_common(30))
-        vectors[word] = {other: weight / math.hypot(*strongest.values()) for other, weight in strongest.items()}
+        vectors[word] = +Counter({other: (met[other] - chance[other]) / math.sqrt(chance[other] + 1) for other in met})
     return vectors
 
 
-def test_suggestions_equal_those_from_comparing_every_two_words(suggestions, themed_texts):
-    vectors, expected = plain_vectors(themed_texts), []
+def plain_cosine(one, other):
+    product = sum(value * other.get(place, 0) for place, value in one.items())
+    return product / math.hypot(*one.values()) / math.hypot(*other.values())
+
+
+def test_the_projection_keeps_the_cosines_of_the_whole_descriptions(vectors, themed_texts):
+    whole = plain_vectors(themed_texts)
+    assert whole.keys() == vectors.keys()
+    for one, other in combinations(whole, 2):
+        exact = plain_cosine(whole[one], whole[other])
+        assert plain_cosine(vectors[one], vectors[other]) == pytest.approx(exact, abs=0.15)
+
+
+def test_suggestions_equal_those_from_comparing_every_two_words(suggestions, vectors):
+    expected = []
 
     def cosine(one, other):
-        return sum(weight * vectors[other].get(context, 0) for context, weight in vectors[one].items())
+        return plain_cosine(vectors[one], vectors[other])
 
     for list_id, tracked in {1: {"sea3"}, 2: {"sky4", "sky5"}}.items():
         closest = {word: max((cosine(word, seed), seed) for seed in tracked) for word in vectors.keys() - tracked}
@@ -86,6 +112,15 @@ def test_suggestions_equal_those_from_comparing_every_two_words(suggestions, the
     assert suggestions == expected
 
 
+def test_the_rarest_of_25_000_words_form_a_topic_and_get_suggestions(spark):
+    common, rare = [f"common{number}" for number in range(25_000)], [f"rare{number}" for number in range(6)]
+    texts = [common[shift:] + common[:shift] for shift in range(5)] + [rare[shift:] + rare[:shift] for shift in range(3)]
+    posts = frame(spark, "text string", [(" ".join(words),) for words in texts])
+    assert rows_of(learn_topics(posts, topics=2, k=6, iterations=3).filter("topic = 2"), "word") == list(zip(rare))
+    suggested = suggest_terms(learn_word_vectors(posts), frame(spark, "track_terms", [(1, "rare0")]), k=5)
+    assert rows_of(suggested, "keyword") == list(zip(rare[1:]))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_suggested_hashtags_are_right_twice_as_often_as_any_fixed_guess(spark, data_root, scale):
     result = rows_of(suggest_hashtags(spark, str(data_root / scale)), "label", "suggested")
