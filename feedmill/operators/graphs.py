@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.folders import no_rows
 from feedmill.functions.aggregates import total
 from feedmill.operators.combining import look_up
-from feedmill.scratch import materialize, materialize_measured
+from feedmill.scratch import materialize, materialize_measured, release
 from feedmill.session import shuffle_tasks
 from feedmill.sinks.branches import cached
 
@@ -71,6 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         off_star = F.count_if((F.col("least") < F.col("node")) & (F.col("degree") > 1))
         neighbourhoods, unsettled = materialize_measured(neighbourhoods, off_star)
         if not unsettled:
+            release(neighbourhoods)
             return links.select(high.alias("node"), low.alias("component"))
 
         least_of_low = neighbourhoods.select(F.col("node").alias("low"), "least")
@@ -78,7 +79,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = look_up(large_star, large_star.groupBy("high").agg(F.min(low).alias("least")), "high").select(
             F.when(low == F.col("least"), high).otherwise(low).alias("high"), F.col("least").alias("low")
         )
-        links = materialize(small_star.distinct())
+        previous, links = links, materialize(small_star.distinct())
+        release(previous, neighbourhoods)
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -93,7 +95,9 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     links, link_count = materialize_measured(links, F.count("*"))
     nodes, size = materialize_measured(_degrees(links), F.greatest(F.count("*"), F.lit(1)))
     tasks = min(link_count // _MIN_LINKS_PER_TASK + 1, shuffle_tasks(links.sparkSession))
-    placed = materialize(_sliced_shares(links, nodes)).repartition(tasks, "node", "slice")
+    sliced = materialize(_sliced_shares(links, nodes))
+    placed = sliced.repartition(tasks, "node", "slice")
+    release(links)
 
     received = no_rows(links.sparkSession, nodes.select("node", "slices", F.lit(0.0).alias("received")).schema)
     score = F.lit(1 / size)
@@ -105,8 +109,10 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
                 .groupBy(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
                 .agg(F.sum(score * F.col("share")).alias("received"))
             )
-            received, passed = materialize_measured(flow, total("received"))
+            previous, (received, passed) = received, materialize_measured(flow, total("received"))
+            release(previous)
             score = (1 - damping * passed) / size + damping * F.coalesce("received", F.lit(0.0))
+    release(sliced)
     return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_degree")
 
 
