@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +20,24 @@ from feedmill.schemas import TABLES
 from feedmill.scratch import scratch_scope
 from feedmill.session import build_session
 from feedmill.sinks.branches import console
-from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, URL_SETTING, Database
+from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, URL_SETTING, Database, SqlTable
 from feedmill.sources.generated import generate_orders, wall_clock
 from feedmill.sources.tables import stream_feed_files, stream_inbox
 from feedmill.stores.exchange import Exchange, ExchangeSettings
 from feedmill.stores.posts import AuthorProfiles, DailyWordCounts, PostArchive, PostStore
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries
-from feedmill.streaming.feed_activity import FeedSessions, IdleAlarm
+from feedmill.streaming.feed_activity import FeedSessions
+from feedmill.streaming.idle_alarm import IdleAlarm
 from feedmill.streaming.job import StreamJob
-from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, SymbolTotals
-from feedmill.streaming.telemetry import MergedTelemetry, SensorMinutes
-from feedmill.streaming.trending import TrendingFromWire, TrendingHashtags, TrendingWords
+from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, OrdersToDatabase, SymbolTotals
+from feedmill.streaming.standing_words import StandingWordCounts
+from feedmill.streaming.telemetry import MergedTelemetry, PrintedTelemetry, SensorMinutes
+from feedmill.streaming.trending import MonitoredTrending, TrendingFromWire, TrendingHashtags, TrendingWords
 from feedmill.streaming.word_counts import FeedLeaderboards, HourlyTopWords, SlidingHashtagCounts, WordCounts
 
+_TELEMETRY = {"samples": "sensor_samples", "statuses": "status_messages"}
+
 # The jobs that need nothing but folders: command, job, and for each input its option and its table.
 _PLAIN_JOBS: dict[str, tuple[type[StreamJob], dict[str, str]]] = {
     "word-counts": (WordCounts, {"input": "posts"}),
@@ -40,10 +47,10 @@ _PLAIN_JOBS: dict[str, tuple[type[StreamJob], dict[str, str]]] = {
     "capped-words": (CappedWordCounts, {"input": "posts"}),
     "frequent-words": (FrequentWords, {"input": "posts"}),
     "first-deliveries": (FirstDeliveries, {"input": "posts"}),
+    "standing-words": (StandingWordCounts, {"input": "feed_records"}),
     "gateway": (GatewayIntake, {"input": "gateway_messages"}),
-    "match-fills": (FillMatching, {"fills": "order_executions", "orders": "order_log"}),
-    "merge-telemetry": (MergedTelemetry, {"samples": "sensor_samples", "statuses": "status_messages"}),
-    "sensor-minutes": (SensorMinutes, {"samples": "sensor_samples", "statuses": "status_messages"}),
+    "merge-telemetry": (MergedTelemetry, _TELEMETRY),
+    "sensor-minutes": (SensorMinutes, _TELEMETRY),
 }
 
 # The stored tables that take loads: command, store, and the table whose rows a load holds.
@@ -87,6 +94,12 @@ def _trending_wire(spark: SparkSession, options: Namespace) -> None:
     _run_job(job, options, _inbox(spark, options, "feed_chunks"))
 
 
+def _trending_monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep a live board of words over landing feed records, with a trail of them and hourly figures per feed."""
+    job = MonitoredTrending(*_folders(spark, options), k=options.top, keywords=options.track, announce=print)
+    _run_job(job, options, _inbox(spark, options, "feed_records"), result=job.figures)
+
+
 def _feed_sessions(spark: SparkSession, options: Namespace) -> None:
     """Track each feed's stretches of activity over landing network chunks."""
     job = FeedSessions(*_folders(spark, options), _connections(spark, options))
@@ -95,14 +108,17 @@ def _feed_sessions(spark: SparkSession, options: Namespace) -> None:
 
 def _idle_alarm(spark: SparkSession, options: Namespace) -> None:
     """Print and store an alarm whenever a running feed has been silent for 90 seconds by the wall clock."""
-    connections = _connections(spark, options)
-    job = IdleAlarm(*_folders(spark, options), connections, notify=console)
-    _run_job(job, options, _inbox(spark, options, "feed_chunks"), wall_clock(spark))
+    job = IdleAlarm(*_folders(spark, options), notify=console)
+    # A backlog is taken whole, or the clock would overtake the chunks that still wait.
+    options.batch_bytes = options.batch_bytes or sys.maxsize
+    attempts = _inbox(spark, options, "feed_connections", "connections")
+    _run_job(job, options, _inbox(spark, options, "feed_chunks"), attempts, wall_clock(spark))
 
 
 def _orders(spark: SparkSession, options: Namespace) -> None:
     """Number, log and fill landing order requests, and report the totals at the end."""
-    order_sinks, fill_sinks = [], [console] if options.print_fills else []
+    order_sinks = []
+    fill_sinks = [partial(console, shown=options.print_fills)] if options.print_fills != 0 else []
     if options.to_database:
         database = Database(spark, spark.conf.get(URL_SETTING))
         order_sinks.append(database.sink(ORDER_TABLE))
@@ -114,6 +130,32 @@ def _orders(spark: SparkSession, options: Namespace) -> None:
     _run_job(job, options, _inbox(spark, options, "order_requests"))
 
 
+def _orders_to_database(spark: SparkSession, options: Namespace) -> None:
+    """Number and fill landing order requests straight into existing SQL tables, which generate the ids of fills."""
+    database = Database(spark, spark.conf.get(URL_SETTING))
+    job = OrdersToDatabase(*_folders(spark, options), database, *_sql_tables(options), options.seed)
+    _run_job(job, options, _inbox(spark, options, "order_requests"))
+
+
+def _match_fills(spark: SparkSession, options: Namespace) -> None:
+    """Pair landing fills with landing orders."""
+    job = FillMatching(*_folders(spark, options))
+
+    def settled() -> DataFrame:
+        if options.close:
+            job.close()
+        return job.result()
+
+    streams = _inbox(spark, options, "order_executions", "fills"), _inbox(spark, options, "order_log", "orders")
+    _run_job(job, options, *streams, result=settled)
+
+
+def _print_telemetry(spark: SparkSession, options: Namespace) -> None:
+    """Print landing samples and status messages, one line each."""
+    job = PrintedTelemetry(*_folders(spark, options), options.destination and Folder(spark, options.destination))
+    _run_job(job, options, *(_inbox(spark, options, table, option) for option, table in _TELEMETRY.items()))
+
+
 def _symbol_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep totals per symbol over landing fills."""
     job = SymbolTotals(*_folders(spark, options), lambda: _read(spark, options.orders, "order_log"))
@@ -149,17 +191,27 @@ def _close_orders(spark: SparkSession, options: Namespace) -> None:
 def _load_database(spark: SparkSession, options: Namespace) -> None:
     """Insert the exchange's logs into the database in the setting spark.feedmill.jdbc.url."""
     exchange = Exchange(Folder(spark, options.exchange))
-    Database(spark, spark.conf.get(URL_SETTING)).load_logs(
-        exchange.orders.read(), exchange.executions.read(), exchange.folder / "set_aside", options.load
+    database = Database(spark, spark.conf.get(URL_SETTING))
+    logs = exchange.orders.read(), exchange.executions.read()
+    database.load_logs(*logs, exchange.folder / "set_aside", options.load, _sql_tables(options))
+
+
+def _sql_tables(options: Namespace) -> tuple[SqlTable, SqlTable]:
+    schema = ORDER_TABLE.schema.replace("user_id bigint", f"user_id {options.user_id_type}")
+    return (
+        replace(ORDER_TABLE, name=options.order_table, schema=schema, stored_names=dict(options.order_columns)),
+        replace(EXECUTION_TABLE, name=options.execution_table, stored_names=dict(options.execution_columns)),
     )
 
 
-def _run_job(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
+def _run_job(
+    job: StreamJob, options: Namespace, *streams: DataFrame, result: Callable[[], DataFrame] | None = None
+) -> None:
     if options.every:
         job.wait(job.start(*streams, every=options.every))
     else:
         job.drain(*streams)
-    _deliver(job.result(), options.export)
+    _deliver((result or job.result)(), options.export)
 
 
 def _deliver(result: DataFrame, path: str | None) -> None:
@@ -209,19 +261,28 @@ def _parser() -> ArgumentParser:
     trending.add_argument("--hashtags", action="store_true", help="count hashtags instead of words")
     chunks = {"input": "feed_chunks", "connections": "feed_connections"}
     _with_board(_with_stream(command("trending-wire", _trending_wire), **chunks))
+    _with_board(_with_stream(command("trending-monitor", _trending_monitor), input="feed_records"))
     _with_stream(command("feed-sessions", _feed_sessions), **chunks)
     _with_stream(command("idle-alarm", _idle_alarm), **chunks).set_defaults(every="1 second")
     _with_stream(command("symbol-totals", _symbol_totals), input="order_executions", orders="order_log")
     for name, (kind, inputs) in _PLAIN_JOBS.items():
         _with_stream(command(name, _plain_job, kind), **inputs)
+    matching = _with_stream(command("match-fills", _match_fills), fills="order_executions", orders="order_log")
+    matching.add_argument("--close", action="store_true", help="the input has ended: write waiting fills as unmatched")
+    printing = _with_stream(command("print-telemetry", _print_telemetry), **_TELEMETRY)
+    printing.add_argument("--destination", help="folder for the lines as text files; by default the console")
 
+    direct = _with_tables(_with_stream(command("orders-to-database", _orders_to_database), input="order_requests"))
+    direct.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the sizes of the fills")
     orders = _with_stream(command("orders", _orders), input="order_requests")
     orders.add_argument("--name", default=StreamJob.name, help="tells this checkpoint's loads from earlier ones")
     orders.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the sizes of the fills")
     orders.add_argument("--limit", type=int, help="end the run with the order that gets this id")
     orders.add_argument("--writers", type=int, default=1, help="number of shares of the execution log")
     orders.add_argument("--no-fill-log", action="store_true", help="total the fills without storing them")
-    orders.add_argument("--print-fills", action="store_true", help="also print the head of each batch of fills")
+    orders.add_argument(
+        "--print-fills", nargs="?", type=int, default=0, metavar="N", help="also print the fills, or N of each batch"
+    )
     orders.add_argument("--to-database", action="store_true", help=f"also insert both logs at {URL_SETTING}")
 
     for name, (kind, table) in _STORES.items():
@@ -240,6 +301,7 @@ def _parser() -> ArgumentParser:
         subparser = command(name, action)
         subparser.add_argument("--exchange", required=True, help="output folder of the 'orders' command")
         subparser.add_argument("--load", required=True, help="name of this run; repeat it to finish a broken one")
+    _with_tables(commands.choices["load-database"])
     return parser
 
 
@@ -260,3 +322,18 @@ def _with_board(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--top", type=int, default=BOARD_SIZE, help="size of the board")
     parser.add_argument("--track", nargs="+", default=(), metavar="KEYWORD", help="count only posts that mention one")
     return parser
+
+
+def _with_tables(parser: ArgumentParser) -> ArgumentParser:
+    for log, table in {"order": ORDER_TABLE, "execution": EXECUTION_TABLE}.items():
+        parser.add_argument(f"--{log}-table", default=table.name, metavar="[SCHEMA.]NAME")
+        parser.add_argument(
+            f"--{log}-columns",
+            nargs="+",
+            type=lambda pair: pair.split("=", 1),
+            default=(),
+            metavar="OURS=YOURS",
+            help="names that differ, such as order_id=orderId",
+        )
+    parser.add_argument("--user-id-type", default="bigint", choices=["int", "bigint"], help="larger ids are set aside")
+    return parser

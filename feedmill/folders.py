@@ -47,6 +47,11 @@ class Folder:
         entries = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
         return sorted(entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of some entry matches a glob pattern."""
+        matcher = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self.exists() and len(self._file_system.listStatus(self._location, matcher)) > 0
+
     def size(self) -> int:
         """The number of bytes at or below the path."""
         return self._file_system.getContentSummary(self._location).getLength()

@@ -22,13 +22,14 @@ PAUSE_JITTER = 0.2
 _HTTP_OK = 200
 
 
-def _succeeded() -> Column:
+def succeeded() -> Column:
+    """Whether a connection attempt was answered with the feed."""
     return F.col("status").eqNullSafe(_HTTP_OK)
 
 
 def of_good_connections(chunks: DataFrame, connections: DataFrame) -> DataFrame:
     """The chunks of successful connections, with their ``feed_id``. Error bodies are not feed data."""
-    return chunks.join(connections.filter(_succeeded()).select("conn_id", "feed_id"), "conn_id")
+    return chunks.join(connections.filter(succeeded()).select("conn_id", "feed_id"), "conn_id")
 
 
 def activity_spans(chunks: DataFrame, connections: DataFrame, gap: int, sums: Sequence[str] = ()) -> DataFrame:
@@ -62,10 +63,10 @@ def outages(connections: DataFrame) -> DataFrame:
 
     The failures of a run and the success after them have the same number of earlier successes.
     """
-    failed = ~_succeeded()
+    failed = ~succeeded()
     numbered = with_running(
         connections,
-        {"run": running_sum(_succeeded().cast("int"), inclusive=False)},
+        {"run": running_sum(succeeded().cast("int"), inclusive=False)},
         order=["requested_at", "conn_id"],
         by=["feed_id"],
     )
@@ -107,7 +108,7 @@ def reconnect_pauses(
             "attempt": running_count(),
             "previous": running_max(F.struct("requested_at", "conn_id", "closed_at"), inclusive=False),
         },
-        {"last_success": running_max(F.when(_succeeded(), attempt), inclusive=False)},
+        {"last_success": running_max(F.when(succeeded(), attempt), inclusive=False)},
         order=["requested_at", "conn_id"],
         by=["feed_id"],
     )

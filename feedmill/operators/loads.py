@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
+import math
+import os.path
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A backfill takes a table in this many loads.
-LOADS = 3
+from feedmill.folders import Folder
+from feedmill.sources.tables import default_batch_bytes
+
+# Even a small table is taken in this many loads, so that a trial run carries state from batch to batch.
+MIN_LOADS = 3
+
 
+def loads_for(rows: DataFrame) -> int:
+    """As many loads as there are micro-batches in the bytes of the table that the rows are from."""
+    files = rows.inputFiles()
+    if not files:
+        return MIN_LOADS
+    table = files[0] if len(files) == 1 else os.path.commonprefix(files).rpartition("/")[0]
+    size = Folder(rows.sparkSession, unquote(table)).size()
+    return max(math.ceil(size / default_batch_bytes(rows.sparkSession)), MIN_LOADS)
 
-def load_number(rows: DataFrame, position: Column, loads: int = LOADS) -> Column:
+
+def load_number(rows: DataFrame, position: Column, loads: int | None = None) -> Column:
     """An expression that numbers the loads from 0, rising with a never-null numeric ``position``."""
-    return sum(((position > bound).cast("int") for bound in _bounds(rows, position, loads)), F.lit(0))
+    bounds = _bounds(rows, position, loads)
+
+    def search(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(position <= bounds[middle], search(first, middle)).otherwise(search(middle + 1, last))
+
+    return search(0, len(bounds))
 
 
-def split_into_loads(rows: DataFrame, position: str, loads: int = LOADS) -> list[DataFrame]:
+def split_into_loads(rows: DataFrame, position: str, loads: int | None = None) -> list[DataFrame]:
     """Ranges of a never-null numeric column that together hold every row. Scans skip what lies outside one."""
     column, parts, rest = F.col(position), [], rows
     for bound in _bounds(rows, column, loads):
@@ -23,9 +48,10 @@ def split_into_loads(rows: DataFrame, position: str, loads: int = LOADS) -> list
     return [*parts, rest]
 
 
-def _bounds(rows: DataFrame, position: Column, loads: int) -> list[int]:
+def _bounds(rows: DataFrame, position: Column, loads: int | None) -> list[int]:
     """The last position of every load but the last."""
-    if loads <= 1:
+    loads = loads or loads_for(rows)
+    if loads == 1:
         return []
     shares = [load / loads for load in range(1, loads)]
     return rows.agg(F.percentile_approx(position, shares, 30 * loads)).first()[0] or []

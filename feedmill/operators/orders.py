@@ -23,28 +23,30 @@ def is_fillable(quantity: Column) -> Column:
     return quantity.isNotNull() & (quantity >= FILLS_PER_ORDER)
 
 
-def _refusal() -> Column:
-    """Why a request cannot be logged; null if it can."""
+def _refusal(misfit: Column | None) -> Column:
+    """Why a request cannot be logged; null if it can. ``misfit`` gives further reasons of a particular log."""
     price = F.col("execution_price")
     return (
         F.when(F.col("order_type").isNull() | ~F.col("order_type").isin(*ORDER_TYPES), "bad_type")
         .when(F.length("symbol") > MAX_SYMBOL_LENGTH, "bad_symbol")
         .when(price.isNotNull() & price.try_cast(PRICE_TYPE).isNull(), "bad_price")
+        .otherwise(misfit)
     )
 
 
-def faulty_requests(requests: DataFrame) -> DataFrame:
+def faulty_requests(requests: DataFrame, misfit: Column | None = None) -> DataFrame:
     """The requests with a fault, its ``reason``, and whether they are ``loggable`` all the same.
 
     An ``unfillable`` order gets an id and is logged, but has no fills. The others are refused.
     """
-    reason = F.coalesce(_refusal(), F.when(~is_fillable(F.col("quantity")), "unfillable"))
-    return requests.withColumns({"reason": reason, "loggable": _refusal().isNull()}).filter(reason.isNotNull())
+    refusal = _refusal(misfit)
+    reason = F.coalesce(refusal, F.when(~is_fillable(F.col("quantity")), "unfillable"))
+    return requests.withColumns({"reason": reason, "loggable": refusal.isNull()}).filter(reason.isNotNull())
 
 
-def accepted_requests(requests: DataFrame) -> DataFrame:
+def accepted_requests(requests: DataFrame, misfit: Column | None = None) -> DataFrame:
     """The requests that can be logged, with their price rounded half away from zero to cents."""
-    accepted = requests.filter(_refusal().isNull())
+    accepted = requests.filter(_refusal(misfit).isNull())
     return accepted.withColumn("execution_price", F.col("execution_price").try_cast(PRICE_TYPE))
 
 

@@ -57,6 +57,13 @@ def is_post() -> Column:
     return F.col("reason").isNull()
 
 
+def posts_and_deletions(records: DataFrame) -> DataFrame:
+    """The classified posts, and the delete notices, which are marked ``deleted`` and have the ``id`` they delete."""
+    deleted_id = J.as_integer(J.member(F.col("json.delete"), "status.id"))
+    columns = {"id": F.when(is_post(), F.col("id")).otherwise(deleted_id), "deleted": ~is_post()}
+    return classify_records(records, ["delete"]).withColumns(columns).filter(F.col("id").isNotNull())
+
+
 def bind_posts(records: DataFrame, fields: Sequence[str] | None = None, depth: int = 1) -> DataFrame:
     """Classify records, and add a typed column for each of the post schema's ``fields``, by default for all.
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.aggregates import total
 from feedmill.functions.text import hashtags
 from feedmill.operators.combining import look_up
 from feedmill.operators.graphs import connected_components, forest_roots, pagerank
+from feedmill.operators.running import running_count, with_running
 from feedmill.scratch import materialize
 
+# For each kind of reaction, the field that names the post reacted to.
+_REACTIONS = {"reposts": "retweeted_status.id", "quotes": "quoted_status_id", "replies": "in_reply_to_status_id"}
+
 
 def threads(posts: DataFrame) -> DataFrame:
     """Each distinct post's ``root_id``, ``depth`` and ``thread_size``, going by its first delivery.
@@ -34,6 +39,44 @@ def threads(posts: DataFrame) -> DataFrame:
     return look_up(placed, roots, "root_id").select("id", "root_id", "depth", "thread_size", "partial")
 
 
+def engagement(posts: DataFrame) -> DataFrame:
+    """For each ``post_id`` that others react to: the reactions by kind, their reach, and when they came.
+
+    A reacting post counts once, as first delivered. ``audience`` adds up the most followers that each of the
+    ``authors`` had when reacting, and ``half_at`` is when half of the reactions were in. ``captured`` tells
+    whether the post itself is among the posts.
+    """
+    time, named = F.col("received_at"), (F.col(field).alias(kind) for kind, field in _REACTIONS.items())
+    delivery = F.struct(time, F.col("user.id").alias("author"), "user.followers_count", *named)
+    firsts = materialize(posts.groupBy("id").agg(F.min_by(delivery, "arrival_no").alias("it")).select("id", "it.*"))
+    reactions = firsts.withColumn("post_id", F.explode(F.array_distinct(F.array(*_REACTIONS)))).filter("post_id != id")
+
+    per_author = reactions.groupBy("post_id", "author").agg(
+        *(F.count_if(F.col(kind) == F.col("post_id")).alias(kind) for kind in _REACTIONS),
+        F.count("*").alias("reactions"),
+        F.max(F.when(F.col("author").isNotNull(), F.col("followers_count"))).alias("followers"),
+        F.min(time).alias("first_at"),
+        F.max(time).alias("last_at"),
+    )
+    totals = per_author.groupBy("post_id").agg(
+        *(F.sum(kind).alias(kind) for kind in _REACTIONS),
+        F.count("author").alias("authors"),
+        total("followers").alias("audience"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.ceil(F.sum("reactions") / 2).alias("place"),
+    )
+    timeline = reactions.select("post_id", time.alias("half_at"), "id")
+    places = with_running(timeline, {"place": running_count()}, order=["half_at", "id"], by=["post_id"])
+    present = firsts.select(F.col("id").alias("post_id"), F.lit(True).alias("captured"))
+    return (
+        totals.join(places, ["post_id", "place"])
+        .join(present, "post_id", "left")
+        .fillna(False, ["captured"])
+        .select("post_id", "captured", *_REACTIONS, "authors", "audience", "first_at", "half_at", "last_at")
+    )
+
+
 def influence(posts: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of authors in the graph of who reposts whom, and their distinct ``reposters``."""
     reposts = posts.select("id", F.col("user.id").alias("source"), F.col("retweeted_status.user.id").alias("target"))

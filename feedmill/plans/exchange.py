@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,38 @@ from feedmill.functions.aggregates import highest_id, total
 from feedmill.functions.times import epoch_micros, utc_now
 from feedmill.operators.combining import merge_tagged
 from feedmill.operators.loads import load_number
+from feedmill.operators.orders import until_accepted
 from feedmill.scratch import job_folders, materialize, scratch_folder
-from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, configured_database
+from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, Database, configured_database
 from feedmill.sinks.tables import Batch, BatchLog
 from feedmill.sources.generated import generate_orders
 from feedmill.sources.replay import Replay, landings
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.stores.exchange import FILLS_SCHEMA, POOL_SIZE, Exchange, ExchangeSettings
-from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, SymbolTotals
+from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, OrdersToDatabase, SymbolTotals
 
 # The number of orders after which a limited gateway closes.
 GATEWAY_LIMIT = 100
 
+# The tables of an exchange that was set up by other means: their names, and user ids of 32 bits.
+EXISTING_ORDER_TABLE = replace(
+    ORDER_TABLE,
+    name="OrderLog",
+    schema=ORDER_TABLE.schema.replace("user_id bigint", "user_id int"),
+    stored_names={
+        "order_id": "orderid",
+        "execution_date": "executionDate",
+        "order_type": "orderType",
+        "execution_price": "executionPrice",
+        "user_id": "userId",
+    },
+)
+EXISTING_EXECUTION_TABLE = replace(
+    EXECUTION_TABLE,
+    name="OrderExecution",
+    stored_names={"execution_id": "executionId", "order_id": "orderId", "execution_date": "executionDate"},
+)
+
 
 def parse_gateway_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orders in a gateway's raw inbox; invalid order messages are set aside."""
@@ -86,8 +108,11 @@ def process_orders_traded_quantity(spark: SparkSession, data_dir: str) -> DataFr
 
 def process_first_hundred_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process orders until the gateway closes at its limit of 100."""
-    exchange = _process_stream(spark, data_dir, ExchangeSettings(order_limit=GATEWAY_LIMIT))
-    return exchange.orders_with_fills().select("order_id", "arrival_no", "symbol", "quantity", "fills")
+    job = OrderProcessing(*job_folders(spark), ExchangeSettings(order_limit=GATEWAY_LIMIT))
+    # The job ends by itself, so only the head of the backlog has to be sorted into loads.
+    head = materialize(until_accepted(_requests(spark, data_dir), 2 * GATEWAY_LIMIT))
+    job.backfill(Replay.in_order(head, F.col("arrival_no")))
+    return job.exchange.orders_with_fills().select("order_id", "arrival_no", "symbol", "quantity", "fills")
 
 
 def process_orders_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +199,20 @@ def load_logs_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def log_orders_to_existing_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the stream of orders into SQL tables that hold the earlier logs and generate the ids of fills.
+
+    The database is the one named in the setting ``spark.feedmill.jdbc.url``, or else one in this process.
+    """
+    with configured_database(spark) as database:
+        _set_up_existing_tables(spark, data_dir, database)
+        job = OrdersToDatabase(*job_folders(spark), database, EXISTING_ORDER_TABLE, EXISTING_EXECUTION_TABLE)
+        is_new = (F.col("order_id") > job.last_order_id()).alias("is_new")
+        job.backfill(_arriving_requests(spark, data_dir))
+        orders = job.result().withColumn("user_id", F.col("user_id").cast("bigint"))
+        return materialize(orders.select("order_id", is_new, *orders.columns[1:]))
+
+
 def stream_symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of fills and traded quantity per symbol."""
     job = SymbolTotals(*job_folders(spark), lambda: read_table(spark, data_dir, "order_log"))
@@ -225,3 +264,11 @@ def _copy_of_logs(spark: SparkSession, data_dir: str) -> Exchange:
     exchange = Exchange(scratch_folder(spark, "exchange"))
     exchange.import_logs(read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "order_executions"))
     return exchange
+
+
+def _set_up_existing_tables(spark: SparkSession, data_dir: str, database: Database) -> None:
+    orders, fills = read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "order_executions")
+    next_id = fills.agg(highest_id("execution_id")).first()[0] + 1
+    database.create(replace(EXISTING_EXECUTION_TABLE, generated="execution_id"), next_id)
+    tables = EXISTING_ORDER_TABLE, EXISTING_EXECUTION_TABLE
+    database.load_logs(orders, fills, scratch_folder(spark, "set-aside"), "earlier", tables)

@@ -155,3 +155,17 @@ MATCHED_FILLS = """
     FROM order_executions fill LEFT JOIN order_log placed ON placed.order_id = fill.order_id
         AND abs(epoch_us(fill.execution_date) - epoch_us(placed.execution_date)) <= 3600000000
     WHERE fill.execution_date IS NOT NULL"""
+
+_USER_FITS = "coalesce(user_id BETWEEN -2147483648 AND 2147483647, true)"
+
+EXTENDED_DATABASE_LOG = f"""{_processed(f"(FROM order_requests WHERE {_USER_FITS})")},
+    earlier AS (
+        FROM order_log WHERE length(order_type) <= 30 AND coalesce(length(symbol) <= 10, true) AND {_USER_FITS}),
+    taken AS (SELECT order_id FROM earlier UNION ALL SELECT order_id FROM order_executions UNION ALL SELECT 0)
+    SELECT order_id, false AS is_new, execution_date, order_type, quantity, execution_price, symbol, user_id,
+        complete_batch_date, (SELECT count(*) FROM order_executions WHERE order_id = earlier.order_id) AS fills
+    FROM earlier
+    UNION ALL
+    SELECT order_id + (SELECT max(order_id) FROM taken), true, execution_date, order_type, quantity,
+        round(execution_price, 2)::DECIMAL(5, 2), symbol, user_id, NULL, fills
+    FROM logged"""

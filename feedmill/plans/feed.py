@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.operators import feed_health, records
 from feedmill.operators.framing import frame_records
 from feedmill.operators.loads import split_into_loads
+from feedmill.operators.places import density_map
 from feedmill.scratch import scratch_folder
 from feedmill.sinks.tables import BatchLog
 from feedmill.sources.tables import read_table
@@ -63,6 +64,11 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.field_census(_records(spark, data_dir))
 
 
+def post_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the posts of each day come from, in cells of one degree."""
+    return density_map(read_table(spark, data_dir, "feed_records"))
+
+
 def upsert_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per post, after applying repeated deliveries and delete notices in several loads."""
     store = PostStore(scratch_folder(spark, "posts"))

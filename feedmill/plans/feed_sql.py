@@ -87,3 +87,27 @@ RECONNECT_PAUSES = """
     FROM attempts own ASOF LEFT JOIN (SELECT * FROM attempts WHERE status = 200) success
         ON own.feed_id = success.feed_id AND own.place > success.place
     WHERE own.pause_us IS NOT NULL"""
+
+
+def _position(value: str) -> str:
+    """A JSON value as a list of longitude and latitude, or null."""
+    numbers = f"try_cast({value} AS FLOAT[])::DOUBLE[]"
+    types = f"[json_type({value}, '$[0]'), json_type({value}, '$[1]')]"
+    return f"""CASE WHEN json_array_length({value}) = 2 AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'], {types})
+        AND abs(({numbers})[1]) <= 180 AND abs(({numbers})[2]) <= 90 THEN {numbers} END"""
+
+
+def _degree(axis: int) -> str:
+    values = f"list_transform(corners, lambda corner: corner[{axis}])"
+    return f"floor(coalesce(pin[{axis}], (list_min({values}) + list_max({values})) / 2))::INT"
+
+
+POST_DENSITY = f"""
+    WITH firsts AS (
+        SELECT received_at::DATE AS day, {json_integer("doc", "user.id")} AS author,
+            {_position("(doc -> '$.coordinates.coordinates')")} AS pin,
+            list_transform(json_extract(doc, '$.place.bounding_box.coordinates[*][*]'),
+                lambda point: {_position("point")}) AS corners
+        FROM {RAW_POSTS} QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY id))
+    SELECT day, west, south, count(*) AS posts, count(pin) AS pinned_posts, count(DISTINCT author) AS authors
+    FROM (SELECT *, {_degree(1)} AS west, {_degree(2)} AS south FROM firsts) WHERE west IS NOT NULL GROUP BY ALL"""

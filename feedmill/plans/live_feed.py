@@ -7,26 +7,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import epoch_micros, in_micros
+from feedmill.functions.times import epoch_micros
 from feedmill.operators.feed_health import IDLE_LIMIT
-from feedmill.operators.loads import LOADS
+from feedmill.operators.loads import load_number
 from feedmill.operators.tracking import TRACKED_KEYWORDS
 from feedmill.scratch import job_folders
-from feedmill.sources.generated import stepping_clock
-from feedmill.sources.replay import FeedFileReplay, Replay, landings
+from feedmill.sources.generated import recorded_clock
+from feedmill.sources.replay import FeedFileReplay, Replay
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries
-from feedmill.streaming.feed_activity import FeedSessions, IdleAlarm
-from feedmill.streaming.trending import TrendingFromWire, TrendingHashtags, TrendingWords
+from feedmill.streaming.feed_activity import FeedSessions
+from feedmill.streaming.idle_alarm import IdleAlarm
+from feedmill.streaming.standing_words import StandingWordCounts
+from feedmill.streaming.trending import MonitoredTrending, TrendingFromWire, TrendingHashtags, TrendingWords
 from feedmill.streaming.word_counts import FeedLeaderboards, HourlyTopWords, SlidingHashtagCounts, WordCounts
 
-_MICROS_PER_MILLI = 1_000
-
 
 def trending_words_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of the 15 most frequent words, from the feeds' raw response bytes."""
-    job = TrendingFromWire(*job_folders(spark), partial(read_table, spark, data_dir, "feed_connections"))
+    job = TrendingFromWire(*job_folders(spark), partial(read_table, spark, data_dir, "feed_connections"), linger=None)
     job.backfill(Replay.in_order(read_table(spark, data_dir, "feed_chunks").drop("received_at"), F.col("seq")))
     return job.result()
 
@@ -52,6 +52,20 @@ def trending_hashtags_from_files(spark: SparkSession, data_dir: str) -> DataFram
     return job.result()
 
 
+def monitor_live_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What passed each stage of the running trending job, per feed and hour, and the latest post seen."""
+    job = MonitoredTrending(*job_folders(spark))
+    job.backfill(_arriving_records(spark, data_dir))
+    return job.figures()
+
+
+def retract_edited_and_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live word counts that take words back when their post is edited, delivered again or deleted."""
+    job = StandingWordCounts(*job_folders(spark))
+    job.backfill(_arriving_records(spark, data_dir))
+    return job.result()
+
+
 def word_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact running count of every word, kept by a job that is stopped and restarted between loads."""
     job = WordCounts(*job_folders(spark))
@@ -113,21 +127,21 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_idle_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms for running feeds that sent no bytes for 90 seconds.
 
-    The capture is played against a fast clock that ticks once after each load. It ticks once more when
-    nothing is left to land, which exposes the feeds that never send again.
+    The capture is played with a clock that ticks every second, and on past the last chunk, which exposes the feeds
+    that never send again. ``raised_at`` is a time on that clock.
     """
-    connections = partial(read_table, spark, data_dir, "feed_connections")
-    chunks = read_table(spark, data_dir, "feed_chunks")
-    job = IdleAlarm(*job_folders(spark), connections)
-    millis = F.floor(epoch_micros(F.col("received_at")) / _MICROS_PER_MILLI)
-    moments = chunks.select("received_at").union(connections().select("requested_at"))
-    start, end = moments.agg(F.min(millis), F.max(millis)).first()
-    if start is not None:
-        step = max((end - start) // LOADS, in_micros(IDLE_LIMIT) // _MICROS_PER_MILLI) + 1
-        replay = Replay(chunks, F.floor((millis - start) / step))
-        for _ in landings(replay, loads=range(LOADS + 1)):
-            job.drain(replay.stream(), stepping_clock(spark, start + step, step))
-    return job.result().drop("raised_at")
+    chunks, attempts = read_table(spark, data_dir, "feed_chunks"), read_table(spark, data_dir, "feed_connections")
+    clock = recorded_clock(chunks.select("received_at").union(attempts.select("requested_at")), IDLE_LIMIT)
+    inputs = [(chunks, "received_at"), (attempts, "requested_at"), (clock, "tick")]
+    timed = [rows.withColumn("moment", epoch_micros(F.col(time))) for rows, time in inputs]
+    load = load_number(timed[0], F.col("moment"))
+    job = IdleAlarm(*job_folders(spark))
+    job.backfill(*(Replay(rows, load) for rows in timed))
+    return job.result()
+
+
+def _arriving_records(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay.in_order(read_table(spark, data_dir, "feed_records"), F.col("arrival_no"))
 
 
 def _landed_records(spark: SparkSession, data_dir: str) -> Replay:

@@ -5,9 +5,12 @@ from feedmill.plans.common_sql import (
     GOOD_CHUNKS,
     MENTIONED_KEYWORDS,
     RAW_POSTS,
+    classified,
     counts_of,
+    json_integer,
     json_string,
     ranked,
+    words_of,
 )
 
 TRENDING_WORDS = f"SELECT rank, word, cnt FROM {ranked(counts_of(RAW_POSTS))}"
@@ -73,13 +76,42 @@ FEED_SESSIONS = f"""
         sum(octet_length(chunk))::BIGINT AS bytes
     FROM numbered GROUP BY feed_id, stretch"""
 
-IDLE_ALARMS = f"""
-    WITH feeds AS (
-        SELECT feed_id, min(requested_at) AS started, max(coalesce(closed_at, 'infinity')) AS stopped
-        FROM feed_connections GROUP BY feed_id),
+IDLE_ALARMS = """
+    WITH attempts AS (SELECT *, coalesce(closed_at, 'infinity') AS open_until FROM feed_connections),
     heard AS (
-        SELECT feed_id, received_at AS silent_since FROM {GOOD_CHUNKS} WHERE octet_length(chunk) > 0
-        UNION SELECT feed_id, started FROM feeds)
-    SELECT feed_id, silent_since, silent_since + INTERVAL 90 SECOND AS due_at
-    FROM heard JOIN feeds USING (feed_id)
-    QUALIFY coalesce(lead(silent_since) OVER (PARTITION BY feed_id ORDER BY silent_since), stopped) > due_at"""
+        SELECT feed_id, received_at AS silent_since FROM feed_chunks JOIN attempts USING (conn_id)
+        WHERE status = 200 AND octet_length(chunk) > 0
+            AND received_at BETWEEN requested_at AND open_until + INTERVAL 90 SECOND
+        UNION
+        SELECT feed_id, requested_at FROM attempts own WHERE NOT EXISTS (
+            FROM attempts other WHERE other.feed_id = own.feed_id AND other.requested_at < own.requested_at
+                AND other.open_until + INTERVAL 90 SECOND >= own.requested_at)),
+    silences AS (
+        SELECT *, lead(silent_since, 1, 'infinity') OVER (PARTITION BY feed_id ORDER BY silent_since) AS ended
+        FROM heard)
+    SELECT feed_id, silent_since, min(moment) AS due_at, date_trunc('second', due_at) + INTERVAL 1 SECOND AS raised_at
+    FROM (
+        SELECT *, greatest(silent_since + INTERVAL 90 SECOND, requested_at) AS moment
+        FROM silences JOIN attempts USING (feed_id))
+    WHERE moment < least(ended, open_until) GROUP BY feed_id, silent_since"""
+
+HOURLY_FEED_FIGURES = rf"""
+    WITH records AS (
+        SELECT *, regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*') AS is_blank FROM {classified("feed_records")}),
+    sizes AS (SELECT arrival_no, count(*) AS size FROM {words_of(RAW_POSTS)} GROUP BY ALL)
+    SELECT feed_id, date_trunc('hour', received_at) AS hour_start, count(*) AS received,
+        count(*) FILTER (is_blank) AS blank, count(*) FILTER (is_post) AS posts, received - blank - posts AS rejected,
+        coalesce(sum(size), 0)::BIGINT AS words,
+        arg_max(coalesce({json_string("doc", "created_at")}, ''), arrival_no) FILTER (is_post) AS last_created_at,
+        arg_max(text[:20] || '...', arrival_no) FILTER (is_post) AS last_preview
+    FROM records LEFT JOIN sizes USING (arrival_no) GROUP BY 1, 2"""
+
+STANDING_WORD_COUNTS = f"""
+    WITH deletes AS (
+        SELECT {json_integer("doc", "delete.status.id")} AS id, min(arrival_no) AS deleted_at
+        FROM {classified("feed_records")} WHERE NOT is_post GROUP BY 1),
+    counted AS (
+        SELECT text, deleted_at IS NULL AND arrival_no = max(arrival_no) OVER (PARTITION BY id) AS stands
+        FROM {RAW_POSTS} LEFT JOIN deletes USING (id) WHERE deleted_at IS NULL OR arrival_no < deleted_at)
+    SELECT word, count(*) AS added, count(*) FILTER (NOT stands) AS retracted, count(*) FILTER (stands) AS cnt
+    FROM {words_of("counted")} GROUP BY word"""

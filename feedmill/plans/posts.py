@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +64,10 @@ def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per creation day, merged from one load per day of arrival. The last load is sent twice."""
-    posts, received = read_table(spark, data_dir, "posts"), F.col("received_at")
     table = DailyWordCounts(scratch_folder(spark, "daily-counts"))
-    days = posts.agg(F.sort_array(F.collect_set(received.cast("date")))).first()[0]
-    for day in days + days[-1:]:
-        midnight = F.lit(day.isoformat()).cast("timestamp_ntz")
-        table.apply(posts.filter((received >= midnight) & (received < midnight + timedelta(days=1))), day.isoformat())
+    loads = list(table.daily_loads(read_table(spark, data_dir, "posts")).items())
+    for day, counts in loads + loads[-1:]:
+        table.add(counts, day)
     return table.read()
 
 
@@ -85,6 +81,11 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.threads(read_table(spark, data_dir, "posts"))
 
 
+def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast each post spread through reposts, quotes and replies."""
+    return social.engagement(read_table(spark, data_dir, "posts"))
+
+
 def repost_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors scored by how much they are reposted by authors who are themselves reposted."""
     return social.influence(read_table(spark, data_dir, "posts"))

@@ -99,3 +99,24 @@ HASHTAG_CLUSTERS = """
         SELECT far, origin FROM reachable JOIN links ON near = hashtag WHERE origin < far)
     SELECT hashtag, min(origin) AS cluster, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
     FROM reachable GROUP BY hashtag"""
+
+POST_ENGAGEMENT = """
+    WITH firsts AS (FROM posts QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY id)),
+    reactions AS (
+        FROM (
+            SELECT *, unnest(list_distinct([retweeted_status.id, quoted_status_id, in_reply_to_status_id])) AS post_id
+            FROM firsts)
+        WHERE post_id <> id),
+    audiences AS (
+        SELECT post_id, sum(followers) AS audience
+        FROM (
+            SELECT post_id, max("user".followers_count) AS followers FROM reactions WHERE "user".id IS NOT NULL
+            GROUP BY post_id, "user".id)
+        GROUP BY post_id)
+    SELECT post_id, post_id IN (SELECT id FROM posts) AS captured,
+        count(*) FILTER (retweeted_status.id = post_id) AS reposts,
+        count(*) FILTER (quoted_status_id = post_id) AS quotes,
+        count(*) FILTER (in_reply_to_status_id = post_id) AS replies, count(DISTINCT "user".id) AS authors,
+        coalesce(any_value(audience), 0)::BIGINT AS audience, min(received_at) AS first_at,
+        list_sort(list(received_at))[(count(*) + 1) // 2] AS half_at, max(received_at) AS last_at
+    FROM reactions LEFT JOIN audiences USING (post_id) GROUP BY post_id"""

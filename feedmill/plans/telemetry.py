@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.combining import merge_tagged
 from feedmill.operators.sensors import heartbeats, with_latest_status
-from feedmill.scratch import job_folders
+from feedmill.scratch import job_folders, scratch_folder
 from feedmill.sources.tables import read_table, stream_table
-from feedmill.streaming.telemetry import EvenSum, MergedTelemetry, SensorMinutes, sum_even
+from feedmill.streaming.telemetry import EvenSum, MergedTelemetry, PrintedTelemetry, SensorMinutes, sum_even
 
 
 def even_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,13 @@ def merge_samples_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def print_live_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print both streams to text files, one line per message, and read the lines back."""
+    job = PrintedTelemetry(*job_folders(spark), destination=scratch_folder(spark, "printed"))
+    job.drain(*_streams(spark, data_dir))
+    return job.result()
+
+
 def stream_sensor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of both streams per sensor and minute."""
     job = SensorMinutes(*job_folders(spark))

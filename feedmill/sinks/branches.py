@@ -6,14 +6,18 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.sinks.tables import Batch
 
 Sink = Callable[[DataFrame, Batch], None]
 
+_PRINTED = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -25,15 +29,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run independent writes at the same time, wait for all of them, and raise the first failure.
+def run_together(spark: SparkSession, *writes: Callable[[], Any]) -> list:
+    """Run independent writes at the same time, wait for all, and return their results or raise the first failure.
 
     The writes stay in the caller's job group, so stopping a stream cancels them too.
     """
     with ThreadPoolExecutor(max(len(writes), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    return [write.result() for write in running]
 
 
 def fan_out(rows: DataFrame, batch: Batch, sinks: Sequence[Sink]) -> None:
@@ -50,7 +53,13 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def console(rows: DataFrame, batch: Batch, shown: int = 20) -> None:
-    """A sink that prints the head of each batch."""
-    print(f"Batch {batch}")
-    rows.show(shown, truncate=False)
+def print_lines(lines: DataFrame) -> None:
+    """Print a column of text whole. Only one partition of limited size is held at a time."""
+    for (line,) in lines.hint("rebalance").toLocalIterator():
+        print(line, flush=True)
+
+
+def console(rows: DataFrame, batch: Batch, shown: int | None = None) -> None:
+    """A sink that prints how many rows a batch has, and then each as a line of JSON, or only ``shown`` of them."""
+    print(f"Batch {batch}: {rows.count()} rows")
+    print_lines((rows if shown is None else rows.limit(shown)).select(F.to_json(F.struct("*"), _PRINTED)))

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, TimestampNTZType
 
 from feedmill.folders import Folder, as_struct, no_rows
 from feedmill.operators.loads import split_into_loads
@@ -37,7 +38,8 @@ _DERBY_DROPPED = "08006"
 class SqlTable:
     """A table's name, its Spark schema, its primary key and the limits of its text columns.
 
-    The first key column is an integer.
+    The key columns are integers. ``name`` may begin with that of a database schema. ``stored_names`` gives the
+    database's names for columns where they differ, and ``generated`` is a key column that the database fills in.
     """
 
     name: str
@@ -45,12 +47,31 @@ class SqlTable:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    stored_names: Mapping[str, str] = field(default_factory=dict)
+    generated: str | None = None
 
-    def violation(self) -> Column:
+    @property
+    def inserted(self) -> list[StructField]:
+        return [column for column in as_struct(self.schema) if column.name != self.generated]
+
+    @property
+    def range_column(self) -> str:
+        """The column by whose ranges rows are read and written."""
+        return next(name for name in self.key if name != self.generated)
+
+    def stored_name(self, column: str) -> str:
+        return self.stored_names.get(column, column)
+
+    def violation(self, ignoring: Collection[str] = ()) -> Column:
         """Which column limit a row breaks first; null if it fits the table."""
-        missing = (F.when(F.col(name).isNull(), f"{name}_missing") for name in (*self.key, *self.required))
-        too_long = (F.when(F.length(name) > limit, f"{name}_too_long") for name, limit in self.max_lengths.items())
-        return F.coalesce(*missing, *too_long)
+        narrow = [column.name for column in self.inserted if isinstance(column.dataType, IntegerType)]
+        limits = [
+            *((name, "missing", F.col(name).isNull()) for name in (*self.key, *self.required)),
+            *((name, "too_long", F.length(name) > limit) for name, limit in self.max_lengths.items()),
+            *((name, "too_large", ~F.col(name).between(-(2**31), 2**31 - 1)) for name in narrow),
+        ]
+        skipped = {*ignoring, self.generated}
+        return F.coalesce(*(F.when(broken, f"{name}_{fault}") for name, fault, broken in limits if name not in skipped))
 
 
 ORDER_TABLE = SqlTable(
@@ -77,23 +98,33 @@ class Database:
         self._properties = dict(properties or {})
         self._connections = min(connections, spark.sparkContext.defaultParallelism)
         self._is_derby = url.startswith("jdbc:derby:")
+        self._is_mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
 
-    def create(self, table: SqlTable) -> None:
+    def create(self, table: SqlTable, first_generated: int = 1) -> None:
         """Create a table with its types and primary key, unless it exists."""
-        columns = ", ".join(self._definition(table, column) for column in as_struct(table.schema))
+        columns = ", ".join(self._definition(table, column, first_generated) for column in as_struct(table.schema))
+        key = ", ".join(map(table.stored_name, table.key))
         with closing(_open_connection(self._spark, self._url, self._properties)) as connection:
             catalog = connection.getMetaData()
-            stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            if not catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next():
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            schema, _, name = (name.lower() if catalog.storesLowerCaseIdentifiers() else name).rpartition(".")
+            if not catalog.getTables(connection.getCatalog(), schema or connection.getSchema(), name, None).next():
                 with closing(connection.createStatement()) as statement:
-                    statement.execute(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({', '.join(table.key)}))")
-
-    def load_logs(self, orders: DataFrame, fills: DataFrame, set_aside: Folder, load: Batch) -> None:
+                    statement.execute(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
+
+    def load_logs(
+        self,
+        orders: DataFrame,
+        fills: DataFrame,
+        set_aside: Folder,
+        load: Batch,
+        tables: tuple[SqlTable, SqlTable] = (ORDER_TABLE, EXECUTION_TABLE),
+    ) -> None:
         """Create both tables if need be, and insert the orders and then the fills.
 
         Rows that break a column limit are written below ``set_aside`` instead, with a ``reason``.
         """
-        for table, rows in ((ORDER_TABLE, orders), (EXECUTION_TABLE, fills)):
+        for table, rows in zip(tables, (orders, fills)):
             self.create(table)
             classified, fits = rows.withColumn("reason", table.violation()), F.col("reason").isNull()
             BatchLog(set_aside / table.name, classified.schema).append(classified.filter(~fits), load)
@@ -108,11 +139,12 @@ class Database:
         """Insert, by column name, the rows whose keys are not stored yet. Stored rows are not updated.
 
         A task that is lost just after its commit would run again and hit the primary key. The insert
-        then starts over from what is still missing.
+        then starts over from what is still missing. Where the database generates part of the key, rows are
+        told apart by their other integers, and a repeated task is made to fail since no key would stop it.
         """
         for attempt in range(1, _ATTEMPTS + 1):
             try:
-                self._insert_missing(table, rows.select(*as_struct(table.schema).names))
+                self._insert_missing(table, rows.select(*(column.name for column in table.inserted)))
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _ATTEMPTS:
@@ -120,23 +152,31 @@ class Database:
                 _log.warning("attempt %d to load %s failed; loading what is still missing", attempt, table.name)
 
     def read(self, table: SqlTable) -> DataFrame:
-        """All rows, read in parallel by ranges of the first key column."""
-        key = table.key[0]
-        bounds = self._reader().option("query", f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}")
-        return self._read_range(table, *bounds.load().first())
+        """All rows, read in parallel by ranges of a key column."""
+        return self._read_range(table, *self.bounds(table, table.range_column))
+
+    def bounds(self, table: SqlTable, column: str) -> tuple[int | None, int | None]:
+        """The lowest and the highest value of a column, as the database finds them."""
+        name = table.stored_name(column)
+        query = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table.name}"
+        return tuple(self._reader().option("query", query).load().first())
 
     @scratch_scope()
     def _insert_missing(self, table: SqlTable, rows: DataFrame) -> None:
-        stored = self._read_range(table, *rows.agg(F.min(table.key[0]), F.max(table.key[0])).first())
-        missing, count = materialize_measured(rows.join(stored, list(table.key), "left_anti"), F.count("*"))
+        key = table.range_column
+        stored = self._read_range(table, *rows.agg(F.min(key), F.max(key)).first())
+        missing, count = materialize_measured(_not_among(table, rows, stored), F.count("*"))
         if not count:
             return
         waves = math.ceil(count / (self._connections * ROWS_PER_TRANSACTION))
-        for wave in split_into_loads(missing, table.key[0], waves):
+        for wave in split_into_loads(missing, key, waves):
             for part in self._insertable_parts(table, wave):
-                # Each connection gets its own range of keys, in order, so they do not contend for index pages.
-                ranges = part.repartitionByRange(self._connections, *table.key).sortWithinPartitions(*table.key)
-                writer = ranges.write.option("batchsize", _ROWS_PER_CALL)
+                if table.generated:
+                    shares = _first_attempts_only(part.coalesce(self._connections))
+                else:
+                    # Each connection gets its own range of keys, in order, so they do not contend for index pages.
+                    shares = part.repartitionByRange(self._connections, *table.key).sortWithinPartitions(*table.key)
+                writer = shares.toDF(*map(table.stored_name, shares.columns)).write.option("batchsize", _ROWS_PER_CALL)
                 writer.jdbc(self._url, table.name, "append", self._properties)
 
     def _insertable_parts(self, table: SqlTable, rows: DataFrame) -> list[DataFrame]:
@@ -151,24 +191,50 @@ class Database:
     def _read_range(self, table: SqlTable, lowest: int | None, highest: int | None) -> DataFrame:
         if lowest is None:
             return no_rows(self._spark, table.schema)
-        key = table.key[0]
+        key, schema = table.stored_name(table.range_column), as_struct(table.schema)
         split = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest}
         rows = self._reader().options(dbtable=table.name, numPartitions=self._connections, **split).load()
-        return rows.filter(F.col(key).between(lowest, highest)).to(as_struct(table.schema))
+        columns = (F.col(table.stored_name(name)).alias(name) for name in schema.names)
+        return rows.filter(F.col(key).between(lowest, highest)).select(*columns).to(schema)
 
     def _reader(self) -> DataFrameReader:
         options = {"url": self._url, "preferTimestampNTZ": "true", "fetchsize": _ROWS_PER_CALL, **self._properties}
         return self._spark.read.format("jdbc").options(**options)
 
-    def _definition(self, table: SqlTable, column: StructField) -> str:
+    def _definition(self, table: SqlTable, column: StructField, first_generated: int) -> str:
         if column.name in table.max_lengths:
             # Derby counts UTF-16 units, of which one character may need two.
             sql_type = f"VARCHAR({table.max_lengths[column.name] * (2 if self._is_derby else 1)})"
         elif isinstance(column.dataType, TimestampNTZType):
-            sql_type = "DATETIME(6)" if self._url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else "TIMESTAMP"
+            sql_type = "DATETIME(6)" if self._is_mysql else "TIMESTAMP"
         else:
             sql_type = column.dataType.simpleString().upper()
-        return f"{column.name} {sql_type}{' NOT NULL' if column.name in (*table.key, *table.required) else ''}"
+        if column.name in (*table.key, *table.required):
+            sql_type += " NOT NULL"
+        if column.name == table.generated:
+            identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {first_generated})"
+            sql_type += f" {'AUTO_INCREMENT' if self._is_mysql else identity}"
+        return f"{table.stored_name(column.name)} {sql_type}"
+
+
+def _not_among(table: SqlTable, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    if not table.generated:
+        return rows.join(stored, list(table.key), "left_anti")
+    # Times are not compared, since a database may round them.
+    integers = [column.name for column in table.inserted if isinstance(column.dataType, IntegralType)]
+    copy_no = F.row_number().over(Window.partitionBy(*integers).orderBy(*rows.columns))
+    numbered, stored = (side.withColumn("copy_no", copy_no) for side in (rows, stored))
+    same = [numbered[name].eqNullSafe(stored[name]) for name in (*integers, "copy_no")]
+    return numbered.join(stored, same, "left_anti").drop("copy_no")
+
+
+def _first_attempts_only(rows: DataFrame) -> DataFrame:
+    def refuse_repeats(batches: Iterator) -> Iterator:
+        if TaskContext.get().attemptNumber():
+            raise RuntimeError("an earlier attempt at this task may have committed its rows")
+        yield from batches
+
+    return rows.mapInArrow(refuse_repeats, rows.schema)
 
 
 def _open_connection(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:

@@ -9,16 +9,18 @@ file system with atomic renames, and one writing job per table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import count, takewhile
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.folders import Folder, as_struct
 
 BATCH_COLUMN = "batch"
+_VERSION_DIGITS = 9
 
 Batch = int | str
 
@@ -38,6 +40,10 @@ class BatchLog:
     def has(self, batch: Batch) -> bool:
         return self.batch_folder(batch).exists()
 
+    def wrote(self, batch: Batch) -> bool:
+        """Whether this very object stored the batch, and may thus delete it."""
+        return str(batch) in self._written_here
+
     def batches(self) -> list[str]:
         """The names of the stored batches."""
         return self.folder.names(f"{BATCH_COLUMN}=")
@@ -51,6 +57,14 @@ class BatchLog:
         attempt.move_to(self.batch_folder(batch))
         self._written_here.add(str(batch))
 
+    def append_measured(self, rows: DataFrame, batch: Batch, *measures: Column) -> dict[str, Any]:
+        """Like :meth:`append`, and return named aggregates of the stored batch, taken while it is written."""
+        if self.has(batch):
+            return self.read_batches(batch).agg(*measures).first().asDict()
+        observation = Observation()
+        self.append(rows.observe(observation, *measures), batch)
+        return observation.get
+
     def read(self) -> DataFrame:
         """All rows."""
         return self.folder.read(self.schema)
@@ -120,6 +134,30 @@ class _Part(NamedTuple):
         return "-".join(map(str, self))
 
 
+class _NameSet:
+    """Batch names as empty folders. One folder stands for all numbers from 0 up to the first that is missing."""
+
+    def __init__(self, folder: Folder):
+        self._names, self._bounds = folder / "named", folder / "below"
+        self._own_bound: Folder | None = None
+
+    def __contains__(self, name: str) -> bool:
+        is_number = name.isdigit() and name == str(int(name))
+        return (is_number and int(name) < self._bound()) or (self._names / name).exists()
+
+    def add(self, names: set[str]) -> None:
+        numbers = list(takewhile(names.__contains__, map(str, count(self._bound()))))
+        for name in names.difference(numbers):
+            (self._names / name).create()
+        if numbers:
+            superseded, self._own_bound = self._own_bound, (self._bounds / str(int(numbers[-1]) + 1)).create()
+            if superseded:
+                superseded.remove()
+
+    def _bound(self) -> int:
+        return max(map(int, self._bounds.names()), default=0)
+
+
 class KeyedTable:
     """A table of current rows per key, changed by batches in any order.
 
@@ -133,14 +171,14 @@ class KeyedTable:
         self, folder: Folder, schema: StructType | str, combine: Callable[[DataFrame], DataFrame], fold_every: int = 8
     ):
         self._log = BatchLog(folder, schema)
-        self._folded_batches = folder / "_folded"
+        self._folded_batches = _NameSet(folder / "_folded")
         self._combine = combine
         self._fold_every = fold_every
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
         """Apply a batch of changes that are already combined among themselves, unless it has been applied."""
         name, parts = checked_name(batch), self._parts()
-        if any(part.batch == name for part in parts) or (self._folded_batches / name).exists():
+        if any(part.batch == name for part in parts) or name in self._folded_batches:
             return
         number = parts[-1].last + 1 if parts else 1
         parts.append(_Part(number, number, 0, name))
@@ -174,9 +212,7 @@ class KeyedTable:
     def _fold(self, parts: list[_Part]) -> _Part:
         # What this fold supersedes stays until the next one, for readers that are under way.
         self._log.discard(set(self._log.batches()) - set(map(str, self._parts())))
-        for part in parts:
-            if part.batch:
-                (self._folded_batches / part.batch).create()
+        self._folded_batches.add({part.batch for part in parts if part.batch})
         folded = _Part(parts[0].first, parts[-1].last, parts[0].level + 1)
         self._log.append(self._combined(parts), str(folded))
         return folded
@@ -192,25 +228,31 @@ class PartitionedTable:
     def __init__(self, folder: Folder, schema: StructType | str, partition: str):
         self._log = BatchLog(folder, schema, [partition])
         self._partition = partition
+        self._contents: dict[str, list[str]] = {}
 
     def has(self, batch: Batch) -> bool:
-        return any(version.partition("-")[2] == str(batch) for version in self._log.batches())
+        return self._log.folder.has_match(f"{BATCH_COLUMN}={'[0-9]' * _VERSION_DIGITS}-{checked_name(batch)}")
 
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Replace the partitions that occur in ``rows``, unless this batch has been applied already."""
         if not self.has(batch):
             newest = max((int(version.partition("-")[0]) for version in self._log.batches()), default=0)
-            self._log.append(rows, f"{newest + 1:09}-{batch}")
+            self._log.append(rows, f"{newest + 1:0{_VERSION_DIGITS}}-{batch}")
 
     def partitions(self) -> dict[str, Folder]:
         """The folder with the newest copy of each partition. The table's owner may delete the other copies."""
-        prefix = f"{self._partition}="
-        versions = map(self._log.batch_folder, self._log.batches())
-        return {value: version / f"{prefix}{value}" for version in versions for value in version.names(prefix)}
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._log.folder.read(self._log.schema, self.partitions().values())
+        prefix, folder_of = f"{self._partition}=", self._log.batch_folder
+        # A stored version never changes, so each is listed once.
+        self._contents = {
+            version: self._contents.get(version) or folder_of(version).names(prefix) for version in self._log.batches()
+        }
+        newest = {value: version for version, values in self._contents.items() for value in values}
+        return {value: folder_of(version) / f"{prefix}{value}" for value, version in newest.items()}
+
+    def read(self, values: Collection[str] | None = None) -> DataFrame:
+        """The current rows; with ``values``, only the files of those partitions are listed and read."""
+        chosen = (folder for value, folder in self.partitions().items() if values is None or value in values)
+        return self._log.folder.read(self._log.schema, chosen)
 
 
 class RevisableLog(BatchLog):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.draws import DEFAULT_SEED, draw, nth
-from feedmill.functions.times import from_epoch_micros, utc_now
+from feedmill.functions.times import MICROS_PER_SECOND, epoch_micros, floor_to, from_epoch_micros, in_micros, utc_now
 from feedmill.schemas import ORDER_TYPES, PRICE_TYPE, UNASSIGNED_ID
 
 # The values of generated orders; each range leaves out its upper end.
@@ -53,14 +53,17 @@ def wall_clock(spark: SparkSession, every_seconds: int = 1) -> DataFrame:
     Merged into another stream, it makes micro-batches run while that stream is silent.
     """
     seconds = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
-    return _ticks(seconds.filter(F.col("value") % every_seconds == 0))
+    ticks = seconds.filter(F.col("value") % every_seconds == 0)
+    return ticks.select(from_epoch_micros(F.unix_micros("timestamp")).alias("tick"))
 
 
-def stepping_clock(spark: SparkSession, start_ms: int, step_ms: int) -> DataFrame:
-    """A clock for replays: one ``tick`` per micro-batch, each ``step_ms`` after the one before."""
-    options = {"rowsPerBatch": 1, "numPartitions": 1, "startTimestamp": start_ms, "advanceMillisPerBatch": step_ms}
-    return _ticks(spark.readStream.format("rate-micro-batch").options(**options).load())
+def recorded_clock(moments: DataFrame, reach: timedelta) -> DataFrame:
+    """A clock for replays: a ``tick`` at every whole second until ``reach`` after any time in the only column.
 
-
-def _ticks(rate: DataFrame) -> DataFrame:
-    return rate.select(from_epoch_micros(F.unix_micros("timestamp")).alias("tick"))
+    It skips the stretches in which nothing happened, so its size does not depend on how far apart the times are.
+    """
+    cell = (in_micros(reach) // MICROS_PER_SECOND + 2) * MICROS_PER_SECOND
+    start = floor_to(epoch_micros(moments[0]), cell)
+    cells = moments.select(F.explode(F.array(start, start + cell)).alias("start")).distinct()
+    seconds = F.sequence("start", F.col("start") + (cell - 1), F.lit(MICROS_PER_SECOND))
+    return cells.select(F.explode(seconds).alias("second")).select(from_epoch_micros(F.col("second")).alias("tick"))

@@ -1,17 +1,17 @@
 """Backfilling a streaming job from a stored table.
 
-A table's files hold its rows in no useful order. A replay sorts them into a few consecutive loads in
+A table's files hold its rows in no useful order. A replay sorts them into consecutive loads in
 one pass without a shuffle, and then lets the loads land in a watched folder one after the other. Each
 load has as many files as the table has splits, so it is read in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
-from feedmill.operators.loads import LOADS, load_number
+from feedmill.operators.loads import load_number
 from feedmill.schemas import RECORD_DELIMITER
 from feedmill.scratch import scratch_folder
 from feedmill.sources.tables import stream_feed_files
@@ -31,8 +31,8 @@ class Replay:
         self.loads = sorted(map(int, self._waiting.names(f"{_LOAD}=")))
 
     @classmethod
-    def in_order(cls, rows: DataFrame, position: Column, loads: int = LOADS) -> Replay:
-        """A replay in the order of a never-null numeric expression."""
+    def in_order(cls, rows: DataFrame, position: Column, loads: int | None = None) -> Replay:
+        """A replay in the order of a never-null numeric expression, by default in loads of one micro-batch each."""
         return cls(rows, load_number(rows, position, loads))
 
     def stream(self) -> DataFrame:
@@ -64,13 +64,10 @@ class FeedFileReplay(Replay):
         rows.select("payload", _LOAD).write.partitionBy(_LOAD).text(self._waiting.path, lineSep=RECORD_DELIMITER)
 
 
-def landings(*replays: Replay, loads: Iterable[int] | None = None) -> Iterator[int]:
-    """Land the loads of several replays in step, pausing after each load number, and close the replays.
-
-    By default, only the numbers that have rows get a pause.
-    """
+def landings(*replays: Replay) -> Iterator[int]:
+    """Land the loads of several replays in step, pausing after each load number, and close the replays."""
     try:
-        for load in loads or sorted({load for replay in replays for load in replay.loads}):
+        for load in sorted({load for replay in replays for load in replay.loads}):
             for replay in replays:
                 replay.land(load)
             yield load

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table's own files as a stream, in no particular order and without copying them."""
     # The braces make the path a pattern, which the file source accepts for a file as well as a folder.
-    reader = _watch(spark, default_batch_bytes(spark)).schema(TABLES[name])
+    reader = _watch(spark).schema(TABLES[name])
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
@@ -32,7 +32,7 @@ def stream_inbox(
 ) -> DataFrame:
     """Rows of the table ``name`` as files land in a folder, oldest files first.
 
-    ``batch_bytes`` limits how much one micro-batch takes; by default it takes all that has landed.
+    ``batch_bytes`` limits how much one micro-batch takes, by default to :func:`default_batch_bytes`.
     """
     return _watch(spark, batch_bytes).schema(TABLES[name]).format(file_format).load(path)
 
@@ -44,8 +44,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_feed_files(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """Like :func:`read_feed_files`, as files land. A backlog is taken ``batch_bytes`` at a time."""
-    reader = _watch(spark, batch_bytes or default_batch_bytes(spark))
-    return _feed_records(reader.text(path, lineSep=RECORD_DELIMITER))
+    return _feed_records(_watch(spark, batch_bytes).text(path, lineSep=RECORD_DELIMITER))
 
 
 def default_batch_bytes(spark: SparkSession) -> int:
@@ -53,9 +52,9 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return 4 * _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _watch(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+def _watch(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    return reader.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(spark))
 
 
 def _feed_records(lines: DataFrame) -> DataFrame:

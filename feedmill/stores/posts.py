@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.folders import Folder
-from feedmill.functions import json_values as J
 from feedmill.functions.text import DEFAULT_RULE, WordRule
 from feedmill.functions.times import creation_time
-from feedmill.operators.records import bind_posts, classify_records, is_post
+from feedmill.operators.records import bind_posts, is_post, posts_and_deletions
 from feedmill.operators.words import add_counts, count_words
 from feedmill.schemas import post_schema
-from feedmill.scratch import materialize_measured
+from feedmill.scratch import materialize, release, scratch_folder
 from feedmill.sinks.tables import BATCH_COLUMN, Batch, BatchLog, KeyedTable, PartitionedTable, checked_name
 
 
@@ -72,16 +71,8 @@ class PostStore:
 
     def apply(self, records: DataFrame, load: Batch) -> None:
         """Apply the posts and delete notices of a load."""
-        deleted_id = J.as_integer(J.member(F.col("json.delete"), "status.id"))
-        changes = classify_records(records, ["delete"]).select(
-            F.when(is_post(), F.col("id")).otherwise(deleted_id).alias("id"),
-            "arrival_no",
-            "text",
-            F.lit(1).alias("deliveries"),
-            F.col("received_at").alias("first_received_at"),
-            (~is_post()).alias("deleted"),
-        )
-        self._table.merge(self._combine(changes.filter(F.col("id").isNotNull())), load)
+        changes = posts_and_deletions(records).withColumn("deliveries", F.lit(1))
+        self._table.merge(self._combine(changes.withColumnRenamed("received_at", "first_received_at")), load)
 
     def compact(self) -> None:
         """Fold all loads into one stored row per id."""
@@ -147,19 +138,35 @@ class DailyWordCounts:
     A post with an unreadable creation time counts on the day of its arrival.
     """
 
+    _SCHEMA = "day date, word string, cnt bigint"
+
     def __init__(self, folder: Folder, rule: WordRule = DEFAULT_RULE):
-        self._table = PartitionedTable(folder, "day date, word string, cnt bigint", "day")
+        self._table = PartitionedTable(folder, self._SCHEMA, "day")
         self._rule = rule
 
     def apply(self, posts: DataFrame, load: Batch) -> None:
         """Add a load's word counts. Only the days that it has words for are read and rewritten."""
-        if self._table.has(load):
-            return
-        day = F.coalesce(creation_time(F.col("created_at")), "received_at").cast("date")
-        counts = count_words(posts.select(day.alias("day"), "text"), ["day"], self._rule)
-        added, days = materialize_measured(counts, F.to_json(F.collect_set("day")))
-        stored = self._table.read().filter(F.array_contains(F.from_json(F.lit(days), "array<date>"), F.col("day")))
-        self._table.replace(add_counts(stored.unionByName(added), ["day"]), load)
+        if not self._table.has(load):
+            counts = materialize(self._count(posts))
+            self.add(counts, load)
+            release(counts)
+
+    def daily_loads(self, posts: DataFrame) -> dict[str, DataFrame]:
+        """The counts of each day of arrival, for :meth:`add`, from one scan of posts in any order."""
+        counts = self._count(posts.withColumn("arrived", F.col("received_at").cast("date")), "arrived")
+        folder = scratch_folder(posts.sparkSession, "daily-loads")
+        counts.write.partitionBy("arrived").parquet(folder.path)
+        return {day: (folder / f"arrived={day}").read(self._SCHEMA) for day in folder.names("arrived=")}
+
+    def add(self, counts: DataFrame, load: Batch) -> None:
+        """Add stored counts ``(day, word, cnt)``, unless this load has been added already."""
+        if not self._table.has(load):
+            days = set(counts.agg(F.collect_set(F.col("day").cast("string"))).first()[0])
+            self._table.replace(add_counts(self._table.read(days).unionByName(counts), ["day"]), load)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _count(self, posts: DataFrame, *by: str) -> DataFrame:
+        day = F.coalesce(creation_time(F.col("created_at")), "received_at").cast("date")
+        return count_words(posts.withColumn("day", day), [*by, "day"], self._rule)

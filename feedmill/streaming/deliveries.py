@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,35 +20,47 @@ class FirstSightings:
     Keys that must be remembered for good would make a state store as large as the data, so the log
     itself is the memory. The first of ``keys`` must be a never-null integer that tends to rise, such as a
     time or an id. Each batch is stored under its range of that integer, and a new batch reads only the
-    key columns of those whose range meets its own.
+    key columns of those whose range meets its own. With ``memory``, batches are deleted once a later one
+    begins that far above their range.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str] = (), memory: int | None = None
+    ):
         self._log = BatchLog(folder, schema)
         self._keys = list(keys)
         self._order = list(order)
+        self._memory = memory
+        self._ranges: dict[str, tuple[int, ...]] = {}
+        self._next_batch: int | None = None
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Log the rows with new keys and return them. A repeated batch returns the same rows again."""
+        # The stored batches are listed only when this object has not seen the one before.
+        if batch != self._next_batch:
+            self._ranges = {name: tuple(map(int, name.split("_")[1:])) for name in self._log.batches()}
+        self._next_batch = batch + 1
         leading = F.col(self._keys[0])
         lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
         if lowest is None:
             return self._log.read_batches()
-        seen = self._log.read_batches(*self._overlapping(lowest, highest)).filter(leading.between(lowest, highest))
+        overlapping = (name for name, (start, end) in self._ranges.items() if start <= highest and end >= lowest)
+        seen = self._log.read_batches(*overlapping).filter(leading.between(lowest, highest))
         firsts = top_k(rows, 1, self._order, self._keys) if self._order else rows.dropDuplicates(self._keys)
         same_key = [firsts[key].eqNullSafe(seen[key]) for key in self._keys]
         name = f"{batch}_{lowest}_{highest}"
         self._log.append(firsts.join(seen, same_key, "left_anti"), name)
+        self._ranges[name] = lowest, highest
+        if self._memory is not None:
+            self._forget_below(lowest - self._memory)
         return self._log.read_batches(name)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def _overlapping(self, lowest: int, highest: int) -> Iterator[str]:
-        for name in self._log.batches():
-            _, start, end = map(int, name.split("_"))
-            if start <= highest and end >= lowest:
-                yield name
+    def _forget_below(self, bound: int) -> None:
+        self._log.discard(name for name, (_, end) in self._ranges.items() if end < bound)
+        self._ranges = {name: (start, end) for name, (start, end) in self._ranges.items() if end >= bound}
 
 
 class FirstDeliveries(StreamJob):

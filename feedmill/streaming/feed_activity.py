@@ -1,8 +1,4 @@
-"""Watching when feeds are active and when they fall silent.
-
-Both jobs read a stream of chunks in the order of ``received_at``. ``connections`` returns the current
-table of connection attempts, and is called for every batch; it may leave out attempts that closed long ago.
-"""
+"""Watching when feeds are active."""
 
 from __future__ import annotations
 
@@ -17,7 +13,7 @@ from feedmill.folders import Folder
 from feedmill.functions.times import epoch_micros, from_epoch_micros, in_micros
 from feedmill.operators.feed_health import IDLE_LIMIT, activity_spans
 from feedmill.operators.spans import merge_spans
-from feedmill.sinks.branches import Sink, cached
+from feedmill.sinks.branches import cached
 from feedmill.sinks.tables import BatchLog, Snapshots
 from feedmill.streaming.deliveries import FirstSightings
 from feedmill.streaming.job import StreamJob
@@ -32,11 +28,20 @@ def _outlines(chunks: DataFrame) -> DataFrame:
 class FeedSessions(StreamJob):
     """Each feed's stretches of activity, which end at a pause longer than ``limit``.
 
-    Ended sessions are appended to a table; each feed's latest is carried to the next batch.
+    It reads a stream of chunks in the order of ``received_at``. ``connections`` returns the current table of
+    connection attempts, and is called for every batch; it may leave out attempts that closed long ago.
+
+    Ended sessions are appended to a table; each feed's latest is carried to the next batch. A chunk is known as a
+    repeat until the stream has moved ``memory`` past it.
     """
 
     def __init__(
-        self, output: Folder, checkpoint: Folder, connections: Callable[[], DataFrame], limit: timedelta = IDLE_LIMIT
+        self,
+        output: Folder,
+        checkpoint: Folder,
+        connections: Callable[[], DataFrame],
+        limit: timedelta = IDLE_LIMIT,
+        memory: timedelta = timedelta(days=1),
     ):
         super().__init__(output, checkpoint)
         self._connections = connections
@@ -44,9 +49,8 @@ class FeedSessions(StreamJob):
         session = "feed_id bigint, first bigint, last bigint, chunks bigint, bytes bigint"
         self._ended = BatchLog(output / "ended", session)
         self._open = Snapshots(output / "open", session)
-        self._chunks = FirstSightings(
-            output / "seen", "time bigint, conn_id bigint, seq bigint, bytes bigint", keys=["time", "conn_id", "seq"]
-        )
+        outline = "time bigint, conn_id bigint, seq bigint, bytes bigint"
+        self._chunks = FirstSightings(output / "seen", outline, ["time", "conn_id", "seq"], memory=in_micros(memory))
 
     def result(self) -> DataFrame:
         """All sessions, the open ones included."""
@@ -69,84 +73,3 @@ class FeedSessions(StreamJob):
         with cached(merged) as sessions:
             self._ended.append(sessions.filter(F.col("next_first").isNotNull()), batch)
             self._open.save(sessions.filter(F.col("next_first").isNull()), batch)
-
-
-class IdleAlarm(StreamJob):
-    """Raises one alarm for each time that a running feed sends no bytes for longer than ``limit``.
-
-    It takes two streams: the chunks, and a clock from :mod:`feedmill.sources.generated`. The clock keeps
-    batches coming, so an alarm is raised at the first tick after the limit even if no feed ever sends
-    again. ``notify`` gets the alarms of each batch that has any, at least once.
-
-    A feed runs from its first connection attempt, so one that never sends is reported too, and through
-    its reconnects. It has stopped once all its attempts are closed, and its silence is then no fault.
-    """
-
-    def __init__(
-        self,
-        output: Folder,
-        checkpoint: Folder,
-        connections: Callable[[], DataFrame],
-        limit: timedelta = IDLE_LIMIT,
-        notify: Sink | None = None,
-    ):
-        super().__init__(output, checkpoint)
-        self._connections = connections
-        self._gap = in_micros(limit)
-        self._notify = notify
-        self._last_heard = Snapshots(output / "last_heard", "feed_id bigint, heard bigint, alarmed boolean")
-        self._alarms = BatchLog(
-            output / "alarms",
-            "feed_id bigint, silent_since timestamp_ntz, due_at timestamp_ntz, raised_at timestamp_ntz",
-        )
-
-    def result(self) -> DataFrame:
-        """All alarms: when the silence began, when it reached the limit, and the tick that noticed."""
-        return self._alarms.read()
-
-    def _writers(self, chunks: DataFrame, clock: DataFrame) -> dict[str, DataStreamWriter]:
-        ticks = clock.select(epoch_micros(F.col("tick")).alias("time"))
-        events = _outlines(chunks).filter(F.col("bytes") > 0).unionByName(ticks, allowMissingColumns=True)
-        return {"alarms": events.select("time", "conn_id").writeStream.foreachBatch(self._check)}
-
-    def _check(self, events: DataFrame, batch: int) -> None:
-        # Only ticks move the clock ahead, or one chunk dated in the future would alarm every feed.
-        latest_tick = F.max(F.when(F.col("conn_id").isNull(), F.col("time")))
-        now = events.agg(F.coalesce(latest_tick, F.min("time"))).first()[0]
-        if now is None:
-            return
-        last = F.col("last")
-        with cached(self._silences(events, now, self._last_heard.latest(before=batch))) as silences:
-            alarms = silences.filter(F.col("overdue") & ~F.col("reported")).select(
-                "feed_id",
-                from_epoch_micros(last).alias("silent_since"),
-                from_epoch_micros(last + self._gap).alias("due_at"),
-                from_epoch_micros(F.lit(now)).alias("raised_at"),
-            )
-            if not alarms.isEmpty():
-                self._alarms.append(alarms, batch)
-                if self._notify:
-                    self._notify(self._alarms.read_batches(batch), batch)
-            state = {"heard": last, "alarmed": F.col("overdue") | F.col("reported")}
-            self._last_heard.save(silences.filter(F.col("next_first").isNull()).withColumns(state), batch)
-
-    def _silences(self, events: DataFrame, now: int, last_heard: DataFrame) -> DataFrame:
-        """The silence after each stretch of activity: whether it is ``overdue``, and was ``reported`` before."""
-        connections = self._connections()
-        feeds = connections.groupBy("feed_id").agg(
-            F.min(epoch_micros(F.col("requested_at"))).alias("started"),
-            # "least" skips nulls, so an attempt that is still open runs until now.
-            F.max(F.least(epoch_micros(F.col("closed_at")), F.lit(now))).alias("runs_until"),
-        )
-        watched = feeds.join(last_heard, "feed_id", "full")
-        since = F.coalesce("heard", F.when(F.col("started") <= now, F.col("started")))
-        signs_of_life = activity_spans(events, connections, self._gap).unionByName(
-            watched.select("feed_id", since.alias("first"), since.alias("last")).dropna()
-        )
-        overdue = F.col("next_first").isNotNull() | (F.col("runs_until") - F.col("last") > self._gap)
-        reported = (F.col("last") < F.col("heard")) | (F.col("alarmed") & (F.col("last") == F.col("heard")))
-        return (
-            merge_spans(signs_of_life, "feed_id", self._gap)
-            .join(watched, "feed_id")
-            .withColumns({"overdue": overdue.eqNullSafe(True), "reported": reported.eqNullSafe(True)})
-        )

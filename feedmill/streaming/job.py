@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.folders import Folder
-from feedmill.session import default_settings, runs_on_one_machine
+from feedmill.session import default_settings
 from feedmill.sinks.branches import cached, discard
 from feedmill.sources.replay import Replay, landings
 
@@ -21,8 +22,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a local disk, the default manager starts several processes for every file that it renames.
-_LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _POLL_SECONDS = 0.2
 
 
@@ -54,36 +53,59 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> None:
         """Process the input that is there now, and return."""
-        with default_settings(self.spark, _settings(self.spark)):
-            for writer in self._prepared(streams):
-                self.wait([writer.trigger(availableNow=True).start()])
+        queries, helpers = self._launch(streams, availableNow=True)
+        with _stopping([*queries, *helpers]):
+            for query in queries:
+                self.wait([query])
 
     def start(self, *streams: DataFrame, every: str = "10 seconds") -> list[StreamingQuery]:
         """Keep processing input in the background, one micro-batch per interval at most."""
-        with default_settings(self.spark, _settings(self.spark)):
-            return [writer.trigger(processingTime=every).start() for writer in self._prepared(streams)]
+        queries, helpers = self._launch(streams, processingTime=every)
+        return [*queries, *helpers]
 
     def wait(self, queries: list[StreamingQuery]) -> None:
         """Block until a query ends or fails or the job is finished, then stop all of them."""
-        try:
+        with _stopping(queries):
             while not any(query.awaitTermination(_POLL_SECONDS) for query in queries) and not self.is_finished():
                 continue
-        finally:
-            for query in queries:
-                query.stop()
 
     def backfill(self, *replays: Replay) -> None:
-        """Process stored tables load by load, stopping and resuming from the checkpoint in between."""
-        streams = [replay.stream() for replay in replays]
-        for _ in landings(*replays):
-            self.drain(*streams)
-            if self.is_finished():
-                break
+        """Process stored tables load by load.
 
-    def _prepared(self, streams: tuple[DataFrame, ...]) -> list[DataStreamWriter]:
+        The job is stopped after the first load and resumed from its checkpoint, which shows early on that a long
+        backfill could be resumed. With several inputs it stops after each load, since they cannot land at one instant.
+        """
+        streams = [replay.stream() for replay in replays]
+        with closing(landings(*replays)) as loads, ExitStack() as running:
+            queries: list[StreamingQuery] = []
+            for number, _ in enumerate(loads):
+                if number == 0 or len(replays) > 1:
+                    self.drain(*streams)
+                elif not queries:
+                    queries = running.enter_context(_stopping(self.start(*streams, every="0 seconds")))
+                for query in queries:
+                    query.processAllAvailable()
+                if self.is_finished():
+                    break
+
+    def _start_helpers(self) -> list[StreamingQuery]:
+        """Start the queries that must be running for as long as the job's own do."""
+        return []
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", (self.checkpoint / name).path).start()
+
+    def _launch(self, streams: tuple[DataFrame, ...], **trigger) -> tuple[list[StreamingQuery], list[StreamingQuery]]:
         self._pair_folders()
-        writers = self._writers(*streams).items()
-        return [writer.option("checkpointLocation", (self.checkpoint / query).path) for query, writer in writers]
+        writers, queries = self._writers(*streams), []
+        with ExitStack() as on_failure:
+            helpers = self._start_helpers()
+            on_failure.callback(lambda: _stop([*queries, *helpers]))
+            for name, writer in writers.items():
+                queries.append(self._start(name, writer.trigger(**trigger)))
+            on_failure.pop_all()
+        return queries, helpers
 
     def _pair_folders(self) -> None:
         """Mark the output with the checkpoint's id, and refuse an output that bears another."""
@@ -113,11 +135,14 @@ def for_each_update(aggregate: DataFrame, handle: Callable[[DataFrame, int], Non
     return aggregate.writeStream.outputMode("update").foreachBatch(compute_and_handle)
 
 
-def _settings(spark: SparkSession) -> dict[str, str]:
-    if not runs_on_one_machine(spark):
-        return _STATE_SETTINGS
-    return {
-        **_STATE_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_FILE_MANAGER,
-    }
+@contextmanager
+def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    try:
+        yield queries
+    finally:
+        _stop(queries)
+
+
+def _stop(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()

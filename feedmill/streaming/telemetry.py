@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmill.folders import Folder
+from feedmill.folders import Folder, no_rows
 from feedmill.functions.aggregates import total
 from feedmill.functions.times import floor_to
 from feedmill.operators.combining import merge_tagged
+from feedmill.sinks.branches import print_lines
 from feedmill.sinks.tables import KeyedTable, Snapshots
 from feedmill.streaming.deliveries import FirstSightings
 from feedmill.streaming.job import StreamJob
@@ -17,6 +18,9 @@ from feedmill.streaming.job import StreamJob
 MERGED_SCHEMA = "kind string, sensor_id bigint, time_ms bigint, reading float, text string"
 
 _MINUTE_MS = 60_000
+_LINE = r"(?s)\A(-?\d+) (Sample|Status)\((-?\d+),(.*)\)\z"
+# The line breaks that JSON would leave as they are.
+_UNICODE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 class MergedTelemetry(StreamJob):
@@ -30,6 +34,45 @@ class MergedTelemetry(StreamJob):
         return {"merge": writer.option("path", (self.output / "merged").path)}
 
 
+class PrintedTelemetry(StreamJob):
+    """Prints every sample and status message as it comes, as a line like ``7 Sample(1000,0.5)``.
+
+    The lines go to the console, or with a ``destination`` to text files there, which all executors write at once
+    and which hold each line exactly once. Neither input waits for the other.
+    """
+
+    def __init__(self, output: Folder, checkpoint: Folder, destination: Folder | None = None):
+        super().__init__(output, checkpoint)
+        self._destination = destination
+
+    def result(self) -> DataFrame:
+        """Each ``line`` in the destination, and the message read back from it. The console keeps none."""
+        printed = self._destination is not None and self._destination.exists()
+        lines = self.spark.read.text(self._destination.path) if printed else no_rows(self.spark, "value string")
+        sensor, kind, time, value = (F.regexp_extract("value", _LINE, group) for group in range(1, 5))
+        text = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
+        return lines.select(
+            F.col("value").alias("line"),
+            F.lower(kind).alias("kind"),
+            sensor.try_cast("bigint").alias("sensor_id"),
+            time.try_cast("bigint").alias("time_ms"),
+            F.when(kind == "Sample", value.try_cast("float")).alias("reading"),
+            F.when(kind == "Status", text).alias("text"),
+        )
+
+    def _writers(self, samples: DataFrame, statuses: DataFrame) -> dict[str, DataStreamWriter]:
+        quoted = F.btrim(F.to_json(F.array("text")), F.lit("[]"))
+        for line_break in _UNICODE_BREAKS:
+            quoted = F.replace(quoted, F.lit(line_break), F.lit(f"\\u{ord(line_break):04x}"))
+        lines = samples.select(F.format_string("%s Sample(%s,%s)", "sensor_id", "time_ms", "reading")).union(
+            statuses.select(F.format_string("%s Status(%s,%s)", "sensor_id", "time_ms", quoted))
+        )
+        writer = lines.toDF("line").writeStream
+        if self._destination is None:
+            return {"print": writer.foreachBatch(lambda batch, _: print_lines(batch))}
+        return {"print": writer.format("text").option("path", self._destination.path)}
+
+
 class SensorMinutes(StreamJob):
     """A stored summary per sensor and minute of both streams. Repeated rows count once, and no row is too late."""
 

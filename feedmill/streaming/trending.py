@@ -1,43 +1,49 @@
 """The trending job: from a raw feed to a live board of its most frequent words or hashtags.
 
-Each batch parses its records once, and stores the little that the board needs beside the records that it
-sets aside. The words are then added to a stored table of exact counts, and the board follows from the
-counts that changed.
+Each batch parses its records once, sets the bad ones aside, and relays the texts of the others to exact running
+counts in the state store. The board follows from the counts that changed, so a batch costs only its own size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.folders import Folder
+from feedmill.functions import json_values as J
+from feedmill.functions.aggregates import total
 from feedmill.functions.evaluation import computed_once
-from feedmill.functions.text import DEFAULT_RULE, WordRule
+from feedmill.functions.text import DEFAULT_RULE, WordRule, preview
+from feedmill.functions.times import epoch_micros, hour_start, in_micros
 from feedmill.operators.feed_health import of_good_connections
 from feedmill.operators.framing import cut_at_delimiters, decode_record
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
 from feedmill.operators.records import bind_posts, is_post, raw_hashtags
 from feedmill.operators.tracking import mentions_any
-from feedmill.operators.words import add_counts, count_words
-from feedmill.scratch import materialize, scratch_scope
-from feedmill.sinks.branches import cached
+from feedmill.operators.words import count_words
+from feedmill.scratch import materialize
 from feedmill.sinks.tables import BatchLog, KeyedTable
 from feedmill.streaming.boards import Board
-from feedmill.streaming.job import StreamJob
+from feedmill.streaming.job import for_each_update
+from feedmill.streaming.relay import RELAYED, RelayJob
 
+_REJECTED, _UNFINISHED = "rejected", "unfinished"
 
-class TrendingWords(StreamJob):
+
+class TrendingWords(RelayJob):
     """A live board of words over a stream of raw records ``(origin, payload)``.
 
     With ``keywords``, only posts that mention one of them count. ``announce`` gets the board as one line
     of text after every batch.
     """
 
-    # The fields of the post schema that the board needs.
+    # The fields of the post schema that the job needs, and the columns that it stores.
     _fields: Sequence[str] = ("text",)
+    _stored = "text string, origin string, reason string, payload string"
 
     def __init__(
         self,
@@ -48,15 +54,11 @@ class TrendingWords(StreamJob):
         rule: WordRule = DEFAULT_RULE,
         announce: Callable[[str], None] | None = None,
     ):
-        super().__init__(output, checkpoint)
+        super().__init__(output, checkpoint, self._stored)
         self._keywords = keywords
         self._rule = rule
         self._announce = announce
         self._board = Board(output / "board", k)
-        self._counts = KeyedTable(output / "counts", "word string, cnt bigint", add_counts)
-        self._records = BatchLog(
-            output / "records", "text string, origin string, reason string, payload string, outcome string", ["outcome"]
-        )
 
     def result(self) -> DataFrame:
         """The latest board: ``rank``, ``word`` and ``cnt``."""
@@ -64,16 +66,16 @@ class TrendingWords(StreamJob):
 
     def rejects(self) -> DataFrame:
         """The records that were no posts: ``origin``, ``reason`` and ``payload``."""
-        return self._records.read().filter(F.col("outcome") == "rejected").select("origin", "reason", "payload")
+        return self._records.read().filter(F.col("outcome") == _REJECTED).select("origin", "reason", "payload")
 
-    def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"trend": feed.writeStream.foreachBatch(self._step)}
+    def _prepare(self, records: DataFrame, batch: int) -> DataFrame:
+        return self._sift(bind_posts(records, self._fields))
 
-    def _step(self, feed: DataFrame, batch: int) -> None:
-        self._take_in(feed, batch)
-        with cached(count_words(self._records.read_batches(batch), rule=self._rule)) as added:
-            self._counts.merge(added, batch)
-            self._board.update(self._counts.read(added.select("word")), batch)
+    def _follow(self, texts: DataFrame) -> DataStreamWriter:
+        return for_each_update(count_words(texts, rule=self._rule), self._board.update)
+
+    def _step(self, records: DataFrame, batch: int) -> None:
+        super()._step(records, batch)
         if self._announce:
             self._announce(board_lines(self._board.read()).first()["line"])
 
@@ -81,20 +83,16 @@ class TrendingWords(StreamJob):
         """The text of a classified post whose words go on the board."""
         return F.col("text")
 
-    def _take_in(self, records: DataFrame, batch: int) -> None:
-        self._records.append(self._sift(records), batch)
-
-    def _sift(self, records: DataFrame) -> DataFrame:
+    def _sift(self, classified: DataFrame) -> DataFrame:
         """Reduce each post to the text that counts, and each other record to its payload and its reason."""
-        classified = bind_posts(records, self._fields)
         if self._keywords:
             classified = classified.filter(~is_post() | mentions_any(F.col("text"), self._keywords))
         columns = {
             "text": F.when(is_post(), self._counted_text()),
             "payload": F.when(~is_post(), F.col("payload")),
-            "outcome": F.when(is_post(), "counted").otherwise("rejected"),
+            "outcome": F.when(is_post(), RELAYED).otherwise(_REJECTED),
         }
-        return classified.withColumns(columns).select(*records.columns, "text", "reason", "outcome")
+        return classified.withColumns(columns)
 
 
 class TrendingHashtags(TrendingWords):
@@ -110,23 +108,90 @@ class TrendingHashtags(TrendingWords):
         return F.array_join(F.filter(raw_hashtags(F.col("json.entities")), self._rule.fits), " ")
 
 
+class MonitoredTrending(TrendingWords):
+    """The board of words over landing feed records, with a trail of all that passes and hourly figures per feed."""
+
+    _fields = ("text", "created_at")
+    _COUNTS = ("received", "blank", "posts", "rejected", "words")
+
+    def __init__(self, output: Folder, checkpoint: Folder, **options):
+        super().__init__(output, checkpoint, **options)
+        self._trail = BatchLog(
+            output / "trail",
+            """arrival_no bigint, feed_id bigint, received_at timestamp_ntz, payload string, created_at string,
+            preview string""",
+        )
+        self._figures = KeyedTable(
+            output / "figures",
+            f"""feed_id bigint, hour_start timestamp_ntz, {", ".join(f"{name} bigint" for name in self._COUNTS)},
+            latest struct<arrival_no bigint, last_created_at string, last_preview string>""",
+            self._add_up,
+        )
+
+    def figures(self) -> DataFrame:
+        """For each feed and hour, how much passed each stage, and the creation time and preview of its latest post."""
+        return self._figures.read().select("*", "latest.last_created_at", "latest.last_preview").drop("latest")
+
+    def trail(self) -> DataFrame:
+        """Every raw record, and for a post its ``created_at`` and ``preview``."""
+        return self._trail.read()
+
+    def _prepare(self, records: DataFrame, batch: int) -> DataFrame:
+        taps = {
+            "created_at": F.when(is_post(), F.coalesce(J.as_string(F.col("json.created_at")), F.lit(""))),
+            "preview": F.when(is_post(), preview(F.col("text"))),
+            "origin": F.format_string("feed %d, arrival %d", "feed_id", "arrival_no"),
+        }
+        tapped = materialize(bind_posts(records, self._fields).withColumns(taps).drop("json"))
+        self._trail.append(tapped, batch)
+        self._figures.merge(self._add_up(self._measured(tapped)), batch)
+        return self._sift(tapped)
+
+    def _measured(self, tapped: DataFrame) -> DataFrame:
+        blank = F.col("reason").eqNullSafe("blank")
+        passed = {"received": F.lit(True), "blank": blank, "posts": is_post(), "rejected": ~blank & ~is_post()}
+        latest = F.struct("arrival_no", *(F.col(name).alias(f"last_{name}") for name in ("created_at", "preview")))
+        return tapped.select(
+            "feed_id",
+            hour_start(F.col("received_at")).alias("hour_start"),
+            *(flag.cast("int").alias(stage) for stage, flag in passed.items()),
+            F.when(is_post(), F.size(self._rule.words(F.col("text")))).alias("words"),
+            F.when(is_post(), latest).alias("latest"),
+        )
+
+    @classmethod
+    def _add_up(cls, parts: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in cls._COUNTS)
+        return parts.groupBy("feed_id", "hour_start").agg(*sums, F.max("latest").alias("latest"))
+
+
 class TrendingFromWire(TrendingWords):
     """The board of words over a stream of network chunks, in which each connection comes in ``seq`` order.
 
     ``connections`` returns the current table of connection attempts, and is called for every batch; an
-    attempt must be in it before its bytes land. The bytes after a connection's last delimiter wait in a
-    stored table until a later batch completes them.
+    attempt must be in it before its bytes land. The bytes after a connection's last delimiter pass from
+    batch to batch until more complete them. They are dropped once a whole batch was received ``linger``
+    after the connection closed. Give None for that if connections land in no order of time.
     """
 
-    def __init__(self, output: Folder, checkpoint: Folder, connections: Callable[[], DataFrame], **options):
+    _TAIL = "conn_id bigint, last_seq bigint, bytes binary"
+    _stored = f"{TrendingWords._stored}, {_TAIL}"
+
+    def __init__(
+        self,
+        output: Folder,
+        checkpoint: Folder,
+        connections: Callable[[], DataFrame],
+        linger: timedelta | None = timedelta(days=1),
+        **options,
+    ):
         super().__init__(output, checkpoint, **options)
         self._connections = connections
-        self._tails = KeyedTable(output / "unfinished", "conn_id bigint, last_seq bigint, bytes binary", _latest_tails)
+        self._linger = linger
 
-    @scratch_scope()
-    def _take_in(self, chunks: DataFrame, batch: int) -> None:
+    def _prepare(self, chunks: DataFrame, batch: int) -> DataFrame:
         terminated, data = F.col("terminated"), F.col("bytes")
-        pieces = cut_at_delimiters(self._after_tails(chunks)).select(
+        pieces = cut_at_delimiters(self._after_tails(chunks, batch)).select(
             "conn_id",
             "last_seq",
             terminated,
@@ -134,22 +199,22 @@ class TrendingFromWire(TrendingWords):
             F.format_string("connection %d, up to chunk %d", "conn_id", "last_seq").alias("origin"),
             computed_once(F.when(terminated, decode_record(data))).alias("payload"),
         )
-        sifted = materialize(self._sift(pieces))
-        # The tails move on last: until the records are stored, a repeated batch must find the old ones.
-        self._records.append(sifted.filter(terminated), batch)
-        self._tails.merge(sifted.filter(~terminated), batch)
-
-    def _after_tails(self, chunks: DataFrame) -> DataFrame:
-        """The new chunks of successful connections, preceded by those connections' unfinished records."""
-        active = chunks.select("conn_id").distinct()
-        tails = materialize(
-            of_good_connections(active, self._connections()).join(self._tails.read(active), "conn_id", "left")
-        )
-        last_seq = F.col("last_seq")
-        unseen = chunks.join(tails, "conn_id").filter(last_seq.isNull() | (F.col("seq") > last_seq))
-        return unseen.select("conn_id", "seq", "chunk").union(tails.select("conn_id", last_seq, "bytes").dropna())
-
-
-def _latest_tails(tails: DataFrame) -> DataFrame:
-    latest = F.max("last_seq").alias("last_seq"), F.max_by("bytes", "last_seq").alias("bytes")
-    return tails.groupBy("conn_id").agg(*latest)
+        outcome = F.when(terminated, F.col("outcome")).otherwise(_UNFINISHED)
+        return super()._prepare(pieces, batch).withColumn("outcome", outcome)
+
+    def _after_tails(self, chunks: DataFrame, batch: int) -> DataFrame:
+        """The new chunks of successful connections, preceded by the unfinished records of the batch before."""
+        connections, last_seq = self._connections(), F.col("last_seq")
+        tails = self._part(batch - 1, _UNFINISHED).read(self._TAIL)
+        unseen = of_good_connections(chunks, connections).join(tails.drop("bytes"), "conn_id", "left")
+        unseen = unseen.filter(last_seq.isNull() | (F.col("seq") > last_seq))
+        if self._linger is not None:
+            earliest = chunks.agg(epoch_micros(F.min("received_at"))).first()[0]
+            ended = connections.filter(epoch_micros(F.col("closed_at")) + in_micros(self._linger) < F.lit(earliest))
+            tails = tails.join(ended, "conn_id", "left_anti")
+        return unseen.select("conn_id", "seq", "chunk").union(tails)
+
+    def _tidy(self, batch: int) -> None:
+        if self._records.wrote(batch):
+            self._part(batch, _UNFINISHED).remove()
+        super()._tidy(batch)

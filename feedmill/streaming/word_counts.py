@@ -1,6 +1,6 @@
 """Exact running counts of words and hashtags over a stream of typed posts.
 
-The counts live in Spark's state store, keyed by word, and are summed within each task first. Neither a
+Word counts live in Spark's state store, keyed by word, and are summed within each task first. Neither a
 busy feed nor a frequent word lands on one executor.
 """
 
@@ -15,7 +15,7 @@ from feedmill.functions.evaluation import computed_once
 from feedmill.functions.text import DEFAULT_RULE, WordRule, hashtags
 from feedmill.functions.times import creation_time, epoch_micros, from_epoch_micros, hour_start
 from feedmill.operators.ranking import BOARD_SIZE, board_lines
-from feedmill.operators.words import count_words, explode_words
+from feedmill.operators.words import add_counts, count_words, explode_words
 from feedmill.sinks.tables import KeyedTable
 from feedmill.streaming.boards import GroupBoards
 from feedmill.streaming.job import StreamJob, for_each_update
@@ -107,34 +107,31 @@ class HourlyTopWords(StreamJob):
 class SlidingHashtagCounts(StreamJob):
     """Uses of each hashtag in overlapping windows of arrival time.
 
-    A window's counts are stored as they change, and its state is dropped once the stream has moved
-    ``lateness`` past its end. Posts must not come further out of order than that.
+    Each batch counts its own windows, and those counts are added to the stored ones. That takes no running
+    state and no watermark, so a post counts however late it comes.
     """
 
-    def __init__(
-        self,
-        output: Folder,
-        checkpoint: Folder,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        lateness: str = "10 minutes",
-    ):
+    def __init__(self, output: Folder, checkpoint: Folder, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(output, checkpoint)
-        self._length, self._slide, self._lateness = length, slide, lateness
-        self._counts = KeyedTable(
-            output / "counts", "window_start timestamp_ntz, hashtag string, cnt bigint", _latest_counts
-        )
+        self._length, self._slide = length, slide
+        schema = "window_start timestamp_ntz, word string, cnt bigint"
+        self._counts = KeyedTable(output / "counts", schema, self._add_up)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().withColumnRenamed("word", "hashtag")
 
     def _writers(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = (
-            posts.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-            .withWatermark("instant", self._lateness)
-            .select("instant", F.explode(hashtags(F.col("entities"))).alias("hashtag"))
-            .groupBy(F.window("instant", self._length, self._slide), "hashtag")
-            .agg(F.count("*").alias("cnt"))
-            .select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), "hashtag", "cnt")
+        return {"count": posts.select("received_at", "entities").writeStream.foreachBatch(self._add_batch)}
+
+    def _add_batch(self, posts: DataFrame, batch: int) -> None:
+        instant = F.timestamp_micros(epoch_micros(F.col("received_at"))).alias("instant")
+        uses = (
+            posts.select(instant, F.explode(hashtags(F.col("entities"))).alias("word"))
+            .select(F.window("instant", self._length, self._slide), "word", F.lit(1).alias("cnt"))
+            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
         )
-        return {"count": for_each_update(counts, self._counts.merge)}
+        self._counts.merge(self._add_up(uses), batch)
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return add_counts(counts, ["window_start"])

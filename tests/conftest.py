@@ -27,6 +27,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # On a local disk, the default manager starts several processes for every file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             # This zone moves its clocks within the week of the data, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -42,10 +46,10 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark, data_root, pytestconfig, tmp_path_factory):
+def data_dir(spark, request, pytestconfig, tmp_path_factory):
     name = pytestconfig.getoption("--tables")
     write = {"awkward": write_awkward_tables, "empty": write_empty_tables}.get(name)
-    return write(tmp_path_factory.mktemp(name)) if write else str(data_root / name)
+    return write(tmp_path_factory.mktemp(name)) if write else str(request.getfixturevalue("data_root") / name)
 
 
 @pytest.fixture

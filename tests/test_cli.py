@@ -57,6 +57,13 @@ def test_orders_from_json_files_and_their_closing(spark, run_job, tmp_path, job_
     assert capsys.readouterr().out == "100 orders closed\n"
 
 
+def test_matching_writes_its_last_fills_when_the_input_has_ended(spark, run_job, folder):
+    fills, orders, export = Inbox(folder, "order_executions"), Inbox(folder, "order_log"), (folder / "export").path
+    fills.land([(1, 99, MONDAY, 5)])
+    run_job("match-fills", "--fills", fills.path, "--orders", orders.path, "--close", "--export", export)
+    assert rows_of(spark.read.parquet(export), "execution_id", "matched") == [(1, False)]
+
+
 def test_a_job_exports_its_result_as_plain_parquet(spark, run_job, folder):
     inbox, export = Inbox(folder, "posts"), (folder / "export").path
     inbox.land([{"text": "rain rain"}])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,10 +15,12 @@ from feedmill.functions.times import utc_now
 from feedmill.operators.audit import reconcile
 from feedmill.operators.gateway import parse_orders
 from feedmill.operators.orders import split_into_fills, throttle
+from feedmill.plans.exchange import EXISTING_EXECUTION_TABLE, EXISTING_ORDER_TABLE
 from feedmill.sinks.database import EXECUTION_TABLE, ORDER_TABLE, configured_database
 from feedmill.sources.generated import generate_orders
+from feedmill.sources.replay import Replay
 from feedmill.stores.exchange import Exchange, ExchangeSettings
-from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, SymbolTotals
+from feedmill.streaming.orders import FillMatching, GatewayIntake, OrderProcessing, OrdersToDatabase, SymbolTotals
 from tests.support import MONDAY, Inbox, at, forget_last_commit, frame, rows_of
 
 
@@ -71,6 +74,25 @@ def test_a_live_job_ends_itself_at_a_limit_that_spans_batches(folder, job_folder
     assert rows_of(job.exchange.rejects.read(), "arrival_no") == [(2,)]
 
 
+@pytest.mark.parametrize("loads", [1, 3, 20])
+def test_ids_do_not_depend_on_the_number_of_loads(spark, job_folders, loads):
+    requests = [request(number, order_type="LIMIT" if number % 7 else None) for number in reversed(range(40))]
+    replay = Replay.in_order(frame(spark, "order_requests", requests), F.col("arrival_no"), loads)
+    job = OrderProcessing(*job_folders)
+    job.backfill(replay)
+    accepted = [number for number in range(40) if number % 7]
+    assert len(job.exchange.orders.batches()) == loads
+    assert rows_of(job.exchange.orders.read(), "order_id", "arrival_no") == list(enumerate(accepted, 1))
+    assert rows_of(job.exchange.executions.read(), "execution_id") == list(zip(range(1, 3 * len(accepted) + 1)))
+
+
+def test_counting_fills_writes_no_execution_log(spark, folder):
+    exchange = Exchange(folder, ExchangeSettings(log_fills=False))
+    exchange.process(frame(spark, "order_requests", [request(1, quantity=3), request(2, quantity=2)]), "monday")
+    assert rows_of(exchange.totals(), "orders", "fills", "traded_quantity") == [(2, 3, 0)]
+    assert not exchange.executions.folder.exists()
+
+
 def test_a_new_checkpoint_needs_a_new_name(folder):
     stream = Inbox(folder, "order_requests").land([request(1)])
     OrderProcessing(folder / "logs", folder / "first").drain(stream)
@@ -167,6 +189,12 @@ def test_the_gateway_sets_invalid_orders_aside_and_ignores_other_messages(folder
     assert rows_of(job.rejects(), "reason", "body") == [("bad_price", messages[1][3]), ("malformed", None)]
 
 
+def test_input_after_an_order_makes_it_malformed(spark):
+    *arrival, body = order_message(1, 2)
+    forged = [(*arrival, body + rest) for rest in (',{"__end__":true}]} garbage', f'],"items":[{body}')]
+    assert rows_of(parse_orders(frame(spark, "gateway_messages", forged)), "reason") == [("malformed",)] * 2
+
+
 def test_symbol_totals_count_a_repeated_batch_once(spark, folder, job_folders):
     inbox = Inbox(folder, "order_executions")
     for fills in ([(1, 1, at(5), 10), (2, 9, None, None)], [(3, 1, at(2), -3)]):
@@ -213,3 +241,28 @@ def test_a_database_load_sets_long_values_aside_and_outlasts_a_key_clash(spark,
         database.load_logs(orders, frame(spark, "order_executions", []), folder, "monday")
         assert rows_of(database.read(ORDER_TABLE)) == [logged(1), precise]
     assert rows_of(spark.read.parquet((folder / "order_log").path), "order_id", "reason") == [(3, "symbol_too_long")]
+
+
+def test_existing_tables_take_a_broken_and_a_repeated_batch_once(spark, folder, job_folders, monkeypatch):
+    tables = [replace(table, name=f"trade.{table.name}") for table in (EXISTING_ORDER_TABLE, EXISTING_EXECUTION_TABLE)]
+    requests = Inbox(folder, "order_requests").land([request(1, 3), (*request(2)[:-2], 2**31, 300), request(3, None)])
+    with configured_database(spark) as database:
+        database.create(replace(tables[1], generated="execution_id"), first_generated=51)
+        earlier = frame(spark, "order_log", [logged(1)]), frame(spark, "order_executions", [(50, 9, MONDAY, 5)])
+        database.load_logs(*earlier, folder, "earlier", tables)
+        job, insert = OrdersToDatabase(*job_folders, database, *tables), database.insert
+
+        def stop_after_one_fill(table, rows):
+            insert(table, rows.filter("fill_no = 1") if table.generated else rows)
+            if table.generated:
+                raise OSError("connection lost")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+            patch.setattr(database, "insert", stop_after_one_fill)
+            job.drain(requests)
+        for _ in range(2):
+            job.drain(requests)
+            forget_last_commit(job.checkpoint)
+        assert rows_of(job.result(), "order_id", "quantity", "fills") == [(1, 300, 0), (10, 3, 3), (11, None, 0)]
+        assert rows_of(database.read(tables[1]), "execution_id", "order_id") == [(50, 9), (51, 10), (52, 10), (53, 10)]
+    assert rows_of(job.rejects(), "arrival_no", "reason") == [(2, "user_id_too_large"), (3, "unfillable")]

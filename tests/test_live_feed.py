@@ -14,13 +14,16 @@ from pathlib import Path
 import pytest
 
 from feedmill.operators.combining import merge_tagged
+from feedmill.sinks.branches import console
 from feedmill.sources.generated import wall_clock
 from feedmill.sources.tables import stream_feed_files
 from feedmill.streaming.bounded_counts import CappedWordCounts, FrequentWords
 from feedmill.streaming.deliveries import FirstDeliveries
-from feedmill.streaming.feed_activity import FeedSessions, IdleAlarm
-from feedmill.streaming.telemetry import MergedTelemetry, SensorMinutes
-from feedmill.streaming.trending import TrendingFromWire, TrendingWords
+from feedmill.streaming.feed_activity import FeedSessions
+from feedmill.streaming.idle_alarm import IdleAlarm
+from feedmill.streaming.standing_words import StandingWordCounts
+from feedmill.streaming.telemetry import MergedTelemetry, PrintedTelemetry, SensorMinutes
+from feedmill.streaming.trending import MonitoredTrending, TrendingFromWire, TrendingWords
 from feedmill.streaming.word_counts import FeedLeaderboards, HourlyTopWords, SlidingHashtagCounts, WordCounts
 from tests.support import MONDAY, Inbox, at, forget_last_commit, frame, rows_of
 
@@ -44,11 +47,12 @@ def connections(spark):
 
 
 @contextmanager
-def stopping(query):
+def stopping(*queries):
     try:
         yield
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def wait_until(query, condition):
@@ -86,6 +90,58 @@ def test_unfinished_records_survive_batches_and_crashes(with_crashes, connection
     assert rows_of(job.rejects()) == [("connection 2, up to chunk 1", "malformed", "<p>")]
 
 
+def record(arrival_no, **fields):
+    return arrival_no, 1, at(arrival_no), json.dumps(fields)
+
+
+def test_a_trending_batch_touches_only_its_own_words_and_leaves_no_texts(folder, job_folders):
+    inbox, job = Inbox(folder, "feed_records"), TrendingWords(*job_folders, k=1)
+    parsing, counting = job.start(inbox.stream(), every="0 seconds")
+    with stopping(parsing, counting):
+        for text in [" ".join(f"w{number}" for number in range(30_000)), *["w7"] * 4]:
+            inbox.land([record(1, id=1, text=text)])
+            parsing.processAllAvailable()
+        progress = [progress for progress in counting.recentProgress if progress.numInputRows][-1]
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (1, 1, 30_000)
+    assert rows_of(job.result()) == [(1, "w7", 5)]
+    assert [len((job.output / table).names()) for table in ("records", "relayed", "board")] == [1, 1, 2]
+
+
+def test_the_tail_of_a_connection_is_dropped_long_after_it_closed(spark, folder, job_folders):
+    attempts = frame(spark, "feed_connections", [(1, 1, MONDAY, 200, at(5)), (2, 2, MONDAY, 200, None)])
+    inbox, job = Inbox(folder, "feed_chunks"), TrendingFromWire(*job_folders, lambda: attempts, timedelta(hours=1))
+    job.drain(inbox.land([(1, 0, at(1), b"cut"), (2, 0, at(1), b"be")]))
+    job.drain(inbox.land([(2, 1, at(4_000), b"gun")]))
+    assert rows_of(spark.read.parquet((job.output / "records").path), "conn_id", "bytes") == [(2, b"begun")]
+
+
+def test_monitoring_follows_the_job_and_leaves_its_board_alone(with_crashes):
+    batches = [
+        [record(1, id=1, text="aa the bb", created_at="then"), (2, 1, at(2), " \r"), (3, 2, at(3), "cut {")],
+        [record(4, id=2, text="aa 😀 and twenty-odd letters", created_at=7), record(5, limit=1)],
+    ]
+    job = with_crashes(MonitoredTrending, "feed_records", batches, k=1)
+    assert rows_of(job.figures()) == [
+        (1, MONDAY, 4, 1, 2, 1, 4, "", "aa 😀 and twenty-odd ..."),
+        (2, MONDAY, 1, 0, 0, 1, 0, None, None),
+    ]
+    assert rows_of(job.trail(), "payload") == sorted((row[3],) for rows in batches for row in rows)
+    assert rows_of(job.result()) == [(1, "aa", 2)]
+
+
+def test_edits_and_deletes_take_words_back_across_batches(with_crashes):
+    def delete(arrival_no, post_id):
+        return record(arrival_no, delete={"status": {"id": post_id}})
+
+    batches = [
+        [record(1, id=1, text="aa bb"), record(2, id=2, text="aa"), delete(3, 3), record(4, id=3, text="never")],
+        [record(5, id=1, text="cc"), record(6, id=1, text="cc"), delete(7, 2), record(8, id=3, text="never")],
+    ]
+    job = with_crashes(StandingWordCounts, "feed_records", batches)
+    assert rows_of(job.result()) == [("aa", 2, 2, 0), ("bb", 1, 1, 0), ("cc", 2, 1, 1)]
+
+
 def test_word_counts_do_not_read_old_input_again(folder, job_folders):
     inbox = Inbox(folder, "posts")
     WordCounts(*job_folders).drain(inbox.land([{"text": "aa bb"}, {"text": None}]))
@@ -113,15 +169,13 @@ def test_a_late_post_corrects_its_hour(with_crashes):
     assert rows_of(job.unreadable(), "text") == [("lost",)]
 
 
-def test_finished_windows_leave_the_state(folder, job_folders):
-    inbox, job = Inbox(folder, "posts"), SlidingHashtagCounts(*job_folders)
-    (query,) = job.start(inbox.stream(), every="0 seconds")
-    with stopping(query):
-        for hours in (1, 5):
-            inbox.land([{"received_at": at(hours * 3600), "entities": {"hashtags": [{"text": "Tag"}] * 2}}])
-            query.processAllAvailable()
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 4
-    assert rows_of(job.result()) == [(at(quarter * 900), "tag", 2) for quarter in (1, 2, 3, 4, 17, 18, 19, 20)]
+def test_a_hashtag_counts_in_its_windows_however_late_it_comes(with_crashes):
+    entities = {"hashtags": [{"text": "Tag"}] * 2}
+    batches = [[{"received_at": at(hours * 3600), "entities": entities}] for hours in (1, 6, 1)]
+    expected = [(at(quarter * 900), "tag", 4 if quarter < 5 else 2) for quarter in (1, 2, 3, 4, 21, 22, 23, 24)]
+    job = with_crashes(SlidingHashtagCounts, "posts", batches)
+    assert rows_of(job.result()) == expected
+    assert not (job.checkpoint / "count" / "state").exists()
 
 
 def test_a_forgotten_word_starts_again(with_crashes):
@@ -157,14 +211,44 @@ def test_a_session_spans_batches_and_connections(with_crashes, connections):
     assert rows_of(job.result()) == [(1, at(0), at(90), 2, 3), (1, at(181), at(181), 1, 1)]
 
 
+def test_chunks_are_forgotten_once_the_stream_is_far_past_them(folder, job_folders, connections):
+    inbox, job = Inbox(folder, "feed_chunks"), FeedSessions(*job_folders, connections, memory=timedelta(hours=1))
+    for seq in range(2):
+        job.drain(inbox.land([(1, seq, at(seq * 7_200), b"x")]))
+    assert job.result().count() == 2 and len((job.output / "seen").names()) == 1
+
+
+def test_only_running_feeds_are_alarmed_and_every_alarm_is_announced(folder, job_folders, capsys):
+    chunks, attempts, clock = (Inbox(folder, table) for table in ("feed_chunks", "feed_connections", "posts"))
+
+    def run(new_chunks, new_attempts, seconds):
+        ticks = clock.land([{"received_at": at(second)} for second in seconds]).selectExpr("received_at AS tick")
+        job = IdleAlarm(*job_folders, notify=console)
+        job.drain(chunks.land(new_chunks), attempts.land(new_attempts), ticks)
+        return job
+
+    # Feed 1 is stopped and started again. Feed 2 reaches the limit between two attempts. The others never send.
+    mute = [(feed_id, feed_id, at(0), 200, at(200)) for feed_id in range(10, 35)]
+    first = [(1, 1, at(0), 200, None), (2, 2, at(0), 503, at(80)), *mute]
+    forget_last_commit(run([(1, 0, at(5), b"x")], first, range(50)).checkpoint)
+    run([], [(1, 1, at(0), 200, at(60)), (3, 2, at(100.5), None, at(300))], range(50, 5_000))
+    job = run([(4, 0, at(9_995), b"x")], [(4, 1, at(9_990), 200, None)], range(5_000, 10_000))
+
+    expected = [(2, at(0), at(100.5), at(101)), *((feed_id, at(0), at(90), at(91)) for feed_id in range(10, 35))]
+    assert rows_of(job.result()) == expected
+    assert capsys.readouterr().out.count("raised_at") == 26
+    assert rows_of(job.watched_attempts(), "conn_id") == [(4,)]
+
+
 def test_the_alarm_sounds_once_although_nothing_arrives(spark, folder, job_folders):
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     heard = now + timedelta(seconds=1)
     stalled, mute, stopped = (1, 1, now, 200, None), (2, 2, now, 200, None), (3, 3, now, 200, heard)
-    attempts, alarms = frame(spark, "feed_connections", [stalled, mute, stopped]), []
-    job = IdleAlarm(*job_folders, lambda: attempts, timedelta(seconds=4), lambda rows, _: alarms.extend(rows.collect()))
+    attempts, alarms = Inbox(folder, "feed_connections").land([stalled, mute, stopped]), []
+    chunks = Inbox(folder, "feed_chunks").land([(1, 0, heard, b"x")])
+    job = IdleAlarm(*job_folders, timedelta(seconds=4), lambda rows, _: alarms.extend(rows.collect()))
 
-    (query,) = job.start(Inbox(folder, "feed_chunks").land([(1, 0, heard, b"x")]), wall_clock(spark), every="1 second")
+    (query,) = job.start(chunks, attempts, wall_clock(spark), every="1 second")
     with stopping(query):
         wait_until(query, lambda: len(alarms) >= 2)
         batches_so_far = len(query.recentProgress)
@@ -190,6 +274,16 @@ def test_telemetry_flows_while_one_input_is_silent(folder):
     assert rows_of(summarizing.result()) == [(1, 0, 1, 1, None, None, None), (1, 60_000, 2, 0, 0.25, 0.75, 0.5)]
 
 
+def test_every_message_is_printed_whole_on_one_line(folder, job_folders, capsys):
+    samples, statuses = Inbox(folder, "sensor_samples"), Inbox(folder, "status_messages")
+    job, text = PrintedTelemetry(*job_folders), '[a "b"\r\n\N{LINE SEPARATOR})]' * 100
+    job.drain(samples.land([(1, time, 0.1) for time in range(30)] + [(-2, 0, None)]), statuses.stream())
+    expected = [f"1 Sample({time},0.1)" for time in range(30)] + ["-2 Sample(0,null)"]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(expected)
+    job.drain(samples.stream(), statuses.land([(3, 4, text), (3, 5, None)]))
+    assert sorted(capsys.readouterr().out.splitlines()) == [f"3 Status(4,{json.dumps(text)})", "3 Status(5,null)"]
+
+
 def test_a_live_stream_can_be_merged_with_heartbeats(spark, folder):
     samples, seen = Inbox(folder, "sensor_samples").land([(1, 0, 0.5)]), []
     merged = merge_tagged(sample=samples, heartbeat=wall_clock(spark, every_seconds=2))

@@ -21,6 +21,11 @@ def small_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def scaled_down(spark):
     """Thresholds under which a few thousand rows behave like tables too large to broadcast."""
@@ -44,8 +49,8 @@ def skewed_fills(spark):
     )
 
 
-def test_word_counts_read_one_column_and_shuffle_once(spark, small_dir):
-    plan = final_plan(words.top_words(spark, small_dir))
+def test_word_counts_read_one_column_and_shuffle_once(spark, large_dir):
+    plan = final_plan(words.top_words(spark, large_dir))
     assert "ReadSchema: struct<text:string>" in plan
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan
     assert plan.count("Exchange") == 1
@@ -54,8 +59,8 @@ def test_word_counts_read_one_column_and_shuffle_once(spark, small_dir):
 @pytest.mark.parametrize(
     "plan", [words.post_word_counts, posts.post_entities, posts.tracked_posts, posts.post_previews]
 )
-def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, plan):
-    assert not re.search("Exchange|Python", final_plan(plan(spark, small_dir)))
+def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, large_dir, plan):
+    assert not re.search("Exchange|Python", final_plan(plan(spark, large_dir)))
 
 
 def test_a_record_is_parsed_once(spark, small_dir):

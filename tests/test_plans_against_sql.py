@@ -39,6 +39,7 @@ STATED = [
     (feed.feed_stage_metrics, feed_sql.STAGE_COUNTS),
     (feed.embedded_posts, feed_sql.EMBEDDED_POSTS),
     (feed.feed_field_census, feed_sql.FIELD_CENSUS),
+    (feed.post_density_map, feed_sql.POST_DENSITY),
     (feed.upsert_post_store, feed_sql.CURRENT_POSTS),
     (feed.feed_idle_gaps, feed_sql.IDLE_GAPS),
     (feed.feed_connection_outages, feed_sql.CONNECTION_OUTAGES),
@@ -51,11 +52,14 @@ STATED = [
     (posts.upsert_author_profiles, posts_sql.AUTHOR_PROFILES),
     (posts.merge_daily_word_counts, posts_sql.DAILY_WORD_COUNTS),
     (posts.reply_threads, posts_sql.REPLY_THREADS),
+    (posts.post_engagement, posts_sql.POST_ENGAGEMENT),
     (posts.repost_influence, posts_sql.REPOST_INFLUENCE),
     (posts.hashtag_clusters, posts_sql.HASHTAG_CLUSTERS),
     (live_feed.trending_words_from_files, live_feed_sql.TRENDING_WORDS),
     (live_feed.trending_tracked_words, live_feed_sql.TRENDING_TRACKED_WORDS),
     (live_feed.trending_hashtags_from_files, live_feed_sql.TRENDING_HASHTAGS),
+    (live_feed.monitor_live_trending, live_feed_sql.HOURLY_FEED_FIGURES),
+    (live_feed.retract_edited_and_deleted_posts, live_feed_sql.STANDING_WORD_COUNTS),
     (live_feed.word_counts_after_restart, live_feed_sql.WORD_COUNTS),
     (live_feed.stream_feed_leaderboards, live_feed_sql.FEED_LEADERBOARDS),
     (live_feed.stream_hourly_top_words, live_feed_sql.HOURLY_TOP_WORDS),
@@ -77,6 +81,7 @@ STATED = [
     (exchange.close_completed_orders, exchange_sql.CLOSED_ORDERS),
     (exchange.repair_missing_fills, exchange_sql.REPAIRED_ORDERS),
     (exchange.load_logs_into_database, exchange_sql.DATABASE_ROWS),
+    (exchange.log_orders_to_existing_database, exchange_sql.EXTENDED_DATABASE_LOG),
     (exchange.stream_symbol_totals, exchange_sql.SYMBOL_TOTALS),
     (exchange.stream_match_fills_to_orders, exchange_sql.MATCHED_FILLS),
     (orders.number_orders, orders_sql.NUMBERED_ORDERS),
@@ -106,3 +111,8 @@ def test_plan_matches_its_sql(spark, data_dir, plan, sql):
 def test_routing_gives_the_same_when_the_terms_are_too_many_to_broadcast(spark, data_dir):
     routed = route(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "track_terms"), broadcast_bytes=0)
     assert_same_result(routed.toArrow(), run_sql(data_dir, posts_sql.ROUTED_POSTS))
+
+
+def test_printed_lines_read_back_as_the_merged_telemetry(spark, data_dir):
+    printed = telemetry.print_live_telemetry(spark, data_dir).drop("line")
+    assert_same_result(printed.toArrow(), run_sql(data_dir, telemetry_sql.MERGED_TELEMETRY))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.operators.loads import split_into_loads
+from feedmill.operators.loads import loads_for, split_into_loads
 from feedmill.sources.replay import Replay, landings
 from tests.support import rows_of
 
@@ -33,3 +33,10 @@ def test_each_landing_is_one_micro_batch(shuffled, folder):
         writer.option("checkpointLocation", folder.path).trigger(availableNow=True).start().awaitTermination()
     assert len(batches) == len(replay.loads)
     assert_consecutive_and_whole(batches, shuffled)
+
+
+def test_the_number_of_loads_follows_the_bytes_of_the_table(spark, shuffled, folder, monkeypatch):
+    table = folder / "a table"
+    shuffled.write.parquet(table.path)
+    monkeypatch.setattr("feedmill.operators.loads.default_batch_bytes", lambda _: table.size() // 10 + 1)
+    assert loads_for(spark.read.parquet(table.path)) == 10
