@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import total
-from feedmill.llm.columns import text_of
+from feedmill.llm.columns import private_name, text_of
 from feedmill.llm.divide_skip import InvertedIndex
 from feedmill.llm.shingles import set_summary, shared_sets
 from feedmill.operators.graphs import connected_components
@@ -61,10 +61,16 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[D
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The row with the smallest id of each component, and the rows without an id, with all their columns."""
-    distinct = _one_row_per_id(docs)
+    docs = _one_row_per_id(docs)
     with default_settings(docs.sparkSession, _DROP_SHUFFLE_FILES):
-        later = _groups(distinct, width, percent).filter(F.col("doc_id") != F.col("component_id"))
-        return distinct.join(lookup_table(later.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
+        later = _groups(docs, width, percent).filter(F.col("doc_id") != F.col("component_id"))
+        return _filter_by_ids(docs, lookup_table(later.select("doc_id")), "left_anti")
+
+
+def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that leaves the columns in their order."""
+    listed = private_name("doc_id")
+    return docs.join(ids.toDF(listed), F.col("doc_id") == F.col(listed), how)
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -74,8 +80,8 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     repeated = broadcast_if_small(repeated, count)
     greatest = F.max_by(F.struct("*"), F.struct(text_of("text"), F.to_json(F.struct("*")))).alias("row")
-    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+    chosen = _filter_by_ids(docs, repeated, "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
+    return _filter_by_ids(docs, repeated, "left_anti").unionByName(chosen)
 
 
 def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
