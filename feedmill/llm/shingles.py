@@ -7,13 +7,13 @@ them, and a second returns the remaining postings to their documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,6 +23,8 @@ from feedmill.session import shuffle_tasks
 
 # What a task holds in memory at a time.
 POSTINGS_PER_BUCKET = 1_000_000
+# The most rows that those are packed into, so that a row holds enough of them to be worth packing.
+MAX_FAN_OUT = 30_000
 
 # A token is a shingle's hash with five bits above it for how frequent the shingle is, so rare tokens sort first.
 _HASH_BITS = 58
@@ -66,11 +68,13 @@ def shared_sets(docs: DataFrame, sizes: DataFrame, width: int, percent: int) ->
     texts = docs.select("doc_id", F.col("text").cast("binary"))
     hot = Shared(docs.sparkSession, _hot_shingles(texts, width, postings))
 
+    # A hot shingle is known to be shared, so its postings need not meet.
+    by_shingle = _Router(buckets, lambda ids, shingles: np.where(hot.value.frequency_of(shingles) > 0, ids, shingles))
+    by_document = _Router(buckets, lambda ids, _: ids)
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, shingles in _postings(batches, width):
-            # A hot shingle is known to be shared, so its postings need not meet.
-            keys = np.where(hot.value.frequency_of(shingles) > 0, doc_ids, shingles)
-            yield from _pack(keys % buckets, doc_ids, shingles).to_batches()
+            yield from by_shingle.pack(doc_ids, shingles).to_batches()
 
     def keep_shared(bucket):
         doc_ids, shingles = _unpack(bucket)
@@ -79,12 +83,12 @@ def shared_sets(docs: DataFrame, sizes: DataFrame, width: int, percent: int) ->
         classes = np.log2(np.where(estimates > 0, estimates, counts)).astype(np.int64)
         tokens = distinct | (np.minimum(classes, _HIGHEST_FREQUENCY_CLASS) << _HASH_BITS)
         shared = (classes > 0)[which]
-        return _pack(doc_ids[shared] % buckets, doc_ids[shared], tokens[which[shared]])
+        return by_document.pack(doc_ids[shared], tokens[which[shared]])
 
-    shared = texts.mapInArrow(scatter, _PACKED).groupBy("bucket").applyInArrow(keep_shared, _PACKED)
+    shared = by_shingle.grouped(texts.mapInArrow(scatter, _PACKED)).applyInArrow(keep_shared, _PACKED)
     owners = sizes.select(F.pmod("doc_id", F.lit(buckets)).alias("bucket"), "doc_id", "size")
     return (
-        shared.groupBy("bucket")
+        by_document.grouped(shared)
         .cogroup(owners.groupBy("bucket"))
         .applyInArrow(
             lambda bucket, bucket_sizes: _gather(bucket, bucket_sizes, percent),
@@ -93,6 +97,26 @@ def shared_sets(docs: DataFrame, sizes: DataFrame, width: int, percent: int) ->
     )
 
 
+class _Router:
+    """Sends each posting to the bucket of its ``key``. Very many buckets are reached in two hops, range by range."""
+
+    def __init__(self, buckets: int, key: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
+        self._buckets, self._key = buckets, key
+        self._range = math.ceil(buckets / MAX_FAN_OUT)
+
+    def pack(self, doc_ids: np.ndarray, shingles: np.ndarray) -> pa.Table:
+        return _pack(self._key(doc_ids, shingles) % self._buckets // self._range, doc_ids, shingles)
+
+    def grouped(self, packed: DataFrame) -> GroupedData:
+        if self._range > 1:
+            packed = packed.hint("rebalance", "bucket").mapInArrow(self._second_hop, _PACKED)
+        return packed.groupBy("bucket")
+
+    def _second_hop(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, shingles in map(_unpack, batches):
+            yield from _pack(self._key(doc_ids, shingles) % self._buckets, doc_ids, shingles).to_batches()
+
+
 @dataclass(frozen=True)
 class _HotShingles:
     shingles: np.ndarray
@@ -142,7 +166,7 @@ def _pack(buckets: np.ndarray, doc_ids: np.ndarray, shingles: np.ndarray) -> pa.
     )
 
 
-def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(bucket: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     planes = np.hstack([np.frombuffer(part, np.uint8).reshape(8, -1) for part in [b"", *bucket["doc_ids"].to_pylist()]])
     shingles = b"".join(bucket["shingles"].to_pylist())
     return np.frombuffer(planes.T.tobytes(), np.int64), np.frombuffer(shingles, np.int64)

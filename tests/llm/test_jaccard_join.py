@@ -68,6 +68,7 @@ def tiny_shards(monkeypatch):
     monkeypatch.setattr(jaccard_join, "MAX_SHARD_TOKENS", 600)
     monkeypatch.setattr(jaccard_join, "PARTY_TOKENS", 1_500)
     monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 2_000)
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 4)
 
 
 def test_components_are_those_of_all_links(spark, texts, links, tiny_shards):
