@@ -23,6 +23,7 @@ _POOLED = 0
 _RINGS = 256
 # The steps end when no determinant shrinks by more than this share.
 _TOLERANCE = 0.01
+_MAX_STEPS = 50
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
@@ -39,12 +40,13 @@ def with_robust_distance(points: DataFrame, floors: Sequence[float], support: fl
     start = _median_start(members, floors).filter((F.col("members") >= min_group_size) | (F.col("group") == _POOLED))
     estimates, groups = materialize_measured(start, F.count("*"))
     entries = groups * dimensions
-    gain = math.inf
-    while groups and gain > _TOLERANCE:
+    for _ in range(_MAX_STEPS):
         previous = estimates
         step = _concentrate(members.join(broadcast_if_small(previous, entries), "group"), floors, support)
         estimates, gain = materialize_measured(step, F.max(F.col("previous_log_det") - F.col("log_det")))
         release(previous)
+        if gain is None or gain <= _TOLERANCE:
+            break
 
     estimates = broadcast_if_small(estimates, entries)
     known = estimates.select(F.col("group").alias("judged_by"))
