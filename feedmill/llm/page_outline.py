@@ -45,6 +45,8 @@ _INSETS = frozenset("dl figure ol table td ul".split())
 OUTSIDE_ARTICLE = 0.2
 # Boxes nested deeper than this belong to the box around them.
 _MAX_DEPTH = 256
+# Nameless siblings from this place on are one node, since the place of a cell or row says nothing that far down.
+_LAST_PLACE = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -72,6 +74,7 @@ class Box:
     landmark: str = ""
     is_furniture: bool = False
     has_title: bool = False
+    has_paragraphs: bool = False
     # The tags of its children, which are its presentation style, and how many of each are boxes without a name.
     style: list[str] = field(default_factory=list)
     nameless: dict[str, int] = field(default_factory=dict)
@@ -86,7 +89,7 @@ class Box:
         box = self
         while box.tag in _INSETS and not (box.name or box.is_furniture) and box.prose >= box.linked_chars:
             box = box.parent
-            if "p" in box.style and "p" not in self.style:
+            if box.has_paragraphs and not self.has_paragraphs:
                 return box
         return self
 
@@ -176,6 +179,7 @@ class Outline:
     def _box_for(self, parent: Box, tag: str, attributes: dict[str, str]) -> Box:
         """A new box, or the parent where the element is only part of its running text."""
         parent.style.append(tag)
+        parent.has_paragraphs |= tag == "p"
         # The id of a heading repeats its text, and says nothing about its role.
         keys = ("class", "role") if tag in _HEADINGS else ("id", "class", "role")
         names = [attributes[key] for key in keys if key in attributes]
@@ -189,7 +193,7 @@ class Outline:
         # Numbers and further classes vary from page to page. Boxes without a name are told apart by their place.
         name = " ".join(_NAME_WORD.findall(" ".join(name.strip().partition(" ")[0] for name in names)))
         if not name:
-            parent.nameless[tag] = parent.nameless.get(tag, 0) + 1
+            parent.nameless[tag] = min(parent.nameless.get(tag, 0) + 1, _LAST_PLACE)
         node = _node_id(parent.node, f"{tag} {name or parent.nameless[tag]} {is_furniture}")
         kind = "main" if attributes.get("role") == "main" else tag
         landmark = kind if kind in ("article", "main") else parent.landmark
