@@ -26,11 +26,11 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Elements, and words in an id, class or role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright cta footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright cta "
+    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended "
+    "related replies reply share sidebar signup social subscribe toolbar topbar".split()
 )
 # These mark furniture only outside an article, which can have a header or a discussion of its own.
 _OUTER_FURNITURE_WORDS = frozenset(
@@ -63,26 +63,26 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Box:
-    """``node`` is the same on all pages of a host for boxes that are reached through the same kinds of boxes."""
+    """An element that divides the page. Its ``name`` is the lasting part of its id, class and role."""
 
-    node: int
     tag: str = ""
     name: str = ""
     parent: Box | None = None
     depth: int = 0
-    # The nearest ``article`` or ``main`` element that it is or lies in.
+    # What it is or lies in: an ``article`` or ``main`` element, or a box that is ``named`` like an article.
     landmark: str = ""
     is_furniture: bool = False
     has_title: bool = False
     has_paragraphs: bool = False
-    # The tags of its children, which are its presentation style, and how many of each are boxes without a name.
+    # The tags of its children, which are its presentation style.
     style: list[str] = field(default_factory=list)
-    nameless: dict[str, int] = field(default_factory=dict)
     linked_chars: int = 0
     # Characters outside links and furniture, in it and in the boxes within it.
     prose: int = 0
     # How much the markup speaks for its being part of the article, from 0 to 1.
     prior: float = 1.0
+    # The same on all pages of a host for boxes that are reached through the same kinds of boxes.
+    node: int = 0
 
     def text_owner(self) -> Box:
         """The box of the paragraphs among which this is a plain list or table, or else this box."""
@@ -113,7 +113,7 @@ class Outline:
     """The ``boxes`` of a page, parents first, and its ``blocks`` of text in page order. Any text can be read."""
 
     def __init__(self, host: str, page: str) -> None:
-        self.boxes = [Box(_node_id(0, host))]
+        self.boxes = [Box(node=_node_id(0, host))]
         self.blocks: list[Block] = []
         self._open = [_OpenElement("", self.boxes[0], "", False)]
         self._open_tags: Counter[str] = Counter()
@@ -135,6 +135,7 @@ class Outline:
         for block in self.blocks:
             block.box = owners[block.box]
         self._set_priors()
+        self._set_nodes()
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._open[-1].unseen:
@@ -164,6 +165,8 @@ class Outline:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)} if source else {}
         if not is_inline:
             box, block_tag = self._box_for(box, tag, attributes), tag
+        elif "class" in attributes:
+            unseen |= not _ADVERT_WORDS.isdisjoint(_words_of(attributes["class"]))
         self._open.append(_OpenElement(tag, box, block_tag, unseen or tag in _NOT_TEXT or _is_hidden(attributes)))
         self._open_tags[tag] += 1
 
@@ -183,30 +186,41 @@ class Outline:
         # The id of a heading repeats its text, and says nothing about its role.
         keys = ("class", "role") if tag in _HEADINGS else ("id", "class", "role")
         names = [attributes[key] for key in keys if key in attributes]
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        words = _words_of(" ".join(names))
         is_outer = not (parent.landmark or words & _ARTICLE_WORDS) and {tag, *words} & _OUTER_FURNITURE_WORDS
         is_furniture = bool(is_outer or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS)
         divides = tag in _BOXES and (words or tag == "article" or parent.landmark != "article")
         if not is_furniture and (not divides or parent.depth >= _MAX_DEPTH):
             return parent
 
-        # Numbers and further classes vary from page to page. Boxes without a name are told apart by their place.
+        # Numbers and further classes vary from page to page.
         name = " ".join(_NAME_WORD.findall(" ".join(name.strip().partition(" ")[0] for name in names)))
-        if not name:
-            parent.nameless[tag] = min(parent.nameless.get(tag, 0) + 1, _LAST_PLACE)
-        node = _node_id(parent.node, f"{tag} {name or parent.nameless[tag]} {is_furniture}")
         kind = "main" if attributes.get("role") == "main" else tag
-        landmark = kind if kind in ("article", "main") else parent.landmark
-        self.boxes.append(Box(node, kind, name, parent, parent.depth + 1, landmark, is_furniture))
+        inherited = parent.landmark or ("named" if words & _ARTICLE_WORDS else "")
+        landmark = kind if kind in ("article", "main") else inherited
+        self.boxes.append(Box(kind, name, parent, parent.depth + 1, landmark, is_furniture))
         return self.boxes[-1]
 
+    def _set_nodes(self) -> None:
+        """Nameless boxes are told apart by their place before or after the title, which a banner does not shift."""
+        places, past_title = Counter(), set()
+        for box in self.boxes[1:]:
+            side = "at" if box.has_title else "after" if box.parent in past_title else "before"
+            if box.has_title and not box.is_furniture:
+                past_title.add(box.parent)
+            places[box.parent, box.tag, side] += not box.name
+            label = box.name or f"{side} {min(places[box.parent, box.tag, side], _LAST_PLACE)}"
+            box.node = _node_id(box.parent.node, f"{box.tag} {label} {box.is_furniture}")
+
     def _set_priors(self) -> None:
         root, all_prose = self.boxes[0], sum(box.prose for box in self.boxes)
-        alike = Counter(map(_likeness, self.boxes))
+        alike, enclosed = Counter(map(_likeness, self.boxes)), Counter({box: box.prose for box in self.boxes})
         for box in reversed(self.boxes):
             box.has_title |= "h1" in box.style or box.tag == "main"
             # A wrapper around the title and much of the text is no furniture, whatever it is called.
-            box.is_furniture &= not (box.has_title and box.tag != "header" and 3 * box.prose > all_prose)
+            is_wrapper = box.tag in ("article", "main") or (box.tag != "header" and 3 * enclosed[box] > all_prose)
+            box.is_furniture &= not (box.has_title and is_wrapper)
+            enclosed[box.parent] += enclosed[box]
             if box.parent and not box.is_furniture:
                 # A row of like boxes, as of teasers or comments, weighs no more than two of them.
                 box.parent.prose += box.prose * 2 // max(alike[_likeness(box)], 2)
@@ -235,6 +249,10 @@ def _article_boxes(boxes: list[Box]) -> set[Box]:
     return {next((box for box in reversed(boxes) if box.has_title and 2 * box.prose > main.prose), main)}
 
 
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     hidden_by_style = "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
     return hidden_by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -60,7 +60,8 @@ def test_unmarked_comments_go_while_lists_and_tables_of_the_article_stay(spark):
         title, text = prose(rng, 5), prose(rng, 30)
         comments = "".join(f"<div class=x3><b>{prose(rng, 1)}</b><p>{prose(rng, 10)}</div>" for _ in range(12))
         article = f"<h1>{title}</h1><p>{text}<h2 id=related-work>Work</h2><ul><li>Same</ul><table><tr><td>Cell</table>"
-        rows.append(("http://site.example/", f"<div class=x1>{article}<ul><li><a>Next</a></ul></div><div>{comments}"))
+        banner, extras = rng.choice(["", "<div>Sale</div>"]), "<ul><li><a>Next</a></ul><span class=ad>Buy</span>"
+        rows.append(("http://site.example/", f"{banner}<div>{article}{extras}</div><div>{comments}"))
         expected.append(f"{title}\n{text}\nWork\nSame\nCell")
     assert extracted(spark, rows) == expected
 
