@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from feedmill.llm.chat_template import MediaCosts, Transcript, read_turns, restore
 from feedmill.llm.columns import text_of
 from feedmill.llm.content_parts import typed_part
+from feedmill.scratch import lookup_table
 
-EXAMPLES = """conv_id long, block long, piece int, text string, n_turns long, n_tokens long,
+EXAMPLES = """conv_id long, block long, piece int, whole boolean, text string, n_turns long, n_tokens long,
     loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<type: string, start: long, uri: string, text: string, n_tokens: long>>"""
-_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, n_tokens long, n_attachments long"""
+_DIGEST = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
+    n_tokens long, n_attachments long"""
 
 _ROWS_AT_A_TIME = 64
 
@@ -38,9 +39,9 @@ def format_conversations(
     ``loss_spans`` covers just the content of the assistant's turns, in code points. ``attachments`` lists the
     placeholders in order, and ``n_tokens`` counts them as expanded.
 
-    Nearly every conversation is one row. So that no row or task must hold a huge one, each ``block`` of turn numbers
-    is formatted apart, and a new ``piece`` of it begins after the turn that reaches ``chars_per_piece``. In the order
-    of block and piece, the rows make up the whole conversation; no turn is ever cut.
+    Nearly every conversation is one row, which is marked as ``whole``. So that no row or task must hold a huge one,
+    each ``block`` of turn numbers is formatted apart, and a new ``piece`` of it begins after the turn that reaches
+    ``chars_per_piece``. In the order of block and piece, the rows make up the conversation; no turn is ever cut.
 
     Turns without a number come last, and those with the same number go by role and content. Repeated rows are all
     kept. A null role is the empty one, and null parts or texts are empty. Rows without a ``conv_id`` form one
@@ -48,17 +49,20 @@ def format_conversations(
     """
     is_unnumbered = F.isnull("turn")
     block = F.when(is_unnumbered, 2**63 - 1).otherwise(F.expr(f"bigint(turn) div {turns_per_block}")).alias("block")
+    turns = turns.select(F.col("conv_id").cast("long"), block, "turn", text_of("role").alias("role"), "parts")
+    extents = turns.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("divided"))
     ordered = (
-        turns.select(F.col("conv_id").cast("long"), block, "turn", text_of("role").alias("role"), "parts")
+        turns.join(lookup_table(extents.filter("divided")), "conv_id", "left")
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", is_unnumbered, "turn", "role", "parts")
     )
 
     def examples(rows: Iterator[dict]) -> Iterator[tuple]:
-        for (conv_id, block_number), in_block in groupby(rows, itemgetter("conv_id", "block")):
-            for number, piece in enumerate(_transcripts(in_block, count_tokens, costs, chars_per_piece)):
+        for (conv_id, block_number, divided), in_block in groupby(rows, itemgetter("conv_id", "block", "divided")):
+            for number, (piece, is_last) in enumerate(_transcripts(in_block, count_tokens, costs, chars_per_piece)):
+                whole = number == 0 and is_last and not divided and conv_id is not None
                 content = piece.text, piece.n_turns, piece.n_tokens, piece.loss_spans, piece.attachments
-                yield conv_id, block_number, number, *content
+                yield conv_id, block_number, number, whole, *content
 
     return _map_rows(ordered, examples, EXAMPLES)
 
@@ -68,27 +72,38 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
 
     ``turns_sha256`` is over the role and the content of each turn, each followed by a line feed. ``loss_chars`` and
     ``loss_sha256`` are over all content under the loss mask. Content is unescaped, with an attachment's ``text`` for
-    its placeholder. A digest is sequential, so the rows of a conversation stream through one task, one at a time.
+    its placeholder.
+
+    Whole conversations are digested where they lie. A digest is sequential, so the rows of a divided conversation
+    must stream through one task.
     """
 
-    def digests(rows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
-            yield conv_id, *_digest(pieces)
+    def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            yield (row["conv_id"], _digest([row]), None) if row["whole"] else (row["conv_id"], None, row)
+
+    def digest_divided(rows: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, group in groupby(rows, itemgetter("conv_id")):
+            first = next(group)
+            pieces = map(itemgetter("example"), chain([first], group))
+            yield conv_id, *(first["digest"].values() if first["digest"] else _digest(pieces))
 
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "block", "piece")
-    return _map_rows(ordered, digests, _DIGESTS)
+    reduced = _map_rows(examples, digest_whole, f"conv_id long, digest struct<{_DIGEST}>, example struct<{EXAMPLES}>")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "example.block", "example.piece")
+    return _map_rows(ordered, digest_divided, f"conv_id long, {_DIGEST}")
 
 
 def _transcripts(
     turns: Iterable[dict], count_tokens: Callable[[str], int], costs: MediaCosts, chars_per_piece: int
-) -> Iterator[Transcript]:
+) -> Iterator[tuple[Transcript, bool]]:
+    """The pieces that the turns make, each with whether it is the last."""
     transcript = Transcript(count_tokens, costs)
     for turn in turns:
         if transcript.n_chars >= chars_per_piece:
-            yield transcript
+            yield transcript, False
             transcript = Transcript(count_tokens, costs)
         transcript.add_turn(turn["role"], map(typed_part, filter(None, turn["parts"] or ())))
-    yield transcript
+    yield transcript, True
 
 
 def _digest(pieces: Iterable[dict]) -> tuple:
