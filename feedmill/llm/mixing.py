@@ -4,7 +4,7 @@ Each source is a queue of its shuffled documents, repeated as often as its targe
 is the source's cumulative size at its end, divided by the source's share of the targets. Sorting all entries by that
 time interleaves the sources so that every stretch of the mix has the target proportions. It ends at the budget.
 
-Both running totals are taken in ranges of bounded size, so a dominant source is spread over many tasks.
+All running totals are taken in ranges of bounded size, so a dominant source is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.aggregates import total
 from feedmill.llm.columns import private_name, word_count
 from feedmill.operators.running import number_rows, running_count, running_sum, with_running
-from feedmill.scratch import lookup_table, materialize
+from feedmill.scratch import lookup_table, materialize, release
 
 # Adds a ``weight`` to a table with one row for each ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -53,8 +53,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """For each row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``."""
         copies = self._schedule.groupBy("key").agg(F.count("*").alias("copies"))
-        sources = self.sources.withColumnRenamed("source", "name")
-        used = self._sizes.join(copies, "key", "left").join(sources, F.col("source").eqNullSafe(F.col("name")))
+        used = _with_source(self._sizes.join(copies, "key", "left"), self.sources)
         each_row = used.fillna(0, "copies").withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return each_row.select("key.doc_id", "source", "size", "source_size", "target", "copies", taken)
@@ -115,18 +114,34 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> tuple[
 
 def _schedule(loads: DataFrame, sources: DataFrame, budget: float, seed: int) -> DataFrame:
     """The ``position`` and ``epoch`` of each entry of the mix."""
-    load, target, source_size = F.col("load"), F.col("target"), F.col("source_size")
+    load, end, source_size = F.col("load"), F.col("end"), F.col("source_size")
     shuffled = loads.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     queued = with_running(shuffled, {"end": running_sum(load)}, order=["draw", "key"], by=["source"])
-    queued = queued.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+    queued = materialize(_with_source(queued, sources).withColumn("quota", F.round("target").cast("long")))
 
-    # A document is queued in each epoch in which it starts before its source's target.
-    start = F.col("end") - load
-    epochs = F.ceil((target - start) / source_size)
-    entries = queued.filter(start < target).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    finish = (F.col("epoch") * source_size + F.col("end")) / (target / budget)
-    entries = materialize(entries.select("key", "epoch", "load", "draw", finish.alias("finish")))
+    epochs_within_quota = F.sequence(F.lit(0), F.expr("(quota - end) div source_size"))
+    entries = queued.filter(end <= F.col("quota")).withColumn("epoch", F.explode(epochs_within_quota))
+    finish = ((F.col("epoch") * source_size + end) / (F.col("target") / budget)).alias("finish")
+    entries = materialize(entries.unionByName(_closing_entries(queued)).select("key", "epoch", load, "draw", finish))
+    release(queued)
 
     totals = {"mixed": running_sum(load), "place": running_count()}
     served = with_running(entries, totals, order=["finish", "draw", "key"]).filter(F.col("mixed") <= budget)
     return served.select("key", (F.col("place") - 1).alias("position"), "epoch")
+
+
+def _closing_entries(queued: DataFrame) -> DataFrame:
+    """The entries that fill the rest of each quota. The document that would cross it lets all pass that still fit."""
+    load, end, mark = F.col("load"), F.col("end"), F.col("quota") % F.col("source_size")
+    waiting, crosses = queued.filter(end > mark), end - load < mark
+    stops = lookup_table(waiting.filter(crosses).select("source", (end - load).alias("stop")))
+    candidates = _with_source(waiting, stops).filter(crosses | (load <= mark - F.col("stop")))
+    candidates = candidates.withColumn("yields", crosses)
+    requeued = with_running(candidates, {"more": running_sum(load)}, order=["yields", "draw", "key"], by=["source"])
+    placed = requeued.withColumns({"end": F.col("stop") + F.col("more"), "epoch": F.expr("quota div source_size")})
+    return placed.filter(end - load < mark).select(*queued.columns, "epoch")
+
+
+def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    named = per_source.withColumnRenamed("source", "name")
+    return rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
