@@ -8,8 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Splits a hot key even where the next step groups or joins by the same key, and so needs a shuffle of its own.
+ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _SETTINGS = {
+    **ALWAYS_SPLIT_HOT_KEYS,
     REPEATED_KEYS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -64,10 +64,15 @@ class FeedFileReplay(Replay):
         rows.select("payload", _LOAD).write.partitionBy(_LOAD).text(self._waiting.path, lineSep=RECORD_DELIMITER)
 
 
+def load_numbers(*replays: Replay) -> list[int]:
+    """The loads in which any of the replays has rows, in order."""
+    return sorted({load for replay in replays for load in replay.loads})
+
+
 def landings(*replays: Replay) -> Iterator[int]:
     """Land the loads of several replays in step, pausing after each load number, and close the replays."""
     try:
-        for load in sorted({load for replay in replays for load in replay.loads}):
+        for load in load_numbers(*replays):
             for replay in replays:
                 replay.land(load)
             yield load

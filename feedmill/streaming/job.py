@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmill.folders import Folder
-from feedmill.session import default_settings
+from feedmill.session import ALWAYS_SPLIT_HOT_KEYS, default_settings
 from feedmill.sinks.branches import cached, discard
-from feedmill.sources.replay import Replay, landings
+from feedmill.sources.replay import Replay, load_numbers
 
 # Running counts outgrow the heap, so they live in RocksDB, which then uploads only each batch's changes.
 _STATE_SETTINGS = {
@@ -75,10 +75,12 @@ class StreamJob(ABC):
         The job is stopped after the first load and resumed from its checkpoint, which shows early on that a long
         backfill could be resumed. With several inputs it stops after each load, since they cannot land at one instant.
         """
-        streams = [replay.stream() for replay in replays]
-        with closing(landings(*replays)) as loads, ExitStack() as running:
+        with ExitStack() as running:
+            streams = [running.enter_context(closing(replay)).stream() for replay in replays]
             queries: list[StreamingQuery] = []
-            for number, _ in enumerate(loads):
+            for number, load in enumerate(load_numbers(*replays)):
+                for replay in replays:
+                    replay.land(load)
                 if number == 0 or len(replays) > 1:
                     self.drain(*streams)
                 elif not queries:
@@ -93,7 +95,7 @@ class StreamJob(ABC):
         return []
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS | ALWAYS_SPLIT_HOT_KEYS):
             return writer.option("checkpointLocation", (self.checkpoint / name).path).start()
 
     def _launch(self, streams: tuple[DataFrame, ...], **trigger) -> tuple[list[StreamingQuery], list[StreamingQuery]]:

@@ -42,7 +42,8 @@ class RelayJob(StreamJob):
         return {"prepare": rows.writeStream.foreachBatch(self._step)}
 
     def _start_helpers(self) -> list[StreamingQuery]:
-        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        # A folder that the query is past may be deleted just while it lists the others.
+        reader = self.spark.readStream.schema(self._schema).options(recursiveFileLookup=True, ignoreMissingFiles=True)
         self._follower = self._start("follow", self._follow(reader.parquet(self._relayed.create().path)))
         return [self._follower]
 

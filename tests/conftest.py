@@ -31,6 +31,9 @@ def spark(tmp_path_factory):
             "spark.sql.streaming.checkpointFileManagerClass": (
                 "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
             ),
+            # Checksum files would double the number of files that the tests create.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # This zone moves its clocks within the week of the data, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedmill.operators import audit, trades
+from feedmill.models.topics import learn_topics
+from feedmill.operators import audit, graphs, social, tracking, trades
 from feedmill.operators.combining import look_up
 from feedmill.operators.feed_health import activity_spans
 from feedmill.operators.ranking import board
@@ -13,6 +15,8 @@ from feedmill.operators.records import classify_records, is_post
 from feedmill.operators.words import count_words
 from feedmill.plans import posts, words
 from feedmill.sources.tables import read_table
+from feedmill.streaming.orders import FillMatching
+from feedmill.streaming.trending import TrendingFromWire
 from tests.support import final_plan, rows_of, settings
 
 
@@ -82,6 +86,77 @@ def test_reports_split_an_order_with_a_third_of_the_fills(spark, small_dir, scal
     assert "skew=true" in final_plan(report(read_table(spark, small_dir, "order_log"), skewed_fills))
 
 
+@pytest.fixture
+def split_keys(spark, scaled_down, monkeypatch):
+    """The first keys of the joins that had a hot partition split, in any table that the test writes."""
+    keys, write = set(), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        keys.update(re.findall(r"Join\(skew=true\) \[(\w+)", final_plan(writer._df)))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    # Among so few partitions, that of a hot key compresses to less than five times the median. And it can only be
+    # split if it comes from several tasks, which takes tables of several files.
+    with settings(spark, adaptive_skewJoin_skewedPartitionFactor=2, files_maxRecordsPerFile=5_000):
+        yield keys
+
+
+def tagged(rows):
+    tags = "transform(array(order_id, -quantity), tag -> named_struct('text', string(tag)))"
+    entities = f"struct({tags} AS hashtags) AS entities"
+    return rows.selectExpr("execution_id AS arrival_no", "quantity AS id", "NULL AS retweeted_status", entities)
+
+
+def routed(rows):
+    texts = rows.selectExpr("execution_id AS arrival_no", "quantity AS id", "'w' || order_id AS text")
+    return tracking.route(texts, rows.selectExpr("1L AS list_id", "'w' || execution_id AS keyword"), broadcast_bytes=0)
+
+
+def star_with_a_tail(rows):
+    return rows.selectExpr("order_id AS a", "quantity AS b").union(rows.sparkSession.sql("VALUES (1, 2), (2, 4)"))
+
+
+def both_ways(rows):
+    links = rows.selectExpr("order_id AS source", "execution_id AS target", "quantity AS weight")
+    return links.union(links.select("target", "source", "weight"))
+
+
+SKEWED_JOBS = {
+    "root_id": lambda rows: graphs.forest_roots(rows.selectExpr("execution_id id", "nullif(order_id, id) parent")),
+    "low": lambda rows: graphs.connected_components(star_with_a_tail(rows)),
+    "node target": lambda rows: graphs.pagerank(both_ways(rows), iterations=1),
+    "word": lambda rows: learn_topics(rows.selectExpr("order_id || ' ' || quantity AS text"), topics=2, iterations=1),
+    "tag": lambda rows: social.stories(tagged(rows)),
+    "piece": routed,
+    "order_id": lambda rows: trades.user_statements(rows.selectExpr("execution_id order_id", "quantity user_id"), rows),
+}
+
+
+@pytest.mark.parametrize("keys", SKEWED_JOBS)
+def test_jobs_split_a_join_key_with_a_third_of_the_rows(split_keys, skewed_fills, folder, keys):
+    SKEWED_JOBS[keys](skewed_fills).write.parquet((folder / "result").path)
+    assert set(keys.split()) <= split_keys
+
+
+def landed(rows, folder):
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder.path)
+
+
+def test_matching_splits_an_order_with_a_third_of_the_fills(split_keys, skewed_fills, folder, job_folders):
+    orders = skewed_fills.selectExpr("execution_id AS order_id", "execution_date", "'IBM' AS symbol", "7L AS user_id")
+    FillMatching(*job_folders).drain(landed(skewed_fills, folder / "fills"), landed(orders, folder / "orders"))
+    assert "order_id" in split_keys
+
+
+def test_the_wire_job_splits_a_connection_with_a_third_of_the_chunks(split_keys, skewed_fills, folder, job_folders):
+    chunks = skewed_fills.selectExpr("order_id AS conn_id", "execution_id AS seq", "binary(string(quantity)) AS chunk")
+    attempts = skewed_fills.selectExpr("execution_id AS conn_id", "1L AS feed_id", "200 AS status")
+    TrendingFromWire(*job_folders, lambda: attempts, linger=None).drain(landed(chunks, folder / "chunks"))
+    assert "conn_id" in split_keys
+
+
 def test_a_busy_connection_shrinks_to_one_span_per_cell_before_its_join(spark):
     chunks = spark.range(90_000).select(F.lit(1).alias("conn_id"), F.col("id").alias("time"))
     connections = spark.range(1, 2).selectExpr("id AS conn_id", "7 AS feed_id", "200 AS status")
