@@ -228,7 +228,8 @@ class PartitionedTable:
     def __init__(self, folder: Folder, schema: StructType | str, partition: str):
         self._log = BatchLog(folder, schema, [partition])
         self._partition = partition
-        self._contents: dict[str, list[str]] = {}
+        self._known_versions = 0
+        self._newest_copies: dict[str, Folder] = {}
 
     def has(self, batch: Batch) -> bool:
         return self._log.folder.has_match(f"{BATCH_COLUMN}={'[0-9]' * _VERSION_DIGITS}-{checked_name(batch)}")
@@ -236,24 +237,34 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, batch: Batch) -> None:
         """Replace the partitions that occur in ``rows``, unless this batch has been applied already."""
         if not self.has(batch):
-            newest = max((int(version.partition("-")[0]) for version in self._log.batches()), default=0)
-            self._log.append(rows, f"{newest + 1:0{_VERSION_DIGITS}}-{batch}")
+            self._catch_up()
+            version = f"{self._known_versions + 1:0{_VERSION_DIGITS}}-{batch}"
+            self._log.append(rows, version)
+            self._take_in(version)
 
     def partitions(self) -> dict[str, Folder]:
         """The folder with the newest copy of each partition. The table's owner may delete the other copies."""
-        prefix, folder_of = f"{self._partition}=", self._log.batch_folder
-        # A stored version never changes, so each is listed once.
-        self._contents = {
-            version: self._contents.get(version) or folder_of(version).names(prefix) for version in self._log.batches()
-        }
-        newest = {value: version for version, values in self._contents.items() for value in values}
-        return {value: folder_of(version) / f"{prefix}{value}" for value, version in newest.items()}
+        self._catch_up()
+        return dict(self._newest_copies)
 
     def read(self, values: Collection[str] | None = None) -> DataFrame:
         """The current rows; with ``values``, only the files of those partitions are listed and read."""
         chosen = (folder for value, folder in self.partitions().items() if values is None or value in values)
         return self._log.folder.read(self._log.schema, chosen)
 
+    def _catch_up(self) -> None:
+        """Go through the stored versions only if there is one that this object has not seen."""
+        following = f"{BATCH_COLUMN}={self._known_versions + 1:0{_VERSION_DIGITS}}-*"
+        if not self._known_versions or self._log.folder.has_match(following):
+            for version in self._log.batches():
+                self._take_in(version)
+
+    def _take_in(self, version: str) -> None:
+        number, folder, prefix = int(version.partition("-")[0]), self._log.batch_folder(version), f"{self._partition}="
+        if number > self._known_versions:
+            self._known_versions = number
+            self._newest_copies |= {value: folder / f"{prefix}{value}" for value in folder.names(prefix)}
+
 
 class RevisableLog(BatchLog):
     """A log whose batches can later be superseded by corrected copies."""
