@@ -97,7 +97,8 @@ def _trending_wire(spark: SparkSession, options: Namespace) -> None:
 def _trending_monitor(spark: SparkSession, options: Namespace) -> None:
     """Keep a live board of words over landing feed records, with a trail of them and hourly figures per feed."""
     job = MonitoredTrending(*_folders(spark, options), k=options.top, keywords=options.track, announce=print)
-    _run_job(job, options, _inbox(spark, options, "feed_records"), result=job.figures)
+    _process(job, options, _inbox(spark, options, "feed_records"))
+    _deliver(job.figures(), options.export)
 
 
 def _feed_sessions(spark: SparkSession, options: Namespace) -> None:
@@ -140,20 +141,19 @@ def _orders_to_database(spark: SparkSession, options: Namespace) -> None:
 def _match_fills(spark: SparkSession, options: Namespace) -> None:
     """Pair landing fills with landing orders."""
     job = FillMatching(*_folders(spark, options))
-
-    def settled() -> DataFrame:
-        if options.close:
-            job.close()
-        return job.result()
-
     streams = _inbox(spark, options, "order_executions", "fills"), _inbox(spark, options, "order_log", "orders")
-    _run_job(job, options, *streams, result=settled)
+    _process(job, options, *streams)
+    if options.close:
+        job.close()
+    _deliver(job.result(), options.export)
 
 
 def _print_telemetry(spark: SparkSession, options: Namespace) -> None:
     """Print landing samples and status messages, one line each."""
     job = PrintedTelemetry(*_folders(spark, options), options.destination and Folder(spark, options.destination))
-    _run_job(job, options, *(_inbox(spark, options, table, option) for option, table in _TELEMETRY.items()))
+    _process(job, options, *(_inbox(spark, options, table, option) for option, table in _TELEMETRY.items()))
+    if options.export:
+        _deliver(job.result(), options.export)
 
 
 def _symbol_totals(spark: SparkSession, options: Namespace) -> None:
@@ -204,14 +204,16 @@ def _sql_tables(options: Namespace) -> tuple[SqlTable, SqlTable]:
     )
 
 
-def _run_job(
-    job: StreamJob, options: Namespace, *streams: DataFrame, result: Callable[[], DataFrame] | None = None
-) -> None:
+def _run_job(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
+    _process(job, options, *streams)
+    _deliver(job.result(), options.export)
+
+
+def _process(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
     if options.every:
         job.wait(job.start(*streams, every=options.every))
     else:
         job.drain(*streams)
-    _deliver((result or job.result)(), options.export)
 
 
 def _deliver(result: DataFrame, path: str | None) -> None:
