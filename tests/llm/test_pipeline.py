@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedmill.llm import plans
+from feedmill.llm.__main__ import main
 from feedmill.llm.tables import read_corpus_table
 from feedmill.scratch import materialize
 from tests.llm.corpus import junk, prose, write_corpus
@@ -60,3 +61,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, plan):
     assert plan(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_plans_result(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, pages=[(1, "http://shop.example.net/de/")]), str(tmp_path / "result")
+    main(["url_verdicts", "--data", folder, "--output", output], spark)
+    assert rows_of(spark.read.parquet(output), "page_id", "verdict") == [(1, "block")]
