@@ -114,7 +114,8 @@ def test_suggestions_equal_those_from_comparing_every_two_words(suggestions, vec
 
 def test_the_rarest_of_25_000_words_form_a_topic_and_get_suggestions(spark):
     common, rare = [f"common{number}" for number in range(25_000)], [f"rare{number}" for number in range(6)]
-    texts = [common[shift:] + common[:shift] for shift in range(5)] + [rare[shift:] + rare[:shift] for shift in range(3)]
+    texts = [common[shift:] + common[:shift] for shift in range(5)]
+    texts += [rare[shift:] + rare[:shift] for shift in range(3)]
     posts = frame(spark, "text string", [(" ".join(words),) for words in texts])
     assert rows_of(learn_topics(posts, topics=2, k=6, iterations=3).filter("topic = 2"), "word") == list(zip(rare))
     suggested = suggest_terms(learn_word_vectors(posts), frame(spark, "track_terms", [(1, "rare0")]), k=5)
