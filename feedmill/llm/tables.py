@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.folders import as_struct
+
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -16,8 +18,8 @@ _FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table under its declared schema."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A stored table with just its declared columns, converted to their types. Missing ones are null."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(as_struct(CORPUS_TABLES[name]))
 
 
 def is_held_out(doc_id: str) -> Column:
