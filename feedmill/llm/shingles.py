@@ -22,9 +22,9 @@ from feedmill.llm.tasks import Shared, map_values
 from feedmill.session import shuffle_tasks
 
 # What a task holds in memory at a time.
-POSTINGS_PER_BUCKET = 1_000_000
+POSTINGS_PER_BUCKET = 500_000
 # The most rows that those are packed into, so that a row holds enough of them to be worth packing.
-MAX_FAN_OUT = 30_000
+MAX_FAN_OUT = 20_000
 
 # A token is a shingle's hash with five bits above it for how frequent the shingle is, so rare tokens sort first.
 _HASH_BITS = 58
