@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.evaluation import let
+from feedmill.functions.evaluation import computed_once, let
 from feedmill.llm.columns import accumulate, excerpt, find_all, paged, private_name, text_of
 from feedmill.llm.identifiers import DIRECT_IDENTIFIERS, TERM_CHARACTER, Detector
 from feedmill.operators.combining import look_up
-from feedmill.scratch import lookup_table, materialize
+from feedmill.scratch import lookup_table, materialize, release
+from feedmill.session import ALWAYS_SPLIT_HOT_KEYS, default_settings
 
 REVEALING_TERM = "term"
 REMOVED = "[REMOVED]"
@@ -61,11 +62,14 @@ def sanitise(
     Texts of any length are searched whole. Columns named like the two new ones are replaced, and no other column is
     read. An empty table gives an empty result.
     """
-    neighbours = materialize(_neighbours(docs, policy))
-    revealing = _disclosures(docs, neighbours, policy).filter(F.col("disclosure") > policy.max_disclosure)
     key, terms = private_name("text_key"), private_name("terms")
-    replacements = _replacements(neighbours, lookup_table(revealing.select("entity", "term")))
-    replacements = lookup_table(replacements, F.col("entries")).drop("entries").toDF(key, terms)
+    with default_settings(docs.sparkSession, ALWAYS_SPLIT_HOT_KEYS):
+        mentioning = materialize(_mentioning_texts(docs, policy))
+        neighbours = materialize(_neighbours(mentioning))
+        revealing = _disclosures(docs, neighbours, policy).filter(F.col("disclosure") > policy.max_disclosure)
+        exposed = _exposed_terms(mentioning, neighbours, lookup_table(revealing.select("entity", "term")))
+        replacements = lookup_table(_replacements(exposed), F.col("entries")).drop("entries").toDF(key, terms)
+    release(mentioning, neighbours)
 
     text = text_of("text")
     marked = docs.join(replacements, F.xxhash64(text) == F.col(key), "left")
@@ -76,7 +80,7 @@ def sanitise(
 
 def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The ``disclosure`` of each hashed ``entity`` by each ``term`` with enough contexts, for choosing a threshold."""
-    return _disclosures(docs, materialize(_neighbours(docs, policy)), policy)
+    return _disclosures(docs, materialize(_neighbours(_mentioning_texts(docs, policy))), policy)
 
 
 def _generalised(term: Column) -> Column:
@@ -122,11 +126,18 @@ def _mentions(text: Column, policy: DisclosurePolicy) -> Column:
     return let(_joined([of_kind(detector) for detector in policy.detectors]), with_contexts)
 
 
-def _neighbours(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _mentioning_texts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """For each row with an identifier, its ``text_key``, its ``mentions`` and the distinct ``terms`` of all of it."""
+    text = F.col("text")
+    searched = docs.select(text_of("text").alias("text")).withColumn("mentions", computed_once(_mentions(text, policy)))
+    return searched.filter(F.isnotnull("mentions")).select(
+        F.xxhash64(text).alias("text_key"), "mentions", _terms_and_generalisations(text).alias("terms")
+    )
+
+
+def _neighbours(mentioning: DataFrame) -> DataFrame:
     """One row for each distinct text, entity in it and term near that, and one with a null term for the entity."""
-    text = text_of("text")
-    mentions = docs.select(text.alias("text"), F.xxhash64(text).alias("text_key"))
-    mentions = mentions.select("text_key", F.inline(_mentions(F.col("text"), policy)))
+    mentions = mentioning.select("text_key", F.inline("mentions"))
     distinct = mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies"))
     terms = F.concat(_terms_and_generalisations(F.col("context")), F.array(F.lit(None).cast("string")))
     return (
@@ -160,16 +171,24 @@ def _disclosures(docs: DataFrame, neighbours: DataFrame, policy: DisclosurePolic
     )
 
 
-def _replacements(neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each text, by shelf, what replaces the terms that reveal one of its entities, and how many those are."""
+def _exposed_terms(mentioning: DataFrame, neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Each ``text_key`` with those of its own terms that reveal an entity which it mentions.
+
+    Texts are joined by term. By entity, every text with a common address would meet every rare word that was ever
+    seen beside it. A term that reveals an entity is in few texts besides, so this join stays linear.
+    """
     mentioned = neighbours.filter(F.col("term").isNull()).select("text_key", "entity")
+    suspects = mentioning.select("text_key", F.explode("terms").alias("term")).join(revealing, "term").distinct()
+    return suspects.join(mentioned, ["text_key", "entity"], "left_semi")
+
+
+def _replacements(exposed: DataFrame) -> DataFrame:
+    """For each text, by shelf, what replaces the terms that reveal one of its entities, and how many those are."""
     # A generalisation ends in a star, and is grouped with the terms that it stands for.
     is_general = F.col("term").endswith("*")
     general = F.when(is_general, F.col("term")).otherwise(_generalised(F.col("term"))).alias("general")
-    families = (
-        mentioned.join(revealing, "entity")
-        .groupBy("text_key", general)
-        .agg(F.collect_set(F.when(~is_general, F.col("term"))).alias("terms"), F.bool_or(is_general).alias("reveals"))
+    families = exposed.groupBy("text_key", general).agg(
+        F.collect_set(F.when(~is_general, F.col("term"))).alias("terms"), F.bool_or(is_general).alias("reveals")
     )
     replacement = F.when(F.col("reveals"), REMOVED).otherwise(F.col("general")).alias("replacement")
     entries = families.select("text_key", F.explode("terms").alias("term"), replacement)

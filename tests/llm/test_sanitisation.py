@@ -110,3 +110,11 @@ def test_by_default_a_rare_name_goes_with_its_only_address(spark):
     assert result[1:] == list(enumerate(texts))[1:]
     between_entries = result[0][1].split("Write to [REMOVED] at [EMAIL]. ")
     assert between_entries == [""] * len(numbers) + [f"{'.' * 100} So says [REMOVED]."]
+
+
+def test_an_address_in_a_third_of_the_texts_does_not_pair_them_with_each_others_words(spark):
+    # Pairing the 30,000 texts that have the address with all 30,000 words that reveal it would not finish.
+    text = "if(id % 3 = 0, 'write to help@shop.example about ticket k' || id, 'write to us about a ticket')"
+    result = sanitise(spark.range(90_000).selectExpr("id AS doc_id", f"{text} AS text"))
+    wordings = result.groupBy(F.regexp_replace("sanitised", r"k[0-9]*\*|\[REMOVED]", "?")).count()
+    assert rows_of(wordings) == [("write to [EMAIL] about ticket ?", 30_000), ("write to us about a ticket", 60_000)]
