@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.columns import private_name, text_of
 from feedmill.llm.hashing import window_hashes, word_hashes
+from feedmill.llm.pieces import choose_pieces
 from feedmill.llm.tasks import Shared, map_values
 from feedmill.scratch import materialize, release
 
@@ -126,8 +127,8 @@ class _PieceIndex:
     def __init__(self, item_ids: list[int | None], texts: list[str], rule: MatchRule) -> None:
         self._rule, self._item_ids = rule, item_ids
         self._items = [_hashed_words(text) for text in texts]
-        fields = [("hash", np.uint64), ("item", np.int32), ("offset", np.int32), ("width", np.int32)]
-        pieces = np.sort(np.fromiter(self._pieces(), fields), order="hash")
+        counts = [rule.budget(len(words)) + 1 if len(words) else 0 for words in self._items]
+        pieces = np.sort(choose_pieces(self._items, counts), order="hash")
         self._hashes, self._owners, self._offsets = (pieces[field].copy() for field in ("hash", "item", "offset"))
         self._widths = np.unique(pieces["width"]).tolist()
         # A sparse table over the hashes' leading bits turns away nearly all windows with one look-up.
@@ -152,13 +153,6 @@ class _PieceIndex:
                 found.append((self._item_ids[number], best[0], len(item), best[1]))
         return found
 
-    def _pieces(self) -> Iterator[tuple[int, int, int, int]]:
-        for number, words in enumerate(self._items):
-            count = self._rule.budget(len(words)) + 1 if len(words) else 0
-            for piece in range(count):
-                start, end = piece * len(words) // count, (piece + 1) * len(words) // count
-                yield window_hashes(words[start:end], end - start)[0], number, start, end - start
-
     def _aligned_starts(self, words: np.ndarray) -> dict[int, set[int]]:
         """For each item with exact piece hits, where it would start if nothing before the piece was edited."""
         starts = defaultdict(set)

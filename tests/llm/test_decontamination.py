@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import decontamination
 from feedmill.llm.decontamination import closest_occurrence, drop_contaminated, with_benchmark_matches
+from feedmill.llm.hashing import word_hashes
+from feedmill.llm.pieces import CROWD, choose_pieces
 from feedmill.llm.tables import CORPUS_TABLES
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of
@@ -57,6 +60,38 @@ def test_every_occurrence_within_the_budget_is_found(spark, monkeypatch, chars_p
     assert 10 < sum(not matches for _, matches in expected) < 140
 
 
+def questions(rng, count):
+    """Items with a common opening and ending around words of their own."""
+    own = ([f"w{rng.randrange(3_000)}" for _ in range(rng.randint(14, 40))] for _ in range(count))
+    return [[*"which of the following is true of".split(), *words, "answer", "briefly"] for words in own]
+
+
+def test_items_are_cut_around_the_words_that_they_share():
+    items = [word_hashes(item) for item in questions(random.Random(12), 2_000)]
+    counts = [len(item) // 5 + 1 for item in items]
+    pieces = np.sort(choose_pieces(items, counts), order=["item", "offset"])
+    earlier, later = pieces[:-1], pieces[1:]
+
+    assert np.bincount(pieces["item"]).tolist() == counts
+    assert all((earlier["item"] < later["item"]) | (earlier["offset"] + earlier["width"] <= later["offset"]))
+    assert np.unique(pieces["hash"], return_counts=True)[1].max() <= CROWD
+
+
+def test_items_of_one_template_are_found_with_their_whole_budget_of_edits(spark):
+    rng = random.Random(13)
+    # The last ones are all template, so they cannot be cut around it.
+    items = questions(rng, 300) + ["name the longest river in the north".split()] * (CROWD + 1)
+
+    def edited(item):
+        places = rng.sample(range(len(item)), len(item) // 5)
+        return " ".join("other" if place in places else word for place, word in enumerate(item))
+
+    benchmark = frame(spark, CORPUS_TABLES["benchmark"], list(enumerate(map(" ".join, items))))
+    marked = with_benchmark_matches(documents(spark, enumerate(map(edited, items))), benchmark)
+    expected = [[number for number, other in enumerate(items) if other == item] for item in items]
+    assert rows_of(marked, "doc_id", "matches.item_id") == list(enumerate(expected))
+
+
 def test_odd_rows_and_changes_of_form(spark):
     question = "Which river flows through the old town of Zürich?"
     items = [(1, question), (1, question), (2, None), (3, "?!"), (4, "Yes"), (None, "天下大势分久必合")]
