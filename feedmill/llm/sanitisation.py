@@ -127,21 +127,19 @@ def _mentions(text: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _mentioning_texts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each row with an identifier, its ``text_key``, its ``mentions`` and the distinct ``terms`` of all of it."""
+    """Each distinct text with an identifier: ``text_key``, ``mentions``, ``copies`` and all its distinct ``terms``."""
     text = F.col("text")
     searched = docs.select(text_of("text").alias("text")).withColumn("mentions", computed_once(_mentions(text, policy)))
-    return searched.filter(F.isnotnull("mentions")).select(
-        F.xxhash64(text).alias("text_key"), "mentions", _terms_and_generalisations(text).alias("terms")
-    )
+    distinct = searched.filter(F.isnotnull("mentions")).groupBy(text, "mentions").agg(F.count("*").alias("copies"))
+    return distinct.withColumns({"text_key": F.xxhash64(text), "terms": _terms_and_generalisations(text)}).drop("text")
 
 
 def _neighbours(mentioning: DataFrame) -> DataFrame:
     """One row for each distinct text, entity in it and term near that, and one with a null term for the entity."""
-    mentions = mentioning.select("text_key", F.inline("mentions"))
-    distinct = mentions.groupBy(mentions.columns).agg(F.count("*").alias("copies"))
     terms = F.concat(_terms_and_generalisations(F.col("context")), F.array(F.lit(None).cast("string")))
     return (
-        distinct.withColumn("term", F.explode(terms))
+        mentioning.select("text_key", "copies", F.inline("mentions"))
+        .withColumn("term", F.explode(terms))
         .groupBy("text_key", "entity", "term")
         .agg(F.max("copies").alias("copies"), F.min(F.xxhash64("context")).alias("wording"))
     )
@@ -178,7 +176,7 @@ def _exposed_terms(mentioning: DataFrame, neighbours: DataFrame, revealing: Data
     seen beside it. A term that reveals an entity is in few texts besides, so this join stays linear.
     """
     mentioned = neighbours.filter(F.col("term").isNull()).select("text_key", "entity")
-    suspects = mentioning.select("text_key", F.explode("terms").alias("term")).join(revealing, "term").distinct()
+    suspects = mentioning.select("text_key", F.explode("terms").alias("term")).join(revealing, "term")
     return suspects.join(mentioned, ["text_key", "entity"], "left_semi")
 
 
