@@ -28,6 +28,10 @@ class Detector:
     valid: Callable[[Column], Column] = lambda value: F.lit(True)
     clue: Callable[[Column], Column] = lambda text: F.lit(True)
 
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the text has such an identifier, which is cheaper to tell than where."""
+        return self.clue(text) & F.exists(F.regexp_extract_all(text, F.lit(self.pattern), 0), self.valid)
+
     def find(self, text: Column) -> Column:
         """The identifiers as structs of ``start``, ``end`` and ``value``, or null if there are none."""
         return F.when(self.clue(text), find_all(text, self.pattern, self.valid))

@@ -13,8 +13,10 @@ If the corpus shows that those disclose too much as well, it is removed. Documen
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ REVEALING_TERM = "term"
 REMOVED = "[REMOVED]"
 
 _TERM = f"{TERM_CHARACTER}++"
+_SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 _MAX_STEM_CHARS = 3
 # Spark searches a map entry by entry, so the replacements for a text are spread over this many maps.
 _SHELVES = 256
@@ -60,22 +63,26 @@ def sanitise(
 
     Every row is kept, and repeated rows count as documents of their own. A null text has no spans and stays null.
     Texts of any length are searched whole. Columns named like the two new ones are replaced, and no other column is
-    read. An empty table gives an empty result.
+    searched. An empty table gives an empty result.
+
+    Rows without identifiers are never shuffled. The others wait in a scratch table, still unmasked, until the
+    caller's ``scratch_scope`` ends.
     """
-    key, terms = private_name("text_key"), private_name("terms")
+    key, terms, text = private_name("text_key"), private_name("terms"), text_of("text")
+    is_personal = _has_identifier(text, policy.detectors)
     with default_settings(docs.sparkSession, ALWAYS_SPLIT_HOT_KEYS):
-        mentioning = materialize(_mentioning_texts(docs, policy))
+        personal = materialize(docs.filter(is_personal))
+        mentioning = materialize(_mentioning_texts(personal, policy))
         neighbours = materialize(_neighbours(mentioning))
         revealing = _disclosures(docs, neighbours, policy).filter(F.col("disclosure") > policy.max_disclosure)
         exposed = _exposed_terms(mentioning, neighbours, lookup_table(revealing.select("entity", "term")))
         replacements = lookup_table(_replacements(exposed), F.col("entries")).drop("entries").toDF(key, terms)
     release(mentioning, neighbours)
 
-    text = text_of("text")
-    marked = docs.join(replacements, F.xxhash64(text) == F.col(key), "left")
+    marked = personal.join(replacements, F.xxhash64(text) == F.col(key), "left")
     marked = marked.withColumn(spans, _spans(text, F.col(terms), policy.detectors)).drop(key, terms)
-    rewritten = F.when(F.size(spans) > 0, _rewrite(text, F.col(spans))).otherwise(F.col("text"))
-    return marked.withColumn(sanitised, rewritten)
+    untouched = docs.filter(~is_personal).withColumns({spans: F.array().cast(_SPANS), sanitised: F.col("text")})
+    return untouched.unionByName(marked.withColumn(sanitised, _rewrite(text, F.col(spans))))
 
 
 def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -83,6 +90,10 @@ def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     return _disclosures(docs, materialize(_neighbours(_mentioning_texts(docs, policy))), policy)
 
 
+def _has_identifier(text: Column, detectors: Sequence[Detector]) -> Column:
+    return reduce(operator.or_, (detector.occurs_in(text) for detector in detectors), F.lit(False))
+
+
 def _generalised(term: Column) -> Column:
     kept = F.least((F.length(term) / 2).cast("int"), F.lit(_MAX_STEM_CHARS))
     return F.concat(F.substr(term, F.lit(1), kept), F.lit("*"))

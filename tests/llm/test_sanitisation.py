@@ -8,11 +8,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill import scratch
 from feedmill.llm.identifiers import DIRECT_IDENTIFIERS, listed_names
 from feedmill.llm.plans import personal_data
 from feedmill.llm.sanitisation import DisclosurePolicy, sanitise, term_disclosures
 from tests.llm.corpus import documents, prose, write_corpus
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, settings
 
 WELL_ATTESTED = DisclosurePolicy(min_contexts=3)
 
@@ -118,3 +119,13 @@ def test_an_address_in_a_third_of_the_texts_does_not_pair_them_with_each_others_
     result = sanitise(spark.range(90_000).selectExpr("id AS doc_id", f"{text} AS text"))
     wordings = result.groupBy(F.regexp_replace("sanitised", r"k[0-9]*\*|\[REMOVED]", "?")).count()
     assert rows_of(wordings) == [("write to [EMAIL] about ticket ?", 30_000), ("write to us about a ticket", 60_000)]
+
+
+def test_texts_without_identifiers_are_not_shuffled_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    docs = spark.range(100).selectExpr("if(id = 0, 'write to Okonkwo, ada@mail.example', 'write to us') AS text")
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        result = sanitise(docs, sanitised="text").select("text")
+        above_the_corpus, stored_rows = final_plan(result).split("Range (")
+    assert "Exchange" not in above_the_corpus and "Exchange hashpartitioning" in stored_rows
+    assert rows_of(result) == [("write to [REMOVED], [EMAIL]",), *[("write to us",)] * 99]
