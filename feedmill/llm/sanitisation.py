@@ -6,7 +6,10 @@ a privacy model for document redaction and sanitization", 2016), each distinct i
 
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-The probabilities are shares of all documents, and a term co-occurs with an entity when it stands near a mention.
+The probabilities are shares of all documents. An entity that recurs in different texts co-occurs with every term of
+those texts. For an entity with only one text, counts cannot tell its owner's name from any other rare word there, so
+it co-occurs with the terms near its mentions.
+
 In the documents that mention an entity, a term that discloses too much of it is generalised to its first letters.
 If the corpus shows that those disclose too much as well, it is removed. Documents without identifiers stay as they are.
 """
@@ -42,9 +45,10 @@ _SHELVES = 256
 class DisclosurePolicy:
     """What is protected, and how much of it a term may give away.
 
-    A term within ``context_chars`` of a mention co-occurs with it. By default once is enough, which catches a rare
-    name beside its only address and costs some harmless rare words too. A higher ``min_contexts`` asks for that many
-    differently worded texts, so that neither chance nor copies of one passage condemn a word.
+    ``context_chars`` is how near a term must stand to an entity that has only one text; for the others, distance does
+    not matter. By default one co-occurrence is enough, which catches a rare name beside its only address and costs
+    some harmless rare words too. A higher ``min_contexts`` asks for that many differently worded texts, so that
+    neither chance nor copies of one text condemn a word.
     """
 
     detectors: Sequence[Detector] = DIRECT_IDENTIFIERS
@@ -73,11 +77,11 @@ def sanitise(
     with default_settings(docs.sparkSession, ALWAYS_SPLIT_HOT_KEYS):
         personal = materialize(docs.filter(is_personal))
         mentioning = materialize(_mentioning_texts(personal, policy))
-        neighbours = materialize(_neighbours(mentioning))
-        revealing = _disclosures(docs, neighbours, policy).filter(F.col("disclosure") > policy.max_disclosure)
-        exposed = _exposed_terms(mentioning, neighbours, lookup_table(revealing.select("entity", "term")))
+        mentioned = materialize(_without_equivalents(_mentioned_entities(mentioning)))
+        revealing = _disclosures(docs, mentioning, mentioned, policy.min_contexts, above=policy.max_disclosure)
+        exposed = _exposed_terms(mentioning, mentioned, lookup_table(revealing.select("entity", "term")))
         replacements = lookup_table(_replacements(exposed), F.col("entries")).drop("entries").toDF(key, terms)
-    release(mentioning, neighbours)
+    release(mentioning, mentioned)
 
     marked = personal.join(replacements, F.xxhash64(text) == F.col(key), "left")
     marked = marked.withColumn(spans, _spans(text, F.col(terms), policy.detectors)).drop(key, terms)
@@ -87,7 +91,8 @@ def sanitise(
 
 def term_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The ``disclosure`` of each hashed ``entity`` by each ``term`` with enough contexts, for choosing a threshold."""
-    return _disclosures(docs, materialize(_neighbours(_mentioning_texts(docs, policy))), policy)
+    mentioning = materialize(_mentioning_texts(docs, policy))
+    return _disclosures(docs, mentioning, materialize(_mentioned_entities(mentioning)), policy.min_contexts)
 
 
 def _has_identifier(text: Column, detectors: Sequence[Detector]) -> Column:
@@ -145,48 +150,80 @@ def _mentioning_texts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return distinct.withColumns({"text_key": F.xxhash64(text), "terms": _terms_and_generalisations(text)}).drop("text")
 
 
-def _neighbours(mentioning: DataFrame) -> DataFrame:
-    """One row for each distinct text, entity in it and term near that, and one with a null term for the entity."""
-    terms = F.concat(_terms_and_generalisations(F.col("context")), F.array(F.lit(None).cast("string")))
-    return (
-        mentioning.select("text_key", "copies", F.inline("mentions"))
-        .withColumn("term", F.explode(terms))
-        .groupBy("text_key", "entity", "term")
-        .agg(F.max("copies").alias("copies"), F.min(F.xxhash64("context")).alias("wording"))
+def _mentioned_entities(mentioning: DataFrame) -> DataFrame:
+    """One row for each distinct text and ``entity`` in it, with the entity's ``entity_docs`` and whether it ``recurs``.
+
+    Entities that recur in exactly the same texts share a ``footprint``.
+    """
+    mentioned = mentioning.select("text_key", "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    recurs = F.count("*") > 1
+    totals = mentioned.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"),
+        recurs.alias("recurs"),
+        F.when(recurs, F.bit_xor("text_key")).otherwise(F.col("entity")).alias("footprint"),
     )
+    return look_up(mentioned, totals, "entity")
+
 
+def _without_equivalents(mentioned: DataFrame) -> DataFrame:
+    """Keep one entity of each footprint, since the same terms reveal them all in the same texts.
 
-def _disclosures(docs: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    pairs = neighbours.groupBy("entity", "term").agg(
-        F.sum("copies").alias("together"), F.count_distinct("wording").alias("contexts")
+    Two editions of a directory would otherwise pair each of its addresses with each of its names.
+    """
+    alike = mentioned.groupBy("text_key", "copies", "entity_docs", "recurs", "footprint")
+    return alike.agg(F.min("entity").alias("entity"))
+
+
+def _passage_terms(mentioning: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """The distinct terms of each ``passage``: a whole text with a recurring entity, or what surrounds another one."""
+    whole = mentioning.join(mentioned.filter("recurs"), "text_key", "left_semi")
+    near = (
+        mentioning.select("text_key", F.inline("mentions"))
+        .join(mentioned.filter(~F.col("recurs")), ["text_key", "entity"], "left_semi")
+        .select(F.col("entity").alias("passage"), F.explode(_terms_and_generalisations(F.col("context"))).alias("term"))
+        .distinct()
     )
-    is_entity = F.col("term").isNull()
-    evidence = F.when(is_entity, F.col("together")).otherwise(F.col("contexts"))
-    pairs = materialize(pairs.filter(evidence >= policy.min_contexts))
-    entity_docs = pairs.filter(is_entity).select("entity", F.col("together").alias("entity_docs"))
+    return whole.select(F.col("text_key").alias("passage"), F.explode("terms").alias("term")).unionByName(near)
+
+
+def _disclosures(
+    docs: DataFrame, mentioning: DataFrame, mentioned: DataFrame, min_contexts: int, above: float | None = None
+) -> DataFrame:
+    """Each ``entity`` and ``term`` that co-occur in enough texts; with ``above``, those whose disclosure is greater."""
     term_docs = (
         docs.select(F.explode(_terms_and_generalisations(text_of("text"))).alias("term"))
         .groupBy(F.xxhash64("term").alias("term_key"))
         .agg(F.count("*").alias("term_docs"))
     )
     information = F.log(docs.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("together") / F.col("term_docs"))
+
+    def disclosure(together: str) -> Column:
+        return F.try_divide(information + F.log(F.col(together) / F.col("term_docs")), information)
+
+    def is_wanted(together: str) -> Column:
+        return F.lit(True) if above is None else disclosure(together) > above
+
+    passage = F.when(F.col("recurs"), F.col("text_key")).otherwise(F.col("entity")).alias("passage")
     return (
-        pairs.filter(~is_entity)
+        _passage_terms(mentioning, mentioned)
         .withColumn("term_key", F.xxhash64("term"))
         .transform(look_up, term_docs, "term_key")
-        .join(entity_docs, "entity")
-        .select("entity", "term", "contexts", F.try_divide(mutual_information, information).alias("disclosure"))
+        .join(mentioned.select(passage, "entity", "entity_docs", "copies"), "passage")
+        # A term need not be counted if it would disclose too little even from all of the entity's documents.
+        .filter(is_wanted("entity_docs"))
+        .groupBy("entity", "term", "entity_docs", "term_docs")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
+        .filter((F.col("contexts") >= min_contexts) & is_wanted("together"))
+        .select("entity", "term", "contexts", disclosure("together").alias("disclosure"))
     )
 
 
-def _exposed_terms(mentioning: DataFrame, neighbours: DataFrame, revealing: DataFrame) -> DataFrame:
+def _exposed_terms(mentioning: DataFrame, mentioned: DataFrame, revealing: DataFrame) -> DataFrame:
     """Each ``text_key`` with those of its own terms that reveal an entity which it mentions.
 
     Texts are joined by term. By entity, every text with a common address would meet every rare word that was ever
     seen beside it. A term that reveals an entity is in few texts besides, so this join stays linear.
     """
-    mentioned = neighbours.filter(F.col("term").isNull()).select("text_key", "entity")
     suspects = mentioning.select("text_key", F.explode("terms").alias("term")).join(revealing, "term")
     return suspects.join(mentioned, ["text_key", "entity"], "left_semi")
 

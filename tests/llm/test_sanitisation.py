@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,41 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
         assert disclosures[term] == pytest.approx(math.log(0.04 / (0.04 * term_docs / 100)) / -math.log(0.04))
 
 
+@pytest.mark.parametrize("near", [0, 40])
+def test_a_name_goes_however_far_it_stands_from_its_recurring_address(spark, near):
+    bodies = [f"{'' if number < near else 'and so on ' * 50}about {number}, write to" for number in range(100)]
+    others = [f"Dear reader, {body} us" for body in bodies] * 9
+    texts = [f"Dear Okonkwo, {body} ada@mail.example" for body in bodies] + others
+    expected = [f"Dear [REMOVED], {body} [EMAIL]" for body in bodies] + others
+    assert rows_of(sanitise(documents(spark, enumerate(texts))), "doc_id", "sanitised") == list(enumerate(expected))
+
+
+def test_recurring_addresses_are_judged_by_plain_document_counts(spark):
+    rng, texts = random.Random(3), []
+    for number in range(300):
+        owners = {number % 12, rng.randrange(12)} if number < 60 else set()
+        words = [f"w{rng.randrange(400)}" for _ in range(6)] + [f"name{no}" for no in owners if rng.random() < 0.7]
+        addresses = [f"{box}{no}@mail.example" for no in owners for box in "ab"[: 1 + no % 2]]
+        texts += [" ".join([*words, "." * 500, *addresses])] * rng.randint(1, 3)
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for token in text.split():
+            holders[token].add(doc_id)
+
+    def reveals(word, address):
+        share = len(holders[word] & holders[address]) / len(holders[word])
+        return 1 + math.log(share) / math.log(len(texts) / len(holders[address])) > 0.9
+
+    def revealing_starts(text):
+        words, addresses = text.split("." * 500)
+        return [it.start() for it in re.finditer(r"\w+", words) if any(reveals(it[0], to) for to in addresses.split())]
+
+    starts = F.filter("spans", lambda span: span["kind"] == "term")["start"]
+    expected = list(enumerate(map(revealing_starts, texts)))
+    assert sum(len(found) for _, found in expected) > 100
+    assert rows_of(sanitise(documents(spark, enumerate(texts))), "doc_id", starts) == expected
+
+
 def test_odd_rows_overlaps_and_listed_names(spark):
     policy = DisclosurePolicy([*DIRECT_IDENTIFIERS, listed_names("name", ["Zoë Q.", "zoë"])], min_contexts=3)
     rows = [(None, None), (1, ""), *[(2, "at 10.0.0.1@x.example!")] * 2, (3, "ZOË Q. and Zoë, not Zoës")]
