@@ -53,6 +53,20 @@ def test_outliers_are_judged_among_their_peers(spark):
     assert rows_of(apply_quality_rules(docs), "doc_id", "kept") == [(no, case[3]) for no, case in enumerate(cases)]
 
 
+def test_mostly_duplicate_lines_make_an_outlier_that_the_fixed_rules_miss(spark):
+    rng = random.Random(14)
+
+    def with_menus(count):
+        # A made-up menu, in another order each time, so that its lines repeat but no run of three words does.
+        entries = [f"menu{place * stride % 11}" for stride in range(1, count + 1) for place in range(11)]
+        return "\n".join([prose(rng, 120), *entries])
+
+    texts = [with_menus(count) for count in (2, 5, *[0] * 40)]
+    verdicts = apply_quality_rules(documents(spark, enumerate(texts)))
+    expected = [(0, 11, False, True), (1, 44, False, False), *((no, 0, False, True) for no in range(2, 42))]
+    assert rows_of(verdicts, "doc_id", "n_dup_lines", "base_failed", "kept") == expected
+
+
 def plain_distances(points, support):
     """The best of many random starts, each concentrated until its subset stays the same."""
     rng, size, best = np.random.default_rng(1), math.ceil(support * len(points)), (math.inf, None)
