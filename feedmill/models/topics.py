@@ -4,27 +4,37 @@ Posts are too short for each to mix many topics, as plain latent Dirichlet alloc
 has one topic, and each of its words comes either from that topic or from a background of everyday words
 (after Zhao et al., ECIR 2011). The background keeps words that trend everywhere off the topics' lists.
 
-The model is a table with a row for every word and a column for every topic. Both steps of expectation
-maximization are a join and an aggregate, and only the topics' totals leave the executors.
+The texts are dealt once into blocks of limited size, which stay on the executors with the counts of their own
+words. A step of expectation maximization shuffles only the counts of words that several blocks hold, once per block
+however often it uses them. Only the topics' totals leave the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+import operator
+import pickle
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.draws import DEFAULT_SEED
 from feedmill.functions.text import DEFAULT_RULE, WordRule
+from feedmill.models import topic_blocks
 from feedmill.operators.ranking import BOARD_SIZE, top_k
 from feedmill.operators.words import count_words_per_row, weighted_texts
-from feedmill.scratch import materialize, materialize_measured, release
+from feedmill.scratch import materialize, materialize_measured, release, scratch_folder, scratch_scope
 
 TOPICS = 25
+WORDS_PER_BLOCK = 4_000_000
+# A long fit is saved this often, which limits its lineage and what the loss of an executor makes it repeat.
+STEPS_BETWEEN_SAVES = 20
 
-_BACKGROUND_SHARE = 0.7
-_SMOOTHING = 0.01
-# Every post holds this empty word once, so its row of the model counts the posts of each topic.
-_WHOLE_POST = "word = ''"
+# A word in at most this many texts may draw them all into one block without unbalancing it.
+_RARE_TEXTS = 100
+_PACKED = "block bigint, arrays binary"
 
 
 def learn_topics(
@@ -40,82 +50,127 @@ def learn_topics(
     Topics are numbered from 1 by their falling share of the posts. Every word of every post takes part. A text
     weighs more with each copy, but less than in proportion, or every viral repost would become a topic.
     """
-    texts = materialize(weighted_texts(posts, rule).withColumn("post", F.xxhash64("text")))
-    counts = count_words_per_row(texts, ["post", "weight"], rule)
-    tokens = materialize(counts.unionByName(texts.selectExpr("post", "weight", "'' AS word", "1L AS cnt")))
-    release(texts)
+    spark = posts.sparkSession
+    result = scratch_folder(spark, "topics")
+    with scratch_scope():
+        model = _Model(_starting_blocks(posts, topics, seed, rule), topics)
+        try:
+            for step in range(iterations):
+                if step and step % STEPS_BETWEEN_SAVES == 0:
+                    model.save(spark)
+                model.improve()
+            leading = model.leading_words(spark, k)
+            leading.write.parquet(result.path)
+        finally:
+            model.close()
+    return result.read(leading.schema)
+
+
+def _starting_blocks(posts: DataFrame, topics: int, seed: int, rule: WordRule) -> RDD:
+    """The numbered blocks, one in each partition."""
+    texts, length = materialize_measured(
+        weighted_texts(posts, rule).withColumn("post", F.xxhash64("text")), F.sum(F.size(F.split("text", " ")))
+    )
+    blocks = max(math.ceil((length or 0) / WORDS_PER_BLOCK), posts.sparkSession.sparkContext.defaultParallelism)
+    tokens = materialize(count_words_per_row(texts, ["post", "weight"], rule))
+    usage = tokens.groupBy("word").agg(F.expr("sum(weight * cnt) AS uses"), F.count("*").alias("texts"))
+    words, uses = materialize_measured(usage.withColumn("word_id", F.monotonically_increasing_id()), F.sum("uses"))
+    dealt = materialize(
+        texts.join(_rarest_words(tokens, words), "post", "left").select(
+            F.pmod(F.coalesce("rarest", "post"), blocks).alias("block"),
+            "weight",
+            rule.words(F.col("text")).alias("words"),
+        )
+    )
+    release(texts, tokens)
+
+    held = dealt.select("block", F.explode("words").alias("word")).distinct()
+    vocabularies = words.join(held.groupBy("word").agg(F.collect_list("block").alias("blocks")), "word")
+    vocabularies = vocabularies.select("*", F.posexplode("blocks").alias("copy", "block")).select(
+        "block",
+        "word",
+        "word_id",
+        (topic_blocks.BACKGROUND_SHARE * F.col("uses") / (uses or 1.0)).alias("background"),
+        # A word's counts come partly from the very post that is judged, and wholly so if no other text holds it.
+        F.expr("(texts - 1) / (texts + 1) AS trust"),
+        F.expr("size(blocks) > 1 AS shared"),
+        # One of the blocks that hold a word answers for it in totals and lists.
+        F.expr("copy = 0 AS listed"),
+        _random_start(topics, seed).alias("start"),
+    )
+    by_block = dealt.groupBy("block").cogroup(vocabularies.groupBy("block"))
+    return _unpacked(by_block.applyInArrow(topic_blocks.pack, _PACKED), blocks)
+
 
-    model = _Model(_random_start(tokens, topics, seed), topics)
-    for _ in range(iterations):
-        previous, model = model, _Model(model.improved(tokens), topics)
-        release(previous.counts)
-    release(tokens)
-    return model.leading_words(k)
+def _unpacked(packed: DataFrame, blocks: int) -> RDD:
+    return packed.rdd.map(tuple).partitionBy(blocks).mapValues(pickle.loads)
 
 
-def _random_start(tokens: DataFrame, topics: int, seed: int) -> DataFrame:
+def _rarest_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """A hash of the ``rarest`` word that a text shares with a few others. In one block, they need not exchange it."""
+    rare = tokens.join(words.filter(F.col("texts") <= _RARE_TEXTS), "word").withColumn("hash", F.hash("word"))
+    rarest = F.expr("min_by(hash, shiftleft(texts, 32) + hash) FILTER (WHERE texts > 1) AS rarest")
+    return rare.groupBy("post").agg(rarest)
+
+
+def _random_start(topics: int, seed: int) -> Column:
     def uniform(topic: int, turn: int) -> str:
         return f"(pmod(xxhash64({seed}, {topic}, {turn}, word), 1000000) + 1) / 1e6"
 
-    words = tokens.groupBy("word").agg(F.expr("sum(weight * cnt) AS uses"), F.count("*").alias("texts"))
-    noise = (f"if({_WHOLE_POST}, 2, -ln({uniform(t, 0)}) - ln({uniform(t, 1)}))" for t in range(topics))
-    return words.selectExpr("*", *(f"uses * {factor} / {2 * topics} AS n{t}" for t, factor in enumerate(noise)))
+    noise = (f"(-ln({uniform(t, 0)}) - ln({uniform(t, 1)}))" for t in range(topics))
+    return F.struct(*(F.expr(f"uses * {factor} / {2 * topics} AS n{t}") for t, factor in enumerate(noise)))
 
 
 class _Model:
-    """For each ``word``: its weighted ``uses``, the ``texts`` that hold it, and the uses ``n<t>`` due to topic t."""
-
-    def __init__(self, counts: DataFrame, topics: int):
-        self._topics = range(topics)
-        totals = F.struct(
-            F.expr(f"sum(if({_WHOLE_POST}, 0, uses))"),
-            F.array(*(F.expr(f"sum(if({_WHOLE_POST}, 0, n{t} + {_SMOOTHING}))") for t in self._topics)),
-            F.array(*(F.expr(f"sum(if({_WHOLE_POST}, n{t} + 1, 0))") for t in self._topics)),
-        )
-        self.counts, (uses, topic_uses, topic_posts) = materialize_measured(counts, totals)
-        self._topic_posts = [posts or 1.0 for posts in topic_posts]
-        self._background = f"{_BACKGROUND_SHARE}D * uses / {uses or 1.0}D"
-        self._in_topic = [f"(n{t} + {_SMOOTHING}D) / {total or 1.0}D" for t, total in enumerate(topic_uses)]
+    """The uses of every word that are due to each topic, held by the blocks whose texts have that word."""
 
-    def improved(self, tokens: DataFrame) -> DataFrame:
-        """Weigh each post's topics under this model, and count the words of each topic anew."""
-        topical = [f"{1 - _BACKGROUND_SHARE}D * {share}" for share in self._in_topic]
-        # A word's counts come partly from the very post that is judged, and wholly so if no other text holds it.
-        trust = "(texts - 1) / (texts + 1)"
-        evidence = self.counts.selectExpr(
-            "word",
-            *(
-                f"if({_WHOLE_POST}, ln(n{t} + 1), {trust} * ln({topical[t]} + {self._background})) AS e{t}"
-                for t in self._topics
-            ),
-        )
-        memberships = (
-            tokens.join(evidence, "word")
-            .groupBy("post")
-            .agg(*(F.expr(f"sum(cnt * e{t}) AS e{t}") for t in self._topics))
-            .selectExpr("*", f"array_max(array({', '.join(f'e{t}' for t in self._topics)})) AS best")
-            .selectExpr("post", *(f"exp(e{t} - best) AS odds{t}" for t in self._topics))
-            .selectExpr("*", f"{' + '.join(f'odds{t}' for t in self._topics)} AS all_odds")
-        )
-        expected = (
-            tokens.join(memberships, "post")
-            .groupBy("word")
-            .agg(*(F.expr(f"sum(weight * cnt * odds{t} / all_odds) AS m{t}") for t in self._topics))
-        )
-        explained = (f"if({_WHOLE_POST}, 1, {part} / ({part} + {self._background}))" for part in topical)
-        return expected.join(self.counts, "word").selectExpr(
-            "word", "uses", "texts", *(f"m{t} * {share} AS n{t}" for t, share in enumerate(explained))
-        )
+    def __init__(self, blocks: RDD, topics: int):
+        self._topics = topics
+        self._parts = blocks.getNumPartitions()
+        self._blocks = blocks
+        self._adopt(blocks)
 
-    def leading_words(self, k: int) -> DataFrame:
-        entries = (
-            F.struct(
-                F.lit(number).alias("topic"),
-                F.lit(self._topic_posts[t] / sum(self._topic_posts)).alias("topic_share"),
-                "word",
-                F.expr(self._in_topic[t]).alias("weight"),
+    def improve(self) -> None:
+        """Weigh each post's topics under this model, and count the words of each topic anew."""
+        parts, uses, posts = self._parts, self._topic_uses, self._topic_posts
+        recounted = self._blocks.mapValues(lambda block: topic_blocks.recount(block, uses, posts))
+        recounted.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sums = (
+                recounted.flatMap(lambda entry: topic_blocks.shared_counts(*entry, parts))
+                .groupByKey(parts)
+                .values()
+                .flatMap(topic_blocks.add_up)
+                # Partitioned like the blocks, the sums meet them where they are.
+                .partitionBy(parts)
             )
-            for number, t in enumerate(sorted(self._topics, key=lambda t: -self._topic_posts[t]), 1)
+            self._adopt(recounted.cogroup(sums, parts).mapValues(lambda sides: topic_blocks.with_sums(*sides)))
+        finally:
+            recounted.unpersist()
+
+    def save(self, spark: SparkSession) -> None:
+        """Go on from a copy of the blocks in a scratch table."""
+        saved = materialize(spark.createDataFrame(self._blocks.mapValues(pickle.dumps), _PACKED))
+        self._adopt(_unpacked(saved, self._parts))
+
+    def leading_words(self, spark: SparkSession, k: int) -> DataFrame:
+        uses, shares = self._topic_uses, (self._topic_posts / self._topic_posts.sum()).tolist()
+        by_share = sorted(range(self._topics), key=lambda topic: -shares[topic])
+        labels = {topic: (number, shares[topic]) for number, topic in enumerate(by_share, 1)}
+        rows = self._blocks.values().flatMap(
+            lambda block: ((*labels[topic], *entry) for topic, *entry in topic_blocks.leaders(block, uses, k))
         )
-        weights = self.counts.filter(f"NOT {_WHOLE_POST}").select(F.inline(F.array(*entries)))
+        weights = spark.createDataFrame(rows, "topic int, topic_share double, word string, weight double")
         return top_k(weights, k, [-F.col("weight"), "word"], ["topic", "topic_share"])
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def _adopt(self, blocks: RDD) -> None:
+        previous, self._blocks = self._blocks, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            uses, posts = blocks.values().map(topic_blocks.totals).fold(np.zeros((2, self._topics)), operator.add)
+        finally:
+            if previous is not blocks:
+                previous.unpersist()
+        self._topic_uses, self._topic_posts = uses, posts + 1

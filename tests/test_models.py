@@ -69,6 +69,33 @@ def test_topics_are_the_planted_themes_and_sort_unseen_posts(themed_posts):
         assert stem(min(likeliest)) == theme
 
 
+def shuffled_bytes(spark):
+    """What all tasks of the local session have written to shuffles so far."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+def test_a_step_of_the_topic_model_shuffles_nothing_per_text(spark):
+    texts, topics, rng = 20_000, 25, random.Random(5)
+    posts = frame(spark, "text string", [(themed_text(rng, rng.choice(THEMES)),) for _ in range(texts)])
+    before = shuffled_bytes(spark)
+    assert learn_topics(posts, topics, k=3, iterations=3).count() == 3 * topics
+    one_double_per_text_and_topic = 8 * texts * topics
+    assert 0 < shuffled_bytes(spark) - before < one_double_per_text_and_topic
+
+
+def test_topics_do_not_depend_on_the_blocks_or_on_saving_them(themed_posts, monkeypatch):
+    def fitted():
+        result = learn_topics(themed_posts, topics=3, k=100, iterations=3)
+        return {row[:3]: row[3:] for row in rows_of(result, "topic", "rank", "word", "topic_share", "weight")}
+
+    expected = fitted()
+    assert len(expected) == 3 * 48 and sum(weight for _, weight in expected.values()) == pytest.approx(3)
+    monkeypatch.setattr("feedmill.models.topics.WORDS_PER_BLOCK", 1_000)
+    monkeypatch.setattr("feedmill.models.topics.STEPS_BETWEEN_SAVES", 2)
+    assert fitted() == {entry: pytest.approx(figures, rel=1e-9) for entry, figures in expected.items()}
+
+
 def test_suggestions_come_from_a_lists_own_theme(suggestions):
     assert Counter((row[0], stem(row[2])) for row in suggestions) == {(1, "sea"): 8, (2, "sky"): 8}
 
