@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from feedmill.folders import Folder
 from feedmill.functions.text import DEFAULT_RULE, WordRule
@@ -19,17 +15,21 @@ from feedmill.sinks.tables import KeyedTable
 from feedmill.streaming.job import for_each_update
 from feedmill.streaming.relay import RELAYED, RelayJob
 
+_DELIVERED, _LATEST = "delivered", "latest"
+
 
 class StandingWordCounts(RelayJob):
     """Counts of the words of those posts that still stand, over raw feed records in arrival order.
 
     A post that is delivered again takes back the words of its last delivery and adds its own. A delete notice takes
     them back for good, also if the post has yet to come. The state store holds each post's latest text.
+
+    That state is a running aggregate, which reports only its new value. So a batch sends it just its ids, to learn
+    what stood before, and its texts follow with the next batch.
     """
 
     def __init__(self, output: Folder, checkpoint: Folder, rule: WordRule = DEFAULT_RULE):
-        events = "id bigint, arrival_no bigint, text string, deleted boolean, copies bigint"
-        super().__init__(output, checkpoint, events)
+        super().__init__(output, checkpoint, "id bigint, text string, deleted boolean, step bigint")
         self._rule = rule
         self._counts = KeyedTable(output / "counts", "word string, added bigint, retracted bigint", _add_up)
 
@@ -38,42 +38,60 @@ class StandingWordCounts(RelayJob):
         return self._counts.read().withColumn("cnt", F.col("added") - F.col("retracted"))
 
     def _prepare(self, records: DataFrame, batch: int) -> DataFrame:
-        """Each id's events up to its first delete notice, with equal ones taken together."""
+        """Each id's deliveries up to its first delete notice, the last of these events, and the rows for the state."""
         arrival, text = F.col("arrival_no"), F.when(F.col("deleted"), "").otherwise(F.col("text")).alias("text")
         events = materialize(posts_and_deletions(records).select("id", arrival, text, "deleted"))
         ends = lookup_table(events.filter("deleted").groupBy("id").agg(F.min(arrival).alias("end")))
+        counted = events.join(ends, "id", "left").filter(arrival <= F.coalesce("end", arrival))
+        latest = counted.groupBy("id").agg(F.max(F.struct(arrival, "text", "deleted")).alias("last"))
+        kept_and_asked = F.expr(f"stack(2, last.text, last.deleted, '{_LATEST}', NULL, NULL, '{RELAYED}')")
         return (
-            events.join(ends, "id", "left")
-            .filter(arrival <= F.coalesce("end", arrival))
-            .groupBy("id", "text", "deleted")
-            .agg(F.max(arrival).alias("arrival_no"), F.count("*").alias("copies"), F.lit(RELAYED).alias("outcome"))
+            counted.filter("NOT deleted")
+            .select("id", "text", "deleted", F.lit(_DELIVERED).alias("outcome"))
+            .union(latest.select("id", kept_and_asked))
+            .union(self._stored(batch - 1, _LATEST).withColumn("outcome", F.lit(RELAYED)))
+            .withColumn("step", F.lit(batch))
         )
 
     def _follow(self, events: DataFrame) -> DataStreamWriter:
-        def changes_of_post(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            earlier_text, deleted = state.get if state.exists else ("", False)
-            if deleted:
-                return
-            latest = ()
-            for rows in chunks:
-                latest = max(latest, *zip(rows["arrival_no"], rows["text"], rows["deleted"]))
-                yield pd.DataFrame({"text": rows["text"], "added": rows["copies"], "retracted": rows["copies"]})
-            state.update(latest[1:])
-            # Every delivery was taken back above, so the one that stands is put in again.
-            yield pd.DataFrame({"text": [earlier_text, latest[1]], "added": 0, "retracted": [1, -1]})
-
-        changes = events.groupBy("id").applyInPandasWithState(
-            changes_of_post,
-            outputStructType="text string, added bigint, retracted bigint",
-            stateStructType="text string, deleted boolean",
-            outputMode="update",
-            timeoutConf="NoTimeout",
+        asks = F.col("deleted").isNull()
+        posts = events.groupBy("id").agg(
+            F.max("step").alias("step"),
+            F.max(F.when(asks, F.col("step"))).alias("asked"),
+            # A delete notice outranks every delivery, also a later one.
+            F.max(F.when(~asks, F.struct("deleted", "step", "text"))).alias("earlier"),
         )
-        return for_each_update(changes, self._apply)
+        # Spark fails to cache a micro-batch that it knows to be sorted. The struct hides the order by id.
+        return for_each_update(posts.select(F.struct("*").alias("post")), self._apply)
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
+    def _apply(self, posts: DataFrame, batch: int) -> None:
+        asked = posts.select("post.*").filter("asked = step")
+        (step,) = asked.agg(F.max("step")).first()
+        if step is None:
+            return
+        ended = asked.filter("earlier.deleted").select("id")
+        # Every delivery is added and taken back, and then the one that stands is put in again.
+        changes = (
+            self._stored(step, _DELIVERED)
+            .selectExpr("id", "text", "1L AS added", "1L AS retracted")
+            .union(self._stored(step, _LATEST).selectExpr("id", "text", "0L", "-1L"))
+            .join(ended, "id", "left_anti")
+            .drop("id")
+            .union(asked.filter("NOT earlier.deleted").selectExpr("earlier.text", "0L", "1L"))
+        )
         self._counts.merge(_add_up(explode_words(changes, ["added", "retracted"], self._rule)), batch)
 
+    def _step(self, rows: DataFrame, batch: int) -> None:
+        # The state must see one batch at a time, also if an earlier run left one waiting.
+        self._follower.processAllAvailable()
+        super()._step(rows, batch)
+
+    def _tidy(self, batch: int) -> None:
+        self._records.discard([batch])
+
+    def _stored(self, batch: int, outcome: str) -> DataFrame:
+        return self._part(batch, outcome).read("id bigint, text string, deleted boolean")
+
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("added").alias("added"), F.sum("retracted").alias("retracted"))

@@ -142,6 +142,25 @@ def test_edits_and_deletes_take_words_back_across_batches(with_crashes):
     assert rows_of(job.result()) == [("aa", 2, 2, 0), ("bb", 1, 1, 0), ("cc", 2, 1, 1)]
 
 
+def test_standing_words_remember_posts_through_idle_batches_without_python_workers(folder, job_folders, capsys):
+    batches = [
+        [record(1, id=1, text="zz"), record(2, id=2, text="bb"), record(3, delete={"status": {"id": 3}})],
+        [record(4, limit=1)],
+        [record(5, id=1, text="aa"), record(6, id=3, text="never"), record(7, delete={"status": {"id": 2}})],
+        [record(8, id=1, text="cc cc"), record(9, id=2, text="never"), record(10, id=3, text="never")],
+    ]
+    inbox, job = Inbox(folder, "feed_records"), StandingWordCounts(*job_folders)
+    preparing, following = job.start(inbox.stream(), every="0 seconds")
+    with stopping(preparing, following):
+        for rows in batches:
+            inbox.land(rows)
+            preparing.processAllAvailable()
+        following.explain()
+    assert rows_of(job.result()) == [("aa", 1, 1, 0), ("bb", 1, 1, 0), ("cc", 2, 0, 2), ("zz", 1, 1, 0)]
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_word_counts_do_not_read_old_input_again(folder, job_folders):
     inbox = Inbox(folder, "posts")
     WordCounts(*job_folders).drain(inbox.land([{"text": "aa bb"}, {"text": None}]))
