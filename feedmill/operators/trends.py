word_companions: rule out rare pairs before they are shuffled

Symptom: Finding the companions of the leading words wrote and read 166 MB of shuffle for 43 MB of posts.
Evidence: Six million partial pair counts took 116 MB although 7,500 pairs are returned, and the posts' word sets were shuffled twice for 45 MB more.
Fix: Count each leader against its fellow leaders and a fixed number of hashed word groups first, then count single words only in groups that can still reach its top 15; the rows are the same, and no broadcast grows with the posts.
Effect: at 1 GB of input CPU 773 -> 686 s, shuffle 2.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.62 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 2526 -> 2658 s, shuffle 8.93 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 3.65 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 235 -> 76 MB; with hot keys, at 1 GB of input CPU 784 -> 734 s, shuffle 2.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.62 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -12,6 +12,10 @@ from feedmill.operators.words import count_words, explode_words, word_usage
 from feedmill.scratch import materialize, materialize_measured
 from feedmill.session import shuffle_tasks
 
+# Words that do not lead are hashed into so many groups. More groups rule out more pairs, but every task shuffles up
+# to one count per leader and group. No result depends on the number.
+_WORD_GROUPS = 256
+
 
 def leading_vocabulary(posts: DataFrame, size: int = LEADING_WORDS, rule: WordRule = DEFAULT_RULE) -> DataFrame:
     """The most frequent words, each with the ``coverage`` of all usage reached at its rank."""
@@ -85,8 +89,9 @@ def companions(
 ) -> DataFrame:
     """For each leading word, the ``k`` words that share most posts with it (``together``), and their ``lift``."""
     usage = materialize(word_usage(posts, rule))
-    leaders = board(usage, leading).select("word", F.col("posts").alias("word_posts"))
-    closest = top_k(_count_together(posts, leaders, rule), k, [-F.col("together"), "companion"], ["word"])
+    leaders = materialize(board(usage, leading).withColumnsRenamed({"rank": "leader", "posts": "word_posts"}))
+    pairs = _count_together(posts, leaders, k, rule)
+    closest = _closest(pairs, k).join(F.broadcast(leaders.select("word", "word_posts")), "word")
     lift = F.col("together").cast("double") * posts.count() / (F.col("word_posts").cast("double") * F.col("posts"))
     return (
         usage.select(F.col("word").alias("companion"), "posts")
@@ -95,22 +100,63 @@ def companions(
     )
 
 
-def _count_together(posts: DataFrame, leaders: DataFrame, rule: WordRule) -> DataFrame:
-    """For each row of ``leaders`` and any other word (``companion``), the posts that hold both (``together``).
+def _count_together(posts: DataFrame, leaders: DataFrame, k: int, rule: WordRule) -> DataFrame:
+    """For each leading ``word`` and any ``companion`` that may be among its ``k`` closest, the posts that hold both.
+
+    ``leaders`` must be a top-k list that numbers its words from 1 as ``leader``; it is broadcast. A first pass counts
+    how often a leader meets each fellow leader, and each group of the other words. That table does not grow with the
+    posts or the vocabulary. No word meets a leader more often than its group does, so a second pass counts single
+    words only in the groups that match or beat the leader's ``k``-th fellow.
+    """
+    numbers = F.broadcast(leaders.select("leader", "word"))
+    own_groups = F.broadcast(leaders.select(F.col("leader").alias("group"), F.col("word").alias("companion")))
+    # Each leader is a group under its own number. The other words share groups with negative numbers.
+    pairs = (
+        _pair_with_leaders(posts, [word for _, word in sorted(numbers.collect())], rule)
+        .join(own_groups, "companion", "left")
+        .withColumn("group", F.coalesce("group", -1 - F.pmod(F.hash("companion"), F.lit(_WORD_GROUPS))))
+    )
+    together = F.count("*").alias("together")
+
+    # Two leaders are counted in one order only, and mirrored afterwards.
+    meetings = materialize(pairs.filter(F.col("group") < F.col("leader")).groupBy("leader", "group").agg(together))
+    mirrored = meetings.select(F.col("group").alias("leader"), F.col("leader").alias("group"), "together")
+    among_leaders = meetings.union(mirrored).join(numbers, "leader").join(own_groups, "group")
+    fellows = materialize(_closest(among_leaders.select("word", "companion", "together"), k))
+
+    cutoffs = fellows.filter(F.col("rank") == k).select("word", F.col("together").alias("cutoff"))
+    promising = (
+        meetings.filter(F.col("group") < 0)
+        .join(numbers, "leader")
+        .join(F.broadcast(cutoffs), "word", "left")
+        .filter(F.col("cutoff").isNull() | (F.col("together") >= F.col("cutoff")))
+    )
+    # Pairs are dealt out before they are counted, so that no task holds those of a whole input split even if few were
+    # ruled out. A task then keeps both the partial and the final counts, hence twice the usual number of tasks.
+    others = (
+        pairs.join(F.broadcast(promising), ["leader", "group"], "left_semi")
+        .repartition(2 * shuffle_tasks(posts.sparkSession), "leader", "companion")
+        .groupBy("leader", "companion")
+        .agg(together)
+    )
+    return fellows.drop("rank").unionByName(others.join(numbers, "leader").drop("leader"))
+
+
+def _pair_with_leaders(posts: DataFrame, leading: list[str], rule: WordRule) -> DataFrame:
+    """A row for each ``leader`` of a post, as its place in ``leading`` from 1, and each distinct word (``companion``).
 
-    ``leaders`` must be a top-k list with a ``word`` column; it is broadcast. A post's words are paired
-    with its leaders only, so the work is linear in the text. Posts with the same words, such as the
-    copies of a viral repost, are expanded once.
+    A post's words are paired with its leaders only, so the work is linear in the text.
     """
-    distinct_words = F.sort_array(F.array_distinct(rule.words(F.col("text"))))
-    word_sets = posts.groupBy(distinct_words.alias("words")).agg(F.count("*").alias("copies"))
-    # A fixed number of tasks, since adaptive execution would size them by the rows before the expansion.
+    place = F.array_position(F.lit(leading), F.col("word")).cast("int")
     return (
-        word_sets.repartition(shuffle_tasks(posts.sparkSession))
+        posts.select(F.array_distinct(rule.words(F.col("text"))).alias("words"))
         .withColumn("word", F.explode_outer("words"))
-        .join(F.broadcast(leaders), "word")
-        .withColumn("companion", F.explode_outer("words"))
-        .filter(F.col("word") != F.col("companion"))
-        .groupBy(*leaders.columns, "companion")
-        .agg(F.sum("copies").alias("together"))
+        .filter(F.col("word").isin(leading))
+        .withColumn("leader", place)
+        .select("leader", F.explode_outer("words").alias("companion"))
     )
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each word's ``k`` companions with the highest ``together``, ties by companion."""
+    return top_k(pairs, k, [-F.col("together"), "companion"], ["word"])
