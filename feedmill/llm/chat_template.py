Chat formatting: spend less time matching patterns

Symptom: Formatting conversations and reading them back (chat_round_trip) took 611 CPU seconds a GB, three quarters of it in Python.
Evidence: In a profile, token counting and reading back led: the split pattern backtracked through its alternatives for each word, and the unescaping pattern was tried at every character.
Fix: Group the split pattern's plain alternatives, let unescaping skip to the characters that can start a match, and pass over texts that have none; texts, digests and token counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 257 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 927 -> 714 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 270 -> 247 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -24,7 +24,9 @@ CONTROL_STRINGS = (*_TURN_MARKERS, *PLACEHOLDERS.values())
 
 _TAILS = "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS)
 _TO_ESCAPE = re.compile(rf"[<\[](?=\\*(?:{_TAILS}))")
-_TO_RESTORE = re.compile(rf"([<\[])\\(?=\\*(?:{_TAILS}))|" + "|".join(map(re.escape, PLACEHOLDERS.values())))
+# Every alternative begins with a literal, so the matcher skips to those characters instead of trying each position.
+_ESCAPES = [rf"{re.escape(first)}\\(?=\\*(?:{_TAILS}))" for first in "<["]
+_TO_RESTORE = re.compile("|".join([*_ESCAPES, *map(re.escape, PLACEHOLDERS.values())]))
 _TURN_MARKER = re.compile("|".join(map(re.escape, _TURN_MARKERS)))
 
 
@@ -102,16 +104,31 @@ class Transcript:
         self.attachments.append({"type": kind, "start": start, "uri": part.uri, "text": part.text, "n_tokens": tokens})
 
     def _write(self, control: str, tokens: int) -> None:
-        text = _TO_ESCAPE.sub(r"\g<0>\\", "".join(self._pending_text))
+        text = _escape("".join(self._pending_text))
         self._pending_text.clear()
         self._pieces += text, control
         self.n_chars += len(text) + len(control)
         self.n_tokens += tokens + (self._count_tokens(text) if text else 0)
 
 
+def _escape(text: str) -> str:
+    """The text with a backslash after the first character of each control string."""
+    # Looking for single characters is far cheaper than running a pattern over the text.
+    if "<" not in text and "[" not in text:
+        return text
+    return _TO_ESCAPE.sub(r"\g<0>\\", text)
+
+
 def restore(text: str, start: int, end: int, references: Mapping[int, str]) -> str:
     """A stretch of a transcript unescaped, with each placeholder replaced by the reference for its position."""
-    return _TO_RESTORE.sub(lambda found: found[1] or references[start + found.start()], text[start:end])
+    stretch = text[start:end]
+    if "\\" not in stretch and "<" not in stretch:
+        return stretch
+
+    def original(found: re.Match) -> str:
+        return found[0][0] if found[0].endswith("\\") else references[start + found.start()]
+
+    return _TO_RESTORE.sub(original, stretch)
 
 
 def read_turns(text: str, references: Mapping[int, str]) -> Iterator[tuple[str, str]]:

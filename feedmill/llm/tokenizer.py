@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level vocabularies in the style of GPT-2 split a text before merging its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies in the style of GPT-2 split a text before merging its bytes. The alternatives that need
+# no look-ahead stand in one group, which the matcher runs as a single automaton instead of backtracking through them.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The pattern's look-ahead overflows the matcher's stack in very long runs of white space. This finds the piece that
 # the pattern makes of such a run: all of it at the end of a text, and elsewhere all but its last character.

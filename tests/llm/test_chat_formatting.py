@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedmill.llm import chat_template
 from feedmill.llm.chat_formatting import conversation_digests, format_conversations
 from feedmill.llm.chat_template import CONTROL_STRINGS, MediaCosts, Transcript, read_turns
 from feedmill.llm.content_parts import PARTS_TYPE, Text, markdown_parts
@@ -28,6 +29,16 @@ def test_no_text_or_role_can_forge_a_marker(turns):
     assert list(read_turns(transcript.text, {})) == [(role, "".join(texts)) for role, texts in turns]
 
 
+def test_plain_text_is_neither_searched_for_control_strings_nor_for_escapes(monkeypatch):
+    monkeypatch.setattr(chat_template, "_TO_ESCAPE", None)
+    monkeypatch.setattr(chat_template, "_TO_RESTORE", None)
+    turns = [("user", "Is 3 > 2?\n"), ("assistant", "Yes. é😀"), ("tool", "")]
+    transcript = Transcript(len, MediaCosts())
+    for role, text in turns:
+        transcript.add_turn(role, [Text(text)])
+    assert list(read_turns(transcript.text, {})) == turns
+
+
 def test_attachments_become_placeholders_with_expanded_token_counts(spark):
     question = [
         {"type": "text", "text": "See "},
@@ -70,6 +81,17 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_odd_rows_and_halves_of_control_strings_read_back_unchanged(spark):
+    halves = "a < b, x[0], <|, C:\\tmp, <\\b, [\\INST"
+    rows = [(None, 0, None, None), (None, 1, "assistant", ""), *[(1, None, "assistant", halves)] * 2]
+    table = frame(spark, CORPUS_TABLES["conversations"], rows).withColumn("parts", markdown_parts("text"))
+    digests = conversation_digests(format_conversations(table, len))
+    assert rows_of(digests, "conv_id", "turns_sha256", "loss_sha256", "n_tokens") == [
+        (None, sha256("\n\nassistant\n\n"), sha256(""), 5),
+        (1, sha256(f"assistant\n{halves}\n" * 2), sha256(halves * 2), 4 + 2 * len(halves)),
+    ]
+
+
 @pytest.mark.parametrize("limits", [{}, {"turns_per_block": 4, "chars_per_piece": 50}], ids=["whole", "in pieces"])
 def test_conversations_read_back_exactly(spark, limits):
     rng = random.Random(3)

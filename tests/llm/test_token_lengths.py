@@ -80,6 +80,13 @@ def test_very_long_runs_of_white_space_are_counted_exactly(spark, plain_length):
     assert all(counter(text) == plain_length(text) for text in (f"a{run}b", f"a{run} b{run}"))
 
 
+def test_contractions_numbers_symbols_and_spaces_are_counted_exactly(spark, plain_length):
+    rng, counter = random.Random(4), TokenCounter(spark)
+    bits = ["'", "'s", "'ll", "'S", "re", "the", "é", "中", "42", "²", "?!", "😀", " ", "  ", "\n", "\t", "\xa0"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(3_000)]
+    assert list(map(counter, texts)) == list(map(plain_length, texts))
+
+
 def test_other_kinds_of_vocabulary(spark, plain_length):
     text = "Counting <|endoftext|> tokens </s> ünïcode"
     pieces = SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
