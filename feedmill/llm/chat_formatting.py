Chat formatting: hand rows to Python a column at a time

Symptom: Formatting conversations and reading them back (chat_round_trip) still took 360 seconds of Python CPU a GB.
Evidence: In a profile, turning Arrow batches into dictionaries cost more than the formatting itself, because each nested value first became an Arrow scalar.
Fix: Convert each slice of 64 rows column by column, and leave the turn number behind once the rows are sorted; results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 257 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 927 -> 714 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 270 -> 247 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -64,7 +64,7 @@ def format_conversations(
                 content = piece.text, piece.n_turns, piece.n_tokens, piece.loss_spans, piece.attachments
                 yield conv_id, block_number, number, whole, *content
 
-    return _map_rows(ordered, examples, EXAMPLES)
+    return _map_rows(ordered.drop("turn"), examples, EXAMPLES)
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
@@ -131,8 +131,26 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tup
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(at, _ROWS_AT_A_TIME) for batch in batches for at in range(0, len(batch), _ROWS_AT_A_TIME))
-        results = function(row for part in slices for row in part.to_pylist())
+        results = function(row for part in slices for row in _python_values(part.to_struct_array()))
         while some := list(islice(results, _ROWS_AT_A_TIME)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return rows.mapInArrow(apply, schema)
+
+
+def _python_values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, but converted a column at a time instead of through an Arrow scalar for each value."""
+    kind = column.type
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if column.null_count:
+        present = iter(_python_values(column.drop_null()))
+        return [next(present) if valid else None for valid in _python_values(column.is_valid())]
+    if pa.types.is_struct(kind) and (names := kind.names):
+        return [dict(zip(names, values)) for values in zip(*map(_python_values, column.flatten()))]
+    if pa.types.is_list(kind):
+        elements = iter(_python_values(column.flatten()))
+        return [list(islice(elements, length)) for length in _python_values(column.value_lengths())]
+    if pa.types.is_string(kind) or pa.types.is_integer(kind) or pa.types.is_boolean(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()

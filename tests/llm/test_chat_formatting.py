@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedmill.llm import chat_template
-from feedmill.llm.chat_formatting import conversation_digests, format_conversations
+from feedmill.llm.chat_formatting import _python_values, conversation_digests, format_conversations
 from feedmill.llm.chat_template import CONTROL_STRINGS, MediaCosts, Transcript, read_turns
 from feedmill.llm.content_parts import PARTS_TYPE, Text, markdown_parts
 from feedmill.llm.tables import CORPUS_TABLES
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 TRICKY = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "\n", "é😀", "ok"]
 tricky_text = st.lists(st.sampled_from(TRICKY), max_size=6).map("".join)
@@ -77,6 +77,16 @@ def test_markdown_links_to_media_are_typed_parts(spark):
     ]
 
 
+def test_rows_converted_by_column_keep_their_nulls_types_and_large_numbers():
+    parts = [{"type": "image", "width": 3, "seconds": 0.5}, None, {}, {"text": "é😀\0", "pages": 0}]
+    rows = [(2**63 - 1, True, parts), (None, None, None), (-1, False, []), (2**53 + 1, None, [None]), (0, True, parts)]
+    (batch,) = arrow_table(f"conv_id long, divided boolean, parts {PARTS_TYPE}", rows).to_batches()
+    for start in range(len(rows)):
+        for length in range(len(rows) - start + 1):
+            some = batch.slice(start, length)
+            assert repr(_python_values(some.to_struct_array())) == repr(some.to_pylist())
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
